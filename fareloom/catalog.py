@@ -5,11 +5,37 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fareloom.plans import loading, profiles, routes, trends, trips, zone_series
+from fareloom.plans import (
+    features,
+    loading,
+    profiles,
+    route_forecasts,
+    routes,
+    runs,
+    trends,
+    trip_forecasts,
+    trips,
+    zone_forecasts,
+    zone_series,
+)
+from fareloom.streaming import backfill
 
 Job = Callable[..., DataFrame]
 
-JOB_MODULES = (loading, trips, profiles, routes, zone_series, trends)
+JOB_MODULES = (
+    loading,
+    trips,
+    profiles,
+    routes,
+    zone_series,
+    trends,
+    features,
+    route_forecasts,
+    zone_forecasts,
+    trip_forecasts,
+    runs,
+    backfill,
+)
 
 
 def _is_job(function: Callable) -> bool:

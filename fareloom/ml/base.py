@@ -7,8 +7,12 @@ from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 
 
+class TooFewRowsError(ValueError):
+    """There are not enough training rows to fit a model."""
+
+
 class LearnedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """A model whose whole state is one JSON value, which Spark ML saves and loads as a parameter."""
+    """A model whose state is one JSON value, which Spark ML saves and loads as a parameter."""
 
     state = Param(Params._dummy(), "state", "what the stage learned from its training rows")
 

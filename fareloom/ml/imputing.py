@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fareloom.ml.base import LearnedStage
 from fareloom.operators.quantiles import exact_medians
@@ -22,27 +21,17 @@ class FillModel(LearnedStage):
 
 
 class MedianImputer(Estimator):
-    """Learns the exact median of floating-point columns; ``fallback`` serves those without values."""
+    """Learns the exact median of floating-point columns.
 
-    def __init__(self, columns: Sequence[str], fallback: float | None = None) -> None:
+    ``fallback`` serves columns without values, and ``weight`` names how many times each row counts.
+    """
+
+    def __init__(self, columns: Sequence[str], fallback: float | None = None, weight: str | None = None) -> None:
         super().__init__()
         self.columns = list(columns)
         self.fallback = fallback
+        self.weight = weight
 
     def _fit(self, rows: DataFrame) -> FillModel:
-        medians = exact_medians(rows, self.columns)
+        medians = exact_medians(rows, self.columns, self.weight)
         return FillModel({name: self.fallback if median is None else median for name, median in medians.items()})
-
-
-class ModeImputer(Estimator):
-    """Learns the most frequent value of columns of one type, the smallest on ties."""
-
-    def __init__(self, columns: Sequence[str]) -> None:
-        super().__init__()
-        self.columns = list(columns)
-
-    def _fit(self, rows: DataFrame) -> FillModel:
-        values = rows.select(F.posexplode(F.array(*self.columns)).alias("position", "value")).dropna()
-        counts = values.groupBy("position", "value").count()
-        modes = counts.groupBy("position").agg(F.min_by("value", F.struct(-F.col("count"), "value")))
-        return FillModel({self.columns[position]: mode for position, mode in modes.collect()})

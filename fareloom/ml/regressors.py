@@ -1,0 +1,129 @@
+"""The four kinds of regression model, their settings, and a budget that makes them lighter."""
+
+import math
+from dataclasses import dataclass, replace
+
+from pyspark.ml import Estimator
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+
+from fareloom.ml.network import Network, NetworkRegressor
+
+# The vector that trees read, and the scaled one that linear models and networks read.
+TREE_INPUT, SCALED_INPUT = "tree_features", "scaled_features"
+
+# The deepest tree that Spark ML grows; it stands for "no limit".
+UNLIMITED_DEPTH = 30
+
+
+@dataclass(frozen=True)
+class Linear:
+    """Least squares with an intercept."""
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A random forest in which every split may use every feature."""
+
+    n_trees: int = 100
+    max_depth: int = UNLIMITED_DEPTH
+    min_split: int = 2
+    min_leaf: int = 1
+
+    @property
+    def smallest_leaf(self) -> int:
+        """Spark ML only bounds leaves. Leaves of half ``min_split`` keep smaller nodes from splitting."""
+        return max(self.min_leaf, math.ceil(self.min_split / 2))
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Trees boosted on squared error. Depth 6 allows 64 leaves.
+
+    Attributes:
+        min_gain: How much a split of all training rows must lower their summed squared error. Spark ML
+            applies the same bound per row to every node.
+    """
+
+    n_trees: int
+    learning_rate: float
+    max_depth: int = 6
+    min_leaf: int = 1
+    min_gain: float = 0.0
+
+
+Regressor = Linear | Forest | Boosting | Network
+
+
+@dataclass(frozen=True)
+class Budget:
+    """Upper limits on the size of models. It never limits the rows that they are trained on."""
+
+    forest_trees: float = math.inf
+    forest_depth: float = math.inf
+    boosted_trees: float = math.inf
+    boosted_depth: float = math.inf
+    epochs: float = math.inf
+    search_trees: float = math.inf
+    search_depth: float = math.inf
+
+    def fit_in(self, model: Regressor) -> Regressor:
+        """A model within the budget. With fewer steps to take, boosting and networks take longer ones."""
+        match model:
+            case Forest():
+                trees, depth = min(model.n_trees, self.forest_trees), min(model.max_depth, self.forest_depth)
+                return replace(model, n_trees=trees, max_depth=depth)
+            case Boosting():
+                trees, depth = min(model.n_trees, self.boosted_trees), min(model.max_depth, self.boosted_depth)
+                rate = _raised(model.learning_rate, model.n_trees / trees, ceiling=0.5)
+                return replace(model, n_trees=trees, max_depth=depth, learning_rate=rate)
+            case Network():
+                epochs = min(model.max_epochs, self.epochs)
+                rate = _raised(model.learning_rate, model.max_epochs / epochs, ceiling=0.005)
+                return replace(model, max_epochs=epochs, learning_rate=rate)
+        return model
+
+
+def _raised(rate: float, factor: float, ceiling: float) -> float:
+    return max(rate, min(rate * factor, ceiling))
+
+
+# Models exactly as their settings say. Each level of each boosted tree is a pass over the data.
+FULL = Budget()
+
+# A few dozen passes per model instead of thousands, for most of the accuracy.
+QUICK = Budget(forest_trees=8, forest_depth=8, boosted_trees=8, boosted_depth=5, epochs=6, search_trees=4, search_depth=6)
+
+
+def reads_tree_input(model: Regressor) -> bool:
+    """Whether a model takes its features unscaled."""
+    return isinstance(model, Forest | Boosting)
+
+
+def estimator(model: Regressor, label: str, prediction: str, seed: int, rows: int, bins: int) -> Estimator:
+    """The Spark ML estimator for some settings, given the number of training rows and of tree bins."""
+    columns = {"labelCol": label, "predictionCol": prediction}
+    trees = {**columns, "featuresCol": TREE_INPUT, "maxBins": bins, "seed": seed}
+    match model:
+        case Linear():
+            # A full set of one-hot columns repeats the intercept. The vanishing penalty picks the small
+            # solution; any other would give wild predictions for categories unseen in training.
+            return LinearRegression(**columns, featuresCol=SCALED_INPUT, regParam=1e-8)
+        case Forest():
+            return RandomForestRegressor(
+                **trees,
+                numTrees=model.n_trees,
+                maxDepth=model.max_depth,
+                minInstancesPerNode=model.smallest_leaf,
+                featureSubsetStrategy="all",
+            )
+        case Boosting():
+            # Spark ML's gradient of the squared error is twice the residual, hence half the step.
+            return GBTRegressor(
+                **trees,
+                maxIter=model.n_trees,
+                stepSize=model.learning_rate / 2,
+                maxDepth=model.max_depth,
+                minInstancesPerNode=model.min_leaf,
+                minInfoGain=model.min_gain / rows,
+            )
+    return NetworkRegressor(model, SCALED_INPUT, label, prediction, seed)

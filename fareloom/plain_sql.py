@@ -1,7 +1,7 @@
 """The exact jobs restated in DuckDB's SQL, as an independent check of their results.
 
-A statement reads the input tables as views of their own names. Its first line may be
-``-- uses: a, b``, naming other statements that it reads like tables.
+A statement reads the input tables as views of their own names. Lines of the form
+``-- uses: a, b`` name other statements that it reads like tables.
 """
 
 from importlib.resources import files
@@ -28,7 +28,8 @@ def _gather(name: str, statements: dict[str, str]) -> None:
     if not paths:
         raise KeyError(f"no SQL statement is named {name}")
     text = paths[0].read_text(encoding="utf-8")
-    if text.startswith(_USES):
-        for used in text.splitlines()[0].removeprefix(_USES).split(","):
-            _gather(used.strip(), statements)
+    for line in text.splitlines():
+        if line.startswith(_USES):
+            for used in line.removeprefix(_USES).split(","):
+                _gather(used.strip(), statements)
     statements.setdefault(name, text)

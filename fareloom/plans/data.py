@@ -13,6 +13,9 @@ from fareloom.sources.text_lines import read_csv_lines
 from fareloom.sources.trip_files import select_months
 from fareloom.study import Study
 
+# The weather measures of the wide tables, which call the day's highest temperature ``temp_high``.
+WIDE_WEATHER = ("temp_high", "precip", "snow", "max_wind_speed", "cloud_coverage")
+
 
 class TripData:
     """Lazy views of one data folder. Nothing is read until a result is asked for."""
@@ -121,3 +124,9 @@ class TripData:
     def with_day_context(self, rows: DataFrame) -> DataFrame:
         """Add the core weather and the public holiday of each row's date."""
         return context.with_holiday(context.with_weather(rows, self.weather), self.public_holidays)
+
+    def with_wide_context(self, rows: DataFrame) -> DataFrame:
+        """Add rain, snow and weather flags too, and name festive days as well as public holidays."""
+        weather = self.weather.withColumnRenamed("max_temp", "temp_high")
+        with_weather = context.with_weather(rows, weather, [*WIDE_WEATHER, *context.COMMON_FLAGS])
+        return context.with_holiday(with_weather, self.holidays)

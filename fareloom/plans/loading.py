@@ -10,7 +10,7 @@ from fareloom.operators.cells import aggregate_trips
 from fareloom.operators.series import interpolate
 from fareloom.plans.data import TripData
 from fareloom.sources import lookups, trip_files, weather_json
-from fareloom.sources.monthly_table import MonthlyTable, months_among
+from fareloom.sources.monthly_table import MonthlyTable
 from fareloom.sources.output import OutputFolder
 from fareloom.sources.storage import materialize
 from fareloom.study import Study
@@ -68,8 +68,7 @@ def ingest_weather_json(spark: SparkSession, data_dir: str, out_dir: str | None
 
     records = weather_json.typed_records(weather_json.daily_records(parsed))
     table = MonthlyTable(out.subfolder("station_weather"), records.schema, "weather_date")
-    affected = table.read(months_among(records, "weather_date"))
-    table.replace_months(load, weather_json.latest_records(affected.unionByName(records)))
+    table.upsert(load, records, weather_json.latest_records)
     return table.read().drop("fetched_at", "position")
 
 

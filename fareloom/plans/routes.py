@@ -7,14 +7,12 @@ from fareloom.functions import clock
 from fareloom.functions.labels import route_label
 from fareloom.operators import cells
 from fareloom.operators.cells import HOUR_SLOT, ROUTE, ROUTE_PERIOD
-from fareloom.operators.context import COMMON_FLAGS, CORE_WEATHER, with_holiday, with_weather
+from fareloom.operators.context import CORE_WEATHER
 from fareloom.operators.zones import on_named_routes
 from fareloom.plans.data import TripData
 from fareloom.reports import places
 from fareloom.study import Study
 
-WIDE_WEATHER = ("temp_high", "precip", "snow", "max_wind_speed", "cloud_coverage")
-
 
 def route_period_cells(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Rides, fare and distance by date, time band and route, with the day's weather and holiday."""
@@ -34,8 +32,7 @@ def wide_route_cells(spark: SparkSession, data_dir: str, study: Study = Study())
     table = cells.with_last_observed_day(data.wide_cells).select(
         *ROUTE_PERIOD, route_label(*ROUTE).alias("route"), "total_ride_count", "avg_fare_amount", "lag_demand"
     )
-    weather = data.weather.withColumnRenamed("max_temp", "temp_high")
-    return with_holiday(with_weather(table, weather, [*WIDE_WEATHER, *COMMON_FLAGS]), data.holidays)
+    return data.with_wide_context(table)
 
 
 def route_calendar_lags(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:

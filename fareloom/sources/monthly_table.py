@@ -8,13 +8,13 @@ batch. Nothing is ever changed or deleted, so readers always see a whole table.
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareloom.session import local_frame
+from fareloom.session import cached, local_frame
 from fareloom.sources.storage import Folder
 
 
@@ -23,6 +23,12 @@ def month_key(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def previous_month(key: int) -> int:
+    """The key of the month before."""
+    year, month = divmod(key, 100)
+    return key - 1 if month > 1 else (year - 1) * 100 + 12
+
+
 def months_among(rows: DataFrame, day: Column | str) -> set[int]:
     """The month keys of the rows' dates."""
     return {row[0] for row in rows.select(month_key(day)).distinct().collect()}
@@ -52,6 +58,17 @@ class MonthlyTable:
         paths = [self.folder.path(self._locations[month]) for month in sorted(wanted)]
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
+    def upsert(self, batch: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge a batch into the months that it touches, unless the table already holds it.
+
+        ``combine`` gets the stored and the new rows of those months together and returns a row per key.
+        """
+        if batch in self.batches:
+            return
+        with cached(changes):
+            stored = self.read(months_among(changes, self.date_column))
+            self.replace_months(batch, combine(stored.unionByName(changes)))
+
     def replace_months(self, batch: str, rows: DataFrame) -> None:
         """Make rows the whole content of their months and record the batch, both or neither."""
         version = f"data/{len(self._commits):08d}-{uuid.uuid4().hex[:8]}"

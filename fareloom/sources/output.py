@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fareloom.session import concurrently
+from fareloom.session import concurrently, local_frame
 from fareloom.sources.storage import Folder, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -40,17 +40,21 @@ class OutputFolder(Folder):
         return OutputFolder(self.spark, self.path(name))
 
     def is_finished(self, name: str) -> bool:
-        """Whether a table or export was written to its end."""
+        """Whether a table, an export or a step of ``once`` was written to its end."""
         return self.exists(f"{name}/_SUCCESS")
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as Parquet and return them as stored."""
         rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self.read_table(name, rows.schema)
 
-    def read_table(self, name: str) -> DataFrame:
-        """A stored Parquet table."""
-        return self.spark.read.parquet(self.path(name))
+    def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A stored Parquet table. If its schema is given, one that is not there yet has no rows."""
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        if not self.exists(name):
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A step of a restartable job: built and stored, unless an earlier run finished it."""
@@ -59,6 +63,15 @@ class OutputFolder(Folder):
             return self.read_table(name)
         return self.write_table(name, build())
 
+    def once(self, name: str, fill: Callable[[], object]) -> None:
+        """A step of a restartable job that fills a subfolder with several things, and is safe to redo."""
+        if self.is_finished(name):
+            log.info("keeping %s", self.path(name))
+            return
+        fill()
+        if not self.is_finished(name):
+            self.publish_text(f"{name}/_SUCCESS", "")
+
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Export rows as CSV. Every part file has a header, and part numbers follow the rows' order."""
         writer = rows.write.mode("overwrite").options(**CSV_DIALECT)
