@@ -4,7 +4,8 @@ None of them depends on the session's time zone. ``date_trunc`` and ``timestampd
 convert to a zoned timestamp first, which moves times that fall in a daylight-saving gap.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -24,8 +25,8 @@ HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 168
 
 
-def _nth(names: Sequence[str], position: Column) -> Column:
-    return F.get(F.lit(list(names)), position)
+def _nth(values: Iterable[str | int], position: Column) -> Column:
+    return F.get(F.expr(f"array({', '.join(map(repr, values))})"), position)
 
 
 def midnight(day: date) -> Column:
@@ -64,16 +65,23 @@ def minutes_between(start: Column, end: Column) -> Column:
     return seconds / 60
 
 
-def time_band(hour: Column) -> Column:
-    """The name of the band that holds an hour of the day."""
-    rank = F.lit(None)
-    for position, first_hour in enumerate(TIME_BANDS.values()):
-        rank = F.when(hour >= first_hour, position).otherwise(rank)
+def band_of_hour(hour: Column) -> Column:
+    """The position in the day, 0-4, of the band that holds an hour."""
+    return _nth([bisect_right(list(TIME_BANDS.values()), each) - 1 for each in range(HOURS_PER_DAY)], hour)
+
+
+def band_name(rank: Column) -> Column:
+    """The name of the band at a position in the day."""
     return _nth(TIME_BANDS, rank)
 
 
+def time_band(hour: Column) -> Column:
+    """The name of the band that holds an hour."""
+    return band_name(band_of_hour(hour))
+
+
 def band_rank(band: Column) -> Column:
-    """A band's position in the day, 0-4."""
+    """The position in the day of a named band."""
     position = F.array_position(F.lit(list(TIME_BANDS)), band)
     return (F.nullif(position, F.lit(0)) - 1).cast("int")
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def known(value: Column) -> Column:
+def known(value: Column | str) -> Column:
     """The value, with NaN turned into null."""
-    return F.when(~F.isnan(value), value)
+    return F.nanvl(value, F.lit(None))
 
 
 def positive(value: Column) -> Column:

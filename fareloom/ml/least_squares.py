@@ -17,7 +17,7 @@ from fareloom.ml.base import LearnedStage, TooFewRowsError
 from fareloom.operators.moments import moments
 
 # An eigenvalue of the correlation matrix below this is rounding noise: the features are dependent.
-DEPENDENCE_TOLERANCE = 1e-11
+DEPENDENCE_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -25,39 +25,38 @@ class Moments:
     """The moments of some rows' features and, in the last place, their label."""
 
     n: int
-    mean: np.ndarray
+    sums: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    covariance: np.ndarray
+    products: np.ndarray
 
     def __add__(self, other: "Moments") -> "Moments":
-        share, gap = other.n / (self.n + other.n), other.mean - self.mean
-        within = (1 - share) * self.covariance + share * other.covariance
-        between = share * (1 - share) * np.outer(gap, gap)
         low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
-        return Moments(self.n + other.n, self.mean + share * gap, low, high, within + between)
+        return Moments(self.n + other.n, self.sums + other.sums, low, high, self.products + other.products)
 
     def solve(self) -> list[float]:
         """The intercept followed by the slopes."""
-        varying = np.flatnonzero(self.low[:-1] < self.high[:-1])
+        mean = self.sums / self.n
+        covariance = self.products / self.n - np.outer(mean, mean)
+        varying = np.flatnonzero(((self.low < self.high) & (covariance.diagonal() > 0))[:-1])
         # Dependence is judged on unit scales; the norm is minimized in the features' own units.
-        scale = np.sqrt(self.covariance[varying, varying])
-        strength, directions = np.linalg.eigh(self.covariance[np.ix_(varying, varying)] / np.outer(scale, scale))
+        scale = np.sqrt(covariance[varying, varying])
+        strength, directions = np.linalg.eigh(covariance[np.ix_(varying, varying)] / np.outer(scale, scale))
         directions = directions / scale[:, None]
         firm = strength > DEPENDENCE_TOLERANCE
-        solution = directions[:, firm] @ (directions[:, firm].T @ self.covariance[varying, -1] / strength[firm])
+        solution = directions[:, firm] @ (directions[:, firm].T @ covariance[varying, -1] / strength[firm])
         free = np.linalg.qr(directions[:, ~firm]).Q
 
-        slopes = np.zeros(len(self.mean) - 1)
+        slopes = np.zeros(len(mean) - 1)
         slopes[varying] = solution - free @ (free.T @ solution)
-        return [float(self.mean[-1] - slopes @ self.mean[:-1]), *slopes.tolist()]
+        return [float(mean[-1] - slopes @ mean[:-1]), *slopes.tolist()]
 
 
 def moments_by(rows: DataFrame, features: Sequence[str], label: str, group: Column) -> dict[object, Moments]:
     """The moments of each of a few groups, such as the months of a year. Incomplete rows are skipped."""
     columns = [*features, label]
     return {
-        row.group: Moments(row.n, *(np.array(row[name]) for name in ("mean", "low", "high", "covariance")))
+        row.group: Moments(row.n, *(np.array(row[name]) for name in ("sums", "low", "high", "products")))
         for row in moments(rows.dropna(subset=columns), columns, group).collect()
     }
 

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.ml import network_tasks
@@ -89,6 +89,12 @@ def is_finished(curve: list[Epoch], settings: Network) -> bool:
     return len(curve) >= settings.max_epochs or (settings.stop_on is not None and stale >= settings.patience)
 
 
+def _unwrapped(vectors: str) -> Column:
+    """A vector column as a struct for Arrow. Spark writes null lists very slowly, so they become empty."""
+    parts = F.unwrap_udt(vectors)
+    return parts.withField("indices", F.coalesce(parts["indices"], F.array().cast("array<int>")))
+
+
 def _encode(weights: np.ndarray) -> str:
     return base64.b64encode(weights.astype("<f4").tobytes()).decode()
 
@@ -138,7 +144,7 @@ class NetworkModel(LearnedStage):
             # The last bits of a matrix product depend on a row's place in its batch. Equal rows must agree.
             return pa.array(centre + spread * outputs.round(7))
 
-        return rows.withColumn(self.learned["prediction"], predict(F.unwrap_udt(self.learned["features"])))
+        return rows.withColumn(self.learned["prediction"], predict(_unwrapped(self.learned["features"])))
 
 
 class NetworkRegressor(Estimator):
@@ -195,7 +201,7 @@ class NetworkRegressor(Estimator):
         share = self.settings.holdout_share if self.settings.stop_on == "holdout" else 0.0
         held_out = F.rand(self.seed) < share if self.holdout is None else F.col(self.holdout)
         return rows.select(
-            F.unwrap_udt(self.features).alias("features"), F.col(self.label).alias("label"), held_out.alias("held_out")
+            _unwrapped(self.features).alias("features"), F.col(self.label).alias("label"), held_out.alias("held_out")
         )
 
     def _summarize(self, examples: DataFrame) -> Row:

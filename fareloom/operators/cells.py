@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fareloom.functions import clock
 from fareloom.functions.numbers import total
 from fareloom.operators.series import with_clock_lags, with_row_lags
-from fareloom.sources.schemas import PICKUP_TIME
+from fareloom.sources.schemas import LOCATIONS, PICKUP_TIME
 
 ROUTE = ("pickup_zone", "dropoff_zone")
 ROUTE_BAND = (*ROUTE, "time_of_day")
@@ -54,6 +54,24 @@ def roll_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.groupBy(*keys).agg(*summed(TRIP_TOTALS))
 
 
+def totals_by_zone_ids(clean: DataFrame, finer_keys: Sequence[str] = ()) -> DataFrame:
+    """Trip totals by date, band and pair of zone ids.
+
+    Grouping the trips by small integers and naming the far fewer totals afterwards takes about half the
+    time of grouping them by names.
+    """
+    totals = trip_totals(clean, ["pickup_date", "band_rank", *LOCATIONS, *finer_keys])
+    return totals.withColumn("time_of_day", clock.band_name(F.col("band_rank")))
+
+
+def merge_namesakes(named_totals: DataFrame, finer_keys: Sequence[str] = ()) -> DataFrame:
+    """Add up the totals of zone ids that share a name.
+
+    The result is partitioned by route, so lags and summaries per route need no further shuffle.
+    """
+    return roll_up(named_totals.repartition(*ROUTE), [*ROUTE_PERIOD, *finer_keys])
+
+
 def with_means(totals: DataFrame) -> DataFrame:
     """Add the mean fare and distance per ride to trip totals."""
     return totals.withColumns(

@@ -4,13 +4,14 @@ Four populations recur throughout the library:
 
 * *valid* trips moved, cost something, took time and began in the studied borough;
 * *paid* trips are valid ones whose total and tip are plausible too;
-* *clean* trips are the valid ones of the studied year, with calendar parts and zone names;
+* *clean* trips are the valid ones of the studied year, with calendar parts;
 * *model* trips, of any borough and year, have no outlying distance, duration or amount.
 
 Repeated records count every time: there is no trip id to tell a repeat from a twin.
 """
 
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 from operator import and_
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from fareloom.functions import clock, labels
 from fareloom.functions.numbers import known, positive, strictly_within
 from fareloom.operators.joins import join_lookup
-from fareloom.operators.zones import picked_up_in, pickup_zones, with_dropoff_zone
+from fareloom.operators.zones import picked_up_in, pickup_zones
 from fareloom.sources.schemas import DROPOFF_TIME, PICKUP_TIME
 
 KEPT = "kept"
@@ -39,17 +40,18 @@ TRIP_FEATURES = (
 
 @dataclass(frozen=True)
 class TripLimits:
-    """Exclusive upper bounds of a plausible trip. None leaves a measure unbounded."""
+    """Exclusive upper bounds of a plausible trip. None leaves a distance or amount unbounded."""
 
     miles: float | None = 100
-    minutes: float | None = 300
+    minutes: float = 300
     fare: float | None = 500
     total: float | None = 500
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
-    return rows.withColumns({name: known(rows[name]) for name, kind in rows.dtypes if kind in ("double", "float")})
+    floats = [name for name, kind in rows.dtypes if kind in ("double", "float")]
+    return rows.withColumns({name: known(name) for name in floats})
 
 
 def _meter_rules() -> dict[str, Column]:
@@ -72,17 +74,18 @@ def paid_trips(valid: DataFrame) -> DataFrame:
 
 
 def clean_trips(trips: DataFrame, zones: DataFrame, year: int, borough: str) -> DataFrame:
-    """The year's valid trips, with the pickup's calendar parts and the true names of both zones."""
+    """The year's valid trips, with the calendar parts and the time band of their pickup."""
     pickup = F.col(PICKUP_TIME)
     day, hour = pickup.cast("date"), F.hour(pickup)
-    kept = valid_trips(trips, zones, borough).where(clock.in_year(pickup, year))
-    return with_dropoff_zone(kept, zones).withColumns(
+    band = clock.band_of_hour(hour)
+    return valid_trips(trips, zones, borough).where(clock.in_year(pickup, year)).withColumns(
         {
             "pickup_date": day,
             "pickup_hr": hour,
             "pickup_day": F.dayofmonth(day),
             **clock.date_parts(day),
-            "time_of_day": clock.time_band(hour),
+            "band_rank": band,
+            "time_of_day": clock.band_name(band),
         }
     )
 
@@ -127,10 +130,12 @@ def with_trip_features(trips: DataFrame) -> DataFrame:
 
 def model_trips(trips: DataFrame, limits: TripLimits = TripLimits()) -> DataFrame:
     """Trips whose distance, duration, fare and total are positive and below the limits, with features."""
-    plausible = with_trip_features(trips).where(
+    pickup, dropoff = F.col(PICKUP_TIME), F.col(DROPOFF_TIME)
+    plausible = trips.where(
         strictly_within(F.col("trip_distance"), limits.miles)
         & strictly_within(F.col("fare_amount"), limits.fare)
         & strictly_within(F.col("total_amount"), limits.total)
-        & strictly_within(F.col("trip_duration_minutes"), limits.minutes)
+        & (pickup < dropoff)
+        & (dropoff < pickup + timedelta(minutes=limits.minutes))
     )
-    return nan_to_null(plausible)
+    return with_trip_features(nan_to_null(plausible))

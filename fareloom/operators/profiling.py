@@ -71,30 +71,27 @@ def value_counts(rows: DataFrame, column: str, count_name: str = "row_count") ->
 def profile_columns(rows: DataFrame, columns: Sequence[str], stages: Mapping[str, Column]) -> DataFrame:
     """Rows, missing values and exact distinct values of every column, for several subsets at once.
 
-    ``stages`` maps a subset's name to its condition. The table is read once. Equal values are counted
-    within each task before the shuffle, so a dominant value costs one row per task.
+    ``stages`` maps a subset's name to its condition. Equal values are counted within each task before
+    the shuffle, so a dominant value costs one row per task.
     """
-    values = nan_to_null(rows.select(*columns, *(test.alias(f"in_{stage}") for stage, test in stages.items())))
-    # Values of different types travel in one slot per type, which spares a conversion to text.
+    flags = {stage: f"in_{stage}" for stage in stages}
+    values = nan_to_null(rows.select(*columns, *(test.alias(flags[stage]) for stage, test in stages.items())))
     types = dict(values.dtypes)
-    slots = {kind: f"slot_{number}" for number, kind in enumerate(sorted({types[name] for name in columns}))}
 
-    def slotted(position: int, name: str) -> Column:
-        contents = {kind: f"CAST(NULL AS {kind})" for kind in slots} | {types[name]: f"`{name}`"}
-        fields = ", ".join(f"{content} AS {slots[kind]}" for kind, content in contents.items())
-        return F.expr(f"struct({position} AS position, `{name}` IS NULL AS missing, {fields})")
+    def frequencies(kind: str) -> DataFrame:
+        """Columns of one type are counted together, which spares a conversion to text."""
+        names = [name for name in columns if types[name] == kind]
+        cells = values.select(*flags.values(), F.posexplode(F.array(*names)).alias("position", "value"))
+        counts = cells.groupBy("position", "value").agg(*(F.count_if(flag).alias(stage) for stage, flag in flags.items()))
+        return counts.select(F.get(F.lit(names), "position").alias("column_name"), F.isnull("value").alias("missing"), *stages)
+
+    # Starting from the bare names keeps every column in the result when there are no rows at all.
+    counted = local_frame(rows.sparkSession, [(name,) for name in columns], "column_name string")
+    for kind in sorted({types[name] for name in columns}):
+        counted = counted.unionByName(frequencies(kind), allowMissingColumns=True)
 
-    cells = values.select("*", F.explode(F.array(*(slotted(*column) for column in enumerate(columns)))).alias("cell"))
-    frequencies = cells.groupBy("cell.position", "cell.missing", *(f"cell.{slot}" for slot in slots.values())).agg(
-        *(F.count_if(f"in_{stage}").alias(stage) for stage in stages)
-    )
-    # One empty row per column keeps it in the result when there are no rows at all.
-    every_column = local_frame(rows.sparkSession, [(position,) for position in range(len(columns))], "position int")
-    by_stage = frequencies.unionByName(every_column, allowMissingColumns=True).unpivot(
-        ["position", "missing"], list(stages), "stage", "n"
-    )
     missing, n = F.col("missing"), F.col("n")
-    profile = by_stage.groupBy("stage", F.get(F.lit(list(columns)), "position").alias("column_name")).agg(
+    profile = counted.unpivot(["column_name", "missing"], list(stages), "stage", "n").groupBy("stage", "column_name").agg(
         total(n).alias("row_count"),
         total(F.when(missing, n)).alias("null_count"),
         F.count_if(~missing & (n > 0)).alias("distinct_count"),
@@ -109,30 +106,27 @@ def histograms(
     """Equal-width bins for each ``measure`` and group, every series over its own range.
 
     The last bin includes the maximum, empty bins are listed, and a constant series gets a range of 1
-    around its value. One pass finds the ranges and a second one counts.
+    around its value. The rows are read once, to count equal values; ranges and bins come from that.
     """
     series = [*by, "measure"]
-    numbers = nan_to_null(rows.select(*by, *(F.col(name).cast("double") for name in columns)))
-    values = numbers.select(*by, F.posexplode(F.array(*columns)).alias("measure", "value")).dropna()
+    numbers = F.array(*(F.col(name).cast("double") for name in columns))
+    values = rows.select(*by, F.posexplode(numbers).alias("measure", "value")).dropna()
+    frequencies = materialize(values.groupBy(*series, "value").count(), "frequencies")
 
     smallest, largest = F.min("value"), F.max("value")
     margin = F.when(smallest == largest, 0.5).otherwise(0.0)
-    ranges = values.groupBy(*series).agg((smallest - margin).alias("low"), (largest + margin).alias("high"))
-    ranges = materialize(ranges, "ranges")
+    ranges = frequencies.groupBy(*series).agg((smallest - margin).alias("low"), (largest + margin).alias("high"))
 
     low, width, number = F.col("low"), F.col("high") - F.col("low"), F.col("bin")
     bin_of_value = F.least(F.floor((F.col("value") - low) / width * bins), F.lit(bins - 1)).cast("int")
-    counts = (
-        join_lookup(values, ranges, series, "inner")
-        .groupBy(*series, bin_of_value.alias("bin"))
-        .agg(F.count("*").alias(count_name))
-    )
+    occupied = join_lookup(frequencies, ranges, series, "inner").withColumn("bin", bin_of_value)
     every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return every_bin.join(counts, [*series, "bin"], "left").select(
+    both = every_bin.unionByName(occupied, allowMissingColumns=True)
+    return both.groupBy(*every_bin.columns).agg(total("count").alias(count_name)).select(
         *by,
         F.get(F.lit(list(columns)), "measure").alias("measure"),
         "bin",
         (low + width * number / bins).alias("bin_low"),
         (low + width * (number + 1) / bins).alias("bin_high"),
-        F.coalesce(count_name, F.lit(0)).alias(count_name),
+        count_name,
     )

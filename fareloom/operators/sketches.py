@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fareloom.operators.profiling import QUARTILES, stack_statistics
@@ -10,20 +10,27 @@ from fareloom.operators.profiling import QUARTILES, stack_statistics
 # The ``pickup_month`` of the row that covers every month.
 ALL_MONTHS = 0
 
+# A month's sketches are first merged in this many groups, so no task merges those of every other task.
+MERGE_GROUPS = 64
 
-def _also_in_all_months(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("pickup_month", F.explode(F.array("pickup_month", F.lit(ALL_MONTHS))))
 
+def _in_merge_groups(trips: DataFrame) -> GroupedData:
+    return trips.withColumn("merge_group", F.pmod(F.spark_partition_id(), MERGE_GROUPS)).groupBy("pickup_month", "merge_group")
 
-def monthly_quartiles(trips: DataFrame, columns: Sequence[str], accuracy: int = 4000) -> DataFrame:
-    """Quartiles whose rank is off by at most ``1 / accuracy`` of the group, in any order of input."""
-    statistics = {
-        name: {"trip_count": F.count(name), "estimates": F.percentile_approx(name, list(QUARTILES), accuracy)}
-        for name in columns
-    }
-    measures = stack_statistics(_also_in_all_months(trips), statistics, "measure", ["pickup_month"])
-    return measures.select("*", F.posexplode("estimates").alias("position", "estimate")).select(
-        "pickup_month", "measure", (F.col("position") + 1).alias("quartile"), "trip_count", "estimate"
+
+def _also_in_all_months(sketches: DataFrame) -> DataFrame:
+    return sketches.withColumn("pickup_month", F.explode(F.array("pickup_month", F.lit(ALL_MONTHS))))
+
+
+def monthly_quartiles(trips: DataFrame, columns: Sequence[str], sketch_size: int = 8192) -> DataFrame:
+    """Estimated quartiles from KLL sketches. At the default size, ranks are off by about 0.01%."""
+    sketches = _in_merge_groups(trips).agg(*(F.kll_sketch_agg_double(name, sketch_size).alias(name) for name in columns))
+    merges = {name: {"sketch": F.kll_merge_agg_double(name)} for name in columns}
+    merged = stack_statistics(_also_in_all_months(sketches), merges, "measure", ["pickup_month"])
+    counted = merged.withColumn("trip_count", F.kll_sketch_get_n_double("sketch")).where("trip_count > 0")
+    estimates = F.posexplode(F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUARTILES))))
+    return counted.select("*", estimates.alias("position", "estimate")).selectExpr(
+        "pickup_month", "measure", "position + 1 AS quartile", "trip_count", "estimate"
     )
 
 
@@ -32,10 +39,9 @@ def monthly_distinct_counts(
 ) -> DataFrame:
     """Exact ``rides`` and an estimated number of distinct values of each composite key.
 
-    HyperLogLog sketches of the default size have a standard error of about 0.6%. The overall row is
-    the union of the monthly sketches, so each trip is hashed once.
+    HyperLogLog sketches of the default size have a standard error of about 0.6%.
     """
-    sketches = trips.groupBy("pickup_month").agg(
+    sketches = _in_merge_groups(trips).agg(
         F.count("*").alias("rides"),
         *(F.hll_sketch_agg(F.xxhash64(*parts), log2_registers).alias(name) for name, parts in keys.items()),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.operators import cells, cleaning, context
 from fareloom.operators.sampling import temporal_split
-from fareloom.operators.zones import clean_zones, collapse_dropoffs, on_named_routes
+from fareloom.operators.zones import clean_zones, collapse_dropoffs, on_named_routes, picked_up_in, with_dropoff_zone
 from fareloom.sources.schemas import PICKUP_TIME
 from fareloom.sources.tables import read_table, read_trips
 from fareloom.sources.text_lines import read_csv_lines
@@ -78,33 +78,46 @@ class TripData:
 
     @property
     def clean_trips(self) -> DataFrame:
-        """The year's valid trips with calendar parts and their true destinations."""
+        """The year's valid trips with calendar parts and their pickup zone."""
         return cleaning.clean_trips(self.trips, self.zones, self.study.year, self.study.borough)
 
+    @property
+    def wide_trips(self) -> DataFrame:
+        """Clean trips with their true destinations."""
+        return with_dropoff_zone(self.clean_trips, self.zones)
+
     @property
     def borough_trips(self) -> DataFrame:
         """Clean trips with far destinations merged into one."""
-        return collapse_dropoffs(self.clean_trips, self.study.borough)
+        return collapse_dropoffs(self.wide_trips, self.study.borough)
 
     @property
     def model_trips(self) -> DataFrame:
         """Trips without outliers, with their features and their side of the cut-off."""
         return temporal_split(cleaning.model_trips(self.trips), PICKUP_TIME, self.study.cutoff)
 
+    def route_totals(self, *finer_keys: str, wide: bool = False, named_only: bool = True) -> DataFrame:
+        """Trip totals per date, band, route and any finer keys. Unless ``wide``, far destinations merge."""
+        borough = self.study.borough
+        by_ids = cells.totals_by_zone_ids(self.clean_trips, finer_keys)
+        totals = with_dropoff_zone(picked_up_in(by_ids, self.zones, borough), self.zones)
+        totals = totals if wide else collapse_dropoffs(totals, borough)
+        return cells.merge_namesakes(on_named_routes(totals) if named_only else totals, finer_keys)
+
     @property
     def route_cells(self) -> DataFrame:
         """One cell per date, band and named route, far destinations merged."""
-        return cells.aggregate_trips(on_named_routes(self.borough_trips), cells.ROUTE_PERIOD)
+        return cells.with_means(self.route_totals())
 
     @property
     def wide_cells(self) -> DataFrame:
         """One cell per date, band and named route to a true destination."""
-        return cells.aggregate_trips(on_named_routes(self.clean_trips), cells.ROUTE_PERIOD)
+        return cells.with_means(self.route_totals(wide=True))
 
     @property
     def wide_days(self) -> DataFrame:
         """The trips of ``wide_cells``, with one cell per date."""
-        return cells.aggregate_trips(on_named_routes(self.clean_trips), ["pickup_date"])
+        return cells.aggregate_trips(on_named_routes(self.wide_trips), ["pickup_date"])
 
     @property
     def hour_slots(self) -> DataFrame:

@@ -257,7 +257,7 @@ def vendor_demand_deep_network(
     """
     data = TripData(spark, data_dir, study)
     keys = ["pickup_date", *ROUTE, "vendor_name"]
-    trips = join_lookup(on_named_routes(data.clean_trips), data.table("providers"), "vendorid", "inner")
+    trips = join_lookup(on_named_routes(data.wide_trips), data.table("providers"), "vendorid", "inner")
     counts = trip_totals(trips, keys).select(*keys, F.col("total_ride_count").cast("double").alias(ACTUAL))
     cells = materialize(random_split(data.with_wide_context(counts), keys, seed=seed), "vendor-cells")
     cells = _with_numeric_flags(cells).withColumns({**date_features(), "route": route_label(*ROUTE)})

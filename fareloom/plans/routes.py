@@ -8,7 +8,6 @@ from fareloom.functions.labels import route_label
 from fareloom.operators import cells
 from fareloom.operators.cells import HOUR_SLOT, ROUTE, ROUTE_PERIOD
 from fareloom.operators.context import CORE_WEATHER
-from fareloom.operators.zones import on_named_routes
 from fareloom.plans.data import TripData
 from fareloom.reports import places
 from fareloom.study import Study
@@ -43,9 +42,7 @@ def route_calendar_lags(spark: SparkSession, data_dir: str, study: Study = Study
 
 def hourly_route_lags(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """An hourly route table that carries yesterday's rides and fare of the whole time band."""
-    trips = on_named_routes(TripData(spark, data_dir, study).borough_trips)
-    hourly = cells.aggregate_trips(trips, [*HOUR_SLOT, *ROUTE])
-    lagged = cells.with_yesterday(hourly.withColumn("time_of_day", clock.time_band(F.col("pickup_hr"))))
+    lagged = cells.with_yesterday(cells.with_means(TripData(spark, data_dir, study).route_totals("pickup_hr")))
     return lagged.select(*HOUR_SLOT, *ROUTE, "total_ride_count", "avg_fare_amount", "lag_demand", "lag_fare")
 
 
@@ -57,7 +54,7 @@ def intraday_band_lag(spark: SparkSession, data_dir: str, study: Study = Study()
 
 def route_totals(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The year's rides, fares, revenue, passengers and distance of every route, marking the 40 busiest."""
-    return places.total_by_route(TripData(spark, data_dir, study).clean_trips)
+    return places.total_by_route(TripData(spark, data_dir, study).wide_trips)
 
 
 def route_profitability(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:

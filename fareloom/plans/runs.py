@@ -38,7 +38,7 @@ def monthly_cell_merge(spark: SparkSession, data_dir: str, study: Study = Study(
     are neither read nor counted again.
     """
     data = TripData(spark, data_dir, study)
-    totals = cells.trip_totals(on_named_routes(data.borough_trips), ["file_month", *ROUTE_PERIOD])
+    totals = data.route_totals("file_month")
     changes = totals.selectExpr(*ROUTE_PERIOD, *TRIP_TOTALS, "file_month AS first_file_month", "file_month AS last_file_month")
     out = OutputFolder.for_job(spark, out_dir, "monthly_cell_merge")
     table = MonthlyTable(out.subfolder("route_cells"), changes.schema, "pickup_date")
@@ -59,7 +59,7 @@ def monthly_cell_merge(spark: SparkSession, data_dir: str, study: Study = Study(
 
 def _base_cells(data: TripData, out: OutputFolder) -> tuple[DataFrame, DataFrame]:
     """The route cells and hour slots behind every report and route model, from one pass over the trips."""
-    hourly = out.stage("hourly_routes", lambda: cells.trip_totals(data.borough_trips, [*ROUTE_PERIOD, "pickup_hr"]))
+    hourly = out.stage("hourly_routes", lambda: data.route_totals("pickup_hr", named_only=False))
     routes = out.stage("route_cells", lambda: cells.roll_up(on_named_routes(hourly), ROUTE_PERIOD))
     slots = out.stage("hour_slots", lambda: cells.roll_up(hourly, HOUR_SLOT))
     return cells.with_means(routes), cells.with_means(slots)

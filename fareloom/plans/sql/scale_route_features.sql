@@ -14,4 +14,4 @@ SELECT pickup_date, time_of_day, pickup_zone, dropoff_zone, split,
        max_wind_speed / top_max_wind_speed AS scaled_max_wind_speed,
        cloud_coverage / top_cloud_coverage AS scaled_cloud_coverage,
        (log_rides - centre) / spread AS label_z, if(centre IS NULL, NULL, total_ride_count::DOUBLE) AS label_restored
-FROM (SELECT *, unnest((SELECT learned FROM learned)) FROM cells)
+FROM (SELECT *, unnest(statistics) FROM (SELECT *, (SELECT learned FROM learned) AS statistics FROM cells))

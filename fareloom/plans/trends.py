@@ -9,7 +9,6 @@ from fareloom.operators.profiling import histograms
 from fareloom.operators.zones import on_named_routes
 from fareloom.plans.data import TripData
 from fareloom.reports import daily, periods
-from fareloom.sources.storage import materialize
 from fareloom.study import Study
 
 
@@ -53,7 +52,7 @@ def weather_correlations(spark: SparkSession, data_dir: str, study: Study = Stud
 def daily_weather_histograms(spark: SparkSession, data_dir: str, study: Study = Study(), bins: int = 10) -> DataFrame:
     """How the days with trips are distributed over rides, temperature, wind and cloud cover."""
     data = TripData(spark, data_dir, study)
-    days = materialize(with_weather(data.wide_days, data.weather), "days")
+    days = with_weather(data.wide_days, data.weather)
     return histograms(days, ["total_ride_count", *CORE_WEATHER], bins, count_name="day_count")
 
 

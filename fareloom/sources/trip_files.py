@@ -24,6 +24,7 @@ _PARSERS = {
     "timestamp_ntz": parsing.wall_clock,
     "string": lambda text: text,
 }
+_NULL_TEXTS = ("", "NaN")
 _MONTH = "(?:0[1-9]|1[0-2])"
 # The inside of a quoted field. Possessive, so that long remarks need neither backtracking nor stack.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -73,22 +74,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    split = lines.withColumn("fields", split_fields(F.col("line_text")))
-    texts = join_lookup(split, headers, "file_name").selectExpr(
-        "*",
-        *(
-            f"nullif(nullif(get(fields, positions[{number}]), ''), 'NaN') AS {name}_text"
-            for number, name in enumerate(METER_RECORD.names)
-        ),
+    def text_at(position: Column) -> Column:
+        field = F.get("fields", position)
+        return F.when(~field.isin(*_NULL_TEXTS), field)
+
+    split = join_lookup(lines, headers, "file_name").withColumn("fields", split_fields(F.col("line_text")))
+    bound = split.withColumn("texts", F.transform("positions", text_at))
+    typed = bound.withColumns(
+        {
+            field.name: _PARSERS[field.dataType.simpleString()](F.get("texts", number))
+            for number, field in enumerate(METER_RECORD)
+        }
     )
-    typed = texts.withColumns(
-        {field.name: _PARSERS[field.dataType.simpleString()](F.col(f"{field.name}_text")) for field in METER_RECORD}
-    )
-    faults = {
-        "no header": "width IS NULL",
-        "wrong field count": "size(fields) <> width",
-        **{f"bad {name}": f"{name}_text IS NOT NULL AND {name} IS NULL" for name in METER_RECORD.names},
-    }
+    faults = {"no header": "width IS NULL", "wrong field count": "size(fields) <> width"}
+    for number, name in enumerate(METER_RECORD.names):
+        faults[f"bad {name}"] = f"texts[{number}] IS NOT NULL AND {name} IS NULL"
     reason = F.coalesce(*(F.expr(f"if({test}, '{fault}', NULL)") for fault, test in faults.items()))
     # Spark would push a filter on the outcome below the projections and repeat the parsing inside it,
     # once per column. Filters stop at a generator.

@@ -112,7 +112,7 @@ class RouteFeatures(LiveJob):
             self.table.replace_months(str(batch_id), merged.where(month_key("pickup_date").isin(rewritten)))
 
     def _totals(self, trips: DataFrame) -> DataFrame:
-        return cells.trip_totals(on_named_routes(self.data.with_trips(trips).borough_trips), ROUTE_PERIOD)
+        return self.data.with_trips(trips).route_totals()
 
     def _with_features(self, totals: DataFrame) -> DataFrame:
         described = self.data.with_day_context(cells.with_yesterday(cells.with_means(totals)))
