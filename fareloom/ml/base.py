@@ -8,7 +8,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 
 
 class TooFewRowsError(ValueError):
-    """There are not enough training rows to fit a model."""
+    """There are not enough rows to fit a model, or to choose one."""
 
 
 class LearnedStage(Model, DefaultParamsReadable, DefaultParamsWritable):

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.operators.profiling import stack_statistics
@@ -27,7 +27,8 @@ def scores(scored: DataFrame, actual_of: Mapping[str, str], by: Sequence[str] =
 
     ``actual_of`` maps a model's prediction column to the column that it predicts.
     """
-    metrics = {model: {"row_count": F.count("*"), **error_metrics(actual, model)} for model, actual in actual_of.items()}
+    size = {"row_count": F.count("*")}
+    metrics = {model: size | error_metrics(actual, model) for model, actual in actual_of.items()}
     return stack_statistics(scored, metrics, "model", by)
 
 
@@ -36,11 +37,6 @@ def with_residuals(scored: DataFrame, actual: str, predictions: Sequence[str]) -
     return scored.withColumns({f"{name}_residual": F.col(actual) - F.col(name) for name in predictions})
 
 
-def with_places(model_scores: DataFrame, within: str) -> DataFrame:
-    """Add each model's ``place`` among its rivals: lowest RMSE first, ties by name."""
-    return model_scores.withColumn("place", F.row_number().over(Window.partitionBy(within).orderBy("rmse", "model")))
-
-
 def importance_table(spark: SparkSession, importances: Mapping[str, float], size: int | None = None) -> DataFrame:
     """The most important features with their ``place``, ties by name."""
     ranked = sorted(importances.items(), key=lambda item: (-item[1], item[0]))[:size]

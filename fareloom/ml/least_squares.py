@@ -74,6 +74,11 @@ class LeastSquaresModel(LearnedStage):
         """The coefficient of the intercept and of each feature."""
         return dict(zip(["intercept", *self.learned["features"]], self.learned["coefficients"]))
 
+    @property
+    def train_rows(self) -> int:
+        """The number of rows that were fitted."""
+        return self.learned["rows"]
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         features = [F.col(name) for name in self.learned["features"]]
         return rows.withColumn("prediction", linear_formula(self.learned["coefficients"], features))

@@ -11,7 +11,6 @@ import json
 import logging
 import math
 from dataclasses import asdict, astuple, dataclass, replace
-from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,9 @@ from pyspark.sql import functions as F
 
 from fareloom.ml import network_tasks
 from fareloom.ml.base import LearnedStage, TooFewRowsError
-from fareloom.ml.network_tasks import TALLIES, Layers, ShardPass, add_results, as_matrix
+from fareloom.ml.network_tasks import TALLIES, Descent, Layers, ShardPass, add_results, as_matrix
+from fareloom.ml.settings import Network
+from fareloom.operators.sampling import shuffled
 from fareloom.session import cached, local_frame
 from fareloom.sources.storage import Folder
 
@@ -30,32 +31,15 @@ log = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(network_tasks)
 
 # A shard needs enough rows to make progress in an epoch, and few enough not to drift from the others.
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 25_000, 1_000_000
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 15_000, 1_000_000
 
 # The most results that one task adds up.
 FAN_IN = 64
 
 
-@dataclass(frozen=True)
-class Network:
-    """The shape and training schedule of a ReLU network.
-
-    Attributes:
-        stop_on: What must improve by ``tolerance`` at least once in ``patience`` epochs: 'holdout', the
-            R² of ``holdout_share`` of the rows set aside, or 'loss', half the training MSE. The best
-            epoch's weights are kept. With None, all epochs run and the last is kept.
-    """
-
-    hidden: tuple[int, ...] = (100,)
-    max_epochs: int = 200
-    learning_rate: float = 0.001
-    batch_size: int = 200
-    l2: float = 0.0001
-    loss: Literal["squared", "absolute"] = "squared"
-    stop_on: Literal["holdout", "loss"] | None = "loss"
-    tolerance: float = 0.0001
-    patience: int = 10
-    holdout_share: float = 0.1
+def shard_count(spark: SparkSession, rows: int) -> int:
+    """One shard per core, as far as the bounds on a shard's size allow."""
+    return max(min(spark.sparkContext.defaultParallelism, rows // MIN_SHARD_ROWS), math.ceil(rows / MAX_SHARD_ROWS))
 
 
 @dataclass(frozen=True)
@@ -92,7 +76,8 @@ def is_finished(curve: list[Epoch], settings: Network) -> bool:
 def _unwrapped(vectors: str) -> Column:
     """A vector column as a struct for Arrow. Spark writes null lists very slowly, so they become empty."""
     parts = F.unwrap_udt(vectors)
-    return parts.withField("indices", F.coalesce(parts["indices"], F.array().cast("array<int>")))
+    indices = F.coalesce(parts["indices"], F.array().cast("array<int>"))
+    return F.struct(indices.alias("indices"), parts["values"].cast("array<float>").alias("values"))
 
 
 def _encode(weights: np.ndarray) -> str:
@@ -147,13 +132,62 @@ class NetworkModel(LearnedStage):
         return rows.withColumn(self.learned["prediction"], predict(_unwrapped(self.learned["features"])))
 
 
+@dataclass(frozen=True)
+class _Trainer:
+    """The passes of one training run over its cached shards."""
+
+    settings: Network
+    layers: Layers
+    shards: DataFrame
+    shard_count: int
+    summary: Row
+    seed: int
+
+    def first_epoch(self) -> _Progress:
+        weights = self.layers.initial_weights(self.seed)
+        untrained = _Progress(np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)]), 0, weights, [])
+        return self._pass(untrained, scores=False, learns=True)[1]
+
+    def next_epoch(self, progress: _Progress, may_continue: bool) -> _Progress:
+        """Score the pending weights and, if training may continue, train the next ones in the same pass."""
+        tallies, advanced = self._pass(progress, scores=True, learns=may_continue)
+        summary, held_out = self.summary, max(self.summary.holdout_rows, 1)
+        holdout_mse = tallies["holdout_squared"] * summary.spread**2 / held_out
+        epoch = Epoch(
+            epoch=len(progress.curve) + 1,
+            train_mse=tallies["train_squared"] * summary.spread**2 / tallies["train_rows"],
+            holdout_mae=tallies["holdout_absolute"] * summary.spread / held_out,
+            holdout_mse=holdout_mse,
+            holdout_r2=1 - holdout_mse / summary.holdout_variance if summary.holdout_variance else 0.0,
+        )
+        curve = [*progress.curve, epoch]
+        is_best = best_epoch(curve, self.settings) == epoch.epoch
+        return replace(advanced, curve=curve, best_weights=progress.state[0] if is_best else progress.best_weights)
+
+    def _pass(self, progress: _Progress, scores: bool, learns: bool) -> tuple[dict[str, float], _Progress]:
+        settings, shard_rows = self.settings, self.summary.train_rows / self.shard_count
+        batch_size = max(settings.batch_size, math.ceil(shard_rows / settings.max_steps))
+        descent = Descent(settings.learning_rate, batch_size, settings.loss, settings.l2, self.seed)
+        task = ShardPass(self.layers, progress.state, progress.steps, scores, descent if learns else None)
+        results, remaining = self.shards.mapInArrow(task.run, "sums binary"), self.shard_count
+        while remaining > FAN_IN:
+            remaining = math.ceil(remaining / FAN_IN)
+            results = results.repartition(remaining).mapInArrow(add_results, "sums binary")
+        sums = np.sum([np.frombuffer(row.sums) for row in results.collect()], axis=0)
+
+        tallies = dict(zip(TALLIES, sums[: len(TALLIES)].tolist()))
+        state = (sums[len(TALLIES) :] / tallies["train_rows"]).astype(np.float32).reshape(3, -1)
+        return tallies, replace(progress, state=state, steps=round(tallies["weighted_steps"] / tallies["train_rows"]))
+
+
 class NetworkRegressor(Estimator):
-    """Trains a network on a vector column.
+    """Trains a network on the output column of a ``VectorAssembler``.
 
     Args:
         holdout: A boolean column of rows to score after each epoch but never train on. Without it, a
             random share is held out if the settings stop on a holdout.
         progress: A folder for the state after each epoch. Fitting again resumes from the last one.
+        shards: The number of partitions, if the rows are in random order already.
     """
 
     def __init__(
@@ -165,21 +199,32 @@ class NetworkRegressor(Estimator):
         seed: int = 42,
         holdout: str | None = None,
         progress: Folder | None = None,
+        shards: int | None = None,
     ) -> None:
         super().__init__()
         self.settings = settings
-        self.features, self.label, self.prediction, self.holdout = features, label, prediction, holdout
+        self.features = features
+        self.label = label
+        self.prediction = prediction
         self.seed = seed
+        self.holdout = holdout
         self.progress = progress
+        self.shards = shards
 
     def _fit(self, rows: DataFrame) -> NetworkModel:
+        layers = Layers((rows.schema[self.features].metadata["ml_attr"]["num_attrs"], *self.settings.hidden, 1))
         examples = self._examples(rows)
         summary = self._summarize(examples)
-        layers = Layers((summary.width, *self.settings.hidden, 1))
-        with cached(self._deal(examples, summary)) as shards:
-            progress = _Progress.restore(self.progress) or self._first_epoch(shards, layers)
+        examples = examples.withColumn("label", ((F.col("label") - summary.centre) / summary.spread).cast("float"))
+        count = self.shards or shard_count(rows.sparkSession, summary.train_rows)
+
+        with cached(examples if self.shards else shuffled(examples, count, self.seed)) as shards:
+            trainer = _Trainer(self.settings, layers, shards, count, summary, self.seed)
+            progress = _Progress.restore(self.progress) or trainer.first_epoch()
             while not is_finished(progress.curve, self.settings):
-                progress = self._next_epoch(shards, layers, summary, progress)
+                # Stored progress may later be resumed with a higher limit.
+                may_continue = self.progress is not None or len(progress.curve) + 1 < self.settings.max_epochs
+                progress = trainer.next_epoch(progress, may_continue)
                 log.info("%s: %s", self.prediction, progress.curve[-1])
                 if self.progress is not None:
                     progress.save(self.progress)
@@ -191,7 +236,6 @@ class NetworkRegressor(Estimator):
                 "weights": _encode(progress.best_weights),
                 "centre": summary.centre,
                 "spread": summary.spread,
-                "rows": summary.train_rows + summary.holdout_rows,
                 "curve": [astuple(epoch) for epoch in progress.curve],
                 "best_epoch": best_epoch(progress.curve, self.settings),
             }
@@ -212,58 +256,7 @@ class NetworkRegressor(Estimator):
             F.avg(trained).alias("centre"),
             F.when(F.min(trained) < F.max(trained), F.stddev_pop(trained)).otherwise(1.0).alias("spread"),
             F.when(F.min(held) < F.max(held), F.var_pop(held)).alias("holdout_variance"),
-            F.max(F.coalesce("features.size", F.array_size("features.values"))).alias("width"),
         ).first()
         if not summary.train_rows:
             raise TooFewRowsError(f"no training rows for {self.label}")
         return summary
-
-    def _deal(self, examples: DataFrame, summary: Row) -> DataFrame:
-        """Shuffle rows into equal shards, copies of a row included, and put the label on a unit scale."""
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        count = max(min(cores, summary.train_rows // MIN_SHARD_ROWS), math.ceil(summary.train_rows / MAX_SHARD_ROWS))
-        unit_label = ((F.col("label") - summary.centre) / summary.spread).cast("float")
-        drawn = examples.withColumns({"label": unit_label, "draw": F.xxhash64(F.rand(self.seed))})
-        return drawn.repartition(count, "draw").sortWithinPartitions("draw").drop("draw")
-
-    def _first_epoch(self, shards: DataFrame, layers: Layers) -> _Progress:
-        weights = layers.initial_weights(self.seed)
-        untrained = _Progress(np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)]), 0, weights, [])
-        return self._pass(shards, layers, untrained)[1]
-
-    def _next_epoch(self, shards: DataFrame, layers: Layers, summary: Row, progress: _Progress) -> _Progress:
-        """Score the pending weights and train the next ones, both in the same pass."""
-        tallies, advanced = self._pass(shards, layers, progress)
-        holdout_mse = tallies["holdout_squared"] * summary.spread**2 / max(summary.holdout_rows, 1)
-        epoch = Epoch(
-            epoch=len(progress.curve) + 1,
-            train_mse=tallies["train_squared"] * summary.spread**2 / tallies["train_rows"],
-            holdout_mae=tallies["holdout_absolute"] * summary.spread / max(summary.holdout_rows, 1),
-            holdout_mse=holdout_mse,
-            holdout_r2=1 - holdout_mse / summary.holdout_variance if summary.holdout_variance else 0.0,
-        )
-        curve = [*progress.curve, epoch]
-        is_best = best_epoch(curve, self.settings) == epoch.epoch
-        return replace(advanced, curve=curve, best_weights=progress.state[0] if is_best else progress.best_weights)
-
-    def _pass(self, shards: DataFrame, layers: Layers, progress: _Progress) -> tuple[dict[str, float], _Progress]:
-        settings = self.settings
-        task = ShardPass(
-            layers=layers,
-            start=progress.state,
-            steps=progress.steps,
-            learning_rate=settings.learning_rate,
-            batch_size=settings.batch_size,
-            loss=settings.loss,
-            l2=settings.l2,
-            seed=self.seed,
-        )
-        results, remaining = shards.mapInArrow(task.run, "sums binary"), shards.rdd.getNumPartitions()
-        while remaining > FAN_IN:
-            remaining = math.ceil(remaining / FAN_IN)
-            results = results.repartition(remaining, F.spark_partition_id()).mapInArrow(add_results, "sums binary")
-        sums = np.sum([np.frombuffer(row.sums) for row in results.collect()], axis=0)
-
-        tallies = dict(zip(TALLIES, sums[: len(TALLIES)].tolist()))
-        state = (sums[len(TALLIES) :] / tallies["train_rows"]).astype(np.float32).reshape(3, -1)
-        return tallies, replace(progress, state=state, steps=round(tallies["weighted_steps"] / tallies["train_rows"]))

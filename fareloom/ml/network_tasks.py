@@ -3,6 +3,7 @@
 This module is sent to executors with the task, so it imports nothing else from the library.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -12,6 +13,7 @@ import pyarrow as pa
 
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
 MOMENTUM_DECAY, VARIANCE_DECAY, EPSILON = 0.9, 0.999, 1e-8
+NEGLIGIBLE = 1e-20
 
 # The sums that lead a task's result. The weights and Adam's two moments follow, times the training rows.
 TALLIES = ("train_rows", "train_squared", "holdout_squared", "holdout_absolute", "weighted_steps")
@@ -37,11 +39,12 @@ class Layers:
 
     def gradient(self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, loss: str, l2: float) -> np.ndarray:
         """The gradient of the batch's summed loss plus half the L2 penalty, divided by its size."""
-        *seen, output = self._activations(weights, inputs)
+        *activations, output = self._activations(weights, inputs)
         error = output - labels[:, None]
         blame = np.sign(error) if loss == "absolute" else error
         gradient = np.empty_like(weights)
-        for (matrix, _), (by_matrix, by_bias), below in reversed(list(zip(self._unpack(weights), self._unpack(gradient), seen))):
+        layers = list(zip(self._unpack(weights), self._unpack(gradient), activations))
+        for (matrix, _), (by_matrix, by_bias), below in reversed(layers):
             by_matrix[:] = below.T @ blame + l2 * matrix
             by_bias[:] = blame.sum(axis=0)
             if below is not inputs:
@@ -52,7 +55,9 @@ class Layers:
         *hidden, (last_matrix, last_bias) = self._unpack(weights)
         activations = [inputs]
         for matrix, bias in hidden:
-            activations.append(np.maximum(activations[-1] @ matrix + bias, 0))
+            summed = activations[-1] @ matrix
+            summed += bias
+            activations.append(np.maximum(summed, 0, out=summed))
         return [*activations, activations[-1] @ last_matrix + last_bias]
 
     def _unpack(self, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -65,10 +70,12 @@ class Layers:
 
 
 def as_matrix(vectors: pa.StructArray, width: int, dtype: type) -> np.ndarray:
-    """Unwrapped Spark ML vectors as the rows of a matrix. Sparse ones arrive sparse."""
+    """Vectors as the rows of a matrix. Sparse ones arrive with their indices, dense ones without."""
     values = vectors.field("values")
     lengths = values.value_lengths().to_numpy()
-    is_sparse = np.repeat(vectors.field("type").to_numpy() == 0, lengths)
+    if (lengths == width).all():
+        return values.flatten().to_numpy().reshape(-1, width).astype(dtype, copy=False)
+    is_sparse = np.repeat(vectors.field("indices").value_lengths().to_numpy() > 0, lengths)
     columns = np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
     columns[is_sparse] = vectors.field("indices").flatten().to_numpy()
     matrix = np.zeros((len(vectors), width), dtype)
@@ -87,9 +94,33 @@ def _result(sums: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"sums": [sums.astype(np.float64).tobytes()]})
 
 
+@dataclass(frozen=True)
+class Descent:
+    """How a task takes its mini-batch steps."""
+
+    learning_rate: float
+    batch_size: int
+    loss: str
+    l2: float
+    seed: int
+
+    def batches(self, rows: np.ndarray, steps: int) -> list[np.ndarray]:
+        """Row numbers in near-equal batches, in an order that differs from epoch to epoch."""
+        order = np.random.default_rng([self.seed, steps]).permutation(rows)
+        return np.array_split(order, math.ceil(len(order) / self.batch_size)) if len(order) else []
+
+    def step(self, state: np.ndarray, gradient: np.ndarray, steps: int) -> None:
+        """Update the weights and Adam's moments in place."""
+        weights, momentum, variance = state
+        momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
+        variance += (1 - VARIANCE_DECAY) * (gradient * gradient - variance)
+        rate = self.learning_rate * (1 - VARIANCE_DECAY**steps) ** 0.5 / (1 - MOMENTUM_DECAY**steps)
+        weights -= rate * momentum / (np.sqrt(variance) + EPSILON)
+
+
 @dataclass(frozen=True)
 class ShardPass:
-    """One pass over a shard: measure the errors of the shared weights, and train a copy of them.
+    """One pass over a shard: measure the errors of the shared weights, train a copy of them, or both.
 
     ``start`` has three rows: the weights, and Adam's running mean and mean square of the gradient.
     """
@@ -97,32 +128,25 @@ class ShardPass:
     layers: Layers
     start: np.ndarray
     steps: int
-    learning_rate: float
-    batch_size: int
-    loss: str
-    l2: float
-    seed: int
+    scores: bool
+    descent: Descent | None
 
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Consume batches of ``features``, ``label`` and ``held_out``, one at a time."""
-        chance = np.random.default_rng([self.seed, self.steps])
-        state, steps, tallies = self.start.copy(), self.steps, np.zeros(4)
+        state, steps, descent = self.start.copy(), self.steps, self.descent
+        train_rows, error_sums = 0, np.zeros(3)
         for batch in batches:
             inputs = as_matrix(batch["features"], self.layers.widths[0], np.float32)
             labels, held_out = batch["label"].to_numpy(), batch["held_out"].to_numpy(zero_copy_only=False)
-            errors = (self.layers.predict(self.start[0], inputs) - labels).astype(np.float64)
-            on_train, on_holdout = errors[~held_out], errors[held_out]
-            tallies += [len(on_train), on_train @ on_train, on_holdout @ on_holdout, np.abs(on_holdout).sum()]
-
-            order = chance.permutation(np.flatnonzero(~held_out))
-            for picked in np.array_split(order, -(-len(order) // self.batch_size)) if len(order) else ():
+            train_rows += np.count_nonzero(~held_out)
+            if self.scores:
+                errors = (self.layers.predict(self.start[0], inputs) - labels).astype(np.float64)
+                on_train, on_holdout = errors[~held_out], errors[held_out]
+                error_sums += [on_train @ on_train, on_holdout @ on_holdout, np.abs(on_holdout).sum()]
+            for picked in descent.batches(np.flatnonzero(~held_out), steps) if descent else ():
                 steps += 1
-                self._step(state, self.layers.gradient(state[0], inputs[picked], labels[picked], self.loss, self.l2), steps)
-        yield _result(np.concatenate([tallies, tallies[0] * np.append(steps, state)]))
-
-    def _step(self, state: np.ndarray, gradient: np.ndarray, steps: int) -> None:
-        weights, momentum, variance = state
-        momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
-        variance += (1 - VARIANCE_DECAY) * (gradient * gradient - variance)
-        rate = self.learning_rate * (1 - VARIANCE_DECAY**steps) ** 0.5 / (1 - MOMENTUM_DECAY**steps)
-        weights -= rate * momentum / (np.sqrt(variance) + EPSILON)
+                gradient = self.layers.gradient(state[0], inputs[picked], labels[picked], descent.loss, descent.l2)
+                descent.step(state, gradient, steps)
+            # The values of unused units decay into subnormal numbers, on which processors are very slow.
+            state[np.abs(state) < NEGLIGIBLE] = 0
+        yield _result(np.concatenate([[train_rows], error_sums, train_rows * np.append(steps, state)]))

@@ -1,15 +1,8 @@
-"""The four kinds of regression model, their settings, and a budget that makes them lighter."""
+"""The settings of the four kinds of regression model, and a budget that makes them lighter."""
 
 import math
 from dataclasses import dataclass, replace
-
-from pyspark.ml import Estimator
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-
-from fareloom.ml.network import Network, NetworkRegressor
-
-# The vector that trees read, and the scaled one that linear models and networks read.
-TREE_INPUT, SCALED_INPUT = "tree_features", "scaled_features"
+from typing import Literal
 
 # The deepest tree that Spark ML grows; it stands for "no limit".
 UNLIMITED_DEPTH = 30
@@ -51,6 +44,30 @@ class Boosting:
     min_gain: float = 0.0
 
 
+@dataclass(frozen=True)
+class Network:
+    """A ReLU network trained with Adam.
+
+    Attributes:
+        max_steps: Batches grow if a task would otherwise take more steps than this in an epoch.
+        stop_on: What must improve by ``tolerance`` at least once in ``patience`` epochs: 'holdout', the
+            R² of ``holdout_share`` of the rows set aside, or 'loss', half the training MSE. The best
+            epoch's weights are kept. With None, all epochs run and the last is kept.
+    """
+
+    hidden: tuple[int, ...] = (100,)
+    max_epochs: int = 200
+    learning_rate: float = 0.001
+    batch_size: int = 200
+    max_steps: float = math.inf
+    l2: float = 0.0001
+    loss: Literal["squared", "absolute"] = "squared"
+    stop_on: Literal["holdout", "loss"] | None = "loss"
+    tolerance: float = 0.0001
+    patience: int = 10
+    holdout_share: float = 0.1
+
+
 Regressor = Linear | Forest | Boosting | Network
 
 
@@ -63,10 +80,11 @@ class Budget:
     boosted_trees: float = math.inf
     boosted_depth: float = math.inf
     epochs: float = math.inf
+    epoch_steps: float = math.inf
     search_trees: float = math.inf
     search_depth: float = math.inf
 
-    def fit_in(self, model: Regressor) -> Regressor:
+    def trim(self, model: Regressor) -> Regressor:
         """A model within the budget. With fewer steps to take, boosting and networks take longer ones."""
         match model:
             case Forest():
@@ -77,9 +95,9 @@ class Budget:
                 rate = _raised(model.learning_rate, model.n_trees / trees, ceiling=0.5)
                 return replace(model, n_trees=trees, max_depth=depth, learning_rate=rate)
             case Network():
-                epochs = min(model.max_epochs, self.epochs)
+                epochs, steps = min(model.max_epochs, self.epochs), min(model.max_steps, self.epoch_steps)
                 rate = _raised(model.learning_rate, model.max_epochs / epochs, ceiling=0.005)
-                return replace(model, max_epochs=epochs, learning_rate=rate)
+                return replace(model, max_epochs=epochs, max_steps=steps, learning_rate=rate)
         return model
 
 
@@ -91,39 +109,13 @@ def _raised(rate: float, factor: float, ceiling: float) -> float:
 FULL = Budget()
 
 # A few dozen passes per model instead of thousands, for most of the accuracy.
-QUICK = Budget(forest_trees=8, forest_depth=8, boosted_trees=8, boosted_depth=5, epochs=6, search_trees=4, search_depth=6)
-
-
-def reads_tree_input(model: Regressor) -> bool:
-    """Whether a model takes its features unscaled."""
-    return isinstance(model, Forest | Boosting)
-
-
-def estimator(model: Regressor, label: str, prediction: str, seed: int, rows: int, bins: int) -> Estimator:
-    """The Spark ML estimator for some settings, given the number of training rows and of tree bins."""
-    columns = {"labelCol": label, "predictionCol": prediction}
-    trees = {**columns, "featuresCol": TREE_INPUT, "maxBins": bins, "seed": seed}
-    match model:
-        case Linear():
-            # A full set of one-hot columns repeats the intercept. The vanishing penalty picks the small
-            # solution; any other would give wild predictions for categories unseen in training.
-            return LinearRegression(**columns, featuresCol=SCALED_INPUT, regParam=1e-8)
-        case Forest():
-            return RandomForestRegressor(
-                **trees,
-                numTrees=model.n_trees,
-                maxDepth=model.max_depth,
-                minInstancesPerNode=model.smallest_leaf,
-                featureSubsetStrategy="all",
-            )
-        case Boosting():
-            # Spark ML's gradient of the squared error is twice the residual, hence half the step.
-            return GBTRegressor(
-                **trees,
-                maxIter=model.n_trees,
-                stepSize=model.learning_rate / 2,
-                maxDepth=model.max_depth,
-                minInstancesPerNode=model.min_leaf,
-                minInfoGain=model.min_gain / rows,
-            )
-    return NetworkRegressor(model, SCALED_INPUT, label, prediction, seed)
+QUICK = Budget(
+    forest_trees=5,
+    forest_depth=8,
+    boosted_trees=8,
+    boosted_depth=5,
+    epochs=5,
+    epoch_steps=400,
+    search_trees=4,
+    search_depth=6,
+)

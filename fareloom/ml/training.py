@@ -1,27 +1,35 @@
 """Fitting feature preparation and models as one unit."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import Literal
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import MaxAbsScaler, OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from fareloom.ml.base import TooFewRowsError
 from fareloom.ml.encoding import CategoryEncoder
 from fareloom.ml.imputing import MedianImputer
-from fareloom.ml.regressors import FULL, SCALED_INPUT, TREE_INPUT, Budget, Regressor, estimator, reads_tree_input
-from fareloom.ml.scaling import ColumnScaler, Scaling, standard
+from fareloom.ml.network import NetworkRegressor, shard_count
+from fareloom.ml.settings import FULL, Boosting, Budget, Forest, Linear, Regressor
+from fareloom.operators.sampling import shuffled
 from fareloom.session import cached, concurrently
 
 log = logging.getLogger(__name__)
 
+# The vector that trees read, and the scaled one that linear models and networks read.
+TREE_INPUT, SCALED_INPUT = "tree_features", "scaled_features"
+
 # The thresholds that trees may choose among, per numeric feature.
 TREE_BINS = 96
 
+_SCALERS = {"standard": partial(StandardScaler, withMean=True), "max_abs": MaxAbsScaler}
+
 
 @dataclass(frozen=True)
 class Features:
@@ -33,14 +41,14 @@ class Features:
         ordinal: Categories that linear models and networks see as one code in sorted order.
         one_hot: Categories that they see as a sparse indicator each, all zeros for an unseen value.
         scaling: How they see numbers and codes. Trees need no scaling and split on categories directly.
-        derived: Estimators that run first and add some of the columns above.
+        derived: Estimators whose models add some of the numbers.
     """
 
     numbers: tuple[str, ...]
     incomplete: tuple[str, ...] = ()
     ordinal: tuple[str, ...] = ()
     one_hot: tuple[str, ...] = ()
-    scaling: Scaling = standard
+    scaling: Literal["standard", "max_abs"] = "standard"
     derived: tuple[Estimator, ...] = ()
 
     @property
@@ -48,95 +56,134 @@ class Features:
         """The features in the order of the vectors."""
         return [*self.numbers, *self.ordinal, *self.one_hot]
 
-    def preparation(self, for_trees: bool, scaled: bool) -> Pipeline:
-        """The steps from a table to either feature vector, or both."""
-        categories = [*self.ordinal, *self.one_hot]
-        stages = list(self.derived)
+    def fit(self, train: DataFrame, models: Collection[Regressor]) -> "Preparation":
+        """Learn the steps from a table to the vectors that some models read."""
+        learners = list(self.derived)
         if self.incomplete:
-            stages.append(MedianImputer(self.incomplete, fallback=0.0))
-        if categories:
-            stages.append(CategoryEncoder(categories))
-        if scaled:
-            numbers = [*self.numbers, *(f"{name}_code" for name in self.ordinal)]
-            vectors = [f"{name}_one_hot" for name in self.one_hot]
-            stages.append(ColumnScaler(numbers, self.scaling))
-            if vectors:
-                levels = [f"{name}_level" for name in self.one_hot]
-                stages.append(OneHotEncoder(inputCols=levels, outputCols=vectors, handleInvalid="keep"))
-            inputs = [*(f"scaled_{name}" for name in numbers), *vectors]
-            stages.append(VectorAssembler(inputCols=inputs, outputCol=SCALED_INPUT))
-        if for_trees:
-            inputs = [*self.numbers, *(f"{name}_level" for name in categories)]
-            stages.append(VectorAssembler(inputCols=inputs, outputCol=TREE_INPUT))
-        return Pipeline(stages=stages)
+            learners.append(MedianImputer(self.incomplete, fallback=0.0))
+        if self.ordinal or self.one_hot:
+            learners.append(CategoryEncoder([*self.ordinal, *self.one_hot]))
+        size, *learned = concurrently(train.sparkSession, [train.count, *(partial(e.fit, train) for e in learners)])
+        if not size:
+            raise TooFewRowsError("there are no training rows")
+
+        is_tree = [isinstance(model, Forest | Boosting) for model in models]
+        vectors = ([] if all(is_tree) else self._scaled_steps()) + (self._tree_steps() if any(is_tree) else [])
+        return Preparation(self, Pipeline(stages=[*learned, *vectors]).fit(train), size)
+
+    def _tree_steps(self) -> list:
+        levels = [f"{name}_level" for name in (*self.ordinal, *self.one_hot)]
+        return [VectorAssembler(inputCols=[*self.numbers, *levels], outputCol=TREE_INPUT)]
+
+    def _scaled_steps(self) -> list:
+        codes = [f"{name}_code" for name in self.ordinal]
+        steps = [
+            VectorAssembler(inputCols=[*self.numbers, *codes], outputCol="numbers"),
+            _SCALERS[self.scaling](inputCol="numbers", outputCol="scaled_numbers" if self.one_hot else SCALED_INPUT),
+        ]
+        if self.one_hot:
+            levels, indicators = ([f"{name}_{suffix}" for name in self.one_hot] for suffix in ("level", "one_hot"))
+            steps.append(OneHotEncoder(inputCols=levels, outputCols=indicators, handleInvalid="keep"))
+            steps.append(VectorAssembler(inputCols=["scaled_numbers", *indicators], outputCol=SCALED_INPUT))
+        return steps
 
 
 @dataclass(frozen=True)
-class FittedModels:
-    """Models that share one fitted preparation, by the name of their prediction column."""
+class Preparation:
+    """Features, the steps that were learned for them, and the number of rows they were learned from."""
 
     features: Features
-    preparation: PipelineModel
-    models: Mapping[str, Model]
+    steps: PipelineModel
     train_rows: int
 
+
+@dataclass(frozen=True)
+class FittedModels:
+    """Models that share one preparation, by the name of their prediction column."""
+
+    preparation: Preparation
+    models: Mapping[str, Model]
+
     def pipeline(self, *predictions: str) -> PipelineModel:
         """The preparation and some of the models (default: all) as one model to apply or save."""
-        return PipelineModel([*self.preparation.stages, *(self.models[name] for name in predictions or self.models)])
+        chosen = [self.models[name] for name in predictions or self.models]
+        return PipelineModel([*self.preparation.steps.stages, *chosen])
 
     def importances(self, prediction: str) -> dict[str, float]:
-        """Each feature's share of a tree model's error reduction."""
-        return dict(zip(self.features.names, self.models[prediction].featureImportances.toArray().tolist()))
+        """Each feature's share of a tree model's error reduction. Other kinds of model have none."""
+        shares = getattr(self.models[prediction], "featureImportances", None)
+        return {} if shares is None else dict(zip(self.preparation.features.names, shares.toArray().tolist()))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Prepared, cached training rows on which any number of models can be fitted."""
 
-    features: Features
-    preparation: PipelineModel
+    preparation: Preparation
     rows: DataFrame
-    size: int
-    bins: int
+    shards: int | None
 
     def estimator(self, model: Regressor, label: str, prediction: str, seed: int) -> Estimator:
-        """An estimator that suits these rows."""
-        return estimator(model, label, prediction, seed, self.size, self.bins)
-
-    def fitted(self, models: Mapping[str, Model]) -> FittedModels:
-        """Join models that were fitted on these rows with their preparation."""
-        return FittedModels(self.features, self.preparation, models, self.size)
+        """The Spark ML estimator for some settings."""
+        columns = {"labelCol": label, "predictionCol": prediction}
+        match model:
+            case Linear():
+                # A full set of one-hot columns repeats the intercept. The vanishing penalty picks the
+                # small solution; any other would give wild predictions for categories unseen in training.
+                return LinearRegression(**columns, featuresCol=SCALED_INPUT, regParam=1e-8)
+            case Forest():
+                return RandomForestRegressor(
+                    **columns,
+                    **self._tree_params(model, seed),
+                    numTrees=model.n_trees,
+                    minInstancesPerNode=model.smallest_leaf,
+                    featureSubsetStrategy="all",
+                )
+            case Boosting():
+                # Spark ML's gradient of the squared error is twice the residual, hence half the step.
+                return GBTRegressor(
+                    **columns,
+                    **self._tree_params(model, seed),
+                    maxIter=model.n_trees,
+                    stepSize=model.learning_rate / 2,
+                    minInstancesPerNode=model.min_leaf,
+                    minInfoGain=model.min_gain / self.preparation.train_rows,
+                )
+        return NetworkRegressor(model, SCALED_INPUT, label, prediction, seed, shards=self.shards)
 
     def fit(self, tasks: Mapping[str, tuple[Regressor, str]], seed: int, budget: Budget = FULL) -> FittedModels:
         """Fit models side by side. ``tasks`` maps each prediction column to settings and a label."""
         fits = []
         for prediction, (model, label) in tasks.items():
-            affordable = budget.fit_in(model)
-            log.info("fitting %s on %d rows: %s", prediction, self.size, affordable)
+            affordable = budget.trim(model)
+            log.info("fitting %s on %d rows: %s", prediction, self.preparation.train_rows, affordable)
             fits.append(partial(self.estimator(affordable, label, prediction, seed).fit, self.rows))
-        return self.fitted(dict(zip(tasks, concurrently(self.rows.sparkSession, fits))))
+        return FittedModels(self.preparation, dict(zip(tasks, concurrently(self.rows.sparkSession, fits))))
+
+    def _tree_params(self, model: Forest | Boosting, seed: int) -> dict[str, object]:
+        categories = self.rows.schema[TREE_INPUT].metadata["ml_attr"]["attrs"].get("nominal", [])
+        bins = max([TREE_BINS, *(category["num_vals"] for category in categories)])
+        return {"featuresCol": TREE_INPUT, "maxDepth": model.max_depth, "maxBins": bins, "seed": seed}
 
 
 @contextmanager
 def training_set(
-    train: DataFrame, features: Features, labels: Sequence[str], models: Sequence[Regressor]
+    train: DataFrame, features: Features, labels: Sequence[str], models: Collection[Regressor]
 ) -> Iterator[TrainingSet]:
     """Fit the preparation that some models need, and keep its result cached while they are fitted."""
-    size = train.count()
-    if not size:
-        raise TooFewRowsError(f"no training rows for {', '.join(labels)}")
-    kinds = {reads_tree_input(model) for model in models}
-    preparation = features.preparation(for_trees=True in kinds, scaled=False in kinds).fit(train)
-    prepared = preparation.transform(train)
-    levels = [field.metadata.get("ml_attr", {}).get("num_vals", 0) for field in prepared.schema]
-    vectors = [name for name in (TREE_INPUT, SCALED_INPUT) if name in prepared.columns]
-    with cached(prepared.select(*vectors, *labels)) as rows:
-        yield TrainingSet(features, preparation, rows, size, max(TREE_BINS, *levels))
+    preparation = features.fit(train, models)
+    prepared = preparation.steps.transform(train)
+    rows = prepared.select(*(name for name in (TREE_INPUT, SCALED_INPUT) if name in prepared.columns), *labels)
+    # Training makes many passes. A scan of many tasks is even already; a short one is worth evening out.
+    shards = shard_count(train.sparkSession, preparation.train_rows)
+    is_short = shards <= train.sparkSession.sparkContext.defaultParallelism
+    with cached(shuffled(rows, shards, seed=0) if is_short else rows) as even_rows:
+        yield TrainingSet(preparation, even_rows, shards if is_short else None)
 
 
 def fit_models(
     train: DataFrame, features: Features, label: str, models: Mapping[str, Regressor], seed: int, budget: Budget = FULL
 ) -> FittedModels:
     """Fit one preparation and a model per prediction column, all from the training rows alone."""
-    with training_set(train, features, [label], list(models.values())) as prepared:
+    with training_set(train, features, [label], models.values()) as prepared:
         return prepared.fit({name: (model, label) for name, model in models.items()}, seed, budget)

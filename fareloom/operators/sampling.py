@@ -1,6 +1,6 @@
 """Repeatable samples and splits.
 
-Chance comes from a seeded hash of a row's content, never from its position. So the outcome is the same
+Samples and splits draw on a seeded hash of a row's content, never on its position. So the outcome is the same
 for any order or partitioning of the input, and when a lost task is run again.
 """
 
@@ -55,6 +55,15 @@ def in_split(rows: DataFrame, *splits: str) -> DataFrame:
     return rows.where(F.col("split").isin(*splits))
 
 
+def shuffled(rows: DataFrame, partitions: int, seed: int) -> DataFrame:
+    """Rows in random order, dealt evenly over partitions; copies of a row are spread like any others.
+
+    Chance here does follow position, so it is repeatable for rows that come straight from files.
+    """
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
+    return drawn.repartition(partitions, "_draw").sortWithinPartitions("_draw").drop("_draw")
+
+
 def sample_exactly(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows without replacement, or all of them if there are no more.
 

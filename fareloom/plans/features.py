@@ -52,14 +52,12 @@ def period_features() -> dict[str, Column]:
 
 
 def route_inputs(data: TripData, cells: DataFrame) -> DataFrame:
-    """Route cells with lags, weather, holiday and calendar features."""
-    table = data.with_day_context(with_yesterday(cells))
-    return table.withColumns({**period_features(), "is_holiday": holiday_flag(F.col("holiday"))})
-
+    """Route cells with lags, weather, holiday and calendar features.
 
-def stored_route_inputs(data: TripData) -> DataFrame:
-    """The route inputs of all trips, stored so that the passes of training do not clean the trips again."""
-    return materialize(route_inputs(data, data.route_cells), "route-features")
+    They are stored on the way, so that the passes of training do not clean the trips again.
+    """
+    table = materialize(data.with_day_context(with_yesterday(cells)), "route-features")
+    return table.withColumns({**period_features(), "is_holiday": holiday_flag(F.col("holiday"))})
 
 
 def random_split_cells(
@@ -76,7 +74,8 @@ def random_split_cells(
 
 def encode_route_features(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Route periods as the numeric table of the demand model; ``ROUTE_FEATURE_NAMES`` lists its features."""
-    cells = temporal_split(stored_route_inputs(TripData(spark, data_dir, study)), "pickup_date", study.cutoff)
+    data = TripData(spark, data_dir, study)
+    cells = temporal_split(route_inputs(data, data.route_cells), "pickup_date", study.cutoff)
     encoded = CategoryEncoder(ROUTE).fit(in_split(cells, TRAIN)).transform(cells)
     names = {"total_ride_count": "label", "pickup_zone_code": "pickup_code", "dropoff_zone_code": "dropoff_code"}
     return encoded.withColumnsRenamed(names).select(*ROUTE_PERIOD, "split", "label", *ROUTE_FEATURE_NAMES)

@@ -59,7 +59,7 @@ def publish_forecast(
     out: OutputFolder, fitted: FittedModels, rows: DataFrame, keys: Sequence[str], **reports: DataFrame
 ) -> DataFrame:
     """Score every split with every model and publish the result, with the main model's top features."""
-    if hasattr(type(fitted.models[PREDICTED]), "featureImportances"):
-        reports["feature_importance"] = evaluation.importance_table(out.spark, fitted.importances(PREDICTED), TOP_FEATURES)
+    if importances := fitted.importances(PREDICTED):
+        reports["feature_importance"] = evaluation.importance_table(out.spark, importances, TOP_FEATURES)
     scored = fitted.pipeline().transform(rows).select(*keys, "split", ACTUAL, *fitted.models)
     return publish_predictions(out, scored, list(fitted.models), reports)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.labels import route_label
 from fareloom.ml.evaluation import error_metrics
-from fareloom.ml.network import Network, NetworkRegressor
-from fareloom.ml.regressors import QUICK, SCALED_INPUT, Boosting, Budget, Forest, Linear, Regressor
-from fareloom.ml.scaling import LogLabelScaler, max_abs
-from fareloom.ml.training import Features, FittedModels, fit_models
+from fareloom.ml.network import NetworkRegressor
+from fareloom.ml.scaling import LogLabelScaler
+from fareloom.ml.settings import QUICK, Boosting, Budget, Forest, Linear, Network, Regressor
+from fareloom.ml.training import SCALED_INPUT, Features, FittedModels, fit_models
 from fareloom.operators.cells import ROUTE, ROUTE_PERIOD, trip_totals, with_yesterday
 from fareloom.operators.context import COMMON_FLAGS, CORE_WEATHER
 from fareloom.operators.joins import join_lookup
@@ -24,7 +24,7 @@ from fareloom.operators.profiling import stack_statistics
 from fareloom.operators.sampling import SPLIT_SEED, TRAIN, VALIDATION, in_split, random_split, temporal_split
 from fareloom.operators.zones import on_named_routes
 from fareloom.plans.data import WIDE_WEATHER, TripData
-from fareloom.plans.features import BAND_COLUMNS, ROUTE_LAGS, WEEKDAY_COLUMNS, date_features, period_features, stored_route_inputs
+from fareloom.plans.features import BAND_COLUMNS, ROUTE_LAGS, WEEKDAY_COLUMNS, date_features, period_features, route_inputs
 from fareloom.plans.forecasting import ACTUAL, PREDICTED, no_rows_without_training, publish_forecast, publish_predictions
 from fareloom.plans.routes import wide_route_cells
 from fareloom.sources.output import OutputFolder
@@ -90,7 +90,7 @@ DEMAND = RouteTask(
     "total_ride_count", Features((*_CALENDAR, *CORE_WEATHER, "is_holiday", "lag_demand"), CORE_WEATHER, ordinal=ROUTE)
 )
 FARE = RouteTask(
-    "avg_fare_amount", replace(DEMAND.features, numbers=(*_CALENDAR, *CORE_WEATHER, "is_holiday", *ROUTE_LAGS), scaling=max_abs)
+    "avg_fare_amount", replace(DEMAND.features, numbers=(*_CALENDAR, *CORE_WEATHER, "is_holiday", *ROUTE_LAGS), scaling="max_abs")
 )
 WIDE_DEMAND = _wide_demand(("fog", "low_vis", "thunder"))
 WIDE_DEMAND_ALL_FLAGS = _wide_demand(COMMON_FLAGS)
@@ -124,7 +124,7 @@ def route_demand_forecast(
     """From raw trips to the rides of each route period by a forest, a network and boosted trees."""
     data = TripData(spark, data_dir, study)
     out = OutputFolder.for_job(spark, out_dir, "route_demand_forecast")
-    predictions, _ = DEMAND.run(stored_route_inputs(data), models, out, seed, budget)
+    predictions, _ = DEMAND.run(route_inputs(data, data.route_cells), models, out, seed, budget)
     return predictions
 
 
@@ -141,7 +141,7 @@ def route_fare_forecast(
     """From raw trips to the mean fare of each route period by a linear model, a network and boosted trees."""
     data = TripData(spark, data_dir, study)
     out = OutputFolder.for_job(spark, out_dir, "route_fare_forecast")
-    predictions, _ = FARE.run(stored_route_inputs(data), models, out, seed, budget)
+    predictions, _ = FARE.run(route_inputs(data, data.route_cells), models, out, seed, budget)
     return predictions
 
 
@@ -162,7 +162,7 @@ def busy_route_demand_forecast(
     ``min_rides`` is lowered as far as it takes to keep ``min_cells`` cells. Lags come from all cells.
     """
     data = TripData(spark, data_dir, study)
-    cells = stored_route_inputs(data)
+    cells = route_inputs(data, data.route_cells)
     largest = cells.select("total_ride_count").orderBy(F.desc("total_ride_count")).limit(min_cells)
     found, smallest = largest.agg(F.count("*"), F.min("total_ride_count")).first()
     threshold = min(min_rides, smallest) if found == min_cells else 1
@@ -263,9 +263,9 @@ def vendor_demand_deep_network(
     cells = _with_numeric_flags(cells).withColumns({**date_features(), "route": route_label(*ROUTE)})
 
     label_scale = LogLabelScaler(ACTUAL).fit(in_split(cells, TRAIN))
-    preparation = VENDOR_FEATURES.preparation(for_trees=False, scaled=True).fit(in_split(cells, TRAIN))
+    preparation = VENDOR_FEATURES.fit(in_split(cells, TRAIN), [model]).steps
     prepared = preparation.transform(label_scale.transform(cells)).withColumn("validates", F.col("split") == VALIDATION)
-    trainer = NetworkRegressor(budget.fit_in(model), SCALED_INPUT, "label_z", seed=seed, holdout="validates")
+    trainer = NetworkRegressor(budget.trim(model), SCALED_INPUT, "label_z", seed=seed, holdout="validates")
     network = trainer.fit(in_split(prepared, TRAIN, VALIDATION))
 
     in_rides = label_scale.restore(F.col("prediction")).alias(PREDICTED)

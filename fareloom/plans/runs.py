@@ -5,13 +5,13 @@ inputs or the settings change.
 """
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.ml.evaluation import scores
-from fareloom.ml.regressors import QUICK, Budget, Regressor
+from fareloom.ml.settings import QUICK, Budget, Regressor
 from fareloom.operators import cells
 from fareloom.operators.cells import HOUR_SLOT, ROUTE_PERIOD, TRIP_TOTALS
 from fareloom.operators.sampling import SPLIT_SEED, TEST, in_split
@@ -122,9 +122,10 @@ def full_year_run(
         "reports": _row_counts(spark, _store_reports(data, routes, slots, out.subfolder("reports")), "output"),
     }
 
+    inputs = cache(lambda: route_inputs(data, routes))
+
     def forecast(task: RouteTask, models: Mapping[str, Regressor], folder: OutputFolder) -> None:
-        inputs = out.stage("cells/route_features", lambda: route_inputs(data, routes))
-        _, fitted = task.run(inputs, models, folder, seed, budget)
+        _, fitted = task.run(inputs(), models, folder, seed, budget)
         folder.save_model("models", fitted.pipeline())
 
     for stage, task, models in (("demand", DEMAND, DEMAND_MODELS), ("fare", FARE, FARE_MODELS)):

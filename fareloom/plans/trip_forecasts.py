@@ -7,18 +7,18 @@ full-size ones; the default ``budget`` trims them, and ``FULL`` does not.
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.ml.evaluation import error_metrics, scores, with_places
+from fareloom.ml.comparison import LEADERBOARD_SCHEMA, Comparison
+from fareloom.ml.evaluation import scores
 from fareloom.ml.imputing import MedianImputer
 from fareloom.ml.least_squares import LeastSquares
-from fareloom.ml.network import Network, NetworkRegressor
-from fareloom.ml.regressors import QUICK, SCALED_INPUT, Budget, Forest, Linear, Regressor
-from fareloom.ml.training import Features, FittedModels, TrainingSet, fit_models, training_set
+from fareloom.ml.network import NetworkRegressor
+from fareloom.ml.settings import QUICK, Budget, Forest, Linear, Network, Regressor
+from fareloom.ml.training import SCALED_INPUT, Features, FittedModels, fit_models, training_set
 from fareloom.ml.trip_statistics import STATISTICS, TripStatistics
-from fareloom.ml.tuning import ForestSearch, SearchResult, tune_forest
+from fareloom.ml.tuning import TRIALS_SCHEMA, ForestSearch, tune_forest
 from fareloom.operators import cleaning
 from fareloom.operators.cleaning import TRIP_FEATURES, TripLimits
 from fareloom.operators.sampling import TEST, TRAIN, in_split, temporal_split
@@ -27,62 +27,28 @@ from fareloom.plans.forecasting import ACTUAL, PREDICTED, no_rows_without_traini
 from fareloom.session import concurrently, local_frame
 from fareloom.sources.output import OutputFolder
 from fareloom.sources.schemas import LOCATIONS, PICKUP_TIME
+from fareloom.sources.storage import materialize
 from fareloom.sources.trip_files import LINE_KEY, accepted_trips, parse_lines
 from fareloom.study import Study
 
 FARE, REVENUE = "fare_amount", "total_amount"
 
-PLAIN_FEATURES = (
-    "trip_distance",
-    "trip_duration_minutes",
-    "passenger_count",
-    "pickup_hour",
-    "pickup_dayofweek",
-    "pickup_month",
-    "is_weekend",
-)
-BASIC_FEATURES = Features(TRIP_FEATURES, incomplete=("passenger_count",))
-CONTEXT_FEATURES = Features((*TRIP_FEATURES, *STATISTICS), incomplete=("passenger_count",), derived=(TripStatistics(fallback=0.0),))
-LOCATION_FEATURES = Features(PLAIN_FEATURES, incomplete=("passenger_count",), one_hot=LOCATIONS)
+_PLAIN = tuple(name for name in TRIP_FEATURES if name != "time_of_day_code")
+_INCOMPLETE = ("passenger_count",)
+BASIC_FEATURES = Features(TRIP_FEATURES, _INCOMPLETE)
+CONTEXT_FEATURES = Features((*TRIP_FEATURES, *STATISTICS), _INCOMPLETE, derived=(TripStatistics(fallback=0.0),))
+LOCATION_FEATURES = Features(_PLAIN, _INCOMPLETE, one_hot=LOCATIONS)
 
 FARE_FOREST = Forest(n_trees=100, max_depth=12)
 FARE_NETWORK = Network(hidden=(64, 32), l2=0.001, stop_on="holdout")
 RIVALS = {"Linear Regression": Linear(), "Random Forest": FARE_FOREST, "Neural Network": FARE_NETWORK}
-LOCATION_MODELS = {"pred_linear": Linear(), "pred_forest": Forest(n_trees=100), "pred_network": Network(hidden=(64, 32))}
+LOCATION_MODELS = {"pred_linear": Linear(), "pred_forest": Forest(n_trees=100), "pred_network": Network((64, 32))}
 
 _TRIP = "tpep_pickup_datetime timestamp_ntz, pulocationid bigint, dolocationid bigint"
-_LEADERBOARD = "target string, model string, test_rows bigint, mae double, rmse double, r2 double, place int"
-_TEST_SCORES = ("mae", "rmse", "r2")
-
-
-def _entrant(target: str, model: str) -> str:
-    """The prediction column of a model for a target."""
-    return f"{target}_by_{model.lower().replace(' ', '_')}"
-
-
-def _fit_rivals(prepared: TrainingSet, models: Mapping[str, Regressor], seed: int, budget: Budget) -> FittedModels:
-    tasks = {_entrant(target, name): (model, target) for target in (FARE, REVENUE) for name, model in models.items()}
-    return prepared.fit(tasks, seed, budget)
-
-
-def _rank_rivals(scored: DataFrame, models: Mapping[str, Regressor]) -> tuple[DataFrame, dict[str, str]]:
-    """The leaderboard of scored test trips, and the prediction column of each target's winner."""
-    entrants = {_entrant(target, name): (target, name) for target in (FARE, REVENUE) for name in models}
-    results = scores(scored, {column: target for column, (target, _) in entrants.items()}).collect()
-    rows = [(*entrants[row.model], row.row_count, row.mae, row.rmse, row.r2, None) for row in results if row.row_count]
-    board = with_places(local_frame(scored.sparkSession, rows, _LEADERBOARD), within="target")
-    return board, {row.target: _entrant(row.target, row.model) for row in board.where("place = 1").collect()}
-
-
-def _trials_with_test_scores(search: SearchResult, test: DataFrame, prediction: str) -> DataFrame:
-    """The trials of a search, with the refitted winner's scores on its row."""
-    metrics = error_metrics(REVENUE, prediction)
-    tested = search.best.pipeline().transform(test).agg(*(metrics[name].alias(name) for name in _TEST_SCORES)).first()
-    on_winner = {f"test_{name}": F.when(F.col("is_best"), F.lit(tested[name]).cast("double")) for name in _TEST_SCORES}
-    return search.table(test.sparkSession).withColumns(on_winner)
+_COEFFICIENTS = "term string, coefficient double, train_rows bigint"
 
 
-@no_rows_without_training(_LEADERBOARD)
+@no_rows_without_training(LEADERBOARD_SCHEMA)
 def trip_model_leaderboard(
     spark: SparkSession,
     data_dir: str,
@@ -97,25 +63,23 @@ def trip_model_leaderboard(
     Each target's winner is saved as ``<target>_model``, and its predictions as ``<target>_predictions``.
     """
     trips = TripData(spark, data_dir, study).model_trips
-    with training_set(in_split(trips, TRAIN), CONTEXT_FEATURES, [FARE, REVENUE], list(models.values())) as prepared:
-        rivals = _fit_rivals(prepared, models, seed, budget)
+    contest = Comparison((FARE, REVENUE), models)
+    with training_set(in_split(trips, TRAIN), CONTEXT_FEATURES, contest.targets, models.values()) as prepared:
+        rivals = contest.fit(prepared, seed, budget)
     scored = rivals.pipeline().transform(in_split(trips, TEST))
-    board, winners = _rank_rivals(scored, models)
+    standings = contest.rank(scored)
 
     out = OutputFolder.for_job(spark, out_dir, "trip_model_leaderboard")
     writes = []
-    for target, winner in winners.items():
-        predictions = scored.select(PICKUP_TIME, *LOCATIONS, F.col(target).alias(ACTUAL), F.col(winner).alias(PREDICTED))
+    for target, winner in standings.winners.items():
+        predictions = scored.selectExpr(PICKUP_TIME, *LOCATIONS, f"{target} AS {ACTUAL}", f"{winner} AS {PREDICTED}")
         writes.append(partial(out.write_table, f"{target}_predictions", predictions))
         writes.append(partial(out.save_model, f"{target}_model", rivals.pipeline(winner)))
     concurrently(spark, writes)
-    return board
+    return standings.leaderboard
 
 
-@no_rows_without_training(
-    "trial int, n_trees int, max_depth int, min_split int, min_leaf int, train_rows bigint, "
-    "cv_rmse double, is_best boolean, test_mae double, test_rmse double, test_r2 double"
-)
+@no_rows_without_training(TRIALS_SCHEMA)
 def revenue_forest_tuning(
     spark: SparkSession,
     data_dir: str,
@@ -128,12 +92,16 @@ def revenue_forest_tuning(
     """A cross-validated random search for the revenue forest. The refitted winner is saved as ``model``."""
     trips = TripData(spark, data_dir, study).model_trips
     with training_set(in_split(trips, TRAIN), CONTEXT_FEATURES, [REVENUE], [Forest()]) as prepared:
-        result = tune_forest(prepared, REVENUE, PREDICTED, search.within(budget), seed)
-    OutputFolder.for_job(spark, out_dir, "revenue_forest_tuning").save_model("model", result.best.pipeline())
-    return _trials_with_test_scores(result, in_split(trips, TEST), PREDICTED)
+        tuned = tune_forest(prepared, REVENUE, PREDICTED, search.within(budget), seed)
+    out = OutputFolder.for_job(spark, out_dir, "revenue_forest_tuning")
+    save = partial(out.save_model, "model", tuned.best.pipeline())
+    trials, _ = concurrently(spark, [partial(tuned.report, in_split(trips, TEST)), save])
+    return trials
 
 
-@no_rows_without_training(f"{_TRIP}, actual_fare double, actual_revenue double, predicted_fare double, predicted_revenue double")
+@no_rows_without_training(
+    f"{_TRIP}, actual_fare double, actual_revenue double, predicted_fare double, predicted_revenue double"
+)
 def trip_fare_revenue_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -150,30 +118,26 @@ def trip_fare_revenue_forecast(
     """
     trips = TripData(spark, data_dir, study).model_trips
     train, test = in_split(trips, TRAIN), in_split(trips, TEST)
-    with training_set(train, CONTEXT_FEATURES, [FARE, REVENUE], [*models.values(), Forest()]) as prepared:
-        rivals, tuned = concurrently(
-            spark,
-            [
-                partial(_fit_rivals, prepared, models, seed, budget),
-                partial(tune_forest, prepared, REVENUE, "predicted_revenue", search.within(budget), seed),
-            ],
-        )
-    scored = rivals.pipeline().transform(test)
-    board, winners = _rank_rivals(scored, models)
-    fare_model = winners.get(FARE, _entrant(FARE, min(models)))
-    predictions = tuned.best.models["predicted_revenue"].transform(scored).select(
+    contest = Comparison((FARE, REVENUE), models)
+    with training_set(train, CONTEXT_FEATURES, contest.targets, [*models.values(), Forest()]) as prepared:
+        tuning = partial(tune_forest, prepared, REVENUE, "predicted_revenue", search.within(budget), seed)
+        rivals, tuned = concurrently(spark, [partial(contest.fit, prepared, seed, budget), tuning])
+    scored = FittedModels(rivals.preparation, {**rivals.models, **tuned.best.models}).pipeline().transform(test)
+    standings, trials = concurrently(spark, [partial(contest.rank, scored), partial(tuned.report, test)])
+
+    expected = scored.select(
         PICKUP_TIME,
         *LOCATIONS,
         F.col(FARE).alias("actual_fare"),
         F.col(REVENUE).alias("actual_revenue"),
-        F.col(fare_model).alias("predicted_fare"),
+        F.col(standings.winners[FARE]).alias("predicted_fare"),
         "predicted_revenue",
     )
-
+    predictions = materialize(expected, "trip-predictions")
     out = OutputFolder.for_job(spark, out_dir, "trip_fare_revenue_forecast")
-    out.write_reports({"leaderboard": board, "tuning": _trials_with_test_scores(tuned, test, "predicted_revenue")})
+    out.write_reports({"leaderboard": standings.leaderboard, "tuning": trials})
     out.write_csv("predictions", predictions)
-    return out.read_csv("predictions", predictions.schema)
+    return predictions
 
 
 @no_rows_without_training(f"{_TRIP}, y_true double, pred_linear double, pred_forest double, pred_network double")
@@ -188,27 +152,28 @@ def trip_fare_location_models(
 ) -> DataFrame:
     """Each test trip's fare with both zones as categories, by a linear model, a forest and a network."""
     plausible = cleaning.model_trips(TripData(spark, data_dir, study).trips, TripLimits(total=None))
-    trips = temporal_split(plausible, PICKUP_TIME, study.cutoff)
-    fitted = fit_models(in_split(trips, TRAIN), LOCATION_FEATURES, FARE, models, seed, budget)
+    trips = temporal_split(plausible, PICKUP_TIME, study.cutoff).withColumnRenamed(FARE, ACTUAL)
+    fitted = fit_models(in_split(trips, TRAIN), LOCATION_FEATURES, ACTUAL, models, seed, budget)
     scored = fitted.pipeline().transform(in_split(trips, TEST))
 
     out = OutputFolder.for_job(spark, out_dir, "trip_fare_location_models")
-    predictions = out.write_table("predictions", scored.select(PICKUP_TIME, *LOCATIONS, F.col(FARE).alias(ACTUAL), *models))
+    predictions = out.write_table("predictions", scored.select(PICKUP_TIME, *LOCATIONS, ACTUAL, *models))
     out.write_csv("metrics", scores(predictions, dict.fromkeys(models, ACTUAL)))
     return predictions
 
 
-@no_rows_without_training("term string, coefficient double, train_rows bigint")
+@no_rows_without_training(_COEFFICIENTS)
 def trip_fare_linear_fit(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The least-squares coefficients of the fare on all training trips, in each feature's own unit."""
     train = in_split(TripData(spark, data_dir, study).model_trips, TRAIN)
-    filled = MedianImputer(["passenger_count"], fallback=0.0).fit(train).transform(train)
-    fit = LeastSquares(PLAIN_FEATURES, FARE).fit(filled)
-    rows = [(term, coefficient, fit.learned["rows"]) for term, coefficient in fit.terms.items()]
-    return local_frame(spark, rows, "term string, coefficient double, train_rows bigint")
+    filled = MedianImputer(_INCOMPLETE, fallback=0.0).fit(train).transform(train)
+    fit = LeastSquares(_PLAIN, FARE).fit(filled)
+    return local_frame(spark, [(*term, fit.train_rows) for term in fit.terms.items()], _COEFFICIENTS)
 
 
-@no_rows_without_training("epoch int, epoch_limit int, train_rows bigint, train_mse double, holdout_r2 double, is_best boolean")
+@no_rows_without_training(
+    "epoch int, epoch_limit int, train_rows bigint, train_mse double, holdout_r2 double, is_best boolean"
+)
 def fare_network_early_stopping(
     spark: SparkSession,
     data_dir: str,
@@ -224,19 +189,19 @@ def fare_network_early_stopping(
     stopped run continues where it was when it is given the same folder again.
     """
     out = OutputFolder.for_job(spark, out_dir, "fare_network_early_stopping")
-    settings = budget.fit_in(model)
+    settings = budget.trim(model)
     trips = in_split(TripData(spark, data_dir, study).model_trips, TRAIN)
     held_out = (F.rand(seed) < settings.holdout_share).alias("held_out")
     train = out.stage("training_trips", lambda: trips.select(*TRIP_FEATURES, FARE, held_out))
 
-    preparation = BASIC_FEATURES.preparation(for_trees=False, scaled=True).fit(train)
+    preparation = BASIC_FEATURES.fit(train, [settings])
     trainer = NetworkRegressor(settings, SCALED_INPUT, FARE, PREDICTED, seed, holdout="held_out", progress=out)
-    network = trainer.fit(preparation.transform(train))
-    out.save_model("model", PipelineModel([*preparation.stages, network]))
+    network = trainer.fit(preparation.steps.transform(train))
+    out.save_model("model", FittedModels(preparation, {PREDICTED: network}).pipeline())
     return network.learning_curve(spark).select(
         "epoch",
         F.lit(settings.max_epochs).alias("epoch_limit"),
-        F.lit(network.learned["rows"]).cast("long").alias("train_rows"),
+        F.lit(preparation.train_rows).cast("long").alias("train_rows"),
         "train_mse",
         "holdout_r2",
         "is_best",

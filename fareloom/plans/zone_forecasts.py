@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.clock import in_year
 from fareloom.ml import autoregression
 from fareloom.ml.evaluation import error_metrics, importance_table
-from fareloom.ml.regressors import QUICK, Boosting, Budget, Regressor
+from fareloom.ml.settings import QUICK, Boosting, Budget, Regressor
 from fareloom.ml.training import Features, FittedModels, fit_models
 from fareloom.operators.cells import DEMAND_LAGS, HOUR_SLOT, ZONE_HOUR, zone_hours
 from fareloom.operators.profiling import audit_amounts
@@ -98,7 +98,7 @@ def demand_feature_importance(
     """What hourly zone demand depends on: each feature's share of the boosted model's gain."""
     _, fitted = _fit_demand(TripData(spark, data_dir, study), model, seed, budget)
     ranked = importance_table(spark, fitted.importances(PREDICTED))
-    return ranked.withColumn("train_rows", F.lit(fitted.train_rows).cast("long"))
+    return ranked.withColumn("train_rows", F.lit(fitted.preparation.train_rows).cast("long"))
 
 
 @no_rows_without_training(
