@@ -67,4 +67,5 @@ def forecast_new_years_day(zone_hours: DataFrame, year: int) -> DataFrame:
     last_hour = F.array(F.element_at("last_day", -1)["demand"].cast("double"))
     steps = F.posexplode(F.aggregate("last_day", last_hour, extend)).alias("horizon", "predicted_demand")
     forecast_hour = clock.at_hour(new_year, F.col("horizon") - 1).alias("forecast_hour")
-    return zones.select("pulocationid", steps).where("horizon > 0").select("pulocationid", forecast_hour, "horizon", "predicted_demand")
+    forecasts = zones.select("pulocationid", steps).where("horizon > 0")
+    return forecasts.select("pulocationid", forecast_hour, "horizon", "predicted_demand")

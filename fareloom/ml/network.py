@@ -146,7 +146,9 @@ class _Trainer:
     def first_epoch(self) -> _Progress:
         weights = self.layers.initial_weights(self.seed)
         untrained = _Progress(np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)]), 0, weights, [])
-        return self._pass(untrained, scores=False, learns=True)[1]
+        # If most labels are equal, absolute error settles on that value at once. Squared error starts it off.
+        warm_up = replace(self, settings=replace(self.settings, loss="squared"))
+        return warm_up._pass(untrained, scores=False, learns=True)[1]
 
     def next_epoch(self, progress: _Progress, may_continue: bool) -> _Progress:
         """Score the pending weights and, if training may continue, train the next ones in the same pass."""

@@ -49,6 +49,7 @@ class Network:
     """A ReLU network trained with Adam.
 
     Attributes:
+        loss: The error to minimize. The first epoch always minimizes the squared one.
         max_steps: Batches grow if a task would otherwise take more steps than this in an epoch.
         stop_on: What must improve by ``tolerance`` at least once in ``patience`` epochs: 'holdout', the
             R² of ``holdout_share`` of the rows set aside, or 'loss', half the training MSE. The best
@@ -73,12 +74,16 @@ Regressor = Linear | Forest | Boosting | Network
 
 @dataclass(frozen=True)
 class Budget:
-    """Upper limits on the size of models. It never limits the rows that they are trained on."""
+    """Limits on the size of models. It never limits the rows that they are trained on.
+
+    All are upper limits but ``boosted_leaf``, the fewest rows per leaf: long steps overfit small leaves.
+    """
 
     forest_trees: float = math.inf
     forest_depth: float = math.inf
     boosted_trees: float = math.inf
     boosted_depth: float = math.inf
+    boosted_leaf: int = 1
     epochs: float = math.inf
     epoch_steps: float = math.inf
     search_trees: float = math.inf
@@ -93,7 +98,8 @@ class Budget:
             case Boosting():
                 trees, depth = min(model.n_trees, self.boosted_trees), min(model.max_depth, self.boosted_depth)
                 rate = _raised(model.learning_rate, model.n_trees / trees, ceiling=0.5)
-                return replace(model, n_trees=trees, max_depth=depth, learning_rate=rate)
+                leaf = max(model.min_leaf, self.boosted_leaf)
+                return replace(model, n_trees=trees, max_depth=depth, learning_rate=rate, min_leaf=leaf)
             case Network():
                 epochs, steps = min(model.max_epochs, self.epochs), min(model.max_steps, self.epoch_steps)
                 rate = _raised(model.learning_rate, model.max_epochs / epochs, ceiling=0.005)
@@ -114,6 +120,7 @@ QUICK = Budget(
     forest_depth=8,
     boosted_trees=8,
     boosted_depth=5,
+    boosted_leaf=50,
     epochs=5,
     epoch_steps=400,
     search_trees=4,

@@ -8,7 +8,7 @@ from functools import partial
 from typing import Literal
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.feature import MaxAbsScaler, OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import MaxAbsScaler, OneHotEncoder, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
@@ -28,8 +28,6 @@ TREE_INPUT, SCALED_INPUT = "tree_features", "scaled_features"
 # The thresholds that trees may choose among, per numeric feature.
 TREE_BINS = 96
 
-_SCALERS = {"standard": partial(StandardScaler, withMean=True), "max_abs": MaxAbsScaler}
-
 
 @dataclass(frozen=True)
 class Features:
@@ -40,7 +38,7 @@ class Features:
         incomplete: Those of the numbers that can be missing; they take their training median.
         ordinal: Categories that linear models and networks see as one code in sorted order.
         one_hot: Categories that they see as a sparse indicator each, all zeros for an unseen value.
-        scaling: How they see numbers and codes. Trees need no scaling and split on categories directly.
+        scaling: How their input is scaled. Trees need no scaling and split on categories directly.
         derived: Estimators whose models add some of the numbers.
     """
 
@@ -77,15 +75,14 @@ class Features:
 
     def _scaled_steps(self) -> list:
         codes = [f"{name}_code" for name in self.ordinal]
-        steps = [
-            VectorAssembler(inputCols=[*self.numbers, *codes], outputCol="numbers"),
-            _SCALERS[self.scaling](inputCol="numbers", outputCol="scaled_numbers" if self.one_hot else SCALED_INPUT),
-        ]
-        if self.one_hot:
-            levels, indicators = ([f"{name}_{suffix}" for name in self.one_hot] for suffix in ("level", "one_hot"))
-            steps.append(OneHotEncoder(inputCols=levels, outputCols=indicators, handleInvalid="keep"))
-            steps.append(VectorAssembler(inputCols=["scaled_numbers", *indicators], outputCol=SCALED_INPUT))
-        return steps
+        levels, indicators = ([f"{name}_{suffix}" for name in self.one_hot] for suffix in ("level", "one_hot"))
+        steps = [OneHotEncoder(inputCols=levels, outputCols=indicators, handleInvalid="keep")] if levels else []
+        steps.append(VectorAssembler(inputCols=[*self.numbers, *codes, *indicators], outputCol="unscaled_features"))
+        columns = {"inputCol": "unscaled_features", "outputCol": SCALED_INPUT}
+        if self.scaling == "max_abs":
+            return [*steps, MaxAbsScaler(**columns)]
+        # Centring would fill in the zeros of sparse vectors; the model's intercept or biases absorb the mean.
+        return [*steps, StandardScaler(**columns, withMean=not indicators)]
 
 
 @dataclass(frozen=True)
@@ -104,10 +101,14 @@ class FittedModels:
     preparation: Preparation
     models: Mapping[str, Model]
 
-    def pipeline(self, *predictions: str) -> PipelineModel:
-        """The preparation and some of the models (default: all) as one model to apply or save."""
-        chosen = [self.models[name] for name in predictions or self.models]
-        return PipelineModel([*self.preparation.steps.stages, *chosen])
+    def pipeline(self) -> PipelineModel:
+        """The preparation and all models as one model to apply or save."""
+        return PipelineModel([*self.preparation.steps.stages, *self.models.values()])
+
+    def single(self, prediction: str, alias: str) -> PipelineModel:
+        """The preparation and one model, whose prediction is also named ``alias``."""
+        naming = SQLTransformer(statement=f"SELECT *, {prediction} AS {alias} FROM __THIS__")
+        return PipelineModel([*self.preparation.steps.stages, self.models[prediction], naming])
 
     def importances(self, prediction: str) -> dict[str, float]:
         """Each feature's share of a tree model's error reduction. Other kinds of model have none."""

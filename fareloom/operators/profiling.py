@@ -82,8 +82,9 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], stages: Mapping[str
         """Columns of one type are counted together, which spares a conversion to text."""
         names = [name for name in columns if types[name] == kind]
         cells = values.select(*flags.values(), F.posexplode(F.array(*names)).alias("position", "value"))
-        counts = cells.groupBy("position", "value").agg(*(F.count_if(flag).alias(stage) for stage, flag in flags.items()))
-        return counts.select(F.get(F.lit(names), "position").alias("column_name"), F.isnull("value").alias("missing"), *stages)
+        counts = cells.groupBy("position", "value").agg(*(F.count_if(flags[stage]).alias(stage) for stage in stages))
+        column_name = F.get(F.lit(names), "position").alias("column_name")
+        return counts.select(column_name, F.isnull("value").alias("missing"), *stages)
 
     # Starting from the bare names keeps every column in the result when there are no rows at all.
     counted = local_frame(rows.sparkSession, [(name,) for name in columns], "column_name string")
@@ -91,7 +92,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], stages: Mapping[str
         counted = counted.unionByName(frequencies(kind), allowMissingColumns=True)
 
     missing, n = F.col("missing"), F.col("n")
-    profile = counted.unpivot(["column_name", "missing"], list(stages), "stage", "n").groupBy("stage", "column_name").agg(
+    by_stage = counted.unpivot(["column_name", "missing"], list(stages), "stage", "n")
+    profile = by_stage.groupBy("stage", "column_name").agg(
         total(n).alias("row_count"),
         total(F.when(missing, n)).alias("null_count"),
         F.count_if(~missing & (n > 0)).alias("distinct_count"),

@@ -85,5 +85,6 @@ def sample_exactly(rows: DataFrame, size: int, seed: int) -> DataFrame:
     winners = tickets.orderBy((offset + F.col("copy")) / copies, "_fingerprint").limit(size)
     wins = winners.groupBy("_fingerprint").agg(F.count("*").cast("int").alias("_wins"))
 
-    drawn = join_lookup(marked, wins, "_fingerprint", "inner").dropDuplicates(["_fingerprint"])
+    matches = join_lookup(marked, wins, "_fingerprint", "inner")
+    drawn = matches.groupBy("_fingerprint", "_wins").agg(*(F.first(name).alias(name) for name in rows.columns))
     return drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), "_wins"))).select(*rows.columns)

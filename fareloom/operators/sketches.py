@@ -15,7 +15,8 @@ MERGE_GROUPS = 64
 
 
 def _in_merge_groups(trips: DataFrame) -> GroupedData:
-    return trips.withColumn("merge_group", F.pmod(F.spark_partition_id(), MERGE_GROUPS)).groupBy("pickup_month", "merge_group")
+    merge_group = F.pmod(F.spark_partition_id(), MERGE_GROUPS)
+    return trips.withColumn("merge_group", merge_group).groupBy("pickup_month", "merge_group")
 
 
 def _also_in_all_months(sketches: DataFrame) -> DataFrame:
@@ -24,7 +25,9 @@ def _also_in_all_months(sketches: DataFrame) -> DataFrame:
 
 def monthly_quartiles(trips: DataFrame, columns: Sequence[str], sketch_size: int = 8192) -> DataFrame:
     """Estimated quartiles from KLL sketches. At the default size, ranks are off by about 0.01%."""
-    sketches = _in_merge_groups(trips).agg(*(F.kll_sketch_agg_double(name, sketch_size).alias(name) for name in columns))
+    sketches = _in_merge_groups(trips).agg(
+        *(F.kll_sketch_agg_double(name, sketch_size).alias(name) for name in columns)
+    )
     merges = {name: {"sketch": F.kll_merge_agg_double(name)} for name in columns}
     merged = stack_statistics(_also_in_all_months(sketches), merges, "measure", ["pickup_month"])
     counted = merged.withColumn("trip_count", F.kll_sketch_get_n_double("sketch")).where("trip_count > 0")

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareloom.functions.labels import route_label
 from fareloom.operators import cells, cleaning, context
 from fareloom.operators.sampling import temporal_split
 from fareloom.operators.zones import clean_zones, collapse_dropoffs, on_named_routes, picked_up_in, with_dropoff_zone
@@ -114,6 +115,14 @@ class TripData:
         """One cell per date, band and named route to a true destination."""
         return cells.with_means(self.route_totals(wide=True))
 
+    @property
+    def wide_table(self) -> DataFrame:
+        """Wide cells with their route's name, its last observed demand and the wide context of their day."""
+        route = route_label(*cells.ROUTE).alias("route")
+        measures = ["total_ride_count", "avg_fare_amount", "lag_demand"]
+        lagged = cells.with_last_observed_day(self.wide_cells)
+        return self.with_wide_context(lagged.select(*cells.ROUTE_PERIOD, route, *measures))
+
     @property
     def wide_days(self) -> DataFrame:
         """The trips of ``wide_cells``, with one cell per date."""

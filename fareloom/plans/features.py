@@ -17,7 +17,7 @@ from fareloom.ml.scaling import ColumnScaler, LogLabelScaler, max_abs
 from fareloom.ml.trip_statistics import STATISTICS, TripStatistics
 from fareloom.operators.cells import ROUTE, ROUTE_PERIOD, with_yesterday
 from fareloom.operators.cleaning import TRIP_FEATURES
-from fareloom.operators.context import CORE_WEATHER, with_weather
+from fareloom.operators.context import COMMON_FLAGS, CORE_WEATHER, with_weather
 from fareloom.operators.sampling import SPLIT_SEED, SPLIT_SHARES, TRAIN, in_split, random_split, temporal_split
 from fareloom.plans.data import TripData
 from fareloom.sources.schemas import LOCATIONS, PICKUP_TIME
@@ -51,6 +51,11 @@ def period_features() -> dict[str, Column]:
     return date_features() | indicators(F.col("time_of_day"), BAND_COLUMNS)
 
 
+def numeric_flags() -> dict[str, Column]:
+    """The weather flags as 0 and 1, null on days without a report."""
+    return {flag: F.col(flag).cast("double") for flag in COMMON_FLAGS}
+
+
 def route_inputs(data: TripData, cells: DataFrame) -> DataFrame:
     """Route cells with lags, weather, holiday and calendar features.
 
@@ -60,6 +65,11 @@ def route_inputs(data: TripData, cells: DataFrame) -> DataFrame:
     return table.withColumns({**period_features(), "is_holiday": holiday_flag(F.col("holiday"))})
 
 
+def wide_route_inputs(data: TripData) -> DataFrame:
+    """The wide route table with numeric flags and calendar features, stored like ``route_inputs``."""
+    return materialize(data.wide_table, "wide-features").withColumns(period_features() | numeric_flags())
+
+
 def random_split_cells(
     spark: SparkSession,
     data_dir: str,
@@ -85,8 +95,9 @@ def scale_route_features(spark: SparkSession, data_dir: str, study: Study = Stud
     """Route lags and weather over their largest training magnitude, and demand on a reversible log scale."""
     data = TripData(spark, data_dir, study)
     measures = [*ROUTE_LAGS, *CORE_WEATHER]
-    table = with_weather(with_yesterday(data.route_cells), data.weather).select(*ROUTE_PERIOD, "total_ride_count", *measures)
-    cells = temporal_split(materialize(table, "route-features"), "pickup_date", study.cutoff)
+    table = with_weather(with_yesterday(data.route_cells), data.weather)
+    stored = materialize(table.select(*ROUTE_PERIOD, "total_ride_count", *measures), "route-features")
+    cells = temporal_split(stored, "pickup_date", study.cutoff)
     train = in_split(cells, TRAIN)
     label_scale = LogLabelScaler("total_ride_count").fit(train)
     scaled = label_scale.transform(ColumnScaler(measures, max_abs).fit(train).transform(cells))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from fareloom.operators.cells import aggregate_trips
 from fareloom.operators.series import interpolate
 from fareloom.plans.data import TripData
+from fareloom.session import local_frame
 from fareloom.sources import lookups, trip_files, weather_json
 from fareloom.sources.monthly_table import MonthlyTable
 from fareloom.sources.output import OutputFolder
+from fareloom.sources.schemas import TABLES
 from fareloom.sources.storage import materialize
 from fareloom.study import Study
 
@@ -50,7 +52,9 @@ def aggregate_trip_files(
     return data.with_day_context(groups) if "pickup_date" in keys else groups
 
 
-def trip_file_audit(spark: SparkSession, data_dir: str, study: Study = Study(), csv_dir: str | None = None) -> DataFrame:
+def trip_file_audit(
+    spark: SparkSession, data_dir: str, study: Study = Study(), csv_dir: str | None = None
+) -> DataFrame:
     """Check each delivered file for missing columns, unreadable lines and trips of the wrong month."""
     return trip_files.audit_files(TripData(spark, data_dir, study).delivered_lines(csv_dir))
 
@@ -97,10 +101,17 @@ def import_raw_files(
     holiday_csv: str | None = None,
     study: Study = Study(),
 ) -> None:
-    """Build a data folder from trip CSV files, a zone lookup file and saved weather responses."""
+    """Build a data folder from trip CSV files, a zone lookup file and saved weather responses.
+
+    Provider and tariff names are New York's, unless the folder has its own.
+    """
     out = OutputFolder(spark, data_dir)
     responses = weather_json.parse_payloads(weather_json.read_response_files(spark, weather_path))
+    reports = weather_json.station_reports(weather_json.daily_records(responses), station)
     out.write_table("zones.parquet", lookups.read_zone_csv(spark, zone_csv))
     out.write_table("holidays.parquet", lookups.read_holidays(spark, holiday_csv))
-    out.write_table("weather_reports.parquet", weather_json.station_reports(weather_json.daily_records(responses), station))
+    out.write_table("weather_reports.parquet", reports)
+    for name, codes in (("providers", lookups.NEW_YORK_PROVIDERS), ("rate_codes", lookups.NEW_YORK_RATE_CODES)):
+        if not out.exists(f"{name}.parquet"):
+            out.write_table(f"{name}.parquet", local_frame(spark, codes.items(), TABLES[name]))
     ingest_trip_files(spark, data_dir, study, out_dir=data_dir, csv_dir=csv_dir)

@@ -6,7 +6,7 @@ settings are the full-size ones; the default ``budget`` trims them, and ``FULL``
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,22 @@ from fareloom.operators.profiling import stack_statistics
 from fareloom.operators.sampling import SPLIT_SEED, TRAIN, VALIDATION, in_split, random_split, temporal_split
 from fareloom.operators.zones import on_named_routes
 from fareloom.plans.data import WIDE_WEATHER, TripData
-from fareloom.plans.features import BAND_COLUMNS, ROUTE_LAGS, WEEKDAY_COLUMNS, date_features, period_features, route_inputs
-from fareloom.plans.forecasting import ACTUAL, PREDICTED, no_rows_without_training, publish_forecast, publish_predictions
-from fareloom.plans.routes import wide_route_cells
+from fareloom.plans.features import (
+    BAND_COLUMNS,
+    ROUTE_LAGS,
+    WEEKDAY_COLUMNS,
+    date_features,
+    numeric_flags,
+    route_inputs,
+    wide_route_inputs,
+)
+from fareloom.plans.forecasting import (
+    ACTUAL,
+    PREDICTED,
+    no_rows_without_training,
+    publish_forecast,
+    publish_predictions,
+)
 from fareloom.sources.output import OutputFolder
 from fareloom.sources.storage import materialize
 from fareloom.study import Study
@@ -87,31 +100,26 @@ def _wide_demand(flags: tuple[str, ...]) -> RouteTask:
 
 
 DEMAND = RouteTask(
-    "total_ride_count", Features((*_CALENDAR, *CORE_WEATHER, "is_holiday", "lag_demand"), CORE_WEATHER, ordinal=ROUTE)
+    "total_ride_count",
+    Features((*_CALENDAR, *CORE_WEATHER, "is_holiday", "lag_demand"), CORE_WEATHER, ordinal=ROUTE),
 )
 FARE = RouteTask(
-    "avg_fare_amount", replace(DEMAND.features, numbers=(*_CALENDAR, *CORE_WEATHER, "is_holiday", *ROUTE_LAGS), scaling="max_abs")
+    "avg_fare_amount",
+    Features((*_CALENDAR, *CORE_WEATHER, "is_holiday", *ROUTE_LAGS), CORE_WEATHER, ordinal=ROUTE, scaling="max_abs"),
 )
 WIDE_DEMAND = _wide_demand(("fog", "low_vis", "thunder"))
 WIDE_DEMAND_ALL_FLAGS = _wide_demand(COMMON_FLAGS)
 VENDOR_FEATURES = Features(
     numbers=(*WEEKDAY_COLUMNS, "pickup_month", *WIDE_WEATHER, *COMMON_FLAGS),
     incomplete=(*WIDE_WEATHER, *COMMON_FLAGS),
-    ordinal=(*ROUTE, "route", "holiday"),
-    one_hot=("vendor_name",),
+    ordinal=("route", "holiday"),
+    one_hot=("vendor_name", *ROUTE),
 )
 
 
-def _with_numeric_flags(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({flag: F.col(flag).cast("double") for flag in COMMON_FLAGS})
-
-
-def _wide_inputs(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
-    cells = materialize(wide_route_cells(spark, data_dir, study).drop("avg_fare_amount"), "wide-cells")
-    return _with_numeric_flags(cells).withColumns(period_features())
-
-
-@no_rows_without_training(f"{_CELL}, split string, y_true double, pred_forest double, pred_network double, y_pred double")
+@no_rows_without_training(
+    f"{_CELL}, split string, y_true double, pred_forest double, pred_network double, y_pred double"
+)
 def route_demand_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -128,7 +136,9 @@ def route_demand_forecast(
     return predictions
 
 
-@no_rows_without_training(f"{_CELL}, split string, y_true double, pred_linear double, pred_network double, y_pred double")
+@no_rows_without_training(
+    f"{_CELL}, split string, y_true double, pred_linear double, pred_network double, y_pred double"
+)
 def route_fare_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -186,7 +196,8 @@ def wide_demand_forest(
 ) -> DataFrame:
     """Demand on the wide route table by a random forest, which is saved with its encodings as ``model``."""
     out = OutputFolder.for_job(spark, out_dir, "wide_demand_forest")
-    predictions, fitted = WIDE_DEMAND.run(_wide_inputs(spark, data_dir, study), {PREDICTED: model}, out, seed, budget)
+    cells = wide_route_inputs(TripData(spark, data_dir, study))
+    predictions, fitted = WIDE_DEMAND.run(cells, {PREDICTED: model}, out, seed, budget)
     out.save_model("model", fitted.pipeline())
     return predictions
 
@@ -203,7 +214,8 @@ def wide_demand_deep_boosting(
 ) -> DataFrame:
     """Demand on the wide route table by deep boosted trees."""
     out = OutputFolder.for_job(spark, out_dir, "wide_demand_deep_boosting")
-    predictions, _ = WIDE_DEMAND.run(_wide_inputs(spark, data_dir, study), {PREDICTED: model}, out, seed, budget)
+    cells = wide_route_inputs(TripData(spark, data_dir, study))
+    predictions, _ = WIDE_DEMAND.run(cells, {PREDICTED: model}, out, seed, budget)
     return predictions
 
 
@@ -219,7 +231,7 @@ def wide_demand_leaf_boosting(
 ) -> DataFrame:
     """Demand on the wide route table, with every weather flag, by many small boosted trees."""
     out = OutputFolder.for_job(spark, out_dir, "wide_demand_leaf_boosting")
-    cells = _wide_inputs(spark, data_dir, study)
+    cells = wide_route_inputs(TripData(spark, data_dir, study))
     predictions, _ = WIDE_DEMAND_ALL_FLAGS.run(cells, {PREDICTED: model}, out, seed, budget)
     return predictions
 
@@ -236,7 +248,7 @@ def wide_demand_network(
 ) -> DataFrame:
     """Demand on the wide route table, with every weather flag, by a neural network."""
     out = OutputFolder.for_job(spark, out_dir, "wide_demand_network")
-    cells = _wide_inputs(spark, data_dir, study)
+    cells = wide_route_inputs(TripData(spark, data_dir, study))
     predictions, _ = WIDE_DEMAND_ALL_FLAGS.run(cells, {PREDICTED: model}, out, seed, budget)
     return predictions
 
@@ -260,7 +272,7 @@ def vendor_demand_deep_network(
     trips = join_lookup(on_named_routes(data.wide_trips), data.table("providers"), "vendorid", "inner")
     counts = trip_totals(trips, keys).select(*keys, F.col("total_ride_count").cast("double").alias(ACTUAL))
     cells = materialize(random_split(data.with_wide_context(counts), keys, seed=seed), "vendor-cells")
-    cells = _with_numeric_flags(cells).withColumns({**date_features(), "route": route_label(*ROUTE)})
+    cells = cells.withColumns({**date_features(), **numeric_flags(), "route": route_label(*ROUTE)})
 
     label_scale = LogLabelScaler(ACTUAL).fit(in_split(cells, TRAIN))
     preparation = VENDOR_FEATURES.fit(in_split(cells, TRAIN), [model]).steps
@@ -274,7 +286,8 @@ def vendor_demand_deep_network(
         F.min("label_z").alias("min_value"), F.max("label_z").alias("max_value"), F.stddev_pop("label_z").alias("std")
     )
     reports = {"scaled_label": label_range, "learning_curve": network.learning_curve(spark)}
-    return publish_predictions(OutputFolder.for_job(spark, out_dir, "vendor_demand_deep_network"), scored, [PREDICTED], reports)
+    out = OutputFolder.for_job(spark, out_dir, "vendor_demand_deep_network")
+    return publish_predictions(out, scored, [PREDICTED], reports)
 
 
 def lag_baseline_metrics(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions import clock
-from fareloom.functions.labels import route_label
 from fareloom.operators import cells
 from fareloom.operators.cells import HOUR_SLOT, ROUTE, ROUTE_PERIOD
 from fareloom.operators.context import CORE_WEATHER
@@ -27,11 +26,7 @@ def wide_route_cells(spark: SparkSession, data_dir: str, study: Study = Study())
 
     ``lag_demand`` is the count on the route and band's previous date with trips, however long ago.
     """
-    data = TripData(spark, data_dir, study)
-    table = cells.with_last_observed_day(data.wide_cells).select(
-        *ROUTE_PERIOD, route_label(*ROUTE).alias("route"), "total_ride_count", "avg_fare_amount", "lag_demand"
-    )
-    return data.with_wide_context(table)
+    return TripData(spark, data_dir, study).wide_table
 
 
 def route_calendar_lags(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:

@@ -22,24 +22,27 @@ from fareloom.plans.forecasting import ACTUAL, no_rows_without_training
 from fareloom.plans.route_forecasts import DEMAND, DEMAND_MODELS, FARE, FARE_MODELS, RouteTask
 from fareloom.reports import daily, periods, places
 from fareloom.session import concurrently, local_frame
-from fareloom.sources import trip_files
 from fareloom.sources.monthly_table import MonthlyTable
 from fareloom.sources.output import OutputFolder
 from fareloom.sources.schemas import TRIPS
 from fareloom.sources.storage import materialize
 from fareloom.sources.tables import LOADED_LINES, LOADED_TRIPS
+from fareloom.sources.trip_files import load_months, parse_lines
 from fareloom.study import Study
 
 
-def monthly_cell_merge(spark: SparkSession, data_dir: str, study: Study = Study(), out_dir: str | None = None) -> DataFrame:
+def monthly_cell_merge(
+    spark: SparkSession, data_dir: str, study: Study = Study(), out_dir: str | None = None
+) -> DataFrame:
     """Keep the stored route table current, one monthly file at a time, and return it.
 
     Late trips are added to the cells stored earlier. The table records which files it holds, and those
     are neither read nor counted again.
     """
     data = TripData(spark, data_dir, study)
-    totals = data.route_totals("file_month")
-    changes = totals.selectExpr(*ROUTE_PERIOD, *TRIP_TOTALS, "file_month AS first_file_month", "file_month AS last_file_month")
+    changes = data.route_totals("file_month").selectExpr(
+        *ROUTE_PERIOD, *TRIP_TOTALS, "file_month AS first_file_month", "file_month AS last_file_month"
+    )
     out = OutputFolder.for_job(spark, out_dir, "monthly_cell_merge")
     table = MonthlyTable(out.subfolder("route_cells"), changes.schema, "pickup_date")
 
@@ -90,7 +93,9 @@ def _row_counts(spark: SparkSession, tables: Mapping[str, DataFrame], label: str
     return reduce(DataFrame.union, ones, zeros).groupBy(label).agg(F.sum("one").alias("row_count"))
 
 
-def yearly_report_run(spark: SparkSession, data_dir: str, study: Study = Study(), out_dir: str | None = None) -> DataFrame:
+def yearly_report_run(
+    spark: SparkSession, data_dir: str, study: Study = Study(), out_dir: str | None = None
+) -> DataFrame:
     """Store all twelve reports of the demand and fare studies, each in its own folder, and count their rows."""
     data = TripData(spark, data_dir, study)
     out = OutputFolder.for_job(spark, out_dir, "yearly_report_run")
@@ -114,7 +119,7 @@ def full_year_run(
     """
     delivered = TripData(spark, data_dir, study)
     out = OutputFolder.for_job(spark, out_dir, "full_year_run")
-    out.once(LOADED_LINES, lambda: trip_files.load_months(trip_files.parse_lines(delivered.delivered_lines(csv_dir)), out))
+    out.once(LOADED_LINES, lambda: load_months(parse_lines(delivered.delivered_lines(csv_dir)), out))
     data = delivered.with_trips(out.read_table(LOADED_TRIPS, TRIPS))
     routes, slots = _base_cells(data, out.subfolder("cells"))
     summaries = {

@@ -74,7 +74,7 @@ def trip_model_leaderboard(
     for target, winner in standings.winners.items():
         predictions = scored.selectExpr(PICKUP_TIME, *LOCATIONS, f"{target} AS {ACTUAL}", f"{winner} AS {PREDICTED}")
         writes.append(partial(out.write_table, f"{target}_predictions", predictions))
-        writes.append(partial(out.save_model, f"{target}_model", rivals.pipeline(winner)))
+        writes.append(partial(out.save_model, f"{target}_model", rivals.single(winner, PREDICTED)))
     concurrently(spark, writes)
     return standings.leaderboard
 

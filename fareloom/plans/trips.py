@@ -29,7 +29,9 @@ def label_trips(spark: SparkSession, data_dir: str, study: Study = Study()) -> D
     return labelled.select(PICKUP_TIME, "pickup_date", "fare_amount", *places, *codes)
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str, study: Study = Study(), out_dir: str | None = None) -> DataFrame:
+def cleaning_funnel(
+    spark: SparkSession, data_dir: str, study: Study = Study(), out_dir: str | None = None
+) -> DataFrame:
     """How many records each cleaning rule removes from each monthly file.
 
     The removed records are stored in ``removed_trips`` with the first rule that they failed.

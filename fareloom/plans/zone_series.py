@@ -32,7 +32,9 @@ def hourly_demand_export(
     return table
 
 
-def band_zone_export(spark: SparkSession, data_dir: str, study: Study = Study(), out_dir: str | None = None) -> DataFrame:
+def band_zone_export(
+    spark: SparkSession, data_dir: str, study: Study = Study(), out_dir: str | None = None
+) -> DataFrame:
     """The zone-hour table rolled up to time band and zone, published as CSV with each band's row count."""
     table = materialize(zone_hours.by_band_and_zone(TripData(spark, data_dir, study).demand_history), "band-zones")
     out = OutputFolder.for_job(spark, out_dir, "band_zone_export")

@@ -68,7 +68,8 @@ def fare_with_weather(cells: DataFrame, weather: DataFrame) -> DataFrame:
 def demand_by_condition(cells: DataFrame, weather: DataFrame, factors: Sequence[str] = WEATHER_FACTORS) -> DataFrame:
     """Mean daily rides at each observed level of each weather factor. Flags count as 0 and 1."""
     days = with_weather(daily_rides(cells), weather, factors, "inner")
-    levels = days.unpivot("total_ride_count", [F.col(name).cast("double") for name in factors], "factor", "factor_value")
+    numbers = [F.col(name).cast("double") for name in factors]
+    levels = days.unpivot("total_ride_count", numbers, "factor", "factor_value")
     return (
         levels.where(F.isnotnull("factor_value"))
         .groupBy("factor", "factor_value")

@@ -36,17 +36,17 @@ def profitability(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 def labelled_routes(cells: DataFrame) -> DataFrame:
     """The profitability of every route, with its name on one line and wrapped for a chart."""
     route = labels.route_label(*ROUTE)
-    return profitability(cells, ROUTE).select(
-        *ROUTE, route.alias("route"), labels.one_word_per_line(route).alias("route_short_name"), *MEASURES, "fare_per_mile"
-    )
+    names = [route.alias("route"), labels.one_word_per_line(route).alias("route_short_name")]
+    return profitability(cells, ROUTE).select(*ROUTE, *names, *MEASURES, "fare_per_mile")
 
 
 def rank_routes(cells: DataFrame, k: int = 20, min_rides: int = 1000) -> DataFrame:
     """The k busiest routes, and the k dearest and most profitable of those with enough rides."""
-    routes = profitability(cells, ROUTE)
-    entries = routes.unpivot([*ROUTE, F.struct(*MEASURES).alias("measures")], ["demand", "avg_fare", "profitability"], "ranking", "score")
+    routes = profitability(cells, ROUTE).withColumn("measures", F.struct(*MEASURES))
+    entries = routes.unpivot([*ROUTE, "measures"], ["demand", "avg_fare", "profitability"], "ranking", "score")
     eligible = entries.where((F.col("ranking") == "demand") | (F.col("measures.demand") >= min_rides))
-    return top(eligible, k, [F.desc("score"), *ROUTE], within=["ranking"]).select("ranking", "place", *ROUTE, "measures.*")
+    leaders = top(eligible, k, [F.desc("score"), *ROUTE], within=["ranking"])
+    return leaders.select("ranking", "place", *ROUTE, "measures.*")
 
 
 def total_by_route(clean: DataFrame, k: int = 40) -> DataFrame:

@@ -37,7 +37,9 @@ def takings_by_hour(history: DataFrame) -> DataFrame:
 
 def busiest_zones(history: DataFrame, zones: DataFrame, k: int = 15) -> DataFrame:
     """The k zone ids with the most pickups per active hour. Names are added after the cut."""
-    means = history.groupBy("pulocationid").agg(F.avg("demand").alias("avg_demand"), F.avg("avg_fare").alias("avg_fare"))
+    means = history.groupBy("pulocationid").agg(
+        F.avg("demand").alias("avg_demand"), F.avg("avg_fare").alias("avg_fare")
+    )
     leaders = top(means, k, [F.desc("avg_demand"), "pulocationid"])
     named = join_lookup(leaders, zones.selectExpr("locationid AS pulocationid", "zone_name"), "pulocationid")
     return named.select("place", "pulocationid", "zone_name", "avg_demand", "avg_fare")

@@ -1,4 +1,4 @@
-"""The small inputs: the zone lookup file and the holiday calendar."""
+"""The small inputs: the zone lookup file, the holiday calendar and the names of codes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,23 @@ NEW_YORK_HOLIDAYS_2024 = (
     ("25/12/2024", "Christmas Day", "National"),
 )
 
+# The provider and tariff codes in New York's public trip records.
+NEW_YORK_PROVIDERS = {
+    1: "Creative Mobile Technologies, LLC",
+    2: "Curb Mobility, LLC",
+    6: "Myle Technologies Inc",
+    7: "Helix",
+}
+NEW_YORK_RATE_CODES = {
+    1: "Standard Rate",
+    2: "JFK",
+    3: "Newark",
+    4: "Nassau or Westchester",
+    5: "Negotiated fare",
+    6: "Group Ride",
+    99: "Null/unknown",
+}
+
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """A lookup file with the header LocationID, Borough, Zone, service_zone, as the ``zones`` table."""

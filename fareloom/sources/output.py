@@ -79,7 +79,9 @@ class OutputFolder(Folder):
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """An export, read back with the types it had."""
-        return self.spark.read.schema(schema).options(**CSV_DIALECT).csv(self.path(name), multiLine=True)
+        # An empty field is null under any ``nullValue``; under the default one, quoted empty text would be too.
+        reader = self.spark.read.schema(schema).options(**CSV_DIALECT)
+        return reader.csv(self.path(name), multiLine=True, nullValue="\0")
 
     def write_reports(self, reports: Mapping[str, DataFrame]) -> None:
         """Export several independent results side by side."""

@@ -134,9 +134,8 @@ def load_months(parsed: DataFrame, out: OutputFolder) -> DataFrame:
     The months among the lines are replaced in both; other months stay.
     """
     is_rejected = F.isnotnull("reason")
-    rows = parsed.withColumns(
-        {"status": F.when(is_rejected, REJECTED).otherwise(ACCEPTED), "line_text": F.when(is_rejected, F.col("line_text"))}
-    )
+    verdict = F.when(is_rejected, REJECTED).otherwise(ACCEPTED)
+    rows = parsed.withColumns({"status": verdict, "line_text": F.when(is_rejected, F.col("line_text"))})
     divisions = ["status", "file_month"]
     month_folder = F.coalesce(F.col("file_month").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
     seen = Observation()

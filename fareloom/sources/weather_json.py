@@ -61,7 +61,9 @@ def daily_records(parsed: DataFrame) -> DataFrame:
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Daily records with numeric measures under their usual names."""
-    measures = [parsing.weather_measure(F.col(field), exponent=True).alias(name) for name, field in WEATHER_FIELDS.items()]
+    measures = [
+        parsing.weather_measure(F.col(field), exponent=True).alias(name) for name, field in WEATHER_FIELDS.items()
+    ]
     return records.select(*STATION_DAY, *RECENCY, *measures, "wxcodes")
 
 

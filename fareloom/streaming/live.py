@@ -10,10 +10,11 @@ without losing or repeating a trip.
 
 from abc import ABC, abstractmethod
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fareloom.functions.clock import midnight
 from fareloom.ml.evaluation import error_metrics
@@ -151,12 +152,14 @@ class FareScoring(LiveJob):
     The model is fitted on the stored trips before the cut-off when the job first runs, and never again.
     """
 
-    _SCHEMA = f"{PICKUP_TIME} timestamp_ntz, pulocationid bigint, dolocationid bigint, fare_amount double, prediction double"
+    _SCHEMA = StructType(
+        [*(TRIPS[name] for name in (PICKUP_TIME, *LOCATIONS, "fare_amount")), StructField("prediction", DoubleType())]
+    )
 
     def current(self) -> DataFrame:
         errors = error_metrics("fare_amount", "prediction")
-        days = self.out.read_table("predictions", self._SCHEMA).groupBy(F.col(PICKUP_TIME).cast("date").alias("pickup_date"))
-        return days.agg(
+        scored = self.out.read_table("predictions", self._SCHEMA)
+        return scored.groupBy(F.col(PICKUP_TIME).cast("date").alias("pickup_date")).agg(
             F.count("*").alias("trip_count"),
             F.avg("fare_amount").alias("avg_fare"),
             F.avg("prediction").alias("avg_predicted_fare"),
@@ -165,13 +168,13 @@ class FareScoring(LiveJob):
         )
 
     def _train(self) -> None:
-        fit = LeastSquares(["trip_distance", "trip_duration_minutes"], "fare_amount").fit(in_split(self.data.model_trips, TRAIN))
-        self.out.save_model("model", PipelineModel([fit]))
+        pipeline = Pipeline(stages=[LeastSquares(["trip_distance", "trip_duration_minutes"], "fare_amount")])
+        self.out.save_model("model", pipeline.fit(in_split(self.data.model_trips, TRAIN)))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         self.out.once("model", self._train)
         arriving = cleaning.model_trips(stream).where(F.col(PICKUP_TIME) >= midnight(self.data.study.cutoff))
-        scored = self.out.load_model("model").transform(arriving).select(PICKUP_TIME, *LOCATIONS, "fare_amount", "prediction")
+        scored = self.out.load_model("model").transform(arriving).select(*self._SCHEMA.names)
         return scored.writeStream.format("parquet").option("path", self.out.path("predictions"))
 
 

@@ -208,6 +208,13 @@ def messy_files() -> dict[str, list[str]]:
     }
 
 
+def write_csv_files(folder: Path, files: dict[str, list[str]], newline: str = "\n") -> str:
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes("".join(line + newline for line in lines).encode())
+    return str(folder)
+
+
 def numbered(files: dict[str, list[str]]) -> list[tuple]:
     return [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1)]
 

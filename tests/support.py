@@ -1,15 +1,19 @@
-"""Comparing results and looking at plans."""
+"""Helpers for building inputs, comparing results and interrupting jobs."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareloom.plain_sql import plain_sql
-from fareloom.sources.schemas import TABLES
+from fareloom.session import local_frame
+from fareloom.sources.schemas import TABLES, TRIPS
 
 
 def sql_result(name: str, data_dir: str) -> pa.Table:
@@ -56,3 +60,42 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], kind: str, values: list) -> list:
+    """A column function applied to each of some values."""
+    rows = local_frame(spark, [(value,) for value in values], f"value {kind}")
+    return [row[0] for row in rows.select(function(F.col("value"))).collect()]
+
+
+def trips_frame(spark: SparkSession, trips: list[dict]) -> DataFrame:
+    return local_frame(spark, [[trip[name] for name in TRIPS.names] for trip in trips], TRIPS)
+
+
+def read_export(folder: Path) -> pd.DataFrame:
+    """A CSV export as another team would read it: the parts in order, each with its header."""
+    return pd.concat([pd.read_csv(part) for part in sorted(folder.glob("part-*.csv"))], ignore_index=True)
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file below a folder was written, to tell kept work from redone work."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+class Stopped(Exception):
+    """Stands for a job that is stopped from outside."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, when: Callable[..., bool]) -> Iterator[None]:
+    """Stop the job inside the block at the first call of a method whose arguments meet a condition."""
+    original = getattr(owner, method)
+
+    def interrupted(*args, **kwargs):
+        if when(*args, **kwargs):
+            raise Stopped("stopped for the test")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(owner, method, interrupted)
+        yield
