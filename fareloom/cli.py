@@ -37,7 +37,7 @@ def month_range(text: str) -> MonthRange:
 
 
 def _study(args: argparse.Namespace) -> Study:
-    return Study(args.year, args.borough, args.months, args.cutoff)
+    return Study(args.year, args.borough, args.months, args.cutoff, args.split_by_time, args.sample)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -91,6 +91,8 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--borough", default=Study.borough)
     study.add_argument("--months", type=month_range, help="monthly files to read, such as 1-3 (default: all)")
     study.add_argument("--cutoff", type=date.fromisoformat, default=Study.cutoff, help="first day of the test period")
+    study.add_argument("--split-by-time", action="store_true", help="test route models after the cut-off")
+    study.add_argument("--sample", type=int, help="number of model trips to use (default: all)")
 
     parser = argparse.ArgumentParser(prog="fareloom", description="Demand and fare analytics for cab trips.")
     commands = parser.add_subparsers(required=True)

@@ -60,7 +60,7 @@ def hour_number(moment: Column) -> Column:
 
 
 def minutes_between(start: Column, end: Column) -> Column:
-    """Fractional wall-clock minutes from start to end; negative if they are the wrong way round."""
+    """Fractional wall-clock minutes from start to end; negative if the end comes first."""
     seconds = (end - start).cast("decimal(18,6)").cast("double")
     return seconds / 60
 

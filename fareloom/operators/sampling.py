@@ -20,6 +20,7 @@ TRAIN, VALIDATION, TEST = "train", "validation", "test"
 # A fifth is set aside for testing, and 30% of the rest for validation.
 SPLIT_SHARES = {TRAIN: 0.56, VALIDATION: 0.24, TEST: 0.20}
 SPLIT_SEED = 123
+SAMPLE_SEED = 42
 
 
 def fingerprint(columns: Sequence[str], seed: int) -> Column:
@@ -64,7 +65,7 @@ def shuffled(rows: DataFrame, partitions: int, seed: int) -> DataFrame:
     return drawn.repartition(partitions, "_draw").sortWithinPartitions("_draw").drop("_draw")
 
 
-def sample_exactly(rows: DataFrame, size: int, seed: int) -> DataFrame:
+def sample_exactly(rows: DataFrame, size: int, seed: int = SAMPLE_SEED) -> DataFrame:
     """Exactly ``size`` rows without replacement, or all of them if there are no more.
 
     Every row gets a uniform ticket and the lowest tickets win. The m copies of a repeated row share a

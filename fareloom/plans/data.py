@@ -1,14 +1,16 @@
 """The input tables and the datasets that most jobs start from."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.functions.labels import route_label
 from fareloom.operators import cells, cleaning, context
-from fareloom.operators.sampling import temporal_split
+from fareloom.operators.sampling import random_split, sample_exactly, temporal_split
 from fareloom.operators.zones import clean_zones, collapse_dropoffs, on_named_routes, picked_up_in, with_dropoff_zone
 from fareloom.sources.schemas import PICKUP_TIME
+from fareloom.sources.storage import materialize
 from fareloom.sources.tables import read_table, read_trips
 from fareloom.sources.text_lines import read_csv_lines
 from fareloom.sources.trip_files import select_months
@@ -95,7 +97,20 @@ class TripData:
     @property
     def model_trips(self) -> DataFrame:
         """Trips without outliers, with their features and their side of the cut-off."""
-        return temporal_split(cleaning.model_trips(self.trips), PICKUP_TIME, self.study.cutoff)
+        return self.trips_within(cleaning.TripLimits())
+
+    def trips_within(self, limits: cleaning.TripLimits) -> DataFrame:
+        """Model trips under other limits."""
+        trips = cleaning.model_trips(self.trips, limits)
+        if self.study.trip_sample is not None:
+            trips = materialize(sample_exactly(trips, self.study.trip_sample), "trip-sample")
+        return temporal_split(trips, PICKUP_TIME, self.study.cutoff)
+
+    def split_cells(self, rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+        """Add the ``split`` of route cells: at random by their keys, or by time if the study says so."""
+        if self.study.split_routes_by_time:
+            return temporal_split(rows, "pickup_date", self.study.cutoff)
+        return random_split(rows, keys, seed=seed)
 
     def route_totals(self, *finer_keys: str, wide: bool = False, named_only: bool = True) -> DataFrame:
         """Trip totals per date, band, route and any finer keys. Unless ``wide``, far destinations merge."""

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from fareloom.ml import evaluation
 from fareloom.ml.base import TooFewRowsError
 from fareloom.ml.training import FittedModels
 from fareloom.operators.sampling import TEST, in_split
-from fareloom.session import local_frame
+from fareloom.session import concurrently, local_frame
 from fareloom.sources.output import OutputFolder
 
 log = logging.getLogger(__name__)
@@ -56,10 +56,19 @@ def publish_predictions(
 
 
 def publish_forecast(
-    out: OutputFolder, fitted: FittedModels, rows: DataFrame, keys: Sequence[str], **reports: DataFrame
+    out: OutputFolder,
+    fitted: FittedModels,
+    rows: DataFrame,
+    keys: Sequence[str],
+    reports: Mapping[str, DataFrame] | None = None,
+    save_model: bool = False,
 ) -> DataFrame:
     """Score every split with every model and publish the result, with the main model's top features."""
+    reports = dict(reports or {})
     if importances := fitted.importances(PREDICTED):
         reports["feature_importance"] = evaluation.importance_table(out.spark, importances, TOP_FEATURES)
     scored = fitted.pipeline().transform(rows).select(*keys, "split", ACTUAL, *fitted.models)
-    return publish_predictions(out, scored, list(fitted.models), reports)
+    steps = [partial(publish_predictions, out, scored, list(fitted.models), reports)]
+    if save_model:
+        steps.append(partial(out.save_model, "model", fitted.pipeline()))
+    return concurrently(out.spark, steps)[0]

@@ -70,7 +70,7 @@ def charge_breakdown(
 ) -> DataFrame:
     """The sum and mean of passengers, distance and every charge, by month, provider, tariff and payment."""
     statistics = {name: {"rides": F.count("*"), "total": total(name), "mean": F.avg(name)} for name in CHARGES}
-    return profiling.stack_statistics(TripData(spark, data_dir, study).clean_trips, statistics, "measure", keys)
+    return profiling.stack_statistics(TripData(spark, data_dir, study).wide_trips, statistics, "measure", keys)
 
 
 def describe_trips(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:

@@ -6,7 +6,7 @@ settings are the full-size ones; the default ``budget`` trims them, and ``FULL``
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,12 @@ from fareloom.ml.evaluation import error_metrics
 from fareloom.ml.network import NetworkRegressor
 from fareloom.ml.scaling import LogLabelScaler
 from fareloom.ml.settings import QUICK, Boosting, Budget, Forest, Linear, Network, Regressor
-from fareloom.ml.training import SCALED_INPUT, Features, FittedModels, fit_models
+from fareloom.ml.training import SCALED_INPUT, Features, fit_models
 from fareloom.operators.cells import ROUTE, ROUTE_PERIOD, trip_totals, with_yesterday
 from fareloom.operators.context import COMMON_FLAGS, CORE_WEATHER
 from fareloom.operators.joins import join_lookup
 from fareloom.operators.profiling import stack_statistics
-from fareloom.operators.sampling import SPLIT_SEED, TRAIN, VALIDATION, in_split, random_split, temporal_split
+from fareloom.operators.sampling import SPLIT_SEED, TRAIN, VALIDATION, in_split, temporal_split
 from fareloom.operators.zones import on_named_routes
 from fareloom.plans.data import WIDE_WEATHER, TripData
 from fareloom.plans.features import (
@@ -68,47 +68,47 @@ DEEP_NETWORK = Network(
     stop_on=None,
 )
 
-_CALENDAR = (*WEEKDAY_COLUMNS, *BAND_COLUMNS, "pickup_month")
-_CELL = "pickup_date date, time_of_day string, pickup_zone string, dropoff_zone string"
-_SCORED = "split string, y_true double, y_pred double"
-
 
 @dataclass(frozen=True)
 class RouteTask:
-    """A measure of route cells, and the features that predict it."""
+    """A measure of route cells, the features that predict it, and the columns that predictions keep."""
 
     label: str
     features: Features
-
-    def examples(self, cells: DataFrame, seed: int) -> DataFrame:
-        """The cells with their ``split`` and ``y_true``."""
-        return random_split(cells, ROUTE_PERIOD, seed=seed).withColumn(ACTUAL, F.col(self.label).cast("double"))
+    kept: tuple[str, ...] = ROUTE_PERIOD
 
     def run(
-        self, cells: DataFrame, models: Mapping[str, Regressor], out: OutputFolder, seed: int, budget: Budget
-    ) -> tuple[DataFrame, FittedModels]:
+        self,
+        data: TripData,
+        cells: DataFrame,
+        models: Mapping[str, Regressor],
+        out: OutputFolder,
+        seed: int,
+        budget: Budget,
+        save_model: bool = False,
+    ) -> DataFrame:
         """Split the cells, fit on the training ones, then score and publish all."""
-        examples = self.examples(cells, seed)
+        examples = data.split_cells(cells, ROUTE_PERIOD, seed).withColumn(ACTUAL, F.col(self.label).cast("double"))
         fitted = fit_models(in_split(examples, TRAIN), self.features, ACTUAL, models, seed, budget)
-        return publish_forecast(out, fitted, examples, ROUTE_PERIOD), fitted
+        return publish_forecast(out, fitted, examples, self.kept, save_model=save_model)
+
 
+_CALENDAR = (*WEEKDAY_COLUMNS, *BAND_COLUMNS, "pickup_month")
+_KIND_OF_DAY = (*_CALENDAR, *CORE_WEATHER, "is_holiday")
 
-def _wide_demand(flags: tuple[str, ...]) -> RouteTask:
+
+def _wide_features(flags: tuple[str, ...]) -> Features:
     weather = (*WIDE_WEATHER, *flags)
-    features = Features((*_CALENDAR, *weather, "lag_demand"), weather, ordinal=("pickup_zone", "route", "holiday"))
-    return RouteTask("total_ride_count", features)
+    return Features((*_CALENDAR, *weather, "lag_demand"), weather, ordinal=("pickup_zone", "route", "holiday"))
 
 
-DEMAND = RouteTask(
-    "total_ride_count",
-    Features((*_CALENDAR, *CORE_WEATHER, "is_holiday", "lag_demand"), CORE_WEATHER, ordinal=ROUTE),
-)
+DEMAND = RouteTask("total_ride_count", Features((*_KIND_OF_DAY, "lag_demand"), CORE_WEATHER, ordinal=ROUTE))
+BUSY_DEMAND = replace(DEMAND, kept=(*ROUTE_PERIOD, "min_rides", "lag_demand"))
 FARE = RouteTask(
-    "avg_fare_amount",
-    Features((*_CALENDAR, *CORE_WEATHER, "is_holiday", *ROUTE_LAGS), CORE_WEATHER, ordinal=ROUTE, scaling="max_abs"),
+    "avg_fare_amount", Features((*_KIND_OF_DAY, *ROUTE_LAGS), CORE_WEATHER, ordinal=ROUTE, scaling="max_abs")
 )
-WIDE_DEMAND = _wide_demand(("fog", "low_vis", "thunder"))
-WIDE_DEMAND_ALL_FLAGS = _wide_demand(COMMON_FLAGS)
+WIDE_DEMAND = RouteTask("total_ride_count", _wide_features(("fog", "low_vis", "thunder")))
+WIDE_DEMAND_ALL_FLAGS = RouteTask("total_ride_count", _wide_features(COMMON_FLAGS))
 VENDOR_FEATURES = Features(
     numbers=(*WEEKDAY_COLUMNS, "pickup_month", *WIDE_WEATHER, *COMMON_FLAGS),
     incomplete=(*WIDE_WEATHER, *COMMON_FLAGS),
@@ -116,6 +116,9 @@ VENDOR_FEATURES = Features(
     one_hot=("vendor_name", *ROUTE),
 )
 
+_CELL = "pickup_date date, time_of_day string, pickup_zone string, dropoff_zone string"
+_SCORED = "split string, y_true double, y_pred double"
+
 
 @no_rows_without_training(
     f"{_CELL}, split string, y_true double, pred_forest double, pred_network double, y_pred double"
@@ -130,10 +133,8 @@ def route_demand_forecast(
     budget: Budget = QUICK,
 ) -> DataFrame:
     """From raw trips to the rides of each route period by a forest, a network and boosted trees."""
-    data = TripData(spark, data_dir, study)
-    out = OutputFolder.for_job(spark, out_dir, "route_demand_forecast")
-    predictions, _ = DEMAND.run(route_inputs(data, data.route_cells), models, out, seed, budget)
-    return predictions
+    data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "route_demand_forecast")
+    return DEMAND.run(data, route_inputs(data, data.route_cells), models, out, seed, budget)
 
 
 @no_rows_without_training(
@@ -149,10 +150,8 @@ def route_fare_forecast(
     budget: Budget = QUICK,
 ) -> DataFrame:
     """From raw trips to the mean fare of each route period by a linear model, a network and boosted trees."""
-    data = TripData(spark, data_dir, study)
-    out = OutputFolder.for_job(spark, out_dir, "route_fare_forecast")
-    predictions, _ = FARE.run(route_inputs(data, data.route_cells), models, out, seed, budget)
-    return predictions
+    data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "route_fare_forecast")
+    return FARE.run(data, route_inputs(data, data.route_cells), models, out, seed, budget)
 
 
 @no_rows_without_training(f"{_CELL}, min_rides bigint, lag_demand bigint, {_SCORED}")
@@ -171,17 +170,13 @@ def busy_route_demand_forecast(
 
     ``min_rides`` is lowered as far as it takes to keep ``min_cells`` cells. Lags come from all cells.
     """
-    data = TripData(spark, data_dir, study)
+    data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "busy_route_demand_forecast")
     cells = route_inputs(data, data.route_cells)
     largest = cells.select("total_ride_count").orderBy(F.desc("total_ride_count")).limit(min_cells)
     found, smallest = largest.agg(F.count("*"), F.min("total_ride_count")).first()
     threshold = min(min_rides, smallest) if found == min_cells else 1
-
     busy = cells.withColumn("min_rides", F.lit(threshold).cast("long")).where("total_ride_count >= min_rides")
-    examples = DEMAND.examples(busy, seed)
-    fitted = fit_models(in_split(examples, TRAIN), DEMAND.features, ACTUAL, {PREDICTED: model}, seed, budget)
-    out = OutputFolder.for_job(spark, out_dir, "busy_route_demand_forecast")
-    return publish_forecast(out, fitted, examples, [*ROUTE_PERIOD, "min_rides", "lag_demand"])
+    return BUSY_DEMAND.run(data, busy, {PREDICTED: model}, out, seed, budget)
 
 
 @no_rows_without_training(f"{_CELL}, {_SCORED}")
@@ -195,11 +190,8 @@ def wide_demand_forest(
     budget: Budget = QUICK,
 ) -> DataFrame:
     """Demand on the wide route table by a random forest, which is saved with its encodings as ``model``."""
-    out = OutputFolder.for_job(spark, out_dir, "wide_demand_forest")
-    cells = wide_route_inputs(TripData(spark, data_dir, study))
-    predictions, fitted = WIDE_DEMAND.run(cells, {PREDICTED: model}, out, seed, budget)
-    out.save_model("model", fitted.pipeline())
-    return predictions
+    data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "wide_demand_forest")
+    return WIDE_DEMAND.run(data, wide_route_inputs(data), {PREDICTED: model}, out, seed, budget, save_model=True)
 
 
 @no_rows_without_training(f"{_CELL}, {_SCORED}")
@@ -213,10 +205,8 @@ def wide_demand_deep_boosting(
     budget: Budget = QUICK,
 ) -> DataFrame:
     """Demand on the wide route table by deep boosted trees."""
-    out = OutputFolder.for_job(spark, out_dir, "wide_demand_deep_boosting")
-    cells = wide_route_inputs(TripData(spark, data_dir, study))
-    predictions, _ = WIDE_DEMAND.run(cells, {PREDICTED: model}, out, seed, budget)
-    return predictions
+    data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "wide_demand_deep_boosting")
+    return WIDE_DEMAND.run(data, wide_route_inputs(data), {PREDICTED: model}, out, seed, budget)
 
 
 @no_rows_without_training(f"{_CELL}, {_SCORED}")
@@ -230,10 +220,8 @@ def wide_demand_leaf_boosting(
     budget: Budget = QUICK,
 ) -> DataFrame:
     """Demand on the wide route table, with every weather flag, by many small boosted trees."""
-    out = OutputFolder.for_job(spark, out_dir, "wide_demand_leaf_boosting")
-    cells = wide_route_inputs(TripData(spark, data_dir, study))
-    predictions, _ = WIDE_DEMAND_ALL_FLAGS.run(cells, {PREDICTED: model}, out, seed, budget)
-    return predictions
+    data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "wide_demand_leaf_boosting")
+    return WIDE_DEMAND_ALL_FLAGS.run(data, wide_route_inputs(data), {PREDICTED: model}, out, seed, budget)
 
 
 @no_rows_without_training(f"{_CELL}, {_SCORED}")
@@ -247,10 +235,8 @@ def wide_demand_network(
     budget: Budget = QUICK,
 ) -> DataFrame:
     """Demand on the wide route table, with every weather flag, by a neural network."""
-    out = OutputFolder.for_job(spark, out_dir, "wide_demand_network")
-    cells = wide_route_inputs(TripData(spark, data_dir, study))
-    predictions, _ = WIDE_DEMAND_ALL_FLAGS.run(cells, {PREDICTED: model}, out, seed, budget)
-    return predictions
+    data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "wide_demand_network")
+    return WIDE_DEMAND_ALL_FLAGS.run(data, wide_route_inputs(data), {PREDICTED: model}, out, seed, budget)
 
 
 @no_rows_without_training(f"pickup_date date, pickup_zone string, dropoff_zone string, vendor_name string, {_SCORED}")
@@ -267,26 +253,25 @@ def vendor_demand_deep_network(
 
     It also reports the scaled training label's range and the validation error after every epoch.
     """
-    data = TripData(spark, data_dir, study)
+    data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "vendor_demand_deep_network")
     keys = ["pickup_date", *ROUTE, "vendor_name"]
     trips = join_lookup(on_named_routes(data.wide_trips), data.table("providers"), "vendorid", "inner")
     counts = trip_totals(trips, keys).select(*keys, F.col("total_ride_count").cast("double").alias(ACTUAL))
-    cells = materialize(random_split(data.with_wide_context(counts), keys, seed=seed), "vendor-cells")
+    cells = materialize(data.split_cells(data.with_wide_context(counts), keys, seed), "vendor-cells")
     cells = cells.withColumns({**date_features(), **numeric_flags(), "route": route_label(*ROUTE)})
 
-    label_scale = LogLabelScaler(ACTUAL).fit(in_split(cells, TRAIN))
-    preparation = VENDOR_FEATURES.fit(in_split(cells, TRAIN), [model]).steps
-    prepared = preparation.transform(label_scale.transform(cells)).withColumn("validates", F.col("split") == VALIDATION)
+    train = in_split(cells, TRAIN)
+    label_scale = LogLabelScaler(ACTUAL).fit(train)
+    prepared = VENDOR_FEATURES.fit(train, [model]).steps.transform(label_scale.transform(cells))
     trainer = NetworkRegressor(budget.trim(model), SCALED_INPUT, "label_z", seed=seed, holdout="validates")
-    network = trainer.fit(in_split(prepared, TRAIN, VALIDATION))
+    network = trainer.fit(in_split(prepared, TRAIN, VALIDATION).withColumn("validates", F.col("split") == VALIDATION))
 
     in_rides = label_scale.restore(F.col("prediction")).alias(PREDICTED)
     scored = network.transform(prepared).select(*keys, "split", ACTUAL, in_rides)
-    label_range = label_scale.transform(in_split(cells, TRAIN)).agg(
+    label_range = label_scale.transform(train).agg(
         F.min("label_z").alias("min_value"), F.max("label_z").alias("max_value"), F.stddev_pop("label_z").alias("std")
     )
     reports = {"scaled_label": label_range, "learning_curve": network.learning_curve(spark)}
-    out = OutputFolder.for_job(spark, out_dir, "vendor_demand_deep_network")
     return publish_predictions(out, scored, [PREDICTED], reports)
 
 

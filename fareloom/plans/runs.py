@@ -130,8 +130,7 @@ def full_year_run(
     inputs = cache(lambda: route_inputs(data, routes))
 
     def forecast(task: RouteTask, models: Mapping[str, Regressor], folder: OutputFolder) -> None:
-        _, fitted = task.run(inputs(), models, folder, seed, budget)
-        folder.save_model("models", fitted.pipeline())
+        task.run(data, inputs(), models, folder, seed, budget, save_model=True)
 
     for stage, task, models in (("demand", DEMAND, DEMAND_MODELS), ("fare", FARE, FARE_MODELS)):
         out.once(stage, partial(forecast, task, models, out.subfolder(stage)))

@@ -21,7 +21,7 @@ from fareloom.ml.trip_statistics import STATISTICS, TripStatistics
 from fareloom.ml.tuning import TRIALS_SCHEMA, ForestSearch, tune_forest
 from fareloom.operators import cleaning
 from fareloom.operators.cleaning import TRIP_FEATURES, TripLimits
-from fareloom.operators.sampling import TEST, TRAIN, in_split, temporal_split
+from fareloom.operators.sampling import TEST, TRAIN, in_split
 from fareloom.plans.data import TripData
 from fareloom.plans.forecasting import ACTUAL, PREDICTED, no_rows_without_training
 from fareloom.session import concurrently, local_frame
@@ -151,8 +151,7 @@ def trip_fare_location_models(
     budget: Budget = QUICK,
 ) -> DataFrame:
     """Each test trip's fare with both zones as categories, by a linear model, a forest and a network."""
-    plausible = cleaning.model_trips(TripData(spark, data_dir, study).trips, TripLimits(total=None))
-    trips = temporal_split(plausible, PICKUP_TIME, study.cutoff).withColumnRenamed(FARE, ACTUAL)
+    trips = TripData(spark, data_dir, study).trips_within(TripLimits(total=None)).withColumnRenamed(FARE, ACTUAL)
     fitted = fit_models(in_split(trips, TRAIN), LOCATION_FEATURES, ACTUAL, models, seed, budget)
     scored = fitted.pipeline().transform(in_split(trips, TEST))
 

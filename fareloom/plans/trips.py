@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareloom.ml.imputing import MedianImputer
 from fareloom.operators import cleaning
-from fareloom.operators.sampling import sample_exactly
+from fareloom.operators.sampling import SAMPLE_SEED, sample_exactly
 from fareloom.plans.data import TripData
 from fareloom.sources.output import OutputFolder
 from fareloom.sources.schemas import DROPOFF_TIME, LOCATIONS, PICKUP_TIME
@@ -54,7 +54,7 @@ def model_trips(spark: SparkSession, data_dir: str, study: Study = Study()) -> D
 
 
 def sample_trips(
-    spark: SparkSession, data_dir: str, study: Study = Study(), size: int = 100_000, seed: int = 42
+    spark: SparkSession, data_dir: str, study: Study = Study(), size: int = 100_000, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """A repeatable uniform sample of exactly ``size`` model trips, for plots and quick experiments."""
     measures = ["passenger_count", "trip_distance", "fare_amount", "total_amount"]

@@ -61,8 +61,8 @@ def zone_hour_demand_forecast(
     """
     cells, fitted = _fit_demand(TripData(spark, data_dir, study), model, seed, budget)
     out = OutputFolder.for_job(spark, out_dir, "zone_hour_demand_forecast")
-    table = cells.select(*HOURLY_DEMAND_COLUMNS)
-    predictions = publish_forecast(out, fitted, cells, ZONE_HOUR, hourly_demand=table, splits=split_summary(cells))
+    reports = {"hourly_demand": cells.select(*HOURLY_DEMAND_COLUMNS), "splits": split_summary(cells)}
+    predictions = publish_forecast(out, fitted, cells, ZONE_HOUR, reports)
     if zone is not None:
         out.write_csv("zone_series", zone_test_series(predictions, zone))
     return predictions.withColumn("residual", F.col(ACTUAL) - F.col(PREDICTED))
@@ -83,7 +83,7 @@ def zone_hour_fare_forecast(
     cells = _examples(data.fare_history.select("pickup_hour", "avg_fare", *FARE_FEATURES.names), "avg_fare", study)
     fitted = fit_models(in_split(cells, TRAIN), FARE_FEATURES, ACTUAL, {PREDICTED: model}, seed, budget)
     out = OutputFolder.for_job(spark, out_dir, "zone_hour_fare_forecast")
-    return publish_forecast(out, fitted, cells, ZONE_HOUR, amount_audit=audit_amounts(data.valid_trips, AMOUNTS))
+    return publish_forecast(out, fitted, cells, ZONE_HOUR, {"amount_audit": audit_amounts(data.valid_trips, AMOUNTS)})
 
 
 @no_rows_without_training("feature string, importance double, place int, train_rows bigint")

@@ -1,7 +1,8 @@
 """Where a job leaves its tables, exports and models."""
 
 import logging
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -21,11 +22,15 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Where results are kept once newer ones have taken their name.
+EARLIER_RESULTS = "_earlier"
+
 
 class OutputFolder(Folder):
     """A job's results, each in a subfolder that the job names.
 
-    Writing a result again replaces that subfolder. Whatever else the folder holds is left alone.
+    Writing a result again replaces that subfolder, but deletes nothing: what it held is kept under
+    ``_earlier``. So a failed run or a mistyped folder never costs data.
     """
 
     @classmethod
@@ -39,13 +44,19 @@ class OutputFolder(Folder):
         """The folder of one part of a larger job."""
         return OutputFolder(self.spark, self.path(name))
 
+    def vacate(self, name: str) -> str:
+        """Free a name for a new result, keeping the old one, and return its path."""
+        if self.exists(name):
+            self.rename(name, f"{EARLIER_RESULTS}/{name}-{uuid.uuid4().hex[:8]}")
+        return self.path(name)
+
     def is_finished(self, name: str) -> bool:
         """Whether a table, an export or a step of ``once`` was written to its end."""
         return self.exists(f"{name}/_SUCCESS")
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store rows as Parquet and return them as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.parquet(self.vacate(name), partitionBy=list(partition_by))
         return self.read_table(name, rows.schema)
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -57,14 +68,14 @@ class OutputFolder(Folder):
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A step of a restartable job: built and stored, unless an earlier run finished it."""
+        """A table of a restartable job: built and stored, unless an earlier run finished it."""
         if self.is_finished(name):
             log.info("keeping %s", self.path(name))
             return self.read_table(name)
         return self.write_table(name, build())
 
     def once(self, name: str, fill: Callable[[], object]) -> None:
-        """A step of a restartable job that fills a subfolder with several things, and is safe to redo."""
+        """A step of a restartable job that fills a subfolder in its own way, and is safe to redo."""
         if self.is_finished(name):
             log.info("keeping %s", self.path(name))
             return
@@ -74,8 +85,7 @@ class OutputFolder(Folder):
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Export rows as CSV. Every part file has a header, and part numbers follow the rows' order."""
-        writer = rows.write.mode("overwrite").options(**CSV_DIALECT)
-        writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(self.path(name))
+        rows.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(self.vacate(name))
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """An export, read back with the types it had."""
@@ -89,7 +99,7 @@ class OutputFolder(Folder):
 
     def save_model(self, name: str, model: PipelineModel) -> None:
         """Save a fitted model with all that it learned in preparation."""
-        model.write().overwrite().save(self.path(name))
+        model.save(self.vacate(name))
 
     def load_model(self, name: str) -> PipelineModel:
         """A saved model."""

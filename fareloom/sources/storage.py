@@ -78,15 +78,15 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.publish(draft, name)
-
-    def publish(self, draft: str, name: str) -> None:
-        """Give a finished draft its final name, which must still be free."""
-        if self.exists(name):
-            raise FileExistsError(self.path(name))
-        self._files.mkdirs(self._entry(name).getParent())
-        if not self._files.rename(self._entry(draft), self._entry(name)):
-            raise OSError(f"could not rename {self.path(draft)} to {self.path(name)}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which must still be free."""
+        if self.exists(new_name):
+            raise FileExistsError(self.path(new_name))
+        self._files.mkdirs(self._entry(new_name).getParent())
+        if not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not rename {self.path(name)} to {self.path(new_name)}")
 
     def _entry(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -17,11 +17,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_trips(spark: SparkSession, data_dir: str, months: MonthRange | None = None) -> DataFrame:
-    """The trips of a range of monthly files: ``trips.parquet``, or else those loaded from CSV."""
+def trips_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the trips lie: in ``trips.parquet``, or else where loading CSV files put them."""
     folder = Folder(spark, data_dir)
-    if not folder.exists("trips.parquet") and folder.exists(LOADED_TRIPS):
-        trips = spark.read.schema(schemas.TRIPS).parquet(folder.path(LOADED_TRIPS))
-    else:
-        trips = read_table(spark, data_dir, "trips")
+    is_loaded = not folder.exists("trips.parquet") and folder.exists(LOADED_TRIPS)
+    return folder.path(LOADED_TRIPS if is_loaded else "trips.parquet")
+
+
+def in_monthly_files(trips: DataFrame, months: MonthRange | None) -> DataFrame:
+    """The trips that came in an inclusive range of monthly files."""
     return trips if months is None else trips.where(F.col("file_month").between(*months))
+
+
+def read_trips(spark: SparkSession, data_dir: str, months: MonthRange | None = None) -> DataFrame:
+    """The stored trips of a range of monthly files, or of all."""
+    return in_monthly_files(spark.read.schema(schemas.TRIPS).parquet(trips_path(spark, data_dir)), months)

@@ -4,12 +4,13 @@ Depots disagree on the case, order and choice of columns, so each line is bound
 header. Lines are parsed where they lie; only the headers travel.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions import parsing
 from fareloom.operators.joins import join_lookup
-from fareloom.session import local_frame
 from fareloom.sources.output import OutputFolder
 from fareloom.sources.schemas import METER_RECORD, PICKUP_TIME
 from fareloom.sources.tables import LOADED_LINES
@@ -136,17 +137,14 @@ def load_months(parsed: DataFrame, out: OutputFolder) -> DataFrame:
     is_rejected = F.isnotnull("reason")
     verdict = F.when(is_rejected, REJECTED).otherwise(ACCEPTED)
     rows = parsed.withColumns({"status": verdict, "line_text": F.when(is_rejected, F.col("line_text"))})
-    divisions = ["status", "file_month"]
-    month_folder = F.coalesce(F.col("file_month").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
-    seen = Observation()
-    observed = rows.observe(seen, F.collect_set(F.array("status", month_folder)).alias("folders"))
-    writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*divisions).parquet(out.path(LOADED_LINES))
-
-    # A corrected month may have no rejects left, so nothing above replaced its old ones.
-    written = {tuple(folder) for folder in seen.get["folders"]}
-    for status, month in {(status, month) for _, month in written for status in (ACCEPTED, REJECTED)} - written:
-        folder = f"{LOADED_LINES}/status={status}/file_month={month}"
-        if out.exists(folder):
-            out.write_table(folder, local_frame(out.spark, [], rows.drop(*divisions).schema))
-    return out.spark.read.schema(rows.schema).parquet(out.path(LOADED_LINES))
+    load = f"_loads/{uuid.uuid4().hex}"
+    rows.write.partitionBy("status", "file_month").parquet(out.path(load))
+
+    # A corrected month may have no rejects left. Its old ones are replaced all the same.
+    statuses = [f"status={status}" for status in (ACCEPTED, REJECTED)]
+    months = {month for status in statuses for month in out.children(f"{load}/{status}")}
+    for folder in (f"{status}/{month}" for month in months for status in statuses):
+        out.vacate(f"{LOADED_LINES}/{folder}")
+        if out.exists(f"{load}/{folder}"):
+            out.rename(f"{load}/{folder}", f"{LOADED_LINES}/{folder}")
+    return out.read_table(LOADED_LINES, rows.schema)

@@ -9,6 +9,7 @@ from fareloom.plans.data import TripData
 from fareloom.plans.forecasting import no_rows_without_training
 from fareloom.sources.output import OutputFolder
 from fareloom.sources.schemas import DROPOFF_TIME, LOCATIONS, PICKUP_TIME, TRIPS
+from fareloom.sources.tables import in_monthly_files, trips_path
 from fareloom.sources.trip_files import file_month
 from fareloom.streaming.live import CleanTripLog, FareScoring, LiveJob, RouteFeatures, TopRoutes, ZoneHourDemand
 from fareloom.streaming.watch import watch_numbered_lines, watch_trips
@@ -21,12 +22,15 @@ _STREAMED = (PICKUP_TIME, DROPOFF_TIME, *LOCATIONS, "trip_distance", "fare_amoun
 
 
 def _replay_trips(job: LiveJob, batches: int) -> DataFrame:
-    """Feed a job the stored trips. A stream takes whole files, so they are laid out by monthly file first."""
-    out, arrivals = job.out, job.out.path("arrivals")
-    layout = job.data.trips.select(*_STREAMED).write.mode("overwrite").partitionBy("file_month")
-    out.once("arrivals", lambda: layout.parquet(arrivals))
-    files = len(out.read_table("arrivals", TRIPS).inputFiles())
-    job.catch_up(watch_trips(out.spark, arrivals, files_per_batch=max(1, math.ceil(files / batches))))
+    """Feed a job the stored trips, from where they lie if they are spread over enough files."""
+    data, out = job.data, job.out
+    folder, files = trips_path(data.spark, data.data_dir), data.trips.inputFiles()
+    if len(files) < max(batches, 2):
+        # A stream takes whole files, so a table in one piece is first divided by monthly file.
+        out.once("arrivals", lambda: out.write_table("arrivals", data.trips.select(*_STREAMED), ["file_month"]))
+        folder, files = out.path("arrivals"), out.read_table("arrivals", TRIPS).inputFiles()
+    stream = watch_trips(data.spark, folder, files_per_batch=max(1, math.ceil(len(files) / batches)))
+    job.catch_up(in_monthly_files(stream, data.study.months))
     return job.current()
 
 
@@ -72,12 +76,13 @@ def stream_trip_files(
     data = TripData(spark, data_dir, study)
     out = OutputFolder.for_job(spark, out_dir, "stream_trip_files")
     part_of_year = F.ceil(F.coalesce(file_month(F.col("file_name")), F.lit(12)) * batches / 12)
-    layout = data.delivered_lines().withColumn("delivery", part_of_year).write.mode("overwrite").partitionBy("delivery")
-    out.once("deliveries", lambda: layout.parquet(out.path("deliveries")))
+    lines = data.delivered_lines().withColumn("delivery", part_of_year)
+    out.once("deliveries", lambda: out.write_table("deliveries", lines, ["delivery"]))
 
     job = CleanTripLog(data, out)
-    for delivery in out.children("arrivals")[-1:] + out.children("deliveries"):
-        if not out.exists(f"arrivals/{delivery}"):
-            out.publish(f"deliveries/{delivery}", f"arrivals/{delivery}")
+    if out.children("arrivals"):
+        job.catch_up(watch_numbered_lines(spark, out.path("arrivals")))
+    for delivery in out.children("deliveries"):
+        out.rename(f"deliveries/{delivery}", f"arrivals/{delivery}")
         job.catch_up(watch_numbered_lines(spark, out.path("arrivals")))
     return job.current()

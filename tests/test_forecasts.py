@@ -246,3 +246,14 @@ def test_delivered_files_are_scored_by_the_saved_model(spark, small_dir, model_t
 def test_a_job_takes_another_kind_of_model(spark, messy_dir, tmp_path):
     assert not zone_forecasts.zone_hour_fare_forecast(spark, messy_dir, out_dir=str(tmp_path), model=Linear()).isEmpty()
     assert not (tmp_path / "feature_importance").exists()
+
+
+def test_route_models_can_be_tested_on_the_future(spark, small_dir):
+    scored = to_pandas(route_forecasts.wide_demand_leaf_boosting(spark, small_dir, Study(split_routes_by_time=True)))
+    assert ((scored["split"] == "test") == (scored["pickup_date"] >= date(2024, 11, 1))).all()
+    assert held_out_ratio(scored) < 1
+
+
+def test_trip_models_can_work_on_a_sample(spark, small_dir):
+    coefficients = trip_forecasts.trip_fare_linear_fit(spark, small_dir, Study(trip_sample=6000))
+    assert coefficients.first().train_rows == pytest.approx(5000, rel=0.05)

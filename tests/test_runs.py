@@ -50,4 +50,4 @@ def test_the_full_run_resumes_at_the_fare_models(spark, small_dir, tmp_path):
         exported = read_export(tmp_path / stage / "test_predictions")
         errors = exported["y_true"] - exported["y_pred"]
         assert errors.abs().mean() == pytest.approx(summary.at[(stage, "y_pred"), "mae"])
-        assert PipelineModel.load(str(tmp_path / stage / "models")).stages
+        assert PipelineModel.load(str(tmp_path / stage / "model")).stages

@@ -31,7 +31,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(cluster_session({}), "cells")
 
 
-def test_an_export_keeps_awkward_text_and_leaves_its_neighbours_alone(spark, tmp_path):
+def test_an_export_keeps_awkward_text_and_destroys_nothing_that_it_replaces(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     rows = local_frame(spark, enumerate([' a, "b" ', "two\nlines", "", None, "back\\slash"]), "id int, text string")
     out = OutputFolder(spark, str(tmp_path))
@@ -39,6 +39,8 @@ def test_an_export_keeps_awkward_text_and_leaves_its_neighbours_alone(spark, tmp
     out.write_csv("names", rows)
     assert_same_rows(out.read_csv("names", rows.schema), rows)
     assert (tmp_path / "notes.txt").read_text() == "mine"
+    [earlier] = out.children("_earlier")
+    assert out.read_csv(f"_earlier/{earlier}", rows.schema).count() == 10
 
 
 @pytest.fixture

@@ -9,7 +9,7 @@ from fareloom.sources.output import OutputFolder
 from fareloom.streaming import backfill
 from fareloom.streaming.live import CleanTripLog, FareScoring, RouteFeatures, TopRoutes, ZoneHourDemand
 from fareloom.streaming.watch import watch_csv_files, watch_trips
-from tests.messy_data import messy_files, messy_trips, trip, write_csv_files
+from tests.messy_data import ZONES, messy_files, messy_trips, trip, write_csv_files, write_table
 from tests.support import assert_same_rows, file_times, sql_result, stopping_at, trips_frame
 
 JOBS = {
@@ -107,3 +107,12 @@ def test_a_backfill_takes_several_batches_and_nothing_more_when_repeated(spark,
         table = backfill.stream_zone_hour_demand(spark, messy_dir, out_dir=str(tmp_path), batches=4)
     assert len(list((tmp_path / "zone_hours/commits").glob("*.json"))) == 4
     assert_same_rows(table, sql_result("stream_zone_hour_demand", messy_dir))
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, messy_dir, tmp_path):
+    write_table(tmp_path / "data", "zones", ZONES)
+    trips_frame(spark, messy_trips()).repartition(6).write.parquet(str(tmp_path / "data/trips.parquet"))
+    routes = backfill.stream_top_routes(spark, str(tmp_path / "data"), out_dir=str(tmp_path / "out"))
+    assert_same_rows(routes, sql_result("stream_top_routes", messy_dir))
+    assert len(list((tmp_path / "out/top_routes").iterdir())) == 3
+    assert not (tmp_path / "out/arrivals").exists()
