@@ -1,0 +1,38 @@
+"""Keeping a few absurd counts from deciding a whole model.
+
+A stuck meter that sends one record a million times makes one cell a million rides large. Squared error
+would fit that cell at the cost of all others, and its lag would flatten a scaled feature. So models see
+such counts capped. Every row is still used, and reported values are never changed.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fareloom.ml.base import LearnedStage
+
+# A spike is over five times the tenth largest training value. Real peaks have neighbours closer than that.
+SPIKE_RANK, SPIKE_FACTOR = 10, 5
+
+
+class SpikeCapModel(LearnedStage):
+    """Adds ``<column>_capped``. The label is skipped if it is absent, as it is when scoring new rows."""
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        present = [name for name in self.learned["columns"] if name in rows.columns]
+        return rows.withColumns({f"{name}_capped": F.least(name, F.lit(self.learned["cap"])) for name in present})
+
+
+class SpikeCap(Estimator):
+    """Learns one cap from the first column, for it and for its lags in the other columns."""
+
+    def __init__(self, columns: Sequence[str]) -> None:
+        super().__init__()
+        self.columns = list(columns)
+
+    def _fit(self, rows: DataFrame) -> SpikeCapModel:
+        largest = rows.select(self.columns[0]).orderBy(F.desc(self.columns[0])).take(SPIKE_RANK)
+        cap = SPIKE_FACTOR * largest[-1][0] if len(largest) == SPIKE_RANK else None
+        return SpikeCapModel({"columns": self.columns, "cap": cap})

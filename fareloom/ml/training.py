@@ -11,12 +11,14 @@ from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.feature import MaxAbsScaler, OneHotEncoder, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fareloom.ml.base import TooFewRowsError
 from fareloom.ml.encoding import CategoryEncoder
 from fareloom.ml.imputing import MedianImputer
 from fareloom.ml.network import NetworkRegressor, shard_count
 from fareloom.ml.settings import FULL, Boosting, Budget, Forest, Linear, Regressor
+from fareloom.ml.spikes import SpikeCap
 from fareloom.operators.sampling import shuffled
 from fareloom.session import cached, concurrently
 
@@ -40,6 +42,7 @@ class Features:
         one_hot: Categories that they see as a sparse indicator each, all zeros for an unseen value.
         scaling: How their input is scaled. Trees need no scaling and split on categories directly.
         derived: Estimators whose models add some of the numbers.
+        spiky: A label that is a count, and then its lags among the numbers. Models see their spikes capped.
     """
 
     numbers: tuple[str, ...]
@@ -48,12 +51,17 @@ class Features:
     one_hot: tuple[str, ...] = ()
     scaling: Literal["standard", "max_abs"] = "standard"
     derived: tuple[Estimator, ...] = ()
+    spiky: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
         """The features in the order of the vectors."""
         return [*self.numbers, *self.ordinal, *self.one_hot]
 
+    def source(self, name: str) -> str:
+        """The prepared column from which models read a number or a label."""
+        return f"{name}_capped" if name in self.spiky else name
+
     def fit(self, train: DataFrame, models: Collection[Regressor]) -> "Preparation":
         """Learn the steps from a table to the vectors that some models read."""
         learners = list(self.derived)
@@ -61,6 +69,8 @@ class Features:
             learners.append(MedianImputer(self.incomplete, fallback=0.0))
         if self.ordinal or self.one_hot:
             learners.append(CategoryEncoder([*self.ordinal, *self.one_hot]))
+        if self.spiky:
+            learners.append(SpikeCap(self.spiky))
         size, *learned = concurrently(train.sparkSession, [train.count, *(partial(e.fit, train) for e in learners)])
         if not size:
             raise TooFewRowsError("there are no training rows")
@@ -71,13 +81,13 @@ class Features:
 
     def _tree_steps(self) -> list:
         levels = [f"{name}_level" for name in (*self.ordinal, *self.one_hot)]
-        return [VectorAssembler(inputCols=[*self.numbers, *levels], outputCol=TREE_INPUT)]
+        return [VectorAssembler(inputCols=[*map(self.source, self.numbers), *levels], outputCol=TREE_INPUT)]
 
     def _scaled_steps(self) -> list:
-        codes = [f"{name}_code" for name in self.ordinal]
+        numbers = [*map(self.source, self.numbers), *(f"{name}_code" for name in self.ordinal)]
         levels, indicators = ([f"{name}_{suffix}" for name in self.one_hot] for suffix in ("level", "one_hot"))
         steps = [OneHotEncoder(inputCols=levels, outputCols=indicators, handleInvalid="keep")] if levels else []
-        steps.append(VectorAssembler(inputCols=[*self.numbers, *codes, *indicators], outputCol="unscaled_features"))
+        steps.append(VectorAssembler(inputCols=[*numbers, *indicators], outputCol="unscaled_features"))
         columns = {"inputCol": "unscaled_features", "outputCol": SCALED_INPUT}
         if self.scaling == "max_abs":
             return [*steps, MaxAbsScaler(**columns)]
@@ -174,7 +184,8 @@ def training_set(
     """Fit the preparation that some models need, and keep its result cached while they are fitted."""
     preparation = features.fit(train, models)
     prepared = preparation.steps.transform(train)
-    rows = prepared.select(*(name for name in (TREE_INPUT, SCALED_INPUT) if name in prepared.columns), *labels)
+    vectors = [name for name in (TREE_INPUT, SCALED_INPUT) if name in prepared.columns]
+    rows = prepared.select(*vectors, *(F.col(features.source(label)).alias(label) for label in labels))
     # Training makes many passes. A scan of many tasks is even already; a short one is worth evening out.
     shards = shard_count(train.sparkSession, preparation.train_rows)
     is_short = shards <= train.sparkSession.sparkContext.defaultParallelism

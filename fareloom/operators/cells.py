@@ -49,9 +49,9 @@ def summed(columns: Sequence[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]
 
 
-def roll_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Trip totals at a coarser grain."""
-    return totals.groupBy(*keys).agg(*summed(TRIP_TOTALS))
+def roll_up(totals: DataFrame, keys: Sequence[str], measures: Sequence[str] = TRIP_TOTALS) -> DataFrame:
+    """Totals at a coarser grain."""
+    return totals.groupBy(*keys).agg(*summed(measures))
 
 
 def totals_by_zone_ids(clean: DataFrame, finer_keys: Sequence[str] = ()) -> DataFrame:
@@ -64,8 +64,8 @@ def totals_by_zone_ids(clean: DataFrame, finer_keys: Sequence[str] = ()) -> Data
     return totals.withColumn("time_of_day", clock.band_name(F.col("band_rank")))
 
 
-def merge_namesakes(named_totals: DataFrame, finer_keys: Sequence[str] = ()) -> DataFrame:
-    """Add up the totals of zone ids that share a name.
+def roll_up_by_route(named_totals: DataFrame, finer_keys: Sequence[str] = ()) -> DataFrame:
+    """Add up the totals of each route period, such as those of zone ids that share a name.
 
     The result is partitioned by route, so lags and summaries per route need no further shuffle.
     """

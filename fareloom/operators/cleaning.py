@@ -116,6 +116,7 @@ def with_labels(clean: DataFrame, providers: DataFrame, rate_codes: DataFrame) -
 def with_trip_features(trips: DataFrame) -> DataFrame:
     """Add the duration and the pickup's calendar features of the trip-level models."""
     pickup = F.col(PICKUP_TIME)
+    day_part = clock.day_part_code(F.hour(pickup))
     return trips.withColumns(
         {
             "trip_duration_minutes": clock.minutes_between(pickup, F.col(DROPOFF_TIME)),
@@ -123,7 +124,8 @@ def with_trip_features(trips: DataFrame) -> DataFrame:
             "pickup_dayofweek": F.weekday(pickup),
             "pickup_month": F.month(pickup),
             "is_weekend": clock.weekend_flag(pickup),
-            "time_of_day_code": clock.day_part_code(F.hour(pickup)),
+            "time_of_day_code": day_part,
+            "day_part": clock.day_part_name(day_part),
         }
     )
 

@@ -118,7 +118,7 @@ class TripData:
         by_ids = cells.totals_by_zone_ids(self.clean_trips, finer_keys)
         totals = with_dropoff_zone(picked_up_in(by_ids, self.zones, borough), self.zones)
         totals = totals if wide else collapse_dropoffs(totals, borough)
-        return cells.merge_namesakes(on_named_routes(totals) if named_only else totals, finer_keys)
+        return cells.roll_up_by_route(on_named_routes(totals) if named_only else totals, finer_keys)
 
     @property
     def route_cells(self) -> DataFrame:

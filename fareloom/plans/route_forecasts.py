@@ -95,14 +95,17 @@ class RouteTask:
 
 _CALENDAR = (*WEEKDAY_COLUMNS, *BAND_COLUMNS, "pickup_month")
 _KIND_OF_DAY = (*_CALENDAR, *CORE_WEATHER, "is_holiday")
+_RIDES = (ACTUAL, "lag_demand")
 
 
 def _wide_features(flags: tuple[str, ...]) -> Features:
-    weather = (*WIDE_WEATHER, *flags)
-    return Features((*_CALENDAR, *weather, "lag_demand"), weather, ordinal=("pickup_zone", "route", "holiday"))
+    weather, names = (*WIDE_WEATHER, *flags), ("pickup_zone", "route", "holiday")
+    return Features((*_CALENDAR, *weather, "lag_demand"), weather, ordinal=names, spiky=_RIDES)
 
 
-DEMAND = RouteTask("total_ride_count", Features((*_KIND_OF_DAY, "lag_demand"), CORE_WEATHER, ordinal=ROUTE))
+DEMAND = RouteTask(
+    "total_ride_count", Features((*_KIND_OF_DAY, "lag_demand"), CORE_WEATHER, ordinal=ROUTE, spiky=_RIDES)
+)
 BUSY_DEMAND = replace(DEMAND, kept=(*ROUTE_PERIOD, "min_rides", "lag_demand"))
 FARE = RouteTask(
     "avg_fare_amount", Features((*_KIND_OF_DAY, *ROUTE_LAGS), CORE_WEATHER, ordinal=ROUTE, scaling="max_abs")

@@ -21,7 +21,7 @@ from fareloom.sources.storage import materialize
 from fareloom.study import Study
 
 HOURLY_BOOSTING = Boosting(n_trees=300, learning_rate=0.05)
-DEMAND_FEATURES = Features((*CALENDAR_PARTS, "pulocationid", *DEMAND_LAGS))
+DEMAND_FEATURES = Features((*CALENDAR_PARTS, "pulocationid", *DEMAND_LAGS), spiky=(ACTUAL, *DEMAND_LAGS))
 FARE_FEATURES = Features((*CALENDAR_PARTS, "pulocationid", "demand_lag_1h", "avg_fare_lag_24h"))
 
 _SCORED = "pickup_hour timestamp_ntz, pulocationid bigint, split string, y_true double, y_pred double"

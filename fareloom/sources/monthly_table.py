@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareloom.session import cached, local_frame
+from fareloom.session import local_frame
 from fareloom.sources.storage import Folder
 
 
@@ -62,10 +62,9 @@ class MonthlyTable:
         """Merge a batch into the months that it touches, unless the table already holds it.
 
         ``combine`` gets the stored and the new rows of those months together and returns a row per key.
+        The changes are read twice, so they should come from stored files.
         """
-        if batch in self.batches:
-            return
-        with cached(changes):
+        if batch not in self.batches:
             stored = self.read(months_among(changes, self.date_column))
             self.replace_months(batch, combine(stored.unionByName(changes)))
 

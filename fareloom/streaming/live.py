@@ -31,6 +31,7 @@ from fareloom.sources import trip_files
 from fareloom.sources.monthly_table import MonthlyTable, month_key, months_among, previous_month
 from fareloom.sources.output import OutputFolder
 from fareloom.sources.schemas import LOCATIONS, PICKUP_TIME, TRIPS
+from fareloom.sources.storage import materialize
 from fareloom.sources.text_lines import number_lines
 
 
@@ -76,9 +77,8 @@ class ZoneHourDemand(LiveJob):
 
     def add_batch(self, trips: DataFrame, batch_id: int) -> None:
         """Upsert the hours that some trips change. A batch that is offered again changes nothing."""
-        self.table.upsert(
-            str(batch_id), self._totals(trips), lambda rows: rows.groupBy(*ZONE_HOUR).agg(*cells.summed(self._TOTALS))
-        )
+        changes = materialize(self._totals(trips), "changed-hours")
+        self.table.upsert(str(batch_id), changes, lambda rows: cells.roll_up(rows, ZONE_HOUR, self._TOTALS))
 
     def _totals(self, trips: DataFrame) -> DataFrame:
         return cells.zone_hours(self.data.with_trips(trips).valid_trips).select(*ZONE_HOUR, *self._TOTALS)
@@ -104,13 +104,13 @@ class RouteFeatures(LiveJob):
         """Upsert the cells and lags that some trips change. A batch that is offered again changes nothing."""
         if str(batch_id) in self.table.batches:
             return
-        with cached(self._totals(trips)) as changes:
-            # A month's last day feeds the lags of the next month's first, in both directions of the merge.
-            days = changes.select(F.explode(F.array("pickup_date", F.date_add("pickup_date", 1))).alias("day"))
-            rewritten = months_among(days, "day")
-            stored = self.table.read(rewritten | set(map(previous_month, rewritten))).select(*changes.columns)
-            merged = self._with_features(cells.roll_up(stored.unionByName(changes), ROUTE_PERIOD))
-            self.table.replace_months(str(batch_id), merged.where(month_key("pickup_date").isin(rewritten)))
+        changes = materialize(self._totals(trips), "changed-cells")
+        # A month's last day feeds the lags of the next month's first, so the months around take part.
+        days = changes.select(F.explode(F.array("pickup_date", F.date_add("pickup_date", 1))).alias("day"))
+        rewritten = months_among(days, "day")
+        stored = self.table.read(rewritten | set(map(previous_month, rewritten))).select(*changes.columns)
+        merged = self._with_features(cells.roll_up_by_route(stored.unionByName(changes)))
+        self.table.replace_months(str(batch_id), merged.where(month_key("pickup_date").isin(rewritten)))
 
     def _totals(self, trips: DataFrame) -> DataFrame:
         return self.data.with_trips(trips).route_totals()

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -257,3 +258,13 @@ def test_route_models_can_be_tested_on_the_future(spark, small_dir):
 def test_trip_models_can_work_on_a_sample(spark, small_dir):
     coefficients = trip_forecasts.trip_fare_linear_fit(spark, small_dir, Study(trip_sample=6000))
     assert coefficients.first().train_rows == pytest.approx(5000, rel=0.05)
+
+
+def test_a_stuck_meter_does_not_spoil_the_forecast_of_other_hours(spark, small_dir, tmp_path):
+    tables = {name: pq.read_table(f"{small_dir}/{name}.parquet").to_pylist() for name in ("trips", "zones")}
+    busiest = int(sql_result("zone_hours", small_dir).to_pandas()["pulocationid"].mode()[0])
+    tables["trips"] += [trip(datetime(2024, 6, 3, 12), pulocationid=busiest)] * 25_000
+    scored = to_pandas(zone_forecasts.zone_hour_demand_forecast(spark, write_messy_tables(tmp_path, **tables)))
+
+    assert scored["y_true"].max() >= 25_000
+    assert held_out_ratio(scored[scored["y_true"] < 25_000]) < 1

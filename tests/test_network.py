@@ -88,3 +88,11 @@ def test_a_stopped_training_resumes_to_the_same_curve(spark, messy_dir, tmp_path
 
     assert finished and finished.items() <= file_times(tmp_path / "epochs").items()
     assert_same_rows(resumed, fare_network_early_stopping(spark, messy_dir))
+
+
+def test_losing_the_cached_shards_between_epochs_changes_nothing(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(network, "MAX_SHARD_ROWS", 1500)
+    undisturbed = fare_network_early_stopping(spark, messy_dir)
+    publish = Folder.publish_text
+    monkeypatch.setattr(Folder, "publish_text", lambda *args: (spark.catalog.clearCache(), publish(*args)))
+    assert_same_rows(fare_network_early_stopping(spark, messy_dir), undisturbed)

@@ -95,7 +95,7 @@ def test_a_running_job_appends_each_arriving_csv_file_once(spark, messy_dir, tmp
 
 
 def test_a_stopped_backfill_of_files_continues(spark, messy_dir, tmp_path):
-    with stopping_at(OutputFolder, "write_table", lambda out, name, rows: name == "rejected_lines/batch=2"):
+    with stopping_at(OutputFolder, "write_table", lambda out, name, *_: name == "rejected_lines/batch=2"):
         backfill.stream_trip_files(spark, messy_dir, out_dir=str(tmp_path))
     resumed = backfill.stream_trip_files(spark, messy_dir, out_dir=str(tmp_path))
     assert_same_rows(resumed, sql_result("stream_trip_files", messy_dir))
