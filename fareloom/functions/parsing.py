@@ -25,7 +25,7 @@ def plain_decimal(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """An integer, which exporters also write as '2.0'. It never passes through a double."""
-    return F.regexp_extract(text, r"\A(-?\d+)(?:\.0*)?\z", 1).try_cast("bigint")
+    return F.when(text.rlike(r"\A-?\d+(?:\.0*)?\z"), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def wall_clock(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """The zone lookup in its two roles, pickup and dropoff."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.labels import is_airport
@@ -44,13 +44,21 @@ def with_dropoff_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return join_lookup(trips, dropoffs, "dolocationid")
 
 
+def _ends_nearby(borough: str) -> Column:
+    return (F.col("dropoff_borough") == borough) | is_airport(F.col("dropoff_zone"))
+
+
 def collapse_dropoffs(trips: DataFrame, borough: str) -> DataFrame:
     """Merge every destination beyond the borough, airports apart, into 'Outside <borough>'."""
-    keeps_name = (F.col("dropoff_borough") == borough) | is_airport(F.col("dropoff_zone"))
-    name = F.when(keeps_name, F.col("dropoff_zone")).otherwise(f"Outside {borough}")
+    name = F.when(_ends_nearby(borough), F.col("dropoff_zone")).otherwise(f"Outside {borough}")
     return trips.withColumn("dropoff_zone", name)
 
 
+def collapse_dropoff_ids(trips: DataFrame, borough: str) -> DataFrame:
+    """Merge the ids of the same destinations into null, which is named 'Outside <borough>' in its turn."""
+    return trips.withColumn("dolocationid", F.when(_ends_nearby(borough), F.col("dolocationid")))
+
+
 def on_named_routes(trips: DataFrame) -> DataFrame:
     """Keep the rows whose route has a name at both ends."""
     return trips.where(F.isnotnull("pickup_zone") & F.isnotnull("dropoff_zone"))

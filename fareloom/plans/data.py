@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.functions.labels import route_label
 from fareloom.operators import cells, cleaning, context
 from fareloom.operators.sampling import random_split, sample_exactly, temporal_split
-from fareloom.operators.zones import clean_zones, collapse_dropoffs, on_named_routes, picked_up_in, with_dropoff_zone
+from fareloom.operators.zones import (
+    clean_zones,
+    collapse_dropoff_ids,
+    collapse_dropoffs,
+    on_named_routes,
+    picked_up_in,
+    with_dropoff_zone,
+)
 from fareloom.sources.schemas import PICKUP_TIME
 from fareloom.sources.storage import materialize
 from fareloom.sources.tables import read_table, read_trips
@@ -115,7 +122,8 @@ class TripData:
     def route_totals(self, *finer_keys: str, wide: bool = False, named_only: bool = True) -> DataFrame:
         """Trip totals per date, band, route and any finer keys. Unless ``wide``, far destinations merge."""
         borough = self.study.borough
-        by_ids = cells.totals_by_zone_ids(self.clean_trips, finer_keys)
+        trips = self.clean_trips if wide else collapse_dropoff_ids(self.wide_trips, borough)
+        by_ids = cells.totals_by_zone_ids(trips, finer_keys)
         totals = with_dropoff_zone(picked_up_in(by_ids, self.zones, borough), self.zones)
         totals = totals if wide else collapse_dropoffs(totals, borough)
         return cells.roll_up_by_route(on_named_routes(totals) if named_only else totals, finer_keys)
