@@ -49,10 +49,10 @@ def forecast_new_years_day(zone_hours: DataFrame, year: int) -> DataFrame:
     hours_left = F.date_diff(new_year.cast("date"), "pickup_date") * clock.HOURS_PER_DAY - F.col("pickup_hr")
     grid = year_grid(observed.select("pulocationid").distinct(), year)
     series = zero_filled(grid, observed).withColumn("step", -hours_left)
-    # Seen from an hour of the last day, the week before the same hour tomorrow lies six days back.
-    lags = DEMAND_LAGS | {"six_days_ago": ("demand", clock.HOURS_PER_WEEK - clock.HOURS_PER_DAY)}
-    fit = LeastSquares(list(DEMAND_LAGS), "demand").fit(with_row_lags(series, ["pulocationid"], "step", lags))
+    fit = LeastSquares(list(DEMAND_LAGS), "demand").fit(with_row_lags(series, ["pulocationid"], "step", DEMAND_LAGS))
 
+    # Seen from an hour of the last day, the week before the same hour tomorrow lies six days back.
+    lags = {"six_days_ago": ("demand", clock.HOURS_PER_WEEK - clock.HOURS_PER_DAY)}
     last_week = with_row_lags(series.where(F.col("step") >= -clock.HOURS_PER_WEEK), ["pulocationid"], "step", lags)
     zones = (
         last_week.where(F.col("step") >= -clock.HOURS_PER_DAY)

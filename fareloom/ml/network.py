@@ -36,6 +36,8 @@ MIN_SHARD_ROWS, MAX_SHARD_ROWS = 15_000, 1_000_000
 # The most results that one task adds up.
 FAN_IN = 64
 
+_LABEL_SCALE = ("centre", "spread", "low", "high")
+
 
 def shard_count(spark: SparkSession, rows: int) -> int:
     """One shard per core, as far as the bounds on a shard's size allow."""
@@ -111,7 +113,7 @@ class _Progress:
 
 
 class NetworkModel(LearnedStage):
-    """Adds a trained network's prediction."""
+    """Adds a trained network's prediction, kept within the range of the training labels."""
 
     def learning_curve(self, spark: SparkSession) -> DataFrame:
         """The errors after every epoch; ``is_best`` marks the one whose weights this model has."""
@@ -121,13 +123,13 @@ class NetworkModel(LearnedStage):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         layers, weights = Layers(tuple(self.learned["widths"])), _decode(self.learned["weights"]).astype(np.float64)
-        centre, spread = self.learned["centre"], self.learned["spread"]
+        centre, spread, low, high = (self.learned[name] for name in _LABEL_SCALE)
 
         @F.arrow_udf("double")
         def predict(vectors: pa.Array) -> pa.Array:
             outputs = layers.predict(weights, as_matrix(vectors, layers.widths[0], np.float64))
             # The last bits of a matrix product depend on a row's place in its batch. Equal rows must agree.
-            return pa.array(centre + spread * outputs.round(7))
+            return pa.array(np.clip(centre + spread * outputs.round(7), low, high))
 
         return rows.withColumn(self.learned["prediction"], predict(_unwrapped(self.learned["features"])))
 
@@ -236,8 +238,7 @@ class NetworkRegressor(Estimator):
                 "prediction": self.prediction,
                 "widths": list(layers.widths),
                 "weights": _encode(progress.best_weights),
-                "centre": summary.centre,
-                "spread": summary.spread,
+                **{name: summary[name] for name in _LABEL_SCALE},
                 "curve": [astuple(epoch) for epoch in progress.curve],
                 "best_epoch": best_epoch(progress.curve, self.settings),
             }
@@ -255,6 +256,8 @@ class NetworkRegressor(Estimator):
         summary = examples.agg(
             F.count(trained).alias("train_rows"),
             F.count(held).alias("holdout_rows"),
+            F.min(trained).alias("low"),
+            F.max(trained).alias("high"),
             F.avg(trained).alias("centre"),
             F.when(F.min(trained) < F.max(trained), F.stddev_pop(trained)).otherwise(1.0).alias("spread"),
             F.when(F.min(held) < F.max(held), F.var_pop(held)).alias("holdout_variance"),

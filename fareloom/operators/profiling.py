@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.functions.numbers import total
+from fareloom.functions.numbers import known, total
 from fareloom.operators.cleaning import nan_to_null
 from fareloom.operators.joins import join_lookup
-from fareloom.operators.quantiles import exact_quantiles
+from fareloom.operators.quantiles import exact_medians, exact_quantiles
 from fareloom.session import local_frame
 from fareloom.sources.storage import materialize
 
@@ -45,22 +45,48 @@ def audit_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stack_statistics(nan_to_null(rows.select(*columns)), statistics)
 
 
-def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of numeric columns."""
-    values = nan_to_null(rows.select(*(F.col(name).cast("double") for name in columns)))
-    quartiles = exact_quantiles(values, columns, QUARTILES)
-    statistics = {
-        name: {
-            "value_count": F.count(name),
-            "mean": F.avg(name),
-            "std": F.stddev_samp(name),
+def _stored_frequencies(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` of each ``value``, null included, per group and ``measure`` (a column's position).
+
+    Cents, seconds and head counts repeat so often that this is tiny beside the rows. Statistics that
+    need several passes take them over this table.
+    """
+    numbers = F.array(*(known(F.col(name).cast("double")) for name in columns))
+    values = rows.select(*by, F.posexplode(numbers).alias("measure", "value"))
+    return materialize(values.groupBy(*by, "measure", "value").count(), "frequencies")
+
+
+def describe(rows: DataFrame, columns: Sequence[str], median_filled: Sequence[str] = ()) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of numeric columns, from one scan.
+
+    In the columns of ``median_filled``, missing values count as the median of the known ones.
+    """
+    is_about = {name: F.col("measure") == position for position, name in enumerate(columns)}
+    values = _stored_frequencies(rows, columns).select(
+        "measure", "count", *(F.when(is_about[name], F.col("value")).alias(name) for name in columns)
+    )
+    if median_filled:
+        medians = exact_medians(values, median_filled, weight="count")
+        values = values.withColumns({name: F.coalesce(name, F.when(is_about[name], medians[name])) for name in medians})
+    quartiles = exact_quantiles(values, columns, QUARTILES, weight="count")
+
+    def statistics(name: str) -> dict[str, Column]:
+        p25, p50, p75 = (F.lit(value).cast("double") for value in quartiles[name])
+        # Sums are taken around the median, so that large values cost no precision.
+        offset, copies = F.col(name) - p50, F.col("count")
+        n, first, second = total(F.when(F.isnotnull(name), copies)), F.sum(copies * offset), F.sum(copies * offset**2)
+        return {
+            "value_count": n,
+            "mean": p50 + F.try_divide(first, n),
+            "std": F.sqrt(F.try_divide(second - F.try_divide(first**2, n), n - 1)),
             "min_value": F.min(name),
-            **{f"p{p * 100:.0f}": F.lit(value).cast("double") for p, value in zip(QUARTILES, quartiles[name])},
+            "p25": p25,
+            "p50": p50,
+            "p75": p75,
             "max_value": F.max(name),
         }
-        for name in columns
-    }
-    return stack_statistics(values, statistics)
+
+    return stack_statistics(values, {name: statistics(name) for name in columns})
 
 
 def value_counts(rows: DataFrame, column: str, count_name: str = "row_count") -> DataFrame:
@@ -108,12 +134,10 @@ def histograms(
     """Equal-width bins for each ``measure`` and group, every series over its own range.
 
     The last bin includes the maximum, empty bins are listed, and a constant series gets a range of 1
-    around its value. The rows are read once, to count equal values; ranges and bins come from that.
+    around its value. The rows are read once.
     """
     series = [*by, "measure"]
-    numbers = F.array(*(F.col(name).cast("double") for name in columns))
-    values = rows.select(*by, F.posexplode(numbers).alias("measure", "value")).dropna()
-    frequencies = materialize(values.groupBy(*series, "value").count(), "frequencies")
+    frequencies = _stored_frequencies(rows, columns, by).dropna()
 
     smallest, largest = F.min("value"), F.max("value")
     margin = F.when(smallest == largest, 0.5).otherwise(0.0)

@@ -66,7 +66,9 @@ def year_grid(members: DataFrame, year: int, hours: Column | None = None) -> Dat
     """Each member once for every ``pickup_date`` of a year and ``pickup_hr`` of an array (default: all)."""
     if hours is None:
         hours = F.sequence(F.lit(0), F.lit(clock.HOURS_PER_DAY - 1))
-    days = members.withColumn("pickup_date", F.explode(clock.days_of_year(year)))
+    # The members are few enough for one task, but each becomes thousands of rows.
+    spread = members.repartition(members.sparkSession.sparkContext.defaultParallelism)
+    days = spread.withColumn("pickup_date", F.explode(clock.days_of_year(year)))
     return days.withColumn("pickup_hr", F.explode(hours))
 
 

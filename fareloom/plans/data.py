@@ -28,7 +28,7 @@ WIDE_WEATHER = ("temp_high", "precip", "snow", "max_wind_speed", "cloud_coverage
 
 
 class TripData:
-    """Lazy views of one data folder. Nothing is read until a result is asked for."""
+    """Views of one data folder within a study. Only the tables that a job uses need to exist."""
 
     def __init__(self, spark: SparkSession, data_dir: str, study: Study = Study()) -> None:
         self.spark = spark
@@ -36,7 +36,7 @@ class TripData:
         self.study = study
 
     def with_trips(self, trips: DataFrame) -> "TripData":
-        """The same views of other trips: a stream, one batch, or freshly parsed files."""
+        """The same views of other trips: a stream, one batch, or freshly parsed files. Lookups are read anew."""
         other = TripData(self.spark, self.data_dir, self.study)
         other.trips = trips
         return other

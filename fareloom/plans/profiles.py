@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.labels import PAYMENT_LABELS, payment_label
 from fareloom.functions.numbers import total
-from fareloom.ml.imputing import MedianImputer
 from fareloom.operators import cleaning, profiling, sketches
 from fareloom.operators.moments import correlations
 from fareloom.operators.ranking import top
@@ -76,8 +75,7 @@ def charge_breakdown(
 def describe_trips(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Distance, duration, fare, total and passengers of all model trips, with exact quartiles."""
     trips = TripData(spark, data_dir, study).model_trips
-    filled = MedianImputer(["passenger_count"]).fit(trips).transform(trips)
-    return profiling.describe(filled, [*TRIP_MEASURES, "passenger_count"])
+    return profiling.describe(trips, [*TRIP_MEASURES, "passenger_count"], median_filled=["passenger_count"])
 
 
 def trip_correlations(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:

@@ -70,8 +70,9 @@ def read_headers(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line after the headers, with its typed values and the ``reason`` to reject it, or null."""
-    return _parse(lines.where("line_no <> 1"), read_headers(lines)).drop("positions")
+    """Every line after the headers with its typed values. Rejected ones have a ``reason`` and keep their text."""
+    parsed = _parse(lines.where("line_no <> 1"), read_headers(lines)).drop("positions")
+    return parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
 
 
 def _parse(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -134,9 +135,7 @@ def load_months(parsed: DataFrame, out: OutputFolder) -> DataFrame:
     One pass fills both the trip table (``status=accepted``) and the quarantine (``status=rejected``).
     The months among the lines are replaced in both; other months stay.
     """
-    is_rejected = F.isnotnull("reason")
-    verdict = F.when(is_rejected, REJECTED).otherwise(ACCEPTED)
-    rows = parsed.withColumns({"status": verdict, "line_text": F.when(is_rejected, F.col("line_text"))})
+    rows = parsed.withColumn("status", F.when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED))
     load = f"_loads/{uuid.uuid4().hex}"
     rows.write.partitionBy("status", "file_month").parquet(out.path(load))
 

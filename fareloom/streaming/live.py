@@ -116,7 +116,9 @@ class RouteFeatures(LiveJob):
         return self.data.with_trips(trips).route_totals()
 
     def _with_features(self, totals: DataFrame) -> DataFrame:
-        described = self.data.with_day_context(cells.with_yesterday(cells.with_means(totals)))
+        # The weather table grows while the stream runs, so each batch opens it anew.
+        latest = TripData(self.data.spark, self.data.data_dir, self.data.study)
+        described = latest.with_day_context(cells.with_yesterday(cells.with_means(totals)))
         return described.select(*ROUTE_PERIOD, *TRIP_TOTALS, *self._FEATURES)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -9,7 +9,7 @@ from fareloom.sources.output import OutputFolder
 from fareloom.streaming import backfill
 from fareloom.streaming.live import CleanTripLog, FareScoring, RouteFeatures, TopRoutes, ZoneHourDemand
 from fareloom.streaming.watch import watch_csv_files, watch_trips
-from tests.messy_data import ZONES, messy_files, messy_trips, trip, write_csv_files, write_table
+from tests.messy_data import ZONES, messy_files, messy_trips, trip, write_csv_files, write_messy_tables, write_table
 from tests.support import assert_same_rows, file_times, sql_result, stopping_at, trips_frame
 
 JOBS = {
@@ -116,3 +116,11 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, messy_dir, tmp_p
     assert_same_rows(routes, sql_result("stream_top_routes", messy_dir))
     assert len(list((tmp_path / "out/top_routes").iterdir())) == 3
     assert not (tmp_path / "out/arrivals").exists()
+
+
+def test_a_running_job_sees_weather_that_was_reported_after_it_started(spark, tmp_path):
+    data_dir = write_messy_tables(tmp_path / "data", weather_reports=[])
+    job = RouteFeatures(TripData(spark, data_dir), OutputFolder(spark, str(tmp_path / "out")))
+    write_table(tmp_path / "data", "weather_reports", [("2024-06-03", "CITY", "81", *["0"] * 6)])
+    job.add_batch(trips_frame(spark, [trip(datetime(2024, 6, 3, 12))]), batch_id=0)
+    assert job.current().first().max_temp == 81
