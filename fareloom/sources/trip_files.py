@@ -19,13 +19,13 @@ from fareloom.study import MonthRange
 LINE_KEY = ("file_name", "line_no")
 ACCEPTED, REJECTED = "accepted", "rejected"
 
+_NULL_TEXTS = ("", "NaN")
 _PARSERS = {
     "bigint": parsing.whole_number,
     "double": parsing.plain_decimal,
     "timestamp_ntz": parsing.wall_clock,
-    "string": lambda text: text,
+    "string": lambda text: F.when(~text.isin(*_NULL_TEXTS), text),
 }
-_NULL_TEXTS = ("", "NaN")
 _MONTH = "(?:0[1-9]|1[0-2])"
 # The inside of a quoted field. Possessive, so that long remarks need neither backtracking nor stack.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -76,21 +76,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    def text_at(position: Column) -> Column:
-        field = F.get("fields", position)
-        return F.when(~field.isin(*_NULL_TEXTS), field)
-
     split = join_lookup(lines, headers, "file_name").withColumn("fields", split_fields(F.col("line_text")))
-    bound = split.withColumn("texts", F.transform("positions", text_at))
-    typed = bound.withColumns(
-        {
-            field.name: _PARSERS[field.dataType.simpleString()](F.get("texts", number))
-            for number, field in enumerate(METER_RECORD)
-        }
-    )
+    texts, values = [], {}
     faults = {"no header": "width IS NULL", "wrong field count": "size(fields) <> width"}
-    for number, name in enumerate(METER_RECORD.names):
-        faults[f"bad {name}"] = f"texts[{number}] IS NOT NULL AND {name} IS NULL"
+    for number, column in enumerate(METER_RECORD):
+        texts.append(F.expr(f"get(fields, get(positions, {number}))"))
+        values[column.name] = _PARSERS[column.dataType.simpleString()](F.get("texts", number))
+        faults[f"bad {column.name}"] = f"{column.name} IS NULL AND texts[{number}] NOT IN {_NULL_TEXTS}"
+    typed = split.withColumn("texts", F.array(*texts)).withColumns(values)
     reason = F.coalesce(*(F.expr(f"if({test}, '{fault}', NULL)") for fault, test in faults.items()))
     # Spark would push a filter on the outcome below the projections and repeat the parsing inside it,
     # once per column. Filters stop at a generator.

@@ -9,6 +9,8 @@ from fareloom.catalog import jobs
 from fareloom.operators.joins import join_lookup
 from fareloom.plans import profiles, routes, trends
 from fareloom.session import local_frame
+from fareloom.sources.tables import read_table
+from fareloom.sources.trip_files import parse_lines
 from tests.support import assert_same_rows, physical_plan, settings
 
 REPORT_MODULES = {module.__name__ for module in (profiles, routes, trends)}
@@ -54,6 +56,14 @@ def test_filters_and_column_choice_reach_the_trip_scan(spark, tiny_dir):
     assert scan.partition("ReadSchema: ")[2].count(":") == 6
 
 
+def test_the_code_generated_for_parsing_is_short_enough_for_the_jvm_to_compile(spark, tiny_dir, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        parse_lines(read_table(spark, tiny_dir, "trip_lines")).explain("codegen")
+        for name in ("aggregate_trip_files", "trip_file_audit"):
+            jobs()[name](spark, tiny_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.fixture
 def hot_facts(spark):
     return spark.range(0, 4000, numPartitions=40).selectExpr("id", "if(id < 3900, 1, nullif(id - 3900, 50)) AS key")
