@@ -48,7 +48,9 @@ def monthly_distinct_counts(
         F.count("*").alias("rides"),
         *(F.hll_sketch_agg(F.xxhash64(*parts), log2_registers).alias(name) for name, parts in keys.items()),
     )
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys]
+    merged = {name: F.hll_union_agg(name) for name in keys}
+    # A sketch's running estimate follows the order of its input. A union with itself leaves only the registers.
+    estimates = [F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias(name) for name, sketch in merged.items()]
     return _also_in_all_months(sketches).groupBy("pickup_month").agg(F.sum("rides").alias("rides"), *estimates)
 
 

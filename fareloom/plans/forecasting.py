@@ -16,7 +16,6 @@ from fareloom.sources.output import OutputFolder
 log = logging.getLogger(__name__)
 
 ACTUAL, PREDICTED = "y_true", "y_pred"
-TOP_FEATURES = 20
 
 
 def no_rows_without_training(schema: str) -> Callable:
@@ -61,12 +60,13 @@ def publish_forecast(
     rows: DataFrame,
     keys: Sequence[str],
     reports: Mapping[str, DataFrame] | None = None,
+    top_features: int | None = None,
     save_model: bool = False,
 ) -> DataFrame:
-    """Score every split with every model and publish the result, with the main model's top features."""
+    """Score every split with every model and publish the result, with the main model's importances."""
     reports = dict(reports or {})
     if importances := fitted.importances(PREDICTED):
-        reports["feature_importance"] = evaluation.importance_table(out.spark, importances, TOP_FEATURES)
+        reports["feature_importance"] = evaluation.importance_table(out.spark, importances, top_features)
     scored = fitted.pipeline().transform(rows).select(*keys, "split", ACTUAL, *fitted.models)
     steps = [partial(publish_predictions, out, scored, list(fitted.models), reports)]
     if save_model:

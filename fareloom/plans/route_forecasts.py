@@ -71,11 +71,17 @@ DEEP_NETWORK = Network(
 
 @dataclass(frozen=True)
 class RouteTask:
-    """A measure of route cells, the features that predict it, and the columns that predictions keep."""
+    """A measure of route cells and the features that predict it.
+
+    Attributes:
+        kept: The columns that predictions keep.
+        top_features: How many of the most important features to report; None for all.
+    """
 
     label: str
     features: Features
     kept: tuple[str, ...] = ROUTE_PERIOD
+    top_features: int | None = 20
 
     def run(
         self,
@@ -90,7 +96,7 @@ class RouteTask:
         """Split the cells, fit on the training ones, then score and publish all."""
         examples = data.split_cells(cells, ROUTE_PERIOD, seed).withColumn(ACTUAL, F.col(self.label).cast("double"))
         fitted = fit_models(in_split(examples, TRAIN), self.features, ACTUAL, models, seed, budget)
-        return publish_forecast(out, fitted, examples, self.kept, save_model=save_model)
+        return publish_forecast(out, fitted, examples, self.kept, top_features=self.top_features, save_model=save_model)
 
 
 _CALENDAR = (*WEEKDAY_COLUMNS, *BAND_COLUMNS, "pickup_month")
@@ -110,8 +116,8 @@ BUSY_DEMAND = replace(DEMAND, kept=(*ROUTE_PERIOD, "min_rides", "lag_demand"))
 FARE = RouteTask(
     "avg_fare_amount", Features((*_KIND_OF_DAY, *ROUTE_LAGS), CORE_WEATHER, ordinal=ROUTE, scaling="max_abs")
 )
-WIDE_DEMAND = RouteTask("total_ride_count", _wide_features(("fog", "low_vis", "thunder")))
-WIDE_DEMAND_ALL_FLAGS = RouteTask("total_ride_count", _wide_features(COMMON_FLAGS))
+WIDE_DEMAND = RouteTask("total_ride_count", _wide_features(("fog", "low_vis", "thunder")), top_features=None)
+WIDE_DEMAND_ALL_FLAGS = RouteTask("total_ride_count", _wide_features(COMMON_FLAGS), top_features=None)
 VENDOR_FEATURES = Features(
     numbers=(*WEEKDAY_COLUMNS, "pickup_month", *WIDE_WEATHER, *COMMON_FLAGS),
     incomplete=(*WIDE_WEATHER, *COMMON_FLAGS),

@@ -37,10 +37,11 @@ def _fit_demand(data: TripData, model: Regressor, seed: int, budget: Budget) ->
     return cells, fit_models(in_split(cells, TRAIN), DEMAND_FEATURES, ACTUAL, {PREDICTED: model}, seed, budget)
 
 
-def zone_test_series(predictions: DataFrame, zone: int) -> DataFrame:
-    """One zone's actual and predicted values over the test period, in time order."""
-    chosen = in_split(predictions, TEST).where(F.col("pulocationid") == zone)
-    return chosen.select("pickup_hour", ACTUAL, PREDICTED).orderBy("pickup_hour")
+def zone_test_series(predictions: DataFrame, zone: int | None = None) -> DataFrame:
+    """One zone's actual and predicted test values in time order; by default the zone with the most hours."""
+    test = in_split(predictions, TEST)
+    chosen = test.agg(F.mode("pulocationid", deterministic=True)).scalar() if zone is None else zone
+    return test.where(F.col("pulocationid") == chosen).select(*ZONE_HOUR, ACTUAL, PREDICTED).orderBy("pickup_hour")
 
 
 @no_rows_without_training(f"{_SCORED}, residual double")
@@ -56,15 +57,13 @@ def zone_hour_demand_forecast(
 ) -> DataFrame:
     """From raw trips to each zone's predicted hourly rides.
 
-    It also exports the hourly feature table, the size and span of both splits and, if a ``zone`` is
-    chosen, that zone's test series.
+    It also exports the hourly feature table, the size and span of both splits, and one ``zone``'s series.
     """
     cells, fitted = _fit_demand(TripData(spark, data_dir, study), model, seed, budget)
     out = OutputFolder.for_job(spark, out_dir, "zone_hour_demand_forecast")
     reports = {"hourly_demand": cells.select(*HOURLY_DEMAND_COLUMNS), "splits": split_summary(cells)}
     predictions = publish_forecast(out, fitted, cells, ZONE_HOUR, reports)
-    if zone is not None:
-        out.write_csv("zone_series", zone_test_series(predictions, zone))
+    out.write_csv("zone_series", zone_test_series(predictions, zone))
     return predictions.withColumn("residual", F.col(ACTUAL) - F.col(PREDICTED))
 
 

@@ -7,10 +7,12 @@ from hypothesis import strategies as st
 from fareloom.operators.moments import correlations
 from fareloom.operators.profiling import describe, histograms
 from fareloom.operators.quantiles import exact_medians, exact_quantiles
+from fareloom.operators.sampling import shuffled
+from fareloom.operators.sketches import monthly_distinct_counts
 from fareloom.plans import profiles
 from fareloom.session import local_frame
 from tests.messy_data import NAN
-from tests.support import sql_result, to_pandas
+from tests.support import assert_same_rows, sql_result, to_pandas
 
 PROBABILITIES = [0, 0.1, 0.25, 0.5, 0.75, 1]
 
@@ -91,3 +93,10 @@ def test_estimated_route_counts_are_within_five_percent(spark, request, folder):
     assert found["rides"].to_dict() == trips.groupby("pickup_month").size().to_dict()
     np.testing.assert_allclose(found["routes"], distinct(), rtol=0.05)
     np.testing.assert_allclose(found["route_hours"], distinct("pickup_hour"), rtol=0.05)
+
+
+def test_repeats_and_order_change_no_distinct_estimate(spark):
+    rows = spark.range(0, 60_000, numPartitions=1).selectExpr("id", "int(log10(id + 1)) + 1 AS pickup_month")
+    estimates = monthly_distinct_counts(rows, {"ids": ["id"]}).drop("rides")
+    for layout in (rows.union(rows), shuffled(rows, 30, seed=1)):
+        assert_same_rows(monthly_distinct_counts(layout, {"ids": ["id"]}).drop("rides"), estimates)
