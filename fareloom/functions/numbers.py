@@ -4,6 +4,8 @@ Spark sorts NaN above every number and lets it spread through sums, so a bare ``
 a trip without a fare.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def known(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def is_finite(value: Column | str) -> Column:
+    """Neither infinite nor NaN."""
+    return F.abs(value) < math.inf
+
+
 def positive(value: Column) -> Column:
     """Above zero and not NaN. The comparison stays bare so that it reaches the Parquet scan."""
     return (value > 0) & ~F.isnan(value)

@@ -3,11 +3,14 @@
 Spark ML's own imputer takes an approximate median and fails on a column without values.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fareloom.functions.numbers import is_finite
 from fareloom.ml.base import LearnedStage
 from fareloom.operators.quantiles import exact_medians
 
@@ -35,3 +38,28 @@ class MedianImputer(Estimator):
     def _fit(self, rows: DataFrame) -> FillModel:
         medians = exact_medians(rows, self.columns, self.weight)
         return FillModel({name: self.fallback if median is None else median for name, median in medians.items()})
+
+
+class FiniteFillModel(LearnedStage):
+    """Replaces null, NaN and infinities by a learned value per column."""
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        fills = self.learned.items()
+        return rows.withColumns({name: F.when(is_finite(name), F.col(name)).otherwise(fill) for name, fill in fills})
+
+
+class FiniteImputer(Estimator):
+    """Makes columns fit for a model, which one infinite value would stop.
+
+    Those of ``by_median`` take their training median if it is finite; all else becomes 0.
+    """
+
+    def __init__(self, columns: Sequence[str], by_median: Sequence[str]) -> None:
+        super().__init__()
+        self.columns = list(columns)
+        self.by_median = list(by_median)
+
+    def _fit(self, rows: DataFrame) -> FiniteFillModel:
+        medians = exact_medians(rows, self.by_median) if self.by_median else {}
+        usable = {name: median for name, median in medians.items() if median is not None and math.isfinite(median)}
+        return FiniteFillModel(dict.fromkeys([*self.columns, *self.by_median], 0.0) | usable)

@@ -13,9 +13,10 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions.numbers import is_finite
 from fareloom.ml.base import TooFewRowsError
 from fareloom.ml.encoding import CategoryEncoder
-from fareloom.ml.imputing import MedianImputer
+from fareloom.ml.imputing import FiniteImputer
 from fareloom.ml.network import NetworkRegressor, shard_count
 from fareloom.ml.settings import FULL, Boosting, Budget, Forest, Linear, Regressor
 from fareloom.ml.spikes import SpikeCap
@@ -65,8 +66,9 @@ class Features:
     def fit(self, train: DataFrame, models: Collection[Regressor]) -> "Preparation":
         """Learn the steps from a table to the vectors that some models read."""
         learners = list(self.derived)
-        if self.incomplete:
-            learners.append(MedianImputer(self.incomplete, fallback=0.0))
+        floats = [name for name, kind in train.dtypes if kind == "double" and name in self.numbers]
+        if floats or self.incomplete:
+            learners.append(FiniteImputer(floats, by_median=self.incomplete))
         if self.ordinal or self.one_hot:
             learners.append(CategoryEncoder([*self.ordinal, *self.one_hot]))
         if self.spiky:
@@ -181,7 +183,12 @@ class TrainingSet:
 def training_set(
     train: DataFrame, features: Features, labels: Sequence[str], models: Collection[Regressor]
 ) -> Iterator[TrainingSet]:
-    """Fit the preparation that some models need, and keep its result cached while they are fitted."""
+    """Fit the preparation that some models need, and keep its result cached while they are fitted.
+
+    Rows without a finite label teach nothing and are left out of training. They can still be scored.
+    """
+    for label in labels:
+        train = train.where(is_finite(label))
     preparation = features.fit(train, models)
     prepared = preparation.steps.transform(train)
     vectors = [name for name in (TREE_INPUT, SCALED_INPUT) if name in prepared.columns]

@@ -81,6 +81,15 @@ def test_three_equal_training_trips_are_enough(spark, tmp_path):
     assert trip_forecasts.trip_fare_location_models(spark, data_dir).first()[-3:] == pytest.approx((10, 10, 10))
 
 
+def test_infinite_meter_values_stop_no_model(spark, tmp_path):
+    faults = ("fare_amount", "trip_distance", "total_amount", "passenger_count")
+    days = (datetime(2024, 2, 27, 12), datetime(2024, 2, 28, 12), datetime(2024, 12, 27, 12))
+    wild = [trip(day, **{name: float("inf")}) for day in days for name in faults]
+    data_dir = write_messy_tables(tmp_path, trips=messy_trips() + wild)
+    for job in (route_forecasts.route_fare_forecast, trip_forecasts.trip_fare_location_models):
+        assert np.isfinite(to_pandas(job(spark, data_dir)).filter(like="pred")).all(axis=None)
+
+
 def test_route_demand_models_and_their_reports(spark, large_dir, tmp_path):
     result = route_forecasts.route_demand_forecast(spark, large_dir, out_dir=str(tmp_path))
     cells = random_split_cells(spark, large_dir)
