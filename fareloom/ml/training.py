@@ -130,7 +130,11 @@ class FittedModels:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Prepared, cached training rows on which any number of models can be fitted."""
+    """Prepared, cached training rows on which any number of models can be fitted.
+
+    Attributes:
+        shards: The number of partitions if the rows were shuffled into random order, else None.
+    """
 
     preparation: Preparation
     rows: DataFrame

@@ -38,6 +38,9 @@ from fareloom.sources.text_lines import number_lines
 class LiveJob(ABC):
     """A streaming query and the stored result that it maintains. ``data`` supplies the static tables."""
 
+    # The subfolder that holds the result.
+    RESULT: str
+
     def __init__(self, data: TripData, out: OutputFolder) -> None:
         self.data = data
         self.out = out
@@ -59,61 +62,81 @@ class LiveJob(ABC):
         """The transformation of the stream and its sink."""
 
     def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
+        # A new checkpoint numbers its batches from 0 again, and they would pass for ones already stored.
+        if self.out.exists(self.RESULT) and not self.out.exists("checkpoint"):
+            raise FileNotFoundError(f"{self.out.root} holds a result without its checkpoint; use a new folder")
         return self._writer(stream).option("checkpointLocation", self.out.path("checkpoint"))
 
 
-class ZoneHourDemand(LiveJob):
-    """Demand, mean fare and revenue per zone and hour. Each batch's totals are added to the stored ones."""
-
-    _TOTALS = ("demand", "total_fares", "total_revenue")
+class MergingJob(LiveJob):
+    """A job that adds each batch's totals to a table, which records the batch along with its effect."""
 
     def __init__(self, data: TripData, out: OutputFolder) -> None:
         super().__init__(data, out)
-        schema = self._totals(local_frame(data.spark, [], TRIPS)).schema
-        self.table = MonthlyTable(out.subfolder("zone_hours"), schema, "pickup_hour")
-
-    def current(self) -> DataFrame:
-        return self.table.read().selectExpr(*ZONE_HOUR, "demand", "total_fares / demand AS avg_fare", "total_revenue")
+        self.table = self._open_table(self._totals(local_frame(data.spark, [], TRIPS)))
 
     def add_batch(self, trips: DataFrame, batch_id: int) -> None:
-        """Upsert the hours that some trips change. A batch that is offered again changes nothing."""
-        changes = materialize(self._totals(trips), "changed-hours")
-        self.table.upsert(str(batch_id), changes, lambda rows: cells.roll_up(rows, ZONE_HOUR, self._TOTALS))
+        """Upsert what some trips change. A batch that is offered again changes nothing."""
+        if str(batch_id) not in self.table.batches:
+            self._merge(str(batch_id), materialize(self._totals(trips), "changes"))
 
+    @abstractmethod
     def _totals(self, trips: DataFrame) -> DataFrame:
-        return cells.zone_hours(self.data.with_trips(trips).valid_trips).select(*ZONE_HOUR, *self._TOTALS)
+        """Some trips as cells that can be added up."""
+
+    @abstractmethod
+    def _open_table(self, totals: DataFrame) -> MonthlyTable:
+        """The stored table for totals of this form."""
+
+    @abstractmethod
+    def _merge(self, batch: str, changes: DataFrame) -> None:
+        """Commit a batch's totals to the table."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.add_batch)
 
 
-class RouteFeatures(LiveJob):
+class ZoneHourDemand(MergingJob):
+    """Demand, mean fare and revenue per zone and hour."""
+
+    RESULT = "zone_hours"
+    _TOTALS = ("demand", "total_fares", "total_revenue")
+
+    def current(self) -> DataFrame:
+        return self.table.read().selectExpr(*ZONE_HOUR, "demand", "total_fares / demand AS avg_fare", "total_revenue")
+
+    def _totals(self, trips: DataFrame) -> DataFrame:
+        return cells.zone_hours(self.data.with_trips(trips).valid_trips).select(*ZONE_HOUR, *self._TOTALS)
+
+    def _open_table(self, totals: DataFrame) -> MonthlyTable:
+        return MonthlyTable(self.out.subfolder(self.RESULT), totals.schema, "pickup_hour")
+
+    def _merge(self, batch: str, changes: DataFrame) -> None:
+        self.table.upsert(batch, changes, lambda rows: cells.roll_up(rows, ZONE_HOUR, self._TOTALS))
+
+
+class RouteFeatures(MergingJob):
     """The demand model's feature table. A late trip corrects its own cell and the next day's lags."""
 
+    RESULT = "route_features"
     _FEATURES = ("avg_fare_amount", *CORE_WEATHER, "holiday", "lag_demand", "lag_fare")
 
-    def __init__(self, data: TripData, out: OutputFolder) -> None:
-        super().__init__(data, out)
-        schema = self._with_features(self._totals(local_frame(data.spark, [], TRIPS))).schema
-        self.table = MonthlyTable(out.subfolder("route_features"), schema, "pickup_date")
-
     def current(self) -> DataFrame:
         return self.table.read().select(*ROUTE_PERIOD, "total_ride_count", *self._FEATURES)
 
-    def add_batch(self, trips: DataFrame, batch_id: int) -> None:
-        """Upsert the cells and lags that some trips change. A batch that is offered again changes nothing."""
-        if str(batch_id) in self.table.batches:
-            return
-        changes = materialize(self._totals(trips), "changed-cells")
+    def _totals(self, trips: DataFrame) -> DataFrame:
+        return self.data.with_trips(trips).route_totals()
+
+    def _open_table(self, totals: DataFrame) -> MonthlyTable:
+        return MonthlyTable(self.out.subfolder(self.RESULT), self._with_features(totals).schema, "pickup_date")
+
+    def _merge(self, batch: str, changes: DataFrame) -> None:
         # A month's last day feeds the lags of the next month's first, so the months around take part.
         days = changes.select(F.explode(F.array("pickup_date", F.date_add("pickup_date", 1))).alias("day"))
         rewritten = months_among(days, "day")
         stored = self.table.read(rewritten | set(map(previous_month, rewritten))).select(*changes.columns)
         merged = self._with_features(cells.roll_up_by_route(stored.unionByName(changes)))
-        self.table.replace_months(str(batch_id), merged.where(month_key("pickup_date").isin(rewritten)))
-
-    def _totals(self, trips: DataFrame) -> DataFrame:
-        return self.data.with_trips(trips).route_totals()
+        self.table.replace_months(batch, merged.where(month_key("pickup_date").isin(rewritten)))
 
     def _with_features(self, totals: DataFrame) -> DataFrame:
         # The weather table grows while the stream runs, so each batch opens it anew.
@@ -121,13 +144,11 @@ class RouteFeatures(LiveJob):
         described = latest.with_day_context(cells.with_yesterday(cells.with_means(totals)))
         return described.select(*ROUTE_PERIOD, *TRIP_TOTALS, *self._FEATURES)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.add_batch)
-
 
 class TopRoutes(LiveJob):
     """The busiest routes so far. Counts live in Spark's state store, and each batch publishes a new list."""
 
+    RESULT = "top_routes"
     _SCHEMA = "place int, pickup_zone string, dropoff_zone string, demand bigint"
 
     def __init__(self, data: TripData, out: OutputFolder, size: int = 20) -> None:
@@ -135,12 +156,12 @@ class TopRoutes(LiveJob):
         self.size = size
 
     def current(self) -> DataFrame:
-        lists = (f"top_routes/{batch}" for batch in reversed(self.out.children("top_routes")))
+        lists = (f"{self.RESULT}/{batch}" for batch in reversed(self.out.children(self.RESULT)))
         latest = next(filter(self.out.is_finished, lists), None)
         return self.out.read_table(latest, self._SCHEMA) if latest else local_frame(self.data.spark, [], self._SCHEMA)
 
     def _publish(self, counts: DataFrame, batch_id: int) -> None:
-        self.out.write_table(f"top_routes/{batch_id:010d}", top(counts, self.size, [F.desc("demand"), *ROUTE]))
+        self.out.write_table(f"{self.RESULT}/{batch_id:010d}", top(counts, self.size, [F.desc("demand"), *ROUTE]))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trips = on_named_routes(self.data.with_trips(stream).borough_trips)
@@ -154,13 +175,14 @@ class FareScoring(LiveJob):
     The model is fitted on the stored trips before the cut-off when the job first runs, and never again.
     """
 
+    RESULT = "predictions"
     _SCHEMA = StructType(
         [*(TRIPS[name] for name in (PICKUP_TIME, *LOCATIONS, "fare_amount")), StructField("prediction", DoubleType())]
     )
 
     def current(self) -> DataFrame:
         errors = error_metrics("fare_amount", "prediction")
-        scored = self.out.read_table("predictions", self._SCHEMA)
+        scored = self.out.read_table(self.RESULT, self._SCHEMA)
         return scored.groupBy(F.col(PICKUP_TIME).cast("date").alias("pickup_date")).agg(
             F.count("*").alias("trip_count"),
             F.avg("fare_amount").alias("avg_fare"),
@@ -177,7 +199,7 @@ class FareScoring(LiveJob):
         self.out.once("model", self._train)
         arriving = cleaning.model_trips(stream).where(F.col(PICKUP_TIME) >= midnight(self.data.study.cutoff))
         scored = self.out.load_model("model").transform(arriving).select(*self._SCHEMA.names)
-        return scored.writeStream.format("parquet").option("path", self.out.path("predictions"))
+        return scored.writeStream.format("parquet").option("path", self.out.path(self.RESULT))
 
 
 class CleanTripLog(LiveJob):
@@ -187,6 +209,7 @@ class CleanTripLog(LiveJob):
     Each batch writes folders of its own number, so a repeated batch replaces itself.
     """
 
+    RESULT = "clean_trips"
     _SCHEMA = (
         f"file_name string, line_no bigint, {PICKUP_TIME} timestamp_ntz, time_of_day string, "
         "pickup_zone string, dropoff_zone string, trip_distance double, fare_amount double"
@@ -198,14 +221,14 @@ class CleanTripLog(LiveJob):
         self.csv_dir = csv_dir
 
     def current(self) -> DataFrame:
-        return self.out.read_table("clean_trips", self._SCHEMA).select(*self._COLUMNS)
+        return self.out.read_table(self.RESULT, self._SCHEMA).select(*self._COLUMNS)
 
     def add_batch(self, arrived: DataFrame, batch_id: int) -> None:
         """Append the clean trips and the rejected lines of some whole files."""
         lines = arrived if self.csv_dir is None else number_lines(arrived, self.csv_dir)
         with cached(trip_files.parse_lines(lines)) as parsed:
             clean = self.data.with_trips(trip_files.accepted_trips(parsed)).borough_trips
-            self.out.write_table(f"clean_trips/batch={batch_id}", clean.select(*self._COLUMNS))
+            self.out.write_table(f"{self.RESULT}/batch={batch_id}", clean.select(*self._COLUMNS))
             self.out.write_table(f"rejected_lines/batch={batch_id}", trip_files.rejected_lines(parsed))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -47,6 +47,14 @@ def test_a_network_trained_on_several_shards_learns_what_a_line_cannot(saddle, m
     assert r2["line"] < 0.05 and r2["net"] > 0.95
 
 
+def test_models_train_on_more_shards_than_there_are_cores(spark, saddle, monkeypatch):
+    monkeypatch.setattr(network, "MAX_SHARD_ROWS", 8000 // (spark.sparkContext.defaultParallelism + 1))
+    plane = saddle.selectExpr("a", "b", "3 * a - b AS y")
+    models = {"line": Linear(), "net": Network((16,), max_epochs=4, learning_rate=0.02, batch_size=8)}
+    scored = fit_models(plane, Features(("a", "b")), "y", models, seed=1).pipeline().transform(plane)
+    assert all(row.r2 > 0.95 for row in scores(scored, dict.fromkeys(models, "y")).collect())
+
+
 def test_adding_shard_results_in_a_tree_changes_nothing(spark, saddle, monkeypatch):
     monkeypatch.setattr(network, "MAX_SHARD_ROWS", 1000)
     rows = VectorAssembler(inputCols=["a", "b"], outputCol="x").transform(saddle)

@@ -124,3 +124,10 @@ def test_a_running_job_sees_weather_that_was_reported_after_it_started(spark, tm
     write_table(tmp_path / "data", "weather_reports", [("2024-06-03", "CITY", "81", *["0"] * 6)])
     job.add_batch(trips_frame(spark, [trip(datetime(2024, 6, 3, 12))]), batch_id=0)
     assert job.current().first().max_temp == 81
+
+
+@pytest.mark.parametrize("job_type", JOBS.values())
+def test_a_result_without_its_checkpoint_is_not_continued(deliver, tmp_path, job_type):
+    (tmp_path / "out" / job_type.RESULT).mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="without its checkpoint"):
+        deliver(job_type, [trip(datetime(2024, 6, 3, 12))])
