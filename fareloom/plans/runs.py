@@ -1,7 +1,7 @@
 """Long jobs that can be stopped and started again. Give them the same ``out_dir`` to continue.
 
-Finished work is recognized by what the folder holds, not by the inputs, so take a new folder when the
-inputs or the settings change.
+A folder serves one set of settings. The input files themselves are not compared, so take a new folder
+for reports and models when they change.
 """
 
 from collections.abc import Mapping
@@ -44,6 +44,7 @@ def monthly_cell_merge(
         *ROUTE_PERIOD, *TRIP_TOTALS, "file_month AS first_file_month", "file_month AS last_file_month"
     )
     out = OutputFolder.for_job(spark, out_dir, "monthly_cell_merge")
+    out.reserve_for(study.year, study.borough)
     table = MonthlyTable(out.subfolder("route_cells"), changes.schema, "pickup_date")
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -99,6 +100,7 @@ def yearly_report_run(
     """Store all twelve reports of the demand and fare studies, each in its own folder, and count their rows."""
     data = TripData(spark, data_dir, study)
     out = OutputFolder.for_job(spark, out_dir, "yearly_report_run")
+    out.reserve_for(data_dir, study)
     routes, slots = _base_cells(data, out.subfolder("_cells"))
     return _row_counts(spark, _store_reports(data, routes, slots, out), "report")
 
@@ -119,6 +121,7 @@ def full_year_run(
     """
     delivered = TripData(spark, data_dir, study)
     out = OutputFolder.for_job(spark, out_dir, "full_year_run")
+    out.reserve_for(data_dir, csv_dir, study, seed, budget)
     out.once(LOADED_LINES, lambda: load_months(parse_lines(delivered.delivered_lines(csv_dir)), out))
     data = delivered.with_trips(out.read_table(LOADED_TRIPS, TRIPS))
     routes, slots = _base_cells(data, out.subfolder("cells"))

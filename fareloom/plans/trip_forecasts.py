@@ -188,6 +188,7 @@ def fare_network_early_stopping(
     stopped run continues where it was when it is given the same folder again.
     """
     out = OutputFolder.for_job(spark, out_dir, "fare_network_early_stopping")
+    out.reserve_for(data_dir, study, seed, model.hidden, model.holdout_share)
     settings = budget.trim(model)
     trips = in_split(TripData(spark, data_dir, study).model_trips, TRAIN)
     held_out = (F.rand(seed) < settings.holdout_share).alias("held_out")

@@ -25,6 +25,8 @@ CSV_DIALECT = {
 # Where results are kept once newer ones have taken their name.
 EARLIER_RESULTS = "_earlier"
 
+SETTINGS_FILE = "_settings.txt"
+
 
 class OutputFolder(Folder):
     """A job's results, each in a subfolder that the job names.
@@ -50,6 +52,14 @@ class OutputFolder(Folder):
             self.rename(name, f"{EARLIER_RESULTS}/{name}-{uuid.uuid4().hex[:8]}")
         return self.path(name)
 
+    def reserve_for(self, *settings: object) -> None:
+        """Tie a restartable job's folder to its settings, so that work done under others is never kept."""
+        description = "".join(f"{setting}\n" for setting in settings)
+        if not self.exists(SETTINGS_FILE):
+            self.publish_text(SETTINGS_FILE, description)
+        elif self.read_text(SETTINGS_FILE) != description:
+            raise ValueError(f"{self.path(SETTINGS_FILE)} shows a run with other settings; use a new folder")
+
     def is_finished(self, name: str) -> bool:
         """Whether a table, an export or a step of ``once`` was written to its end."""
         return self.exists(f"{name}/_SUCCESS")

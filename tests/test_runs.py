@@ -1,6 +1,7 @@
 import pytest
 from pyspark.ml import PipelineModel
 
+from fareloom import Study
 from fareloom.plans.runs import full_year_run, monthly_cell_merge, yearly_report_run
 from fareloom.sources.monthly_table import MonthlyTable
 from fareloom.sources.output import OutputFolder
@@ -51,3 +52,10 @@ def test_the_full_run_resumes_at_the_fare_models(spark, small_dir, tmp_path):
         errors = exported["y_true"] - exported["y_pred"]
         assert errors.abs().mean() == pytest.approx(summary.at[(stage, "y_pred"), "mae"])
         assert PipelineModel.load(str(tmp_path / stage / "model")).stages
+
+
+@pytest.mark.parametrize("job", [monthly_cell_merge, yearly_report_run, full_year_run])
+def test_a_folder_is_not_continued_under_other_settings(spark, empty_dir, tmp_path, job):
+    job(spark, empty_dir, out_dir=str(tmp_path))
+    with pytest.raises(ValueError, match="other settings"):
+        job(spark, empty_dir, Study(year=2023), out_dir=str(tmp_path))
