@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="fareloom-")
-        spark.sparkContext.setCheckpointDir(root)
+        root = _local_scratch_root()
     return f"{root.rstrip('/')}/fareloom/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_scratch_root() -> str:
+    return tempfile.mkdtemp(prefix="fareloom-")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
@@ -47,6 +52,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.root}/{name}"
 
+    def qualified_path(self, name: str) -> str:
+        """The full path of an entry, with the scheme and host of its file system."""
+        return self._files.makeQualified(self._entry(name)).toString()
+
     def absolute_path(self) -> str:
         """The folder's path from the top of its file system, without scheme or host."""
         return self._files.makeQualified(self._hadoop_path(self.root)).toUri().getPath()
@@ -72,10 +81,14 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small text file that readers see either whole or not at all."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that readers see either whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._entry(draft))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
