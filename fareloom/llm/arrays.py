@@ -118,7 +118,8 @@ def unpacked(values: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) ->
 
 def chain_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ordered pair of 64-bit values."""
-    mixed = left * _ODD_MULTIPLIER
+    mixed = ~left
+    mixed *= _ODD_MULTIPLIER
     mixed ^= mixed >> np.uint64(32)
     mixed *= _ODD_MULTIPLIER
     mixed += right

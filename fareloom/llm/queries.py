@@ -1,15 +1,49 @@
 """The operators applied to the whole tables of a corpus folder, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.llm import mixing, packing, search
+from fareloom.llm import extraction, mixing, packing, repeats, search, toxicity
+from fareloom.llm.jaccard import JaccardJoin
+from fareloom.llm.pii_candidates import KINDS
+from fareloom.llm.pii_training import default_detector
 from fareloom.llm.tables import read_corpus_table
+from fareloom.llm.toxicity_training import fit_toxicity
 
 RECIPE = mixing.Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 END_OF_DOCUMENT = 1
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as 'kind:start:end', by kind and then by start, joined with commas."""
+    entries = F.transform(
+        spans,
+        lambda span: F.struct(
+            F.array_position(F.lit(list(KINDS)), span.kind),
+            span.start,
+            F.concat_ws(":", span.kind, span.start, span.end).alias("entry"),
+        ),
+    )
+    return F.array_join(F.sort_array(entries)["entry"], ",")
+
+
+def _count_of(kind: str, spans: Column) -> Column:
+    return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base spans among them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", default_detector(spark).spans(F.col("text")).alias("spans"))
+    base = F.filter("spans", lambda span: span.is_base)
+    return found.select(
+        "doc_id",
+        *(_count_of(kind, base) for kind in ("email", "ip", "card", "phone")),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest integer inner products of every fiftieth vector, among all other vectors."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
@@ -17,6 +51,46 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    texts = extraction.extract_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where a Jaccard similarity of 0.8 on five-word shingles links two."""
+    return JaccardJoin.of(read_corpus_table(spark, data_dir, "documents")).components()
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing all repeats of 400 bytes or more takes from each document, and a digest of what is left."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def is_held_out() -> Column:
+    """Marks the third of all ids whose labels are kept back for measuring the model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The model fitted to some documents, with those labels of a folder that are not held out."""
+    return fit_toxicity(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, and whether that rejects it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    score = toxicity_model(docs, data_dir).score(F.col("text"))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in sequences of 4096 tokens, with a checksum in place of its ids."""
     pieces = packing.cut_pieces(docs, END_OF_DOCUMENT)

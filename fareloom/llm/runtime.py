@@ -4,6 +4,7 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
@@ -18,6 +19,7 @@ from fareloom.sources.storage import Folder, materialize, scratch_folder
 
 BROADCAST_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 24
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -85,6 +87,23 @@ def total(rows: DataFrame, amount: Column) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write inside the block as soon as that write has ended."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to the shared folder, where they outlive any executor, and read them from there."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows, purpose)
+
+
 def _field_bytes(field: StructField) -> Column:
     value, kind = F.col(field.name), field.dataType
     if isinstance(kind, StringType | BinaryType):
@@ -107,4 +126,4 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 def lookup(rows: DataFrame, purpose: str) -> DataFrame:
     """Store rows and prepare them as the smaller side of a join."""
-    return broadcast_if_small(materialize(rows, purpose))
+    return broadcast_if_small(store(rows, purpose))
