@@ -57,7 +57,7 @@ FAMILIES = (
     Family("card", ["4### #### #### ####", "5###############"], _CARDS),
     Family(None, ["0###############", "#### #### #### ####", "978-#-####-####-#", "####################"], _PLAIN + _HARMLESS),
     Family("phone", ["+1 (###) ###-####", "+44 ## #### ####", "+49 ### #######"], [*_PLAIN, *_CALLS]),
-    Family("phone", ["+1 (###) ###-####", "+33 ### ### ####"], [*_PLAIN, *_CALLS], [" 9100200300400500 then"]),
+    Family("phone", ["+1 (###) ###-####", "+33 ### ### ####"], [*_PLAIN, *_CALLS], [" 9100200300400501 then"]),
     Family("phone", ["(###) ###-####", "###-###-####", "###.###.####", "(0##) #### ####"], [*_PLAIN, *_CALLS]),
     Family("phone", ["##########", "0## #### ####", "### ### ###", "0### ######"], _CALLS),
     Family(None, ["##########", "########", "### ### ###", "## ### ###", "#########", "############"], _PLAIN + _HARMLESS),
