@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructType
 from fareloom.llm.arrays import binaries, offsets_of, ranges, text_slices
 from fareloom.llm.bin_completion import complete_bins
 from fareloom.llm.runtime import Batches, bucket_of, map_batches, map_groups
-from fareloom.llm.tokenizing import encoder_for, share_tokenizer
+from fareloom.llm.tokenizing import SLICE_BYTES, encoder_for, share_tokenizer
 from fareloom.sources.storage import materialize
 
 SEQUENCE_LENGTH = 4096
@@ -78,7 +78,7 @@ def assemble(packed: DataFrame) -> DataFrame:
 
 def _pieces(batches: Batches, tokenizer: Broadcast, end_id: int, max_length: int) -> Batches:
     encoder = encoder_for(tokenizer.value)
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, SLICE_BYTES):
         ids, offsets = encoder.encode(batch["text"], end_id)
         counts = -(-np.diff(offsets) // max_length)
         owners = np.repeat(np.arange(len(batch)), counts)

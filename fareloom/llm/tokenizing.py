@@ -5,6 +5,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -13,9 +14,9 @@ from fareloom.llm.arrays import Words, binaries, flat_bytes, is_not_space, offse
 
 TOKEN_ID = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
+SLICE_BYTES = 6 * 2**20
 
-_REMEMBERED_BYTES = 96 * 2**20
-_ENTRY_OVERHEAD_BYTES = 120
+_REMEMBERED_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 4096
 _SPACING_PROBE = " It's one,  two\tthree\n\n4 5 .\x0b\x0c\r"
 
@@ -39,8 +40,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
         self._by_words = self._text_ids(_SPACING_PROBE) == b"".join(map(self._text_ids, _SPACING_PROBE.split()))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, each text's followed by ``end_id``, and the offsets of the texts."""
@@ -58,23 +58,23 @@ class Encoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
 
     def _word_ids(self, vocabulary: pa.Array) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(ids, None))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            ids[some] = self._learn(words[some])
-        return pa.array(ids, pa.large_binary())
-
-    def _learn(self, words: np.ndarray) -> np.ndarray:
-        found = self._tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            self._known = self._known.take(np.arange(len(self._known) // 2))
+        places = pc.index_in(self._known["word"], vocabulary).fill_null(-1).to_numpy()
+        rows = np.full(len(vocabulary), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unknown = vocabulary.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(unknown))
+        learned = (self._learn(unknown[at : at + _WORDS_PER_CALL]) for at in range(0, len(unknown), _WORDS_PER_CALL))
+        self._known = pa.concat_tables([self._known, *learned]).combine_chunks()
+        return self._known["ids"].take(rows).combine_chunks()
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        spelled = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        found = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        ids = binaries(np.array(found.ids, TOKEN_ID), offsets_of(counts)).to_numpy(zero_copy_only=False)
-        self._known.update(zip(words, ids, strict=True))
-        self._known_bytes += sum(map(len, words)) + sum(map(len, ids)) + _ENTRY_OVERHEAD_BYTES * len(words)
-        return ids
+        return pa.table({"word": words, "ids": binaries(np.array(found.ids, TOKEN_ID), offsets_of(counts))})
 
 
 @lru_cache(maxsize=1)
