@@ -22,17 +22,18 @@ DEPENDENCE_TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Moments:
-    """The moments of some rows' features and, in the last place, their label."""
+    """The moments of some rows' features and, in the last place, their label, measured from pivots."""
 
     n: int
     sums: np.ndarray
     low: np.ndarray
     high: np.ndarray
     products: np.ndarray
+    pivots: np.ndarray
 
     def __add__(self, other: "Moments") -> "Moments":
         low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
-        return Moments(self.n + other.n, self.sums + other.sums, low, high, self.products + other.products)
+        return Moments(self.n + other.n, self.sums + other.sums, low, high, self.products + other.products, self.pivots)
 
     def solve(self) -> list[float]:
         """The intercept followed by the slopes."""
@@ -49,14 +50,15 @@ class Moments:
 
         slopes = np.zeros(len(mean) - 1)
         slopes[varying] = solution - free @ (free.T @ solution)
-        return [float(mean[-1] - slopes @ mean[:-1]), *slopes.tolist()]
+        centre = self.pivots + mean
+        return [float(centre[-1] - slopes @ centre[:-1]), *slopes.tolist()]
 
 
 def moments_by(rows: DataFrame, features: Sequence[str], label: str, group: Column) -> dict[object, Moments]:
     """The moments of each of a few groups, such as the months of a year. Incomplete rows are skipped."""
     columns = [*features, label]
     return {
-        row.group: Moments(row.n, *(np.array(row[name]) for name in ("sums", "low", "high", "products")))
+        row.group: Moments(row.n, *(np.array(row[name]) for name in ("sums", "low", "high", "products", "pivots")))
         for row in moments(rows.dropna(subset=columns), columns, group).collect()
     }
 

@@ -1,30 +1,38 @@
 """Sums of products of several columns, and the correlations that follow from them.
 
 Plain sums add up across groups and need one accumulator per pair where ``covar_pop`` needs four. That
-keeps a matrix of eight columns inside Spark's generated code, which is ten times faster. They suit
-columns whose mean is within some thousand deviations of zero, as trip and weather measures are; centre
-others first.
+keeps a matrix of eight columns inside Spark's generated code, which is ten times faster. Values are
+measured from a typical value of their column, so that a large mean does not cancel a small variance.
 """
 
 from collections.abc import Sequence
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.numbers import known
+from fareloom.functions.numbers import is_finite, known
 from fareloom.session import local_frame
 
+_PIVOT_ROWS = 1000
+
+
+def _pivots(rows: DataFrame, values: Sequence[Column]) -> list[float]:
+    """A typical value of each column. Any will do: only rounding depends on it."""
+    head = rows.select(*(F.when(is_finite(value), value) for value in values)).take(_PIVOT_ROWS)
+    return [median_low([row[at] for row in head if row[at] is not None] or [0.0]) for at in range(len(values))]
+
 
 def moments(rows: DataFrame, columns: Sequence[str], by: Column) -> DataFrame:
     """Per ``group``: the row count ``n``, the columns' ``sums``, ``low`` and ``high``, and ``products``.
 
-    The last is the matrix of summed products. The extremes tell a constant column from one whose
-    variance is rounding noise.
+    The last is the matrix of summed products. All are measured from ``pivots``, which every group shares.
+    The extremes tell a constant column from one whose variance is rounding noise.
     """
     names = [f"x{position}" for position in range(len(columns))]
-    values = rows.select(
-        by.alias("group"), *(known(F.col(column).cast("double")).alias(name) for column, name in zip(columns, names))
-    )
+    numbers = [known(F.col(column).cast("double")) for column in columns]
+    pivots = _pivots(rows, numbers)
+    values = rows.select(by, *(number - pivot for number, pivot in zip(numbers, pivots))).toDF("group", *names)
 
     def each(aggregate: str) -> Column:
         return F.expr(f"array({', '.join(f'{aggregate}({name})' for name in names)})")
@@ -37,6 +45,7 @@ def moments(rows: DataFrame, columns: Sequence[str], by: Column) -> DataFrame:
         each("min").alias("low"),
         each("max").alias("high"),
         F.array(*(F.expr(f"array({line})") for line in matrix)).alias("products"),
+        F.lit(pivots).alias("pivots"),
     )
 
 

@@ -1,6 +1,8 @@
 """Getting to know a table: missing values, distributions and summary statistics."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,25 +99,27 @@ def value_counts(rows: DataFrame, column: str, count_name: str = "row_count") ->
 def profile_columns(rows: DataFrame, columns: Sequence[str], stages: Mapping[str, Column]) -> DataFrame:
     """Rows, missing values and exact distinct values of every column, for several subsets at once.
 
-    ``stages`` maps a subset's name to its condition. Equal values are counted within each task before
-    the shuffle, so a dominant value costs one row per task.
+    ``stages`` maps a subset's name to its condition. The rows are read once, and equal values are counted
+    within each task before the shuffle, so a dominant value costs one row per task.
     """
     flags = {stage: f"in_{stage}" for stage in stages}
     values = nan_to_null(rows.select(*columns, *(test.alias(flags[stage]) for stage, test in stages.items())))
     types = dict(values.dtypes)
 
-    def frequencies(kind: str) -> DataFrame:
-        """Columns of one type are counted together, which spares a conversion to text."""
-        names = [name for name in columns if types[name] == kind]
-        cells = values.select(*flags.values(), F.posexplode(F.array(*names)).alias("position", "value"))
-        counts = cells.groupBy("position", "value").agg(*(F.count_if(flags[stage]).alias(stage) for stage in stages))
-        column_name = F.get(F.lit(names), "position").alias("column_name")
-        return counts.select(column_name, F.isnull("value").alias("missing"), *stages)
-
-    # Starting from the bare names keeps every column in the result when there are no rows at all.
-    counted = local_frame(rows.sparkSession, [(name,) for name in columns], "column_name string")
-    for kind in sorted({types[name] for name in columns}):
-        counted = counted.unionByName(frequencies(kind), allowMissingColumns=True)
+    # A cell has a field for each type and fills that of its column, which spares a conversion to text.
+    fields = {f"value_{number}": kind for number, kind in enumerate(sorted({types[name] for name in columns}))}
+
+    def cell(position: int, name: str) -> Column:
+        typed = (F.lit(F.col(name) if types[name] == kind else None).cast(kind) for kind in fields.values())
+        return F.struct(F.lit(position).alias("position"), *(value.alias(field) for value, field in zip(typed, fields)))
+
+    cells = values.select(*flags.values(), F.inline(F.array(*(cell(*entry) for entry in enumerate(columns)))))
+    counts = cells.groupBy("position", *fields).agg(*(F.count_if(flags[stage]).alias(stage) for stage in stages))
+    is_missing = reduce(and_, map(F.isnull, fields))
+    named = counts.select(F.get(F.lit(list(columns)), "position").alias("column_name"), is_missing.alias("missing"), *stages)
+    # The bare names keep every column in the result when there are no rows at all.
+    names = local_frame(rows.sparkSession, [(name,) for name in columns], "column_name string")
+    counted = names.unionByName(named, allowMissingColumns=True)
 
     missing, n = F.col("missing"), F.col("n")
     by_stage = counted.unpivot(["column_name", "missing"], list(stages), "stage", "n")

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions import clock
-from fareloom.operators.joins import join_lookup
+from fareloom.functions.numbers import total
+from fareloom.sources.storage import materialize
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
@@ -22,6 +23,9 @@ SPLIT_SHARES = {TRAIN: 0.56, VALIDATION: 0.24, TEST: 0.20}
 SPLIT_SEED = 123
 SAMPLE_SEED = 42
 
+# A row with this share of a table is heavily repeated. A sketch of that many counters finds every such row.
+HEAVY_SHARE, _SKETCH_COUNTERS = 0.0005, 12_000
+
 
 def fingerprint(columns: Sequence[str], seed: int) -> Column:
     """A seeded 64-bit hash of columns. Hashing skips nulls, so where they stand is hashed as well."""
@@ -68,24 +72,35 @@ def shuffled(rows: DataFrame, partitions: int, seed: int) -> DataFrame:
 def sample_exactly(rows: DataFrame, size: int, seed: int = SAMPLE_SEED) -> DataFrame:
     """Exactly ``size`` rows without replacement, or all of them if there are no more.
 
-    Every row gets a uniform ticket and the lowest tickets win. The m copies of a repeated row share a
-    hash u, and take the tickets u/m, (u+1)/m and so on; thus they are drawn in proportion, not all or
-    none. Only hashes are shuffled, and only tickets that can win are issued.
+    Every row gets a uniform ticket u from its hash, and the lowest tickets win. The m copies of a heavily
+    repeated row take the tickets u/m, (u+1)/m and so on, so they are drawn in proportion and not all or none.
+    One scan counts the rows and finds the heavy ones. A second shuffles only the rows that can win.
     """
-    population = rows.count()
+    marked = rows.withColumn("_fingerprint", fingerprint(rows.columns, seed))
+    frequent = F.expr(f"approx_top_k(_fingerprint, {_SKETCH_COUNTERS}, {_SKETCH_COUNTERS})")
+    population, estimates = marked.agg(F.count("*"), frequent).first()
     if population <= size:
         return rows
 
-    marked = rows.withColumn("_fingerprint", fingerprint(rows.columns, seed))
-    groups = marked.groupBy("_fingerprint").agg(F.count("*").alias("copies"))
-    # Ten standard deviations above the size: too few tickets lie below with odds under 1e-20.
-    ceiling = min(1.0, (size + 10 * math.sqrt(size) + 100) / population)
-    offset, copies = _unit_interval(F.col("_fingerprint")), F.col("copies")
-    contenders = groups.withColumn("issued", F.ceil(copies * ceiling - offset)).where(F.col("issued") > 0)
-    tickets = contenders.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("issued") - 1)))
-    winners = tickets.orderBy((offset + F.col("copy")) / copies, "_fingerprint").limit(size)
-    wins = winners.groupBy("_fingerprint").agg(F.count("*").cast("int").alias("_wins"))
-
-    matches = join_lookup(marked, wins, "_fingerprint", "inner")
-    drawn = matches.groupBy("_fingerprint", "_wins").agg(*(F.first(name).alias(name) for name in rows.columns))
-    return drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), "_wins"))).select(*rows.columns)
+    heavy_copies = HEAVY_SHARE * population
+    suspects = ", ".join(str(item) for item, count in estimates if count >= heavy_copies / 2) or "NULL"
+    offset, copies = _unit_interval(F.col("_fingerprint")), F.col("_copies")
+    is_heavy = copies >= heavy_copies
+    # The ceiling only saves work: the winners are the same under any that leaves enough tickets.
+    ceiling = (size + 10 * math.sqrt(size) + 100) / population
+    while True:
+        issued = F.when(is_heavy, F.ceil(copies * ceiling - offset)).when(offset < ceiling, copies).otherwise(0)
+        contenders = materialize(
+            marked.where((offset < ceiling) | F.expr(f"_fingerprint IN ({suspects})"))
+            .groupBy("_fingerprint")
+            .agg(F.count("*").alias("_copies"), *(F.first(name).alias(name) for name in rows.columns))
+            .withColumn("_issued", F.least(issued, copies)),
+            "contenders",
+        )
+        if contenders.agg(total("_issued")).first()[0] >= size:
+            break
+        ceiling *= 2
+
+    tickets = contenders.where("_issued > 0").withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_issued") - 1)))
+    ticket = F.when(is_heavy, (offset + F.col("_copy")) / copies).otherwise(offset)
+    return tickets.orderBy(ticket, "_fingerprint").limit(size).select(*rows.columns)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from fareloom.ml.least_squares import LeastSquares
+from fareloom.operators.moments import correlations
 from fareloom.plans.trip_forecasts import trip_fare_linear_fit
 from fareloom.plans.zone_forecasts import next_day_zone_forecast, rolling_month_backtest
 from fareloom.session import local_frame
@@ -36,6 +37,12 @@ def test_dependent_and_constant_features_get_the_smallest_slopes(spark, size):
     np.testing.assert_allclose(list(fit.terms.values()), smallest_norm_fit(inputs, labels), atol=1e-8)
 
 
+def test_a_large_offset_costs_no_precision(spark):
+    rows = spark.range(5000).selectExpr("1e9 + id % 7 AS far", "id % 7 AS near")
+    assert [row.correlation for row in correlations(rows, rows.columns).collect()] == pytest.approx([1] * 4)
+    assert LeastSquares(["far"], "near").fit(rows).terms == pytest.approx({"intercept": -1e9, "far": 1})
+
+
 def test_fare_coefficients(spark, data_dir):
     train = sql_result("plausible_trips", data_dir).to_pandas().query("split == 'train'")
     train = train.fillna({"passenger_count": train["passenger_count"].median()})

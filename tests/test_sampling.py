@@ -4,10 +4,12 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from fareloom.operators import sampling
 from fareloom.operators.sampling import SPLIT_SHARES, random_split, sample_exactly, shuffled, temporal_split
 from fareloom.plans.features import random_split_cells
 from fareloom.plans.trips import sample_trips
 from fareloom.session import local_frame
+from fareloom.sources.storage import materialize
 from tests.support import assert_same_rows, sql_result, to_pandas
 
 
@@ -35,6 +37,13 @@ def test_sampling_nearly_everything_or_more(skewed):
     assert_same_rows(sample_exactly(skewed, 30_001, seed=1), skewed)
 
 
+def test_only_rows_that_can_win_are_shuffled(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(sampling, "materialize", lambda *args: stored.append(materialize(*args)) or stored[-1])
+    assert sample_exactly(spark.range(300_000), 1000).distinct().count() == 1000
+    assert sum(table.count() for table in stored) < 2000
+
+
 def test_sampled_trips_mirror_months_and_zones(spark, large_dir):
     sample = to_pandas(sample_trips(spark, large_dir))
     population = sql_result("plausible_trips", large_dir).select(list(sample.columns)).to_pandas()
