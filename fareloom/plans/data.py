@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.functions.labels import route_label
 from fareloom.operators import cells, cleaning, context
-from fareloom.operators.sampling import random_split, sample_exactly, temporal_split
+from fareloom.operators.sampling import random_split, temporal_split
 from fareloom.operators.zones import (
     clean_zones,
     collapse_dropoff_ids,
@@ -17,9 +17,8 @@ from fareloom.operators.zones import (
     with_dropoff_zone,
 )
 from fareloom.sources.schemas import PICKUP_TIME
-from fareloom.sources.storage import materialize
 from fareloom.sources.tables import read_table, read_trips
-from fareloom.sources.text_lines import read_csv_lines
+from fareloom.sources.text_lines import read_csv_in_place, read_csv_lines
 from fareloom.sources.trip_files import select_months
 from fareloom.study import Study
 
@@ -45,11 +44,14 @@ class TripData:
         """An input table as it is stored."""
         return read_table(self.spark, self.data_dir, name)
 
-    def delivered_lines(self, csv_dir: str | None = None) -> DataFrame:
-        """The lines of the study's monthly CSV files: those below a folder, or else ``trip_lines``."""
-        months = self.study.months
-        lines = self.table("trip_lines") if csv_dir is None else read_csv_lines(self.spark, csv_dir, months)
-        return select_months(lines, months)
+    def delivered_lines(self, csv_dir: str | None = None, numbered: bool = True) -> DataFrame:
+        """The lines of the study's monthly CSV files: those below a folder, or else ``trip_lines``.
+
+        Unless they must be ``numbered``, the files of a folder are read as ``read_csv_in_place`` describes.
+        """
+        if csv_dir is None:
+            return select_months(self.table("trip_lines"), self.study.months)
+        return (read_csv_lines if numbered else read_csv_in_place)(self.spark, csv_dir, self.study.months)
 
     @cached_property
     def trips(self) -> DataFrame:
@@ -101,6 +103,11 @@ class TripData:
         """Clean trips with far destinations merged into one."""
         return collapse_dropoffs(self.wide_trips, self.study.borough)
 
+    @property
+    def labelled_trips(self) -> DataFrame:
+        """Clean trips with their true destinations, and with names for their routes and codes."""
+        return cleaning.with_labels(self.wide_trips, self.table("providers"), self.table("rate_codes"))
+
     @property
     def model_trips(self) -> DataFrame:
         """Trips without outliers, with their features and their side of the cut-off."""
@@ -108,10 +115,7 @@ class TripData:
 
     def trips_within(self, limits: cleaning.TripLimits) -> DataFrame:
         """Model trips under other limits."""
-        trips = cleaning.model_trips(self.trips, limits)
-        if self.study.trip_sample is not None:
-            trips = materialize(sample_exactly(trips, self.study.trip_sample), "trip-sample")
-        return temporal_split(trips, PICKUP_TIME, self.study.cutoff)
+        return temporal_split(cleaning.model_trips(self.trips, limits), PICKUP_TIME, self.study.cutoff)
 
     def split_cells(self, rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
         """Add the ``split`` of route cells: at random by their keys, or by time if the study says so."""

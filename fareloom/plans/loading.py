@@ -14,7 +14,7 @@ from fareloom.sources import lookups, trip_files, weather_json
 from fareloom.sources.monthly_table import MonthlyTable
 from fareloom.sources.output import OutputFolder
 from fareloom.sources.schemas import TABLES
-from fareloom.sources.storage import materialize
+from fareloom.sources.storage import materialize, temporary_tables
 from fareloom.study import Study
 
 HOURLY_GRAIN = ("pickup_date", "time_of_day", "pickup_dow", "pickup_hr")
@@ -29,8 +29,9 @@ def ingest_trip_files(
     range must have a file. Unreadable lines are quarantined with their file, line number and reason.
     Loading a month again replaces that month only.
     """
-    parsed = trip_files.parse_lines(TripData(spark, data_dir, study).delivered_lines(csv_dir))
-    stored = trip_files.load_months(parsed, OutputFolder.for_job(spark, out_dir, "ingest_trip_files"))
+    with temporary_tables(spark):
+        parsed = trip_files.parse_lines(TripData(spark, data_dir, study).delivered_lines(csv_dir))
+        stored = trip_files.load_months(parsed, OutputFolder.for_job(spark, out_dir, "ingest_trip_files"))
     return trip_files.accepted_trips(stored)
 
 
@@ -46,7 +47,7 @@ def aggregate_trip_files(
     ``keys`` are any columns of a clean trip. If they include the date, its weather and holiday are added.
     """
     data = TripData(spark, data_dir, study)
-    trips = trip_files.accepted_trips(trip_files.parse_lines(data.delivered_lines(csv_dir)))
+    trips = trip_files.accepted_trips(trip_files.parse_lines(data.delivered_lines(csv_dir, numbered=False)))
     groups = aggregate_trips(data.with_trips(trips).borough_trips, keys)
     groups = groups.select(*keys, "total_ride_count", "avg_fare_amount", "total_trip_distance")
     return data.with_day_context(groups) if "pickup_date" in keys else groups
@@ -56,23 +57,28 @@ def trip_file_audit(
     spark: SparkSession, data_dir: str, study: Study = Study(), csv_dir: str | None = None
 ) -> DataFrame:
     """Check each delivered file for missing columns, unreadable lines and trips of the wrong month."""
-    return trip_files.audit_files(TripData(spark, data_dir, study).delivered_lines(csv_dir))
+    lines = TripData(spark, data_dir, study).delivered_lines(csv_dir, numbered=False)
+    return trip_files.audit_files(lines, header_repeats=csv_dir is not None)
 
 
 def ingest_weather_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert saved weather responses into a table with one typed row per station and day.
 
     The latest fetch wins, so responses may be loaded in any order, in batches or twice. Unreadable
-    payloads go to a quarantine folder of this load.
+    payloads are quarantined, each ``payload_id`` once.
     """
     out = OutputFolder.for_job(spark, out_dir, "ingest_weather_json")
-    load = uuid.uuid4().hex
-    parsed = materialize(weather_json.parse_payloads(TripData(spark, data_dir).table("weather_payloads")), "records")
-    out.write_table(f"unreadable_payloads/load={load}", weather_json.unreadable_payloads(parsed))
-
-    records = weather_json.typed_records(weather_json.daily_records(parsed))
-    table = MonthlyTable(out.subfolder("station_weather"), records.schema, "weather_date")
-    table.upsert(load, records, weather_json.latest_records)
+    load = f"load-{uuid.uuid4().hex}"
+    with temporary_tables(spark):
+        payloads = TripData(spark, data_dir).table("weather_payloads")
+        parsed = materialize(weather_json.parse_payloads(payloads), "records")
+        quarantined = out.read_table("unreadable_payloads", "payload_id bigint").select("payload_id")
+        unreadable = weather_json.unreadable_payloads(parsed).join(quarantined, "payload_id", "left_anti")
+        out.write_table(f"unreadable_payloads/load={load}", unreadable)
+
+        records = weather_json.typed_records(weather_json.daily_records(parsed))
+        table = MonthlyTable(out.subfolder("station_weather"), records.schema, "weather_date")
+        table.upsert(load, records, weather_json.latest_records)
     return table.read().drop("fetched_at", "position")
 
 

@@ -2,12 +2,14 @@
 
 Overwriting a month in place is not safe: a stop half-way loses the month, and a stop just after it
 would let a restart add the same batch again. So each batch writes its changed months to a new folder,
-and then publishes one small file that says where every month now lies. That file's name records the
-batch. Nothing is ever changed or deleted, so readers always see a whole table.
+and then publishes one small file that says where every month now lies and which batches came
+last. No file is ever changed, so readers always see a whole table. A writer removes those of its own
+versions that its last few commits no longer use; what earlier runs wrote is left alone.
 """
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,9 @@ from pyspark.sql.types import StructType
 from fareloom.session import local_frame
 from fareloom.sources.storage import Folder
 
+# Only a recent batch can be offered again, so older names are forgotten.
+REMEMBERED_BATCHES = 1000
+
 
 def month_key(day: Column | str) -> Column:
     """The month of a date as a number, such as 202403."""
@@ -35,20 +40,21 @@ def months_among(rows: DataFrame, day: Column | str) -> set[int]:
 
 
 class MonthlyTable:
-    """A stored table divided by the month of a date column. It takes one writer at a time."""
+    """A stored table divided by the month of a date column. It takes one writer at a time.
+
+    Rows that were read stay readable until ``kept_versions`` more batches have been committed.
+    """
 
-    def __init__(self, folder: Folder, schema: StructType, date_column: str) -> None:
+    def __init__(self, folder: Folder, schema: StructType, date_column: str, kept_versions: int = 10) -> None:
         self.folder = folder
         self.schema = schema
         self.date_column = date_column
-        self._commits = folder.children("commits")
-        latest = folder.read_text(f"commits/{self._commits[-1]}") if self._commits else "{}"
-        self._locations = {int(month): location for month, location in json.loads(latest).items()}
-
-    @property
-    def batches(self) -> list[str]:
-        """The batches that the table holds, oldest first."""
-        return [name.partition("-")[2].removesuffix(".json") for name in self._commits]
+        commits = folder.children("commits")
+        latest = json.loads(folder.read_text(f"commits/{commits[-1]}")) if commits else {"batches": [], "months": {}}
+        self.batches: list[str] = latest["batches"]
+        self._number = int(commits[-1].removesuffix(".json")) + 1 if commits else 0
+        self._locations = {int(month): location for month, location in latest["months"].items()}
+        self._recent: deque[dict[int, str]] = deque(maxlen=kept_versions)
 
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
         """The current rows of some months, or of all."""
@@ -70,16 +76,25 @@ class MonthlyTable:
 
     def replace_months(self, batch: str, rows: DataFrame) -> None:
         """Make rows the whole content of their months and record the batch, both or neither."""
-        version = f"data/{len(self._commits):08d}-{uuid.uuid4().hex[:8]}"
+        version = f"data/{self._number:08d}-{uuid.uuid4().hex[:8]}"
         divided = rows.select(*self.schema.names, month_key(self.date_column).alias("month_key"))
-        divided.hint("rebalance", "month_key").write.partitionBy("month_key").parquet(self.folder.path(version))
+        divided.hint("rebalance", "month_key").write.partitionBy("month_key").parquet(self.folder.claim(version))
 
         written = {int(name.partition("=")[2]): f"{version}/{name}" for name in self.folder.children(version)}
-        locations = self._locations | written
-        commit = f"{len(self._commits):08d}-{batch}.json"
-        self.folder.publish_text(f"commits/{commit}", json.dumps(locations, indent=1, sort_keys=True))
-        self._commits.append(commit)
-        self._locations = locations
+        state = {"batches": [*self.batches, batch][-REMEMBERED_BATCHES:], "months": self._locations | written}
+        commit = f"commits/{self._number:08d}.json"
+        self.folder.claim(commit)
+        self.folder.publish_text(commit, json.dumps(state, indent=1, sort_keys=True))
+        self.batches, self._locations, self._number = state["batches"], state["months"], self._number + 1
+        self._recent.append(self._locations)
+        self._expire()
+
+    def _expire(self) -> None:
+        for commit in self.folder.claimed("commits")[: -len(self._recent)]:
+            self.folder.discard(commit)
+        in_use = {location.rpartition("/")[0] for locations in self._recent for location in locations.values()}
+        for version in set(self.folder.claimed("data")) - in_use:
+            self.folder.discard(version)
 
     def superseded_folders(self) -> list[str]:
         """Month folders that the table no longer uses. They may be expired once no job is running."""

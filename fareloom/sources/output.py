@@ -1,5 +1,6 @@
 """Where a job leaves its tables, exports and models."""
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -27,6 +28,9 @@ EARLIER_RESULTS = "_earlier"
 
 SETTINGS_FILE = "_settings.txt"
 
+# Where the plan of a replacement stands until all of it has been carried out.
+PENDING_PLAN = "_replacing.json"
+
 
 class OutputFolder(Folder):
     """A job's results, each in a subfolder that the job names.
@@ -50,7 +54,29 @@ class OutputFolder(Folder):
         """Free a name for a new result, keeping the old one, and return its path."""
         if self.exists(name):
             self.rename(name, f"{EARLIER_RESULTS}/{name}-{uuid.uuid4().hex[:8]}")
-        return self.path(name)
+        return self.claim(name)
+
+    def replace_together(self, successors: Mapping[str, str | None]) -> None:
+        """Replace several entries, each by a finished one or by nothing.
+
+        The plan is published first. If the job stops half-way, ``finish_replacing`` carries out the rest.
+        """
+        self.finish_replacing()
+        self.publish_text(PENDING_PLAN, json.dumps(successors))
+        self.finish_replacing()
+
+    def pending_replacements(self) -> dict[str, str | None]:
+        """The part of a published plan that has not been carried out."""
+        plan = json.loads(self.read_text(PENDING_PLAN)) if self.exists(PENDING_PLAN) else {}
+        return {name: successor for name, successor in plan.items() if self.exists(successor or name)}
+
+    def finish_replacing(self) -> None:
+        """Carry out what is left of a published plan, if there is one."""
+        for name, successor in self.pending_replacements().items():
+            self.vacate(name)
+            if successor:
+                self.rename(successor, name)
+        self.vacate(PENDING_PLAN)
 
     def reserve_for(self, *settings: object) -> None:
         """Tie a restartable job's folder to its settings, so that work done under others is never kept."""

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the folder that ``spark.checkpoint.dir`` names.
@@ -34,11 +39,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     trips. Spark also learns the copy's real size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    root = _temporary_root.get()
+    folder = f"{root}/{purpose}-{uuid.uuid4().hex}" if root else scratch_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread materializes inside a block when the block ends."""
+    folder = Folder(spark, scratch_folder(spark, "temporary").rpartition("/")[0])
+    name = f"temporary-{uuid.uuid4().hex}"
+    outer = _temporary_root.set(folder.claim(name))
+    try:
+        yield
+    finally:
+        _temporary_root.reset(outer)
+        folder.discard(name)
+
+
 class Folder:
     """The few file operations that jobs need, on any file system that Spark can read."""
 
@@ -47,6 +66,7 @@ class Folder:
         self.root = str(root).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._claimed: set[str] = set()
 
     def path(self, name: str) -> str:
         """The full path of an entry."""
@@ -101,5 +121,23 @@ class Folder:
         if not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"could not rename {self.path(name)} to {self.path(new_name)}")
 
+    def claim(self, name: str) -> str:
+        """The path for a new entry, which may later be discarded through this object."""
+        if self.exists(name):
+            raise FileExistsError(self.path(name))
+        self._claimed.add(name)
+        return self.path(name)
+
+    def claimed(self, parent: str) -> list[str]:
+        """The sorted entries of a subfolder that were claimed through this object and not yet discarded."""
+        return sorted(name for name in self._claimed if name.rpartition("/")[0] == parent)
+
+    def discard(self, name: str) -> None:
+        """Remove a claimed entry. Nothing else can be removed."""
+        if name not in self._claimed:
+            raise PermissionError(f"{self.path(name)} was not made by this run")
+        self._files.delete(self._entry(name), True)
+        self._claimed.discard(name)
+
     def _entry(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.sources import schemas
-from fareloom.sources.storage import Folder
+from fareloom.sources.output import OutputFolder
 from fareloom.study import MonthRange
 
 # Where loading CSV files puts their lines, below the folder it is given.
@@ -17,18 +17,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def trips_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the trips lie: in ``trips.parquet``, or else where loading CSV files put them."""
-    folder = Folder(spark, data_dir)
-    is_loaded = not folder.exists("trips.parquet") and folder.exists(LOADED_TRIPS)
-    return folder.path(LOADED_TRIPS if is_loaded else "trips.parquet")
+def read_trips(spark: SparkSession, data_dir: str, months: MonthRange | None = None) -> DataFrame:
+    """The stored trips of a range of monthly files, or of all."""
+    return read_trips_by_file(spark, data_dir, months).drop("stored_in")
 
 
-def in_monthly_files(trips: DataFrame, months: MonthRange | None) -> DataFrame:
-    """The trips that came in an inclusive range of monthly files."""
-    return trips if months is None else trips.where(F.col("file_month").between(*months))
+def read_trips_by_file(spark: SparkSession, data_dir: str, months: MonthRange | None = None) -> DataFrame:
+    """The stored trips, with the path of their Parquet file below the table as ``stored_in``.
 
+    They lie in ``trips.parquet``, or else where loading CSV files put them. A month that a stopped load had
+    taken away but not yet replaced is read from that load.
+    """
+    folder = OutputFolder(spark, data_dir)
 
-def read_trips(spark: SparkSession, data_dir: str, months: MonthRange | None = None) -> DataFrame:
-    """The stored trips of a range of monthly files, or of all."""
-    return in_monthly_files(spark.read.schema(schemas.TRIPS).parquet(trips_path(spark, data_dir)), months)
+    def scan(table: str, part: str) -> DataFrame:
+        options = {} if part == table else {"basePath": folder.path(table)}
+        below_table = F.substring_index("_metadata.file_path", table.rpartition("/")[2], -1)
+        reader = spark.read.schema(schemas.TRIPS).options(**options)
+        return reader.parquet(folder.path(part)).withColumn("stored_in", below_table)
+
+    table = LOADED_TRIPS if not folder.exists("trips.parquet") and folder.exists(LOADED_TRIPS) else "trips.parquet"
+    trips = scan(table, table)
+    for month, successor in folder.pending_replacements().items():
+        if successor and month.startswith(table) and not folder.exists(month):
+            trips = trips.unionByName(scan(successor.rpartition("/")[0], successor))
+    return trips if months is None else trips.where(F.col("file_month").between(*months))

@@ -4,12 +4,12 @@ Spark's CSV reader binds all files to one column order and cannot say where a ba
 lines first allows a header per file and a quarantine that points at the line.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.operators.joins import join_lookup
 from fareloom.sources.storage import Folder, materialize
-from fareloom.sources.trip_files import file_month
+from fareloom.sources.trip_files import file_month, select_months
 from fareloom.study import MonthRange
 
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
@@ -31,21 +31,41 @@ def number_lines(scanned: DataFrame, csv_dir: str) -> DataFrame:
     block = ["file_path", "file_block_start"]
     blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-
-    encoded_path = F.regexp_replace("file_path", r"\A[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    prefix = Folder(scanned.sparkSession, csv_dir).absolute_path().rstrip("/") + "/"
-    origins = blocks.select(
-        *block,
-        F.substr(path, F.lit(len(prefix) + 1)).alias("file_name"),
-        (last_line_no - F.col("last_position")).alias("shift"),
-    )
+    shift = (last_line_no - F.col("last_position")).alias("shift")
+    origins = blocks.select(*block, _name_below(scanned.sparkSession, csv_dir), shift)
     return join_lookup(lines, origins, block).selectExpr("file_name", "position + shift AS line_no", "line_text")
 
 
 def read_csv_lines(spark: SparkSession, csv_dir: str, months: MonthRange | None = None) -> DataFrame:
     """The numbered lines of all CSV files below a folder. Files of other months are not opened."""
+    return select_months(number_lines(_scan(spark, csv_dir, months), csv_dir), months)
+
+
+def read_csv_in_place(spark: SparkSession, csv_dir: str, months: MonthRange | None = None) -> DataFrame:
+    """The lines of the same files for jobs that need no line numbers, without storing any but the headers.
+
+    Every line, the header too, has ``line_no`` 0. Each header comes once more as line 1.
+    """
+    lines = _scan(spark, csv_dir, months)
+    first_blocks = lines.where("file_block_start = 0").withColumn("position", F.monotonically_increasing_id())
+    # The first row of each file is picked inside the scanning task, before any shuffle.
+    place = F.row_number().over(Window.partitionBy("file_path").orderBy("position"))
+    first_lines = first_blocks.withColumn("place", place).where("place = 1")
+    headers = materialize(first_lines.select("file_path", _name_below(spark, csv_dir), "line_text"), "headers")
+    named = join_lookup(lines, headers.drop("line_text"), "file_path")
+    both = named.selectExpr("file_name", "0L AS line_no", "line_text").union(headers.selectExpr("file_name", "1L", "line_text"))
+    return select_months(both, months, files=headers)
+
+
+def _scan(spark: SparkSession, csv_dir: str, months: MonthRange | None) -> DataFrame:
     text = spark.read.options(**CSV_FILES).text(csv_dir)
     if months is not None:
         text = text.where(file_month(F.col("_metadata.file_name")).between(*months))
-    return number_lines(with_origin(text), csv_dir)
+    return with_origin(text)
+
+
+def _name_below(spark: SparkSession, csv_dir: str) -> Column:
+    encoded_path = F.regexp_replace("file_path", r"\A[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
+    prefix = Folder(spark, csv_dir).absolute_path().rstrip("/") + "/"
+    return F.substr(path, F.lit(len(prefix) + 1)).alias("file_name")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions import parsing
+from fareloom.functions.numbers import total
 from fareloom.operators.joins import join_lookup
 from fareloom.sources.output import OutputFolder
 from fareloom.sources.schemas import METER_RECORD, PICKUP_TIME
@@ -40,12 +41,16 @@ def file_month(file_name: Column) -> Column:
     return F.regexp_extract(file_name, rf"-({_MONTH})\.csv\z", 1).try_cast("int")
 
 
-def select_months(lines: DataFrame, months: MonthRange | None) -> DataFrame:
-    """The lines of an inclusive range of monthly files, each of which must be there."""
+def select_months(lines: DataFrame, months: MonthRange | None, files: DataFrame | None = None) -> DataFrame:
+    """The lines of an inclusive range of monthly files, each of which must be there.
+
+    ``files`` has a row with each ``file_name``, where such a table is cheaper to read than the lines.
+    """
     if months is None:
         return lines
     month = file_month(F.col("file_name"))
-    delivered = {row[0] for row in lines.select("file_name").distinct().select(month).distinct().collect()}
+    names = (lines if files is None else files).select("file_name").distinct()
+    delivered = {row[0] for row in names.select(month).distinct().collect()}
     if missing := [number for number in range(months[0], months[1] + 1) if number not in delivered]:
         raise MissingMonthError(f"no trip file for month {', '.join(map(str, missing))}")
     return lines.where(month.between(*months))
@@ -102,9 +107,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select(*LINE_KEY, "file_month", "reason", "line_text")
 
 
-def audit_files(lines: DataFrame) -> DataFrame:
-    """Per file: its size, rejected lines, missing columns, span of pickups and misfiled trips."""
+def audit_files(lines: DataFrame, header_repeats: bool = False) -> DataFrame:
+    """Per file: its size, rejected lines, missing columns, span of pickups and misfiled trips.
+
+    With ``header_repeats``, every header also stands once among its file's other lines, and is not counted there.
+    """
     is_data = F.col("line_no") != 1
+    weight = F.when(is_data, 1).otherwise(-1 if header_repeats else 0)
     pickup = F.when(is_data & F.isnull("reason"), F.col(PICKUP_TIME))
     period = F.regexp_extract("file_name", rf"(\d{{4}}-{_MONTH})\.csv\z", 1).try_cast("date")
     absent = len(METER_RECORD) - F.coalesce(F.array_size(F.array_remove("positions", -1)), F.lit(0))
@@ -112,8 +121,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
         _parse(lines, read_headers(lines))
         .groupBy("file_name")
         .agg(
-            F.count_if(is_data).alias("data_lines"),
-            F.count_if(is_data & F.isnotnull("reason")).alias("rejected_lines"),
+            F.sum(weight).alias("data_lines"),
+            total(F.when(F.isnotnull("reason"), weight)).alias("rejected_lines"),
             F.max(absent).alias("missing_columns"),
             F.min(pickup).alias("first_pickup"),
             F.max(pickup).alias("last_pickup"),
@@ -126,7 +135,8 @@ def load_months(parsed: DataFrame, out: OutputFolder) -> DataFrame:
     """Store parsed lines by ``status`` and ``file_month``, and return all that are stored.
 
     One pass fills both the trip table (``status=accepted``) and the quarantine (``status=rejected``).
-    The months among the lines are replaced in both; other months stay.
+    The months among the lines are replaced in both; other months stay. If a load stops while it swaps
+    the months in, the next one finishes that first.
     """
     rows = parsed.withColumn("status", F.when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED))
     load = f"_loads/{uuid.uuid4().hex}"
@@ -135,8 +145,6 @@ def load_months(parsed: DataFrame, out: OutputFolder) -> DataFrame:
     # A corrected month may have no rejects left. Its old ones are replaced all the same.
     statuses = [f"status={status}" for status in (ACCEPTED, REJECTED)]
     months = {month for status in statuses for month in out.children(f"{load}/{status}")}
-    for folder in (f"{status}/{month}" for month in months for status in statuses):
-        out.vacate(f"{LOADED_LINES}/{folder}")
-        if out.exists(f"{load}/{folder}"):
-            out.rename(f"{load}/{folder}", f"{LOADED_LINES}/{folder}")
+    successors = {f"{status}/{month}": f"{load}/{status}/{month}" for month in sorted(months) for status in statuses}
+    out.replace_together({f"{LOADED_LINES}/{name}": new if out.exists(new) else None for name, new in successors.items()})
     return out.read_table(LOADED_LINES, rows.schema)

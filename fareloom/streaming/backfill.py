@@ -1,6 +1,7 @@
-"""Backfills: running the streaming jobs over stored history, in a few batches, to their end."""
+"""Backfills: running the streaming jobs over stored history, in a few batches, to their end.
 
-import math
+Given the same ``out_dir`` again, a backfill takes up the files that were added to its table since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,29 +9,18 @@ from pyspark.sql import functions as F
 from fareloom.plans.data import TripData
 from fareloom.plans.forecasting import no_rows_without_training
 from fareloom.sources.output import OutputFolder
-from fareloom.sources.schemas import DROPOFF_TIME, LOCATIONS, PICKUP_TIME, TRIPS
-from fareloom.sources.tables import in_monthly_files, trips_path
+from fareloom.sources.tables import read_trips_by_file
 from fareloom.sources.trip_files import file_month
 from fareloom.streaming.live import CleanTripLog, FareScoring, LiveJob, RouteFeatures, TopRoutes, ZoneHourDemand
-from fareloom.streaming.watch import watch_numbered_lines, watch_trips
+from fareloom.streaming.replay import replay
 from fareloom.study import Study
 
 BATCHES = 3
 
-# The columns that the streaming jobs read.
-_STREAMED = (PICKUP_TIME, DROPOFF_TIME, *LOCATIONS, "trip_distance", "fare_amount", "total_amount", "file_month")
-
 
 def _replay_trips(job: LiveJob, batches: int) -> DataFrame:
-    """Feed a job the stored trips, from where they lie if they are spread over enough files."""
-    data, out = job.data, job.out
-    folder, files = trips_path(data.spark, data.data_dir), data.trips.inputFiles()
-    if len(files) < max(batches, 2):
-        # A stream takes whole files, so a table in one piece is first divided by monthly file.
-        out.once("arrivals", lambda: out.write_table("arrivals", data.trips.select(*_STREAMED), ["file_month"]))
-        folder, files = out.path("arrivals"), out.read_table("arrivals", TRIPS).inputFiles()
-    stream = watch_trips(data.spark, folder, files_per_batch=max(1, math.ceil(len(files) / batches)))
-    job.catch_up(in_monthly_files(stream, data.study.months))
+    trips = read_trips_by_file(job.data.spark, job.data.data_dir, job.data.study.months)
+    replay(job, trips, F.col("stored_in"), F.col("file_month"), batches)
     return job.current()
 
 
@@ -75,14 +65,6 @@ def stream_trip_files(
     """The clean trips of the delivered files, appended exactly once as whole files arrive in a folder."""
     data = TripData(spark, data_dir, study)
     out = OutputFolder.for_job(spark, out_dir, "stream_trip_files")
-    part_of_year = F.ceil(F.coalesce(file_month(F.col("file_name")), F.lit(12)) * batches / 12)
-    lines = data.delivered_lines().withColumn("delivery", part_of_year)
-    out.once("deliveries", lambda: out.write_table("deliveries", lines, ["delivery"]))
-
     job = CleanTripLog(data, out)
-    if out.children("arrivals"):
-        job.catch_up(watch_numbered_lines(spark, out.path("arrivals")))
-    for delivery in out.children("deliveries"):
-        out.rename(f"deliveries/{delivery}", f"arrivals/{delivery}")
-        job.catch_up(watch_numbered_lines(spark, out.path("arrivals")))
+    replay(job, data.delivered_lines(), F.col("file_name"), file_month(F.col("file_name")), batches)
     return job.current()

@@ -5,7 +5,7 @@ so a watermark would either drop trips or close hours early. State stays small w
 is made of cells, whose number follows zones and calendar and not trips.
 
 Each job keeps its checkpoint beside its results. Started again with the same folder, it continues
-without losing or repeating a trip.
+without losing or repeating a trip. It refuses a folder that another job or study has begun.
 """
 
 from abc import ABC, abstractmethod
@@ -26,12 +26,12 @@ from fareloom.operators.ranking import top
 from fareloom.operators.sampling import TRAIN, in_split
 from fareloom.operators.zones import on_named_routes
 from fareloom.plans.data import TripData
-from fareloom.session import cached, local_frame
+from fareloom.session import local_frame
 from fareloom.sources import trip_files
 from fareloom.sources.monthly_table import MonthlyTable, month_key, months_among, previous_month
 from fareloom.sources.output import OutputFolder
 from fareloom.sources.schemas import LOCATIONS, PICKUP_TIME, TRIPS
-from fareloom.sources.storage import materialize
+from fareloom.sources.storage import materialize, temporary_tables
 from fareloom.sources.text_lines import number_lines
 
 
@@ -44,6 +44,7 @@ class LiveJob(ABC):
     def __init__(self, data: TripData, out: OutputFolder) -> None:
         self.data = data
         self.out = out
+        out.reserve_for(type(self).__name__, data.study)
 
     def start(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Follow the stream until the query is stopped."""
@@ -78,7 +79,8 @@ class MergingJob(LiveJob):
     def add_batch(self, trips: DataFrame, batch_id: int) -> None:
         """Upsert what some trips change. A batch that is offered again changes nothing."""
         if str(batch_id) not in self.table.batches:
-            self._merge(str(batch_id), materialize(self._totals(trips), "changes"))
+            with temporary_tables(trips.sparkSession):
+                self._merge(str(batch_id), materialize(self._totals(trips), "changes"))
 
     @abstractmethod
     def _totals(self, trips: DataFrame) -> DataFrame:
@@ -150,6 +152,7 @@ class TopRoutes(LiveJob):
 
     RESULT = "top_routes"
     _SCHEMA = "place int, pickup_zone string, dropoff_zone string, demand bigint"
+    _KEPT_LISTS = 10
 
     def __init__(self, data: TripData, out: OutputFolder, size: int = 20) -> None:
         super().__init__(data, out)
@@ -162,6 +165,8 @@ class TopRoutes(LiveJob):
 
     def _publish(self, counts: DataFrame, batch_id: int) -> None:
         self.out.write_table(f"{self.RESULT}/{batch_id:010d}", top(counts, self.size, [F.desc("demand"), *ROUTE]))
+        for outdated in self.out.claimed(self.RESULT)[: -self._KEPT_LISTS]:
+            self.out.discard(outdated)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trips = on_named_routes(self.data.with_trips(stream).borough_trips)
@@ -225,8 +230,9 @@ class CleanTripLog(LiveJob):
 
     def add_batch(self, arrived: DataFrame, batch_id: int) -> None:
         """Append the clean trips and the rejected lines of some whole files."""
-        lines = arrived if self.csv_dir is None else number_lines(arrived, self.csv_dir)
-        with cached(trip_files.parse_lines(lines)) as parsed:
+        with temporary_tables(arrived.sparkSession):
+            lines = arrived if self.csv_dir is None else number_lines(arrived, self.csv_dir)
+            parsed = materialize(trip_files.parse_lines(lines), "parsed-lines")
             clean = self.data.with_trips(trip_files.accepted_trips(parsed)).borough_trips
             self.out.write_table(f"{self.RESULT}/batch={batch_id}", clean.select(*self._COLUMNS))
             self.out.write_table(f"rejected_lines/batch={batch_id}", trip_files.rejected_lines(parsed))

@@ -77,3 +77,12 @@ def test_a_batch_that_stops_before_its_commit_leaves_no_trace(open_table):
 
 def test_the_month_before_january_is_in_the_year_before():
     assert [previous_month(key) for key in (202403, 202401)] == [202402, 202312]
+
+
+def test_only_what_a_run_made_itself_can_be_discarded(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    folder = Folder(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        folder.claim("theirs")
+    with pytest.raises(PermissionError):
+        folder.discard("theirs")

@@ -1,15 +1,29 @@
 import random
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from fareloom import Study
+from fareloom.catalog import jobs
 from fareloom.plans.data import TripData
 from fareloom.sources.output import OutputFolder
+from fareloom.sources.storage import scratch_folder
 from fareloom.streaming import backfill
 from fareloom.streaming.live import CleanTripLog, FareScoring, RouteFeatures, TopRoutes, ZoneHourDemand
+from fareloom.streaming.replay import ChangedInputError
 from fareloom.streaming.watch import watch_csv_files, watch_trips
-from tests.messy_data import ZONES, messy_files, messy_trips, trip, write_csv_files, write_messy_tables, write_table
+from tests.messy_data import (
+    ZONES,
+    messy_files,
+    messy_trips,
+    numbered,
+    trip,
+    write_csv_files,
+    write_messy_tables,
+    write_table,
+)
 from tests.support import assert_same_rows, file_times, sql_result, stopping_at, trips_frame
 
 JOBS = {
@@ -115,7 +129,42 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, messy_dir, tmp_p
     routes = backfill.stream_top_routes(spark, str(tmp_path / "data"), out_dir=str(tmp_path / "out"))
     assert_same_rows(routes, sql_result("stream_top_routes", messy_dir))
     assert len(list((tmp_path / "out/top_routes").iterdir())) == 3
-    assert not (tmp_path / "out/arrivals").exists()
+    assert spark.read.parquet(str(tmp_path / "out/notices")).count() <= 6 * 12
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_backfill_follows_a_table_that_grows_file_by_file(spark, tmp_path, name):
+    trips = sorted(messy_trips(), key=lambda record: record["tpep_pickup_datetime"] or datetime.min)
+    data_dir, out_dir = write_messy_tables(tmp_path / "data"), str(tmp_path / "out")
+    (tmp_path / "data/trips.parquet").unlink()
+    for start, end in ((0, -600), (-600, -200), (-200, None)):
+        trips_frame(spark, trips[start:end]).coalesce(1).write.mode("append").parquet(f"{data_dir}/trips.parquet")
+        so_far = write_messy_tables(tmp_path / "so_far", trips=trips[:end])
+        assert_same_rows(jobs()[name](spark, data_dir, out_dir=out_dir, batches=1), sql_result(name, so_far))
+    with pytest.raises(ValueError, match="other settings"):
+        jobs()[name](spark, data_dir, Study(months=(1, 3)), out_dir)
+
+
+def test_a_backfill_takes_up_newly_delivered_files_and_refuses_changed_ones(spark, tmp_path):
+    files, out_dir = list(messy_files().items()), str(tmp_path / "out")
+    for count in (1, 2, 3):
+        data_dir = write_messy_tables(tmp_path / "data", trip_lines=numbered(dict(files[:count])))
+        found = backfill.stream_trip_files(spark, data_dir, out_dir=out_dir)
+        assert_same_rows(found, sql_result("stream_trip_files", data_dir))
+    write_table(tmp_path / "data", "trip_lines", numbered(dict(files[:3]))[:-1])
+    with pytest.raises(ChangedInputError, match="2024-02"):
+        backfill.stream_trip_files(spark, data_dir, out_dir=out_dir)
+
+
+def test_fifty_batches_leave_a_bounded_number_of_versions_and_no_scratch(spark, messy_dir, tmp_path):
+    scratch = Path(urlparse(scratch_folder(spark, "probe")).path).parent
+    before = set(scratch.glob("*"))
+    job = ZoneHourDemand(TripData(spark, messy_dir), OutputFolder(spark, str(tmp_path)))
+    for batch in range(50):
+        job.add_batch(trips_frame(spark, [trip(datetime(2024, 6 if batch else 5, 3, 12))]), batch)
+    assert sorted(row.demand for row in job.current().collect()) == [1, 49]
+    assert [len(job.table.folder.children(name)) for name in ("data", "commits")] == [11, 10]
+    assert set(scratch.glob("*")) == before
 
 
 def test_a_running_job_sees_weather_that_was_reported_after_it_started(spark, tmp_path):

@@ -9,11 +9,14 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from fareloom import Study
-from fareloom.plans.loading import aggregate_trip_files, ingest_trip_files
+from fareloom.plans.loading import aggregate_trip_files, ingest_trip_files, trip_file_audit
+from fareloom.sources import text_lines
+from fareloom.sources.storage import Folder, materialize
+from fareloom.sources.tables import read_trips
 from fareloom.sources.text_lines import read_csv_lines
 from fareloom.sources.trip_files import MissingMonthError, split_fields
 from tests.messy_data import messy_files, messy_lines, numbered, write_csv_files, write_messy_tables
-from tests.support import assert_same_rows, evaluate, file_times, settings, sql_result
+from tests.support import assert_same_rows, evaluate, file_times, settings, sql_result, stopping_at
 
 JANUARY = "north/trips_2024-01.csv"
 
@@ -85,3 +88,27 @@ def test_files_aggregate_at_a_chosen_grain_and_range(spark, messy_dir):
     trips = sql_result("clean_delivered_trips", messy_dir).to_pylist()
     expected = Counter(trip["dropoff_zone"] for trip in trips if trip["file_month"] == 2)
     assert {row.dropoff_zone: row.total_ride_count for row in found} == expected
+
+
+def test_real_files_are_aggregated_and_audited_without_storing_their_lines(spark, tmp_path, monkeypatch):
+    files = messy_files() | {"odd/trips_2024-06.csv": ["remarks", "none", "remarks"]}
+    data_dir = write_messy_tables(tmp_path / "data", trip_lines=numbered(files))
+    csv_dir, stored = write_csv_files(tmp_path / "csv", files), []
+    monkeypatch.setattr(text_lines, "materialize", lambda *args: stored.append(materialize(*args)) or stored[-1])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        for job in (aggregate_trip_files, trip_file_audit):
+            assert_same_rows(job(spark, data_dir, csv_dir=csv_dir), sql_result(job.__name__, data_dir))
+    assert [table.count() for table in stored] == [len(files)] * 2
+
+
+def test_a_reload_that_stops_between_two_renames_loses_no_month(spark, messy_dir, tmp_path):
+    out = tmp_path / "out"
+    ingest_trip_files(spark, messy_dir, out_dir=str(out))
+    corrected = write_messy_tables(tmp_path / "data", trip_lines=numbered({JANUARY: messy_files()[JANUARY][:11]}))
+    with stopping_at(Folder, "rename", lambda folder, name, new_name: name.startswith("_loads")):
+        ingest_trip_files(spark, corrected, Study(months=(1, 1)), str(out))
+    assert read_trips(spark, str(out), months=(1, 1)).count() == 10
+
+    trips = ingest_trip_files(spark, messy_dir, Study(months=(2, 2)), str(out))
+    assert trips.where("file_month = 1").count() == 10
+    assert quarantine(spark, out).where("file_month = 1").isEmpty()

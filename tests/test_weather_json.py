@@ -21,6 +21,9 @@ def test_loading_in_any_order_in_batches_or_twice_gives_the_same_table(spark, me
         table = ingest_weather_json(spark, str(tmp_path / str(number)), str(tmp_path / "out"))
     assert_same_rows(table, sql_result("ingest_weather_json", messy_dir))
 
+    ingest_weather_json(spark, messy_dir, str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out/unreadable_payloads")).count() == 8
+
 
 def test_wind_is_interpolated_by_row_not_by_day(spark, messy_dir):
     days = station_wind_interpolation(spark, messy_dir).where("station = 'A'").orderBy("weather_date").collect()
