@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from fareloom.catalog import jobs
-from fareloom.ml.settings import FULL
 from fareloom.plans.data import TripData
 from fareloom.plans.loading import import_raw_files
 from fareloom.plans.trip_forecasts import score_lines
@@ -27,7 +26,7 @@ TRIP_STREAMS = {
 CSV_STREAM = "trip_files"
 
 # The options of 'run' that only some jobs take: the job's parameter and its flag.
-JOB_OPTIONS = {"csv_dir": "--csv", "seed": "--seed", "budget": "--full", "keys": "--keys", "zone": "--zone"}
+JOB_OPTIONS = {"csv_dir": "--csv", "seed": "--seed", "keys": "--keys", "zone": "--zone"}
 
 
 def month_range(text: str) -> MonthRange:
@@ -37,7 +36,7 @@ def month_range(text: str) -> MonthRange:
 
 
 def _study(args: argparse.Namespace) -> Study:
-    return Study(args.year, args.borough, args.months, args.cutoff, args.split_by_time, args.sample)
+    return Study(args.year, args.borough, args.months, args.cutoff, args.split_by_time, args.shards)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -92,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--months", type=month_range, help="monthly files to read, such as 1-3 (default: all)")
     study.add_argument("--cutoff", type=date.fromisoformat, default=Study.cutoff, help="first day of the test period")
     study.add_argument("--split-by-time", action="store_true", help="test route models after the cut-off")
-    study.add_argument("--sample", type=int, help="number of model trips to use (default: all)")
+    study.add_argument("--shards", type=int, help="parts to deal training rows into (default: by their number)")
 
     parser = argparse.ArgumentParser(prog="fareloom", description="Demand and fare analytics for cab trips.")
     commands = parser.add_subparsers(required=True)
@@ -103,7 +102,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="folder for the job's own outputs and its 'result' table")
     run.add_argument("--csv", dest="csv_dir", help="read trip CSV files from this folder")
     run.add_argument("--seed", type=int)
-    run.add_argument("--full", dest="budget", action="store_const", const=FULL, help="train full-size models")
     run.add_argument("--keys", nargs="+", help="columns to group by")
     run.add_argument("--zone", type=int, help="zone id whose test series to export")
     run.set_defaults(action=_run)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from fareloom.ml.base import TooFewRowsError
 from fareloom.ml.evaluation import scores
-from fareloom.ml.settings import Budget, Regressor
+from fareloom.ml.settings import Regressor
 from fareloom.ml.training import FittedModels, TrainingSet
 from fareloom.session import local_frame
 
@@ -29,10 +29,10 @@ class Comparison:
     targets: tuple[str, ...]
     models: Mapping[str, Regressor]
 
-    def fit(self, prepared: TrainingSet, seed: int, budget: Budget) -> FittedModels:
+    def fit(self, prepared: TrainingSet, seed: int) -> FittedModels:
         """Fit all entrants on the same prepared rows."""
         tasks = {column: (self.models[name], target) for column, (target, name) in self._entrants().items()}
-        return prepared.fit(tasks, seed, budget)
+        return prepared.fit(tasks, seed)
 
     def rank(self, scored: DataFrame) -> Standings:
         """Rank each target's entrants by their RMSE on scored test rows, ties by name, in one pass."""

@@ -13,9 +13,6 @@ from fareloom.session import local_frame
 # The categories are part of the model, so their number must not follow the size of the data.
 MAX_CATEGORIES = 1_000_000
 
-# Up to this many categories, trees split on sets of them. Beyond it they split on the code's size.
-MAX_TREE_LEVELS = 512
-
 
 def indicators(value: Column, categories: Mapping[str, object]) -> dict[str, Column]:
     """One-hot columns for categories that are known in advance, by column name."""
@@ -26,7 +23,7 @@ class CategoryModel(LearnedStage):
     """Adds each column's position among its sorted training values. Null counts as the commonest one.
 
     ``<column>_code`` is a plain number and -1 for a value unseen in training. ``<column>_level`` is for
-    Spark ML's trees and one-hot encoder: it is marked as nominal, and unseen values come after the last.
+    Spark ML's one-hot encoder: unseen values have a level after all others, which that encoder leaves as zeros.
     """
 
     def categories(self, column: str) -> list:
@@ -44,15 +41,15 @@ class CategoryModel(LearnedStage):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         for column, learned in self.learned.items():
-            size = len(learned["categories"])
+            unseen = max(len(learned["categories"]), 1)
             schema = f"_position int, _category {rows.schema[column].dataType.simpleString()}"
             positions = local_frame(rows.sparkSession, enumerate(learned["categories"]), schema)
             filled = rows.withColumn("_category", F.coalesce(column, F.lit(learned["commonest"])))
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": max(size, 1)}} if size <= MAX_TREE_LEVELS else {}
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": unseen + 1}}
             rows = join_lookup(filled, positions, "_category").select(
                 *rows.columns,
                 F.coalesce("_position", F.lit(-1)).alias(f"{column}_code"),
-                F.coalesce("_position", F.lit(size)).cast("double").alias(f"{column}_level", metadata=nominal),
+                F.coalesce("_position", F.lit(unseen)).cast("double").alias(f"{column}_level", metadata=nominal),
             )
         return rows
 

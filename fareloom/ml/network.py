@@ -30,18 +30,13 @@ from fareloom.sources.storage import Folder
 log = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(network_tasks)
 
-# A shard needs enough rows to make progress in an epoch, and few enough not to drift from the others.
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 15_000, 1_000_000
-
 # The most results that one task adds up.
 FAN_IN = 64
 
-_LABEL_SCALE = ("centre", "spread", "low", "high")
-
 
-def shard_count(spark: SparkSession, rows: int) -> int:
-    """One shard per core, as far as the bounds on a shard's size allow."""
-    return max(min(spark.sparkContext.defaultParallelism, rows // MIN_SHARD_ROWS), math.ceil(rows / MAX_SHARD_ROWS))
+def shard_count(rows: int) -> int:
+    """Shards grow in number and in size alike, with the square root of the rows: 8 for 160,000, 800 for 1.6 billion."""
+    return max(1, round(math.sqrt(rows) / 50))
 
 
 @dataclass(frozen=True)
@@ -113,7 +108,7 @@ class _Progress:
 
 
 class NetworkModel(LearnedStage):
-    """Adds a trained network's prediction, kept within the range of the training labels."""
+    """Adds a trained network's prediction."""
 
     def learning_curve(self, spark: SparkSession) -> DataFrame:
         """The errors after every epoch; ``is_best`` marks the one whose weights this model has."""
@@ -123,13 +118,13 @@ class NetworkModel(LearnedStage):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         layers, weights = Layers(tuple(self.learned["widths"])), _decode(self.learned["weights"]).astype(np.float64)
-        centre, spread, low, high = (self.learned[name] for name in _LABEL_SCALE)
+        centre, spread = self.learned["centre"], self.learned["spread"]
 
         @F.arrow_udf("double")
         def predict(vectors: pa.Array) -> pa.Array:
             outputs = layers.predict(weights, as_matrix(vectors, layers.widths[0], np.float64))
             # The last bits of a matrix product depend on a row's place in its batch. Equal rows must agree.
-            return pa.array(np.clip(centre + spread * outputs.round(7), low, high))
+            return pa.array(centre + spread * outputs.round(7))
 
         return rows.withColumn(self.learned["prediction"], predict(_unwrapped(self.learned["features"])))
 
@@ -148,9 +143,7 @@ class _Trainer:
     def first_epoch(self) -> _Progress:
         weights = self.layers.initial_weights(self.seed)
         untrained = _Progress(np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)]), 0, weights, [])
-        # If most labels are equal, absolute error settles on that value at once. Squared error starts it off.
-        warm_up = replace(self, settings=replace(self.settings, loss="squared"))
-        return warm_up._pass(untrained, scores=False, learns=True)[1]
+        return self._pass(untrained, scores=False, learns=True)[1]
 
     def next_epoch(self, progress: _Progress, may_continue: bool) -> _Progress:
         """Score the pending weights and, if training may continue, train the next ones in the same pass."""
@@ -169,9 +162,8 @@ class _Trainer:
         return replace(advanced, curve=curve, best_weights=progress.state[0] if is_best else progress.best_weights)
 
     def _pass(self, progress: _Progress, scores: bool, learns: bool) -> tuple[dict[str, float], _Progress]:
-        settings, shard_rows = self.settings, self.summary.train_rows / self.shard_count
-        batch_size = max(settings.batch_size, math.ceil(shard_rows / settings.max_steps))
-        descent = Descent(settings.learning_rate, batch_size, settings.loss, settings.l2, self.seed)
+        settings = self.settings
+        descent = Descent(settings.learning_rate, settings.batch_size, settings.loss, settings.l2, self.seed)
         task = ShardPass(self.layers, progress.state, progress.steps, scores, descent if learns else None)
         results, remaining = self.shards.mapInArrow(task.run, "sums binary"), self.shard_count
         while remaining > FAN_IN:
@@ -191,7 +183,8 @@ class NetworkRegressor(Estimator):
         holdout: A boolean column of rows to score after each epoch but never train on. Without it, a
             random share is held out if the settings stop on a holdout.
         progress: A folder for the state after each epoch. Fitting again resumes from the last one.
-        shards: The number of partitions, if the rows are in random order already.
+        shards: How many shards to train on; by default as many as ``shard_count`` gives.
+        is_shuffled: Whether the rows already lie in that many partitions, in random order.
     """
 
     def __init__(
@@ -204,6 +197,7 @@ class NetworkRegressor(Estimator):
         holdout: str | None = None,
         progress: Folder | None = None,
         shards: int | None = None,
+        is_shuffled: bool = False,
     ) -> None:
         super().__init__()
         self.settings = settings
@@ -214,15 +208,17 @@ class NetworkRegressor(Estimator):
         self.holdout = holdout
         self.progress = progress
         self.shards = shards
+        self.is_shuffled = is_shuffled
 
     def _fit(self, rows: DataFrame) -> NetworkModel:
         layers = Layers((rows.schema[self.features].metadata["ml_attr"]["num_attrs"], *self.settings.hidden, 1))
         examples = self._examples(rows)
         summary = self._summarize(examples)
-        examples = examples.withColumn("label", ((F.col("label") - summary.centre) / summary.spread).cast("float"))
-        count = self.shards or shard_count(rows.sparkSession, summary.train_rows)
+        standardized = (F.col("label") - summary.centre) / (summary.spread or 1.0)
+        examples = examples.withColumn("label", standardized.cast("float"))
+        count = self.shards or shard_count(summary.train_rows)
 
-        with cached(examples if self.shards else shuffled(examples, count, self.seed)) as shards:
+        with cached(examples if self.is_shuffled else shuffled(examples, count, self.seed)) as shards:
             trainer = _Trainer(self.settings, layers, shards, count, summary, self.seed)
             progress = _Progress.restore(self.progress) or trainer.first_epoch()
             while not is_finished(progress.curve, self.settings):
@@ -238,7 +234,8 @@ class NetworkRegressor(Estimator):
                 "prediction": self.prediction,
                 "widths": list(layers.widths),
                 "weights": _encode(progress.best_weights),
-                **{name: summary[name] for name in _LABEL_SCALE},
+                "centre": summary.centre,
+                "spread": summary.spread,
                 "curve": [astuple(epoch) for epoch in progress.curve],
                 "best_epoch": best_epoch(progress.curve, self.settings),
             }
@@ -256,10 +253,8 @@ class NetworkRegressor(Estimator):
         summary = examples.agg(
             F.count(trained).alias("train_rows"),
             F.count(held).alias("holdout_rows"),
-            F.min(trained).alias("low"),
-            F.max(trained).alias("high"),
             F.avg(trained).alias("centre"),
-            F.when(F.min(trained) < F.max(trained), F.stddev_pop(trained)).otherwise(1.0).alias("spread"),
+            F.when(F.min(trained) < F.max(trained), F.stddev_pop(trained)).otherwise(0.0).alias("spread"),
             F.when(F.min(held) < F.max(held), F.var_pop(held)).alias("holdout_variance"),
         ).first()
         if not summary.train_rows:

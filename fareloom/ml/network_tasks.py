@@ -26,10 +26,10 @@ class Layers:
     widths: tuple[int, ...]
 
     def initial_weights(self, seed: int) -> np.ndarray:
-        """Glorot-uniform hidden layers and a zero output layer, so training starts from the mean label."""
+        """Glorot-uniform weights and zero biases."""
         chance = np.random.default_rng(seed)
         weights = np.zeros(sum((inputs + 1) * outputs for inputs, outputs in pairwise(self.widths)), np.float32)
-        for matrix, _ in self._unpack(weights)[:-1]:
+        for matrix, _ in self._unpack(weights):
             matrix[:] = chance.uniform(-1, 1, matrix.shape) * np.sqrt(6 / sum(matrix.shape))
         return weights
 

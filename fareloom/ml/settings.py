@@ -1,7 +1,7 @@
-"""The settings of the four kinds of regression model, and a budget that makes them lighter."""
+"""The settings of the four kinds of regression model."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Literal
 
 # The deepest tree that Spark ML grows; it stands for "no limit".
@@ -49,8 +49,7 @@ class Network:
     """A ReLU network trained with Adam.
 
     Attributes:
-        loss: The error to minimize. The first epoch always minimizes the squared one.
-        max_steps: Batches grow if a task would otherwise take more steps than this in an epoch.
+        loss: The error to minimize.
         stop_on: What must improve by ``tolerance`` at least once in ``patience`` epochs: 'holdout', the
             R² of ``holdout_share`` of the rows set aside, or 'loss', half the training MSE. The best
             epoch's weights are kept. With None, all epochs run and the last is kept.
@@ -60,7 +59,6 @@ class Network:
     max_epochs: int = 200
     learning_rate: float = 0.001
     batch_size: int = 200
-    max_steps: float = math.inf
     l2: float = 0.0001
     loss: Literal["squared", "absolute"] = "squared"
     stop_on: Literal["holdout", "loss"] | None = "loss"
@@ -70,59 +68,3 @@ class Network:
 
 
 Regressor = Linear | Forest | Boosting | Network
-
-
-@dataclass(frozen=True)
-class Budget:
-    """Limits on the size of models. It never limits the rows that they are trained on.
-
-    All are upper limits but ``boosted_leaf``, the fewest rows per leaf: long steps overfit small leaves.
-    """
-
-    forest_trees: float = math.inf
-    forest_depth: float = math.inf
-    boosted_trees: float = math.inf
-    boosted_depth: float = math.inf
-    boosted_leaf: int = 1
-    epochs: float = math.inf
-    epoch_steps: float = math.inf
-    search_trees: float = math.inf
-    search_depth: float = math.inf
-
-    def trim(self, model: Regressor) -> Regressor:
-        """A model within the budget. With fewer steps to take, boosting and networks take longer ones."""
-        match model:
-            case Forest():
-                trees, depth = min(model.n_trees, self.forest_trees), min(model.max_depth, self.forest_depth)
-                return replace(model, n_trees=trees, max_depth=depth)
-            case Boosting():
-                trees, depth = min(model.n_trees, self.boosted_trees), min(model.max_depth, self.boosted_depth)
-                rate = _raised(model.learning_rate, model.n_trees / trees, ceiling=0.5)
-                leaf = max(model.min_leaf, self.boosted_leaf)
-                return replace(model, n_trees=trees, max_depth=depth, learning_rate=rate, min_leaf=leaf)
-            case Network():
-                epochs, steps = min(model.max_epochs, self.epochs), min(model.max_steps, self.epoch_steps)
-                rate = _raised(model.learning_rate, model.max_epochs / epochs, ceiling=0.005)
-                return replace(model, max_epochs=epochs, max_steps=steps, learning_rate=rate)
-        return model
-
-
-def _raised(rate: float, factor: float, ceiling: float) -> float:
-    return max(rate, min(rate * factor, ceiling))
-
-
-# Models exactly as their settings say. Each level of each boosted tree is a pass over the data.
-FULL = Budget()
-
-# A few dozen passes per model instead of thousands, for most of the accuracy.
-QUICK = Budget(
-    forest_trees=5,
-    forest_depth=8,
-    boosted_trees=8,
-    boosted_depth=5,
-    boosted_leaf=50,
-    epochs=5,
-    epoch_steps=400,
-    search_trees=4,
-    search_depth=6,
-)

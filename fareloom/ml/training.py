@@ -1,25 +1,33 @@
 """Fitting feature preparation and models as one unit."""
 
 import logging
+import math
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 from typing import Literal
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.feature import MaxAbsScaler, OneHotEncoder, SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import (
+    MaxAbsScaler,
+    OneHotEncoder,
+    SQLTransformer,
+    StandardScaler,
+    VectorAssembler,
+    VectorSlicer,
+)
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import is_finite
 from fareloom.ml.base import TooFewRowsError
-from fareloom.ml.encoding import CategoryEncoder
+from fareloom.ml.encoding import CategoryEncoder, CategoryModel
 from fareloom.ml.imputing import FiniteImputer
 from fareloom.ml.network import NetworkRegressor, shard_count
-from fareloom.ml.settings import FULL, Boosting, Budget, Forest, Linear, Regressor
-from fareloom.ml.spikes import SpikeCap
+from fareloom.ml.settings import Boosting, Forest, Linear, Regressor
 from fareloom.operators.sampling import shuffled
 from fareloom.session import cached, concurrently
 
@@ -39,11 +47,10 @@ class Features:
     Attributes:
         numbers: Numeric columns.
         incomplete: Those of the numbers that can be missing; they take their training median.
-        ordinal: Categories that linear models and networks see as one code in sorted order.
-        one_hot: Categories that they see as a sparse indicator each, all zeros for an unseen value.
-        scaling: How their input is scaled. Trees need no scaling and split on categories directly.
+        ordinal: Categories that every model sees as one code in sorted order, -1 for an unseen value.
+        one_hot: Categories that every model sees as a sparse indicator each, all zeros for an unseen value.
+        scaling: How the input of linear models and networks is scaled. Trees need no scaling.
         derived: Estimators whose models add some of the numbers.
-        spiky: A label that is a count, and then its lags among the numbers. Models see their spikes capped.
     """
 
     numbers: tuple[str, ...]
@@ -52,58 +59,77 @@ class Features:
     one_hot: tuple[str, ...] = ()
     scaling: Literal["standard", "max_abs"] = "standard"
     derived: tuple[Estimator, ...] = ()
-    spiky: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
         """The features in the order of the vectors."""
         return [*self.numbers, *self.ordinal, *self.one_hot]
 
-    def source(self, name: str) -> str:
-        """The prepared column from which models read a number or a label."""
-        return f"{name}_capped" if name in self.spiky else name
+    def fit(self, rows: DataFrame, models: Collection[Regressor], labels: Sequence[str] = ()) -> "Preparation":
+        """Learn the steps from a table to the vectors that some models read.
 
-    def fit(self, train: DataFrame, models: Collection[Regressor]) -> "Preparation":
-        """Learn the steps from a table to the vectors that some models read."""
+        No model can be fitted to an infinite value. Rows without finite ``labels`` are left out, infinite
+        features count as missing, and the result says how often either happened.
+        """
+        train = rows.where(has_labels(labels))
         learners = list(self.derived)
         floats = [name for name, kind in train.dtypes if kind == "double" and name in self.numbers]
         if floats or self.incomplete:
             learners.append(FiniteImputer(floats, by_median=self.incomplete))
         if self.ordinal or self.one_hot:
             learners.append(CategoryEncoder([*self.ordinal, *self.one_hot]))
-        if self.spiky:
-            learners.append(SpikeCap(self.spiky))
-        size, *learned = concurrently(train.sparkSession, [train.count, *(partial(e.fit, train) for e in learners)])
+        tests = [has_labels(labels), ~has_labels(labels), *(F.abs(name) == math.inf for name in floats)]
+        census = rows.agg(*map(F.count_if, tests)).first
+        counts, *learned = concurrently(train.sparkSession, [census, *(partial(e.fit, train) for e in learners)])
+        size, unlabelled, *infinities = counts
         if not size:
             raise TooFewRowsError("there are no training rows")
+        infinite_values = {name: count for name, count in zip(floats, infinities) if count}
+        if unlabelled:
+            log.warning("%d training rows have no finite %s and are not fitted", unlabelled, " or ".join(labels))
+        if infinite_values:
+            log.warning("infinite values are filled like missing ones: %s", infinite_values)
+
+        steps = self._vector_steps()
+        if not all(isinstance(model, Forest | Boosting) for model in models):
+            steps.append(self._scaler())
+        return Preparation(self, Pipeline(stages=[*learned, *steps]).fit(train), size, unlabelled, infinite_values)
+
+    def _vector_steps(self) -> list:
+        levels, indicators = ([f"{name}_{suffix}" for name in self.one_hot] for suffix in ("level", "one_hot"))
+        columns = [*self.numbers, *(f"{name}_code" for name in self.ordinal), *indicators]
+        encoders = [OneHotEncoder(inputCols=levels, outputCols=indicators)] if levels else []
+        return [*encoders, VectorAssembler(inputCols=columns, outputCol=TREE_INPUT)]
 
-        is_tree = [isinstance(model, Forest | Boosting) for model in models]
-        vectors = ([] if all(is_tree) else self._scaled_steps()) + (self._tree_steps() if any(is_tree) else [])
-        return Preparation(self, Pipeline(stages=[*learned, *vectors]).fit(train), size)
+    def _scaler(self) -> Estimator:
+        columns = {"inputCol": TREE_INPUT, "outputCol": SCALED_INPUT}
+        # Centring would fill in the zeros of sparse vectors; the model's intercept or biases absorb the mean.
+        is_dense = not self.one_hot
+        return MaxAbsScaler(**columns) if self.scaling == "max_abs" else StandardScaler(**columns, withMean=is_dense)
 
-    def _tree_steps(self) -> list:
-        levels = [f"{name}_level" for name in (*self.ordinal, *self.one_hot)]
-        return [VectorAssembler(inputCols=[*map(self.source, self.numbers), *levels], outputCol=TREE_INPUT)]
 
-    def _scaled_steps(self) -> list:
-        numbers = [*map(self.source, self.numbers), *(f"{name}_code" for name in self.ordinal)]
-        levels, indicators = ([f"{name}_{suffix}" for name in self.one_hot] for suffix in ("level", "one_hot"))
-        steps = [OneHotEncoder(inputCols=levels, outputCols=indicators, handleInvalid="keep")] if levels else []
-        steps.append(VectorAssembler(inputCols=[*numbers, *indicators], outputCol="unscaled_features"))
-        columns = {"inputCol": "unscaled_features", "outputCol": SCALED_INPUT}
-        if self.scaling == "max_abs":
-            return [*steps, MaxAbsScaler(**columns)]
-        # Centring would fill in the zeros of sparse vectors; the model's intercept or biases absorb the mean.
-        return [*steps, StandardScaler(**columns, withMean=not indicators)]
+def has_labels(labels: Sequence[str]) -> Column:
+    """Whether all of a row's labels are finite numbers."""
+    return reduce(and_, (is_finite(label).eqNullSafe(True) for label in labels), F.lit(True))
 
 
 @dataclass(frozen=True)
 class Preparation:
-    """Features, the steps that were learned for them, and the number of rows they were learned from."""
+    """Features, the steps that were learned for them, and what the rows they were learned from were like."""
 
     features: Features
     steps: PipelineModel
     train_rows: int
+    unlabelled_rows: int
+    infinite_values: Mapping[str, int]
+
+    def feature_of_slot(self) -> list[str]:
+        """The feature behind each position of the vectors."""
+        names = [*self.features.numbers, *self.features.ordinal]
+        for encoder in (stage for stage in self.steps.stages if isinstance(stage, CategoryModel)):
+            for name in self.features.one_hot:
+                names += [name] * max(len(encoder.categories(name)), 1)
+        return names
 
 
 @dataclass(frozen=True)
@@ -125,20 +151,19 @@ class FittedModels:
     def importances(self, prediction: str) -> dict[str, float]:
         """Each feature's share of a tree model's error reduction. Other kinds of model have none."""
         shares = getattr(self.models[prediction], "featureImportances", None)
-        return {} if shares is None else dict(zip(self.preparation.features.names, shares.toArray().tolist()))
+        totals: dict[str, float] = {}
+        for name, share in zip(self.preparation.feature_of_slot(), () if shares is None else shares.toArray().tolist()):
+            totals[name] = totals.get(name, 0.0) + share
+        return totals
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Prepared, cached training rows on which any number of models can be fitted.
-
-    Attributes:
-        shards: The number of partitions if the rows were shuffled into random order, else None.
-    """
+    """Prepared, cached training rows, in random order over ``shards`` partitions, for any number of models."""
 
     preparation: Preparation
     rows: DataFrame
-    shards: int | None
+    shards: int
 
     def estimator(self, model: Regressor, label: str, prediction: str, seed: int) -> Estimator:
         """The Spark ML estimator for some settings."""
@@ -166,47 +191,56 @@ class TrainingSet:
                     minInstancesPerNode=model.min_leaf,
                     minInfoGain=model.min_gain / self.preparation.train_rows,
                 )
-        return NetworkRegressor(model, SCALED_INPUT, label, prediction, seed, shards=self.shards)
+        return NetworkRegressor(model, SCALED_INPUT, label, prediction, seed, shards=self.shards, is_shuffled=True)
 
-    def fit(self, tasks: Mapping[str, tuple[Regressor, str]], seed: int, budget: Budget = FULL) -> FittedModels:
+    def fit(self, tasks: Mapping[str, tuple[Regressor, str]], seed: int) -> FittedModels:
         """Fit models side by side. ``tasks`` maps each prediction column to settings and a label."""
         fits = []
         for prediction, (model, label) in tasks.items():
-            affordable = budget.trim(model)
-            log.info("fitting %s on %d rows: %s", prediction, self.preparation.train_rows, affordable)
-            fits.append(partial(self.estimator(affordable, label, prediction, seed).fit, self.rows))
+            log.info("fitting %s on %d rows: %s", prediction, self.preparation.train_rows, model)
+            fits.append(partial(self.estimator(model, label, prediction, seed).fit, self.rows))
         return FittedModels(self.preparation, dict(zip(tasks, concurrently(self.rows.sparkSession, fits))))
 
+    def fit_without(self, features: Collection[str], model: Forest, label: str, prediction: str, seed: int) -> Model:
+        """Fit a forest that sees none of the named features, in training or later."""
+        slots = [slot for slot, name in enumerate(self.preparation.feature_of_slot()) if name not in features]
+        slicer = VectorSlicer(inputCol=TREE_INPUT, outputCol=f"{prediction}_features", indices=slots)
+        forest = self.estimator(model, label, prediction, seed).setFeaturesCol(slicer.getOutputCol())
+        return Pipeline(stages=[slicer, forest]).fit(self.rows)
+
     def _tree_params(self, model: Forest | Boosting, seed: int) -> dict[str, object]:
-        categories = self.rows.schema[TREE_INPUT].metadata["ml_attr"]["attrs"].get("nominal", [])
-        bins = max([TREE_BINS, *(category["num_vals"] for category in categories)])
-        return {"featuresCol": TREE_INPUT, "maxDepth": model.max_depth, "maxBins": bins, "seed": seed}
+        return {"featuresCol": TREE_INPUT, "maxDepth": model.max_depth, "maxBins": TREE_BINS, "seed": seed}
 
 
 @contextmanager
 def training_set(
-    train: DataFrame, features: Features, labels: Sequence[str], models: Collection[Regressor]
+    train: DataFrame,
+    features: Features,
+    labels: Sequence[str],
+    models: Collection[Regressor],
+    seed: int,
+    shards: int | None = None,
 ) -> Iterator[TrainingSet]:
     """Fit the preparation that some models need, and keep its result cached while they are fitted.
 
-    Rows without a finite label teach nothing and are left out of training. They can still be scored.
+    The rows are dealt at random into ``shards``, by default as many as ``shard_count`` gives.
     """
-    for label in labels:
-        train = train.where(is_finite(label))
-    preparation = features.fit(train, models)
-    prepared = preparation.steps.transform(train)
+    preparation = features.fit(train, models, labels)
+    prepared = preparation.steps.transform(train.where(has_labels(labels)))
     vectors = [name for name in (TREE_INPUT, SCALED_INPUT) if name in prepared.columns]
-    rows = prepared.select(*vectors, *(F.col(features.source(label)).alias(label) for label in labels))
-    # Training makes many passes. A scan of many tasks is even already; a short one is worth evening out.
-    shards = shard_count(train.sparkSession, preparation.train_rows)
-    is_short = shards <= train.sparkSession.sparkContext.defaultParallelism
-    with cached(shuffled(rows, shards, seed=0) if is_short else rows) as even_rows:
-        yield TrainingSet(preparation, even_rows, shards if is_short else None)
+    shards = shards or shard_count(preparation.train_rows)
+    with cached(shuffled(prepared.select(*vectors, *labels), shards, seed)) as rows:
+        yield TrainingSet(preparation, rows, shards)
 
 
 def fit_models(
-    train: DataFrame, features: Features, label: str, models: Mapping[str, Regressor], seed: int, budget: Budget = FULL
+    train: DataFrame,
+    features: Features,
+    label: str,
+    models: Mapping[str, Regressor],
+    seed: int,
+    shards: int | None = None,
 ) -> FittedModels:
     """Fit one preparation and a model per prediction column, all from the training rows alone."""
-    with training_set(train, features, [label], models.values()) as prepared:
-        return prepared.fit({name: (model, label) for name, model in models.items()}, seed, budget)
+    with training_set(train, features, [label], models.values(), seed, shards) as prepared:
+        return prepared.fit({name: (model, label) for name, model in models.items()}, seed)

@@ -46,6 +46,18 @@ def with_clock_lags(
     return rows.withColumn("_period", period).withColumns(lagged).drop("_period")
 
 
+def with_last_observed_total(rows: DataFrame, series: Sequence[str], period: str, source: str, target: str) -> DataFrame:
+    """Add the total of the series' latest earlier period with rows, or 0. The table may be finer than the period."""
+    history = Window.partitionBy(*series).orderBy(period)
+    same_period = history.rangeBetween(Window.currentRow, Window.currentRow)
+    handed_on = F.when(F.lag(period).over(history) < F.col(period), F.lag(target).over(history))
+    return (
+        rows.withColumn(target, F.sum(source).over(same_period))
+        .withColumn(target, handed_on)
+        .withColumn(target, F.coalesce(F.max(target).over(same_period), F.lit(0)))
+    )
+
+
 def interpolate(rows: DataFrame, series: Sequence[str], order: str, source: str, target: str) -> DataFrame:
     """Fill nulls on the straight line between their nearest known neighbours, by row position.
 

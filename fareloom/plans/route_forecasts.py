@@ -1,8 +1,7 @@
 """Predicting the rides and the mean fare of route periods.
 
 Cells are split at random into training, validation and test sets. Each job returns every cell with its
-predictions, and leaves metrics, residuals and the test predictions in its output folder. The model
-settings are the full-size ones; the default ``budget`` trims them, and ``FULL`` does not.
+predictions, and leaves metrics, residuals and the test predictions in its output folder.
 """
 
 from collections.abc import Mapping
@@ -12,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.labels import route_label
-from fareloom.ml.evaluation import error_metrics
+from fareloom.ml.base import TooFewRowsError
+from fareloom.ml.evaluation import error_metrics, scores
 from fareloom.ml.network import NetworkRegressor
 from fareloom.ml.scaling import LogLabelScaler
-from fareloom.ml.settings import QUICK, Boosting, Budget, Forest, Linear, Network, Regressor
+from fareloom.ml.settings import Boosting, Forest, Linear, Network, Regressor
 from fareloom.ml.training import SCALED_INPUT, Features, fit_models
 from fareloom.operators.cells import ROUTE, ROUTE_PERIOD, trip_totals, with_yesterday
 from fareloom.operators.context import COMMON_FLAGS, CORE_WEATHER
@@ -44,6 +44,8 @@ from fareloom.sources.output import OutputFolder
 from fareloom.sources.storage import materialize
 from fareloom.study import Study
 
+YESTERDAY = "pred_yesterday"
+
 DEMAND_FOREST = Forest(n_trees=75, max_depth=25, min_leaf=2)
 DEMAND_BOOSTING = Boosting(n_trees=1000, learning_rate=0.01, min_leaf=20)
 DEMAND_MODELS = {
@@ -90,28 +92,24 @@ class RouteTask:
         models: Mapping[str, Regressor],
         out: OutputFolder,
         seed: int,
-        budget: Budget,
         save_model: bool = False,
     ) -> DataFrame:
         """Split the cells, fit on the training ones, then score and publish all."""
         examples = data.split_cells(cells, ROUTE_PERIOD, seed).withColumn(ACTUAL, F.col(self.label).cast("double"))
-        fitted = fit_models(in_split(examples, TRAIN), self.features, ACTUAL, models, seed, budget)
+        fitted = fit_models(in_split(examples, TRAIN), self.features, ACTUAL, models, seed, data.study.training_shards)
         return publish_forecast(out, fitted, examples, self.kept, top_features=self.top_features, save_model=save_model)
 
 
 _CALENDAR = (*WEEKDAY_COLUMNS, *BAND_COLUMNS, "pickup_month")
 _KIND_OF_DAY = (*_CALENDAR, *CORE_WEATHER, "is_holiday")
-_RIDES = (ACTUAL, "lag_demand")
 
 
 def _wide_features(flags: tuple[str, ...]) -> Features:
     weather, names = (*WIDE_WEATHER, *flags), ("pickup_zone", "route", "holiday")
-    return Features((*_CALENDAR, *weather, "lag_demand"), weather, ordinal=names, spiky=_RIDES)
+    return Features((*_CALENDAR, *weather, "lag_demand"), weather, ordinal=names)
 
 
-DEMAND = RouteTask(
-    "total_ride_count", Features((*_KIND_OF_DAY, "lag_demand"), CORE_WEATHER, ordinal=ROUTE, spiky=_RIDES)
-)
+DEMAND = RouteTask("total_ride_count", Features((*_KIND_OF_DAY, "lag_demand"), CORE_WEATHER, ordinal=ROUTE))
 BUSY_DEMAND = replace(DEMAND, kept=(*ROUTE_PERIOD, "min_rides", "lag_demand"))
 FARE = RouteTask(
     "avg_fare_amount", Features((*_KIND_OF_DAY, *ROUTE_LAGS), CORE_WEATHER, ordinal=ROUTE, scaling="max_abs")
@@ -139,11 +137,10 @@ def route_demand_forecast(
     out_dir: str | None = None,
     seed: int = SPLIT_SEED,
     models: Mapping[str, Regressor] = DEMAND_MODELS,
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """From raw trips to the rides of each route period by a forest, a network and boosted trees."""
     data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "route_demand_forecast")
-    return DEMAND.run(data, route_inputs(data, data.route_cells), models, out, seed, budget)
+    return DEMAND.run(data, route_inputs(data, data.route_cells), models, out, seed)
 
 
 @no_rows_without_training(
@@ -156,11 +153,10 @@ def route_fare_forecast(
     out_dir: str | None = None,
     seed: int = SPLIT_SEED,
     models: Mapping[str, Regressor] = FARE_MODELS,
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """From raw trips to the mean fare of each route period by a linear model, a network and boosted trees."""
     data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "route_fare_forecast")
-    return FARE.run(data, route_inputs(data, data.route_cells), models, out, seed, budget)
+    return FARE.run(data, route_inputs(data, data.route_cells), models, out, seed)
 
 
 @no_rows_without_training(f"{_CELL}, min_rides bigint, lag_demand bigint, {_SCORED}")
@@ -171,7 +167,6 @@ def busy_route_demand_forecast(
     out_dir: str | None = None,
     seed: int = SPLIT_SEED,
     model: Regressor = DEMAND_BOOSTING,
-    budget: Budget = QUICK,
     min_rides: int = 80,
     min_cells: int = 1000,
 ) -> DataFrame:
@@ -185,7 +180,7 @@ def busy_route_demand_forecast(
     found, smallest = largest.agg(F.count("*"), F.min("total_ride_count")).first()
     threshold = min(min_rides, smallest) if found == min_cells else 1
     busy = cells.withColumn("min_rides", F.lit(threshold).cast("long")).where("total_ride_count >= min_rides")
-    return BUSY_DEMAND.run(data, busy, {PREDICTED: model}, out, seed, budget)
+    return BUSY_DEMAND.run(data, busy, {PREDICTED: model}, out, seed)
 
 
 @no_rows_without_training(f"{_CELL}, {_SCORED}")
@@ -196,11 +191,10 @@ def wide_demand_forest(
     out_dir: str | None = None,
     seed: int = SPLIT_SEED,
     model: Regressor = DEMAND_FOREST,
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """Demand on the wide route table by a random forest, which is saved with its encodings as ``model``."""
     data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "wide_demand_forest")
-    return WIDE_DEMAND.run(data, wide_route_inputs(data), {PREDICTED: model}, out, seed, budget, save_model=True)
+    return WIDE_DEMAND.run(data, wide_route_inputs(data), {PREDICTED: model}, out, seed, save_model=True)
 
 
 @no_rows_without_training(f"{_CELL}, {_SCORED}")
@@ -211,11 +205,10 @@ def wide_demand_deep_boosting(
     out_dir: str | None = None,
     seed: int = SPLIT_SEED,
     model: Regressor = DEEP_BOOSTING,
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """Demand on the wide route table by deep boosted trees."""
     data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "wide_demand_deep_boosting")
-    return WIDE_DEMAND.run(data, wide_route_inputs(data), {PREDICTED: model}, out, seed, budget)
+    return WIDE_DEMAND.run(data, wide_route_inputs(data), {PREDICTED: model}, out, seed)
 
 
 @no_rows_without_training(f"{_CELL}, {_SCORED}")
@@ -226,11 +219,10 @@ def wide_demand_leaf_boosting(
     out_dir: str | None = None,
     seed: int = SPLIT_SEED,
     model: Regressor = DEMAND_BOOSTING,
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """Demand on the wide route table, with every weather flag, by many small boosted trees."""
     data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "wide_demand_leaf_boosting")
-    return WIDE_DEMAND_ALL_FLAGS.run(data, wide_route_inputs(data), {PREDICTED: model}, out, seed, budget)
+    return WIDE_DEMAND_ALL_FLAGS.run(data, wide_route_inputs(data), {PREDICTED: model}, out, seed)
 
 
 @no_rows_without_training(f"{_CELL}, {_SCORED}")
@@ -241,11 +233,10 @@ def wide_demand_network(
     out_dir: str | None = None,
     seed: int = SPLIT_SEED,
     model: Regressor = WIDE_NETWORK,
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """Demand on the wide route table, with every weather flag, by a neural network."""
     data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "wide_demand_network")
-    return WIDE_DEMAND_ALL_FLAGS.run(data, wide_route_inputs(data), {PREDICTED: model}, out, seed, budget)
+    return WIDE_DEMAND_ALL_FLAGS.run(data, wide_route_inputs(data), {PREDICTED: model}, out, seed)
 
 
 @no_rows_without_training(f"pickup_date date, pickup_zone string, dropoff_zone string, vendor_name string, {_SCORED}")
@@ -256,7 +247,6 @@ def vendor_demand_deep_network(
     out_dir: str | None = None,
     seed: int = SPLIT_SEED,
     model: Network = DEEP_NETWORK,
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """Daily rides per route and meter provider, by a deep network that learns on a log scale.
 
@@ -272,7 +262,9 @@ def vendor_demand_deep_network(
     train = in_split(cells, TRAIN)
     label_scale = LogLabelScaler(ACTUAL).fit(train)
     prepared = VENDOR_FEATURES.fit(train, [model]).steps.transform(label_scale.transform(cells))
-    trainer = NetworkRegressor(budget.trim(model), SCALED_INPUT, "label_z", seed=seed, holdout="validates")
+    trainer = NetworkRegressor(
+        model, SCALED_INPUT, "label_z", seed=seed, holdout="validates", shards=study.training_shards
+    )
     network = trainer.fit(in_split(prepared, TRAIN, VALIDATION).withColumn("validates", F.col("split") == VALIDATION))
 
     in_rides = label_scale.restore(F.col("prediction")).alias(PREDICTED)
@@ -284,6 +276,42 @@ def vendor_demand_deep_network(
     return publish_predictions(out, scored, [PREDICTED], reports)
 
 
+def route_demand_future_test(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = Study(),
+    out_dir: str | None = None,
+    seed: int = SPLIT_SEED,
+    model: Regressor = DEMAND_BOOSTING,
+) -> DataFrame:
+    """The route demand model trained before the cut-off and scored after it, beside 'same as yesterday'.
+
+    It returns the test cells, whose ``y_pred`` is null if there was nothing to train on. It exports the size and
+    span of both ``splits``, and the ``metrics`` of both forecasts over the same cells.
+    """
+    data, out = TripData(spark, data_dir, study), OutputFolder.for_job(spark, out_dir, "route_demand_future_test")
+    cells = temporal_split(route_inputs(data, data.route_cells), "pickup_date", study.cutoff).withColumns(
+        {ACTUAL: F.col(DEMAND.label).cast("double"), YESTERDAY: F.col("lag_demand").cast("double")}
+    )
+    test = in_split(cells, TEST)
+    try:
+        train = in_split(cells, TRAIN)
+        fitted = fit_models(train, DEMAND.features, ACTUAL, {PREDICTED: model}, seed, study.training_shards)
+        scored, train_cells = fitted.pipeline().transform(test), fitted.preparation.train_rows
+    except TooFewRowsError:
+        scored, train_cells = test.withColumn(PREDICTED, F.lit(None).cast("double")), 0
+
+    size = F.lit(train_cells).cast("long").alias("train_cells")
+    predictions = out.write_table("predictions", scored.select(*ROUTE_PERIOD, size, ACTUAL, YESTERDAY, PREDICTED))
+    splits = cells.groupBy("split").agg(
+        F.count("*").alias("cell_count"),
+        F.min("pickup_date").alias("first_date"),
+        F.max("pickup_date").alias("last_date"),
+    )
+    out.write_reports({"splits": splits, "metrics": scores(predictions, {PREDICTED: ACTUAL, YESTERDAY: ACTUAL})})
+    return predictions
+
+
 def lag_baseline_metrics(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The errors of 'same as yesterday' for route demand and fare: the yardstick for trained models."""
     cells = temporal_split(with_yesterday(TripData(spark, data_dir, study).route_cells), "pickup_date", study.cutoff)

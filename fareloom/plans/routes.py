@@ -1,5 +1,7 @@
 """The route tables, their lags, and reports on routes and pickup zones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,13 @@ from fareloom.functions import clock
 from fareloom.operators import cells
 from fareloom.operators.cells import HOUR_SLOT, ROUTE, ROUTE_PERIOD
 from fareloom.operators.context import CORE_WEATHER
+from fareloom.operators.series import with_last_observed_total
 from fareloom.plans.data import TripData
 from fareloom.reports import places
 from fareloom.study import Study
 
+LABELLED_GRAIN = ("pickup_date", "time_of_day", "route", "service_route", "vendor_name", "rate_name")
+
 
 def route_period_cells(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Rides, fare and distance by date, time band and route, with the day's weather and holiday."""
@@ -29,6 +34,24 @@ def wide_route_cells(spark: SparkSession, data_dir: str, study: Study = Study())
     return TripData(spark, data_dir, study).wide_table
 
 
+def aggregate_labelled_trips(
+    spark: SparkSession, data_dir: str, study: Study = Study(), keys: Sequence[str] = LABELLED_GRAIN
+) -> DataFrame:
+    """Rides and mean fare by true route, provider, tariff or any other columns of a labelled trip.
+
+    Trips with a null among the ``keys`` drop out. If the keys include the date, its wide weather and its day of
+    note are added. If they also include the band and the route, as ``route`` or as both zones, so is
+    ``lag_demand``: the rides of that route and band on its previous date with any.
+    """
+    data = TripData(spark, data_dir, study)
+    groups = cells.aggregate_trips(data.labelled_trips.dropna(subset=list(keys)), keys)
+    groups = groups.select(*keys, "total_ride_count", "avg_fare_amount")
+    series = ["route", "time_of_day"] if "route" in keys else cells.ROUTE_BAND
+    if {"pickup_date", *series} <= set(keys):
+        groups = with_last_observed_total(groups, series, "pickup_date", "total_ride_count", "lag_demand")
+    return data.with_wide_context(groups) if "pickup_date" in keys else groups
+
+
 def route_calendar_lags(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Every route period with the rides, fare and distance of exactly one day earlier, or 0."""
     lagged = cells.with_yesterday(TripData(spark, data_dir, study).route_cells)

@@ -4,21 +4,23 @@ A folder serves one set of settings. The input files themselves are not compared
 for reports and models when they change.
 """
 
+import logging
 from collections.abc import Mapping
 from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.ml.base import TooFewRowsError
 from fareloom.ml.evaluation import scores
-from fareloom.ml.settings import QUICK, Budget, Regressor
+from fareloom.ml.settings import Regressor
 from fareloom.operators import cells
 from fareloom.operators.cells import HOUR_SLOT, ROUTE_PERIOD, TRIP_TOTALS
 from fareloom.operators.sampling import SPLIT_SEED, TEST, in_split
 from fareloom.operators.zones import on_named_routes
 from fareloom.plans.data import TripData
 from fareloom.plans.features import route_inputs
-from fareloom.plans.forecasting import ACTUAL, no_rows_without_training
+from fareloom.plans.forecasting import ACTUAL
 from fareloom.plans.route_forecasts import DEMAND, DEMAND_MODELS, FARE, FARE_MODELS, RouteTask
 from fareloom.reports import daily, periods, places
 from fareloom.session import concurrently, local_frame
@@ -30,6 +32,8 @@ from fareloom.sources.tables import LOADED_LINES, LOADED_TRIPS
 from fareloom.sources.trip_files import load_months, parse_lines
 from fareloom.study import Study
 
+log = logging.getLogger(__name__)
+
 
 def monthly_cell_merge(
     spark: SparkSession, data_dir: str, study: Study = Study(), out_dir: str | None = None
@@ -105,7 +109,6 @@ def yearly_report_run(
     return _row_counts(spark, _store_reports(data, routes, slots, out), "report")
 
 
-@no_rows_without_training("stage string, output string, row_count bigint, mae double, rmse double, r2 double")
 def full_year_run(
     spark: SparkSession,
     data_dir: str,
@@ -113,15 +116,17 @@ def full_year_run(
     out_dir: str | None = None,
     csv_dir: str | None = None,
     seed: int = SPLIT_SEED,
-    budget: Budget = QUICK,
+    demand_models: Mapping[str, Regressor] = DEMAND_MODELS,
+    fare_models: Mapping[str, Regressor] = FARE_MODELS,
 ) -> DataFrame:
     """From monthly CSV files to all reports, three demand models, three fare models and their predictions.
 
-    It returns a row per stored table with its size, and a row per model with its test scores.
+    It returns a row per stored table with its size, and a row per model with its test scores. Models
+    with nothing to train on have no rows.
     """
     delivered = TripData(spark, data_dir, study)
     out = OutputFolder.for_job(spark, out_dir, "full_year_run")
-    out.reserve_for(data_dir, csv_dir, study, seed, budget)
+    out.reserve_for(data_dir, csv_dir, study, seed, demand_models, fare_models)
     out.once(LOADED_LINES, lambda: load_months(parse_lines(delivered.delivered_lines(csv_dir)), out))
     data = delivered.with_trips(out.read_table(LOADED_TRIPS, TRIPS))
     routes, slots = _base_cells(data, out.subfolder("cells"))
@@ -133,12 +138,17 @@ def full_year_run(
     inputs = cache(lambda: route_inputs(data, routes))
 
     def forecast(task: RouteTask, models: Mapping[str, Regressor], folder: OutputFolder) -> None:
-        task.run(data, inputs(), models, folder, seed, budget, save_model=True)
-
-    for stage, task, models in (("demand", DEMAND, DEMAND_MODELS), ("fare", FARE, FARE_MODELS)):
-        out.once(stage, partial(forecast, task, models, out.subfolder(stage)))
+        task.run(data, inputs(), models, folder, seed, save_model=True)
+
+    for stage, task, models in (("demand", DEMAND, demand_models), ("fare", FARE, fare_models)):
+        try:
+            out.once(stage, partial(forecast, task, models, out.subfolder(stage)))
+        except TooFewRowsError as shortage:
+            log.warning("there are no %s models: %s", stage, shortage)
+            continue
         tested = scores(in_split(out.read_table(f"{stage}/predictions"), TEST), dict.fromkeys(models, ACTUAL))
         summaries[stage] = tested.selectExpr("model AS output", "row_count", "mae", "rmse", "r2")
 
     labelled = (summary.select(F.lit(stage).alias("stage"), "*") for stage, summary in summaries.items())
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    nothing = local_frame(spark, [], "stage string, output string, row_count bigint, mae double, rmse double, r2 double")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled, nothing)

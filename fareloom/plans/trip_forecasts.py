@@ -1,7 +1,7 @@
 """Predicting the fare and the revenue of single trips.
 
-Models learn from all trips before the cut-off and are tested on all from then on. The settings are the
-full-size ones; the default ``budget`` trims them, and ``FULL`` does not.
+Models learn from all trips before the cut-off and are tested on all from then on. Raw trips are
+cleaned once into a narrow table, which all passes of training and scoring then read.
 """
 
 from collections.abc import Mapping
@@ -10,12 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.ml.base import TooFewRowsError
 from fareloom.ml.comparison import LEADERBOARD_SCHEMA, Comparison
 from fareloom.ml.evaluation import scores
 from fareloom.ml.imputing import MedianImputer
 from fareloom.ml.least_squares import LeastSquares
 from fareloom.ml.network import NetworkRegressor
-from fareloom.ml.settings import QUICK, Budget, Forest, Linear, Network, Regressor
+from fareloom.ml.settings import Forest, Linear, Network, Regressor
 from fareloom.ml.training import SCALED_INPUT, Features, FittedModels, fit_models, training_set
 from fareloom.ml.trip_statistics import STATISTICS, TripStatistics
 from fareloom.ml.tuning import TRIALS_SCHEMA, ForestSearch, tune_forest
@@ -31,13 +32,18 @@ from fareloom.sources.storage import materialize
 from fareloom.sources.trip_files import LINE_KEY, accepted_trips, parse_lines
 from fareloom.study import Study
 
-FARE, REVENUE = "fare_amount", "total_amount"
+TARGETS = FARE, REVENUE = "fare_amount", "total_amount"
 
 _PLAIN = tuple(name for name in TRIP_FEATURES if name != "time_of_day_code")
 _INCOMPLETE = ("passenger_count",)
 BASIC_FEATURES = Features(TRIP_FEATURES, _INCOMPLETE)
 CONTEXT_FEATURES = Features((*TRIP_FEATURES, *STATISTICS), _INCOMPLETE, derived=(TripStatistics(fallback=0.0),))
 LOCATION_FEATURES = Features(_PLAIN, _INCOMPLETE, one_hot=LOCATIONS)
+FEATURE_GROUPS = {
+    "trip": ("trip_distance", "trip_duration_minutes", "passenger_count"),
+    "time": ("pickup_hour", "pickup_dayofweek", "pickup_month", "is_weekend", "time_of_day_code", "avg_fare_time_train"),
+    "location": ("avg_distance_zone", "trip_count_zone"),
+}
 
 FARE_FOREST = Forest(n_trees=100, max_depth=12)
 FARE_NETWORK = Network(hidden=(64, 32), l2=0.001, stop_on="holdout")
@@ -45,9 +51,25 @@ RIVALS = {"Linear Regression": Linear(), "Random Forest": FARE_FOREST, "Neural N
 LOCATION_MODELS = {"pred_linear": Linear(), "pred_forest": Forest(n_trees=100), "pred_network": Network((64, 32))}
 
 _TRIP = "tpep_pickup_datetime timestamp_ntz, pulocationid bigint, dolocationid bigint"
+_OMISSIONS = (
+    "target string, left_out string, train_rows bigint, test_rows bigint, "
+    "mae double, rmse double, r2 double, rmse_increase double"
+)
 _COEFFICIENTS = "term string, coefficient double, train_rows bigint"
 
 
+def _stored_sides(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training and the test trips, from one scan of the raw records."""
+    stored = materialize(trips.select(PICKUP_TIME, *LOCATIONS, *TRIP_FEATURES, FARE, REVENUE, "split"), "model-trips")
+    return in_split(stored, TRAIN), in_split(stored, TEST)
+
+
+def _stored_scores(fitted: FittedModels, test: DataFrame) -> DataFrame:
+    """The test trips with every model's prediction, computed once."""
+    scored = fitted.pipeline().transform(test)
+    return materialize(scored.select(PICKUP_TIME, *LOCATIONS, FARE, REVENUE, *fitted.models), "trip-predictions")
+
+
 @no_rows_without_training(LEADERBOARD_SCHEMA)
 def trip_model_leaderboard(
     spark: SparkSession,
@@ -56,17 +78,16 @@ def trip_model_leaderboard(
     out_dir: str | None = None,
     seed: int = 42,
     models: Mapping[str, Regressor] = RIVALS,
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """A linear model, a forest and a network for fare and for revenue, ranked by their test error.
 
     Each target's winner is saved as ``<target>_model``, and its predictions as ``<target>_predictions``.
     """
-    trips = TripData(spark, data_dir, study).model_trips
-    contest = Comparison((FARE, REVENUE), models)
-    with training_set(in_split(trips, TRAIN), CONTEXT_FEATURES, contest.targets, models.values()) as prepared:
-        rivals = contest.fit(prepared, seed, budget)
-    scored = rivals.pipeline().transform(in_split(trips, TEST))
+    train, test = _stored_sides(TripData(spark, data_dir, study).model_trips)
+    contest = Comparison(TARGETS, models)
+    with training_set(train, CONTEXT_FEATURES, TARGETS, models.values(), seed, study.training_shards) as prepared:
+        rivals = contest.fit(prepared, seed)
+    scored = _stored_scores(rivals, test)
     standings = contest.rank(scored)
 
     out = OutputFolder.for_job(spark, out_dir, "trip_model_leaderboard")
@@ -87,15 +108,14 @@ def revenue_forest_tuning(
     out_dir: str | None = None,
     seed: int = 42,
     search: ForestSearch = ForestSearch(),
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """A cross-validated random search for the revenue forest. The refitted winner is saved as ``model``."""
-    trips = TripData(spark, data_dir, study).model_trips
-    with training_set(in_split(trips, TRAIN), CONTEXT_FEATURES, [REVENUE], [Forest()]) as prepared:
-        tuned = tune_forest(prepared, REVENUE, PREDICTED, search.within(budget), seed)
+    train, test = _stored_sides(TripData(spark, data_dir, study).model_trips)
+    with training_set(train, CONTEXT_FEATURES, [REVENUE], [Forest()], seed, study.training_shards) as prepared:
+        tuned = tune_forest(prepared, REVENUE, PREDICTED, search, seed)
     out = OutputFolder.for_job(spark, out_dir, "revenue_forest_tuning")
     save = partial(out.save_model, "model", tuned.best.pipeline())
-    trials, _ = concurrently(spark, [partial(tuned.report, in_split(trips, TEST)), save])
+    trials, _ = concurrently(spark, [partial(tuned.report, tuned.best.pipeline().transform(test)), save])
     return trials
 
 
@@ -110,22 +130,20 @@ def trip_fare_revenue_forecast(
     seed: int = 42,
     models: Mapping[str, Regressor] = RIVALS,
     search: ForestSearch = ForestSearch(),
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """The expected fare and revenue of every test trip, by the best fare model and a tuned revenue forest.
 
     It exports the ``leaderboard`` of both targets, the ``tuning`` trials and, last, the ``predictions``.
     """
-    trips = TripData(spark, data_dir, study).model_trips
-    train, test = in_split(trips, TRAIN), in_split(trips, TEST)
-    contest = Comparison((FARE, REVENUE), models)
-    with training_set(train, CONTEXT_FEATURES, contest.targets, [*models.values(), Forest()]) as prepared:
-        tuning = partial(tune_forest, prepared, REVENUE, "predicted_revenue", search.within(budget), seed)
-        rivals, tuned = concurrently(spark, [partial(contest.fit, prepared, seed, budget), tuning])
-    scored = FittedModels(rivals.preparation, {**rivals.models, **tuned.best.models}).pipeline().transform(test)
-    standings, trials = concurrently(spark, [partial(contest.rank, scored), partial(tuned.report, test)])
-
-    expected = scored.select(
+    train, test = _stored_sides(TripData(spark, data_dir, study).model_trips)
+    contest = Comparison(TARGETS, models)
+    with training_set(train, CONTEXT_FEATURES, TARGETS, models.values(), seed, study.training_shards) as prepared:
+        tuning = partial(tune_forest, prepared, REVENUE, "predicted_revenue", search, seed)
+        rivals, tuned = concurrently(spark, [partial(contest.fit, prepared, seed), tuning])
+    scored = _stored_scores(FittedModels(rivals.preparation, {**rivals.models, **tuned.best.models}), test)
+    standings, trials = concurrently(spark, [partial(contest.rank, scored), partial(tuned.report, scored)])
+
+    predictions = scored.select(
         PICKUP_TIME,
         *LOCATIONS,
         F.col(FARE).alias("actual_fare"),
@@ -133,13 +151,64 @@ def trip_fare_revenue_forecast(
         F.col(standings.winners[FARE]).alias("predicted_fare"),
         "predicted_revenue",
     )
-    predictions = materialize(expected, "trip-predictions")
     out = OutputFolder.for_job(spark, out_dir, "trip_fare_revenue_forecast")
     out.write_reports({"leaderboard": standings.leaderboard, "tuning": trials})
     out.write_csv("predictions", predictions)
     return predictions
 
 
+def expected_zone_revenue(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = Study(),
+    out_dir: str | None = None,
+    seed: int = 42,
+    models: Mapping[str, Regressor] = RIVALS,
+    search: ForestSearch = ForestSearch(),
+) -> DataFrame:
+    """Each pickup zone's daily fares and revenue in the test period, beside what the trip models expected.
+
+    A positive gap means that takings exceeded expectations. Null and unknown zone ids are groups of their own.
+    """
+    trips = trip_fare_revenue_forecast(spark, data_dir, study, out_dir, seed, models, search)
+    amounts = ("fare", "revenue")
+    days = trips.groupBy(F.col(PICKUP_TIME).cast("date").alias("pickup_date"), "pulocationid").agg(
+        F.count("*").alias("trip_count"),
+        *(F.sum(f"actual_{name}").alias(f"actual_{name}") for name in amounts),
+        *(F.sum(f"predicted_{name}").alias(f"expected_{name}") for name in amounts),
+    )
+    return days.withColumns({f"{name}_gap": F.col(f"actual_{name}") - F.col(f"expected_{name}") for name in amounts})
+
+
+@no_rows_without_training(_OMISSIONS)
+def revenue_feature_groups(
+    spark: SparkSession, data_dir: str, study: Study = Study(), seed: int = 42, model: Forest = FARE_FOREST
+) -> DataFrame:
+    """Whether trip, time or location features matter most: the test error that leaving each group out adds.
+
+    For fare and for revenue, one forest is fitted with all features ('none' left out) and one without each group.
+    """
+    train, test = _stored_sides(TripData(spark, data_dir, study).model_trips)
+    if test.isEmpty():
+        raise TooFewRowsError("there are no test trips to compare the forests on")
+    omissions = {"none": (), **FEATURE_GROUPS}
+    forests = {f"{target}_without_{group}": (target, group) for target in TARGETS for group in omissions}
+    with training_set(train, CONTEXT_FEATURES, TARGETS, [model], seed, study.training_shards) as prepared:
+        fits = [
+            partial(prepared.fit_without, omissions[group], model, target, column, seed)
+            for column, (target, group) in forests.items()
+        ]
+        fitted = FittedModels(prepared.preparation, dict(zip(forests, concurrently(spark, fits))))
+
+    tested = scores(fitted.pipeline().transform(test), {column: target for column, (target, _) in forests.items()})
+    results = {forests[result.model]: result for result in tested.collect()}
+    rows = []
+    for (target, group), result in results.items():
+        sizes, increase = (fitted.preparation.train_rows, result.row_count), result.rmse - results[target, "none"].rmse
+        rows.append((target, group, *sizes, result.mae, result.rmse, result.r2, increase))
+    return local_frame(spark, rows, _OMISSIONS)
+
+
 @no_rows_without_training(f"{_TRIP}, y_true double, pred_linear double, pred_forest double, pred_network double")
 def trip_fare_location_models(
     spark: SparkSession,
@@ -148,12 +217,12 @@ def trip_fare_location_models(
     out_dir: str | None = None,
     seed: int = 42,
     models: Mapping[str, Regressor] = LOCATION_MODELS,
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """Each test trip's fare with both zones as categories, by a linear model, a forest and a network."""
-    trips = TripData(spark, data_dir, study).trips_within(TripLimits(total=None)).withColumnRenamed(FARE, ACTUAL)
-    fitted = fit_models(in_split(trips, TRAIN), LOCATION_FEATURES, ACTUAL, models, seed, budget)
-    scored = fitted.pipeline().transform(in_split(trips, TEST))
+    sides = _stored_sides(TripData(spark, data_dir, study).trips_within(TripLimits(total=None)))
+    train, test = (side.withColumnRenamed(FARE, ACTUAL) for side in sides)
+    fitted = fit_models(train, LOCATION_FEATURES, ACTUAL, models, seed, study.training_shards)
+    scored = fitted.pipeline().transform(test)
 
     out = OutputFolder.for_job(spark, out_dir, "trip_fare_location_models")
     predictions = out.write_table("predictions", scored.select(PICKUP_TIME, *LOCATIONS, ACTUAL, *models))
@@ -180,7 +249,6 @@ def fare_network_early_stopping(
     out_dir: str | None = None,
     seed: int = 42,
     model: Network = FARE_NETWORK,
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """The learning curve of the fare network, whose best epoch is saved as ``model``.
 
@@ -189,18 +257,19 @@ def fare_network_early_stopping(
     """
     out = OutputFolder.for_job(spark, out_dir, "fare_network_early_stopping")
     out.reserve_for(data_dir, study, seed, model.hidden, model.holdout_share)
-    settings = budget.trim(model)
     trips = in_split(TripData(spark, data_dir, study).model_trips, TRAIN)
-    held_out = (F.rand(seed) < settings.holdout_share).alias("held_out")
+    held_out = (F.rand(seed) < model.holdout_share).alias("held_out")
     train = out.stage("training_trips", lambda: trips.select(*TRIP_FEATURES, FARE, held_out))
 
-    preparation = BASIC_FEATURES.fit(train, [settings])
-    trainer = NetworkRegressor(settings, SCALED_INPUT, FARE, PREDICTED, seed, holdout="held_out", progress=out)
+    preparation = BASIC_FEATURES.fit(train, [model])
+    trainer = NetworkRegressor(
+        model, SCALED_INPUT, FARE, PREDICTED, seed, holdout="held_out", progress=out, shards=study.training_shards
+    )
     network = trainer.fit(preparation.steps.transform(train))
     out.save_model("model", FittedModels(preparation, {PREDICTED: network}).pipeline())
     return network.learning_curve(spark).select(
         "epoch",
-        F.lit(settings.max_epochs).alias("epoch_limit"),
+        F.lit(model.max_epochs).alias("epoch_limit"),
         F.lit(preparation.train_rows).cast("long").alias("train_rows"),
         "train_mse",
         "holdout_r2",
@@ -215,11 +284,10 @@ def train_fare_model(
     study: Study = Study(),
     seed: int = 42,
     model: Regressor = FARE_FOREST,
-    budget: Budget = QUICK,
 ) -> None:
     """Fit a fare model on the training trips, and save it with its fill values for ``score_lines``."""
-    train = in_split(TripData(spark, data_dir, study).model_trips, TRAIN)
-    fitted = fit_models(train, BASIC_FEATURES, FARE, {PREDICTED: model}, seed, budget)
+    train, _ = _stored_sides(TripData(spark, data_dir, study).model_trips)
+    fitted = fit_models(train, BASIC_FEATURES, FARE, {PREDICTED: model}, seed, study.training_shards)
     OutputFolder(spark, model_dir).save_model("model", fitted.pipeline())
 
 
@@ -240,10 +308,9 @@ def score_trip_files(
     out_dir: str | None = None,
     seed: int = 42,
     model: Regressor = FARE_FOREST,
-    budget: Budget = QUICK,
     csv_dir: str | None = None,
 ) -> DataFrame:
     """Train and save a fare model on the trip table, then load it to score newly delivered CSV files."""
     folder = OutputFolder.for_job(spark, out_dir, "score_trip_files").root
-    train_fare_model(spark, data_dir, folder, study, seed, model, budget)
+    train_fare_model(spark, data_dir, folder, study, seed, model)
     return score_lines(TripData(spark, data_dir).delivered_lines(csv_dir), folder, folder)

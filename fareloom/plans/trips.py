@@ -22,8 +22,7 @@ def clean_trips(spark: SparkSession, data_dir: str, study: Study = Study()) -> D
 
 def label_trips(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Every clean trip with readable zone, route, provider, tariff and payment names."""
-    data = TripData(spark, data_dir, study)
-    labelled = cleaning.with_labels(data.wide_trips, data.table("providers"), data.table("rate_codes"))
+    labelled = TripData(spark, data_dir, study).labelled_trips
     places = ["pickup_zone", "dropoff_zone", "route", "service_route", "is_airport"]
     codes = ["vendor_name", "rate_name", "payment_label", "stored_and_forwarded"]
     return labelled.select(PICKUP_TIME, "pickup_date", "fare_amount", *places, *codes)

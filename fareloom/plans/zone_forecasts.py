@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.clock import in_year
 from fareloom.ml import autoregression
 from fareloom.ml.evaluation import error_metrics, importance_table
-from fareloom.ml.settings import QUICK, Boosting, Budget, Regressor
+from fareloom.ml.settings import Boosting, Regressor
 from fareloom.ml.training import Features, FittedModels, fit_models
 from fareloom.operators.cells import DEMAND_LAGS, HOUR_SLOT, ZONE_HOUR, zone_hours
 from fareloom.operators.profiling import audit_amounts
@@ -21,7 +21,7 @@ from fareloom.sources.storage import materialize
 from fareloom.study import Study
 
 HOURLY_BOOSTING = Boosting(n_trees=300, learning_rate=0.05)
-DEMAND_FEATURES = Features((*CALENDAR_PARTS, "pulocationid", *DEMAND_LAGS), spiky=(ACTUAL, *DEMAND_LAGS))
+DEMAND_FEATURES = Features((*CALENDAR_PARTS, "pulocationid", *DEMAND_LAGS))
 FARE_FEATURES = Features((*CALENDAR_PARTS, "pulocationid", "demand_lag_1h", "avg_fare_lag_24h"))
 
 _SCORED = "pickup_hour timestamp_ntz, pulocationid bigint, split string, y_true double, y_pred double"
@@ -32,9 +32,10 @@ def _examples(history: DataFrame, label: str, study: Study) -> DataFrame:
     return stored.withColumn(ACTUAL, F.col(label).cast("double"))
 
 
-def _fit_demand(data: TripData, model: Regressor, seed: int, budget: Budget) -> tuple[DataFrame, FittedModels]:
+def _fit_demand(data: TripData, model: Regressor, seed: int) -> tuple[DataFrame, FittedModels]:
     cells = _examples(data.demand_history.select(*HOURLY_DEMAND_COLUMNS), "demand", data.study)
-    return cells, fit_models(in_split(cells, TRAIN), DEMAND_FEATURES, ACTUAL, {PREDICTED: model}, seed, budget)
+    train = in_split(cells, TRAIN)
+    return cells, fit_models(train, DEMAND_FEATURES, ACTUAL, {PREDICTED: model}, seed, data.study.training_shards)
 
 
 def zone_test_series(predictions: DataFrame, zone: int | None = None) -> DataFrame:
@@ -52,14 +53,13 @@ def zone_hour_demand_forecast(
     out_dir: str | None = None,
     seed: int = 42,
     model: Regressor = HOURLY_BOOSTING,
-    budget: Budget = QUICK,
     zone: int | None = None,
 ) -> DataFrame:
     """From raw trips to each zone's predicted hourly rides.
 
     It also exports the hourly feature table, the size and span of both splits, and one ``zone``'s series.
     """
-    cells, fitted = _fit_demand(TripData(spark, data_dir, study), model, seed, budget)
+    cells, fitted = _fit_demand(TripData(spark, data_dir, study), model, seed)
     out = OutputFolder.for_job(spark, out_dir, "zone_hour_demand_forecast")
     reports = {"hourly_demand": cells.select(*HOURLY_DEMAND_COLUMNS), "splits": split_summary(cells)}
     predictions = publish_forecast(out, fitted, cells, ZONE_HOUR, reports)
@@ -75,12 +75,11 @@ def zone_hour_fare_forecast(
     out_dir: str | None = None,
     seed: int = 42,
     model: Regressor = HOURLY_BOOSTING,
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """From raw trips to each zone's predicted hourly mean fare, with an audit of the amounts it drops."""
     data = TripData(spark, data_dir, study)
     cells = _examples(data.fare_history.select("pickup_hour", "avg_fare", *FARE_FEATURES.names), "avg_fare", study)
-    fitted = fit_models(in_split(cells, TRAIN), FARE_FEATURES, ACTUAL, {PREDICTED: model}, seed, budget)
+    fitted = fit_models(in_split(cells, TRAIN), FARE_FEATURES, ACTUAL, {PREDICTED: model}, seed, study.training_shards)
     out = OutputFolder.for_job(spark, out_dir, "zone_hour_fare_forecast")
     return publish_forecast(out, fitted, cells, ZONE_HOUR, {"amount_audit": audit_amounts(data.valid_trips, AMOUNTS)})
 
@@ -92,10 +91,9 @@ def demand_feature_importance(
     study: Study = Study(),
     seed: int = 42,
     model: Boosting = HOURLY_BOOSTING,
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """What hourly zone demand depends on: each feature's share of the boosted model's gain."""
-    _, fitted = _fit_demand(TripData(spark, data_dir, study), model, seed, budget)
+    _, fitted = _fit_demand(TripData(spark, data_dir, study), model, seed)
     ranked = importance_table(spark, fitted.importances(PREDICTED))
     return ranked.withColumn("train_rows", F.lit(fitted.preparation.train_rows).cast("long"))
 
@@ -111,13 +109,12 @@ def zone_backtest(
     out_dir: str | None = None,
     seed: int = 42,
     model: Regressor = HOURLY_BOOSTING,
-    budget: Budget = QUICK,
 ) -> DataFrame:
     """How well the hourly demand model tracks each zone's test months, beside 'same as the last hour'.
 
     Every zone's actual and predicted series is kept in the table ``zone_series``.
     """
-    cells, fitted = _fit_demand(TripData(spark, data_dir, study), model, seed, budget)
+    cells, fitted = _fit_demand(TripData(spark, data_dir, study), model, seed)
     scored = fitted.pipeline().transform(in_split(cells, TEST)).select(*ZONE_HOUR, "demand", "demand_lag_1h", PREDICTED)
     series = OutputFolder.for_job(spark, out_dir, "zone_backtest").write_table("zone_series", scored)
     errors = error_metrics("demand", PREDICTED)

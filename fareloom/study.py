@@ -18,7 +18,8 @@ class Study:
         cutoff: Pickups before this day train the time-split models; the others test them.
         split_routes_by_time: Split route cells at the cut-off too, not at random. A random split lets a
             model see the days around each test cell, so it overstates how well the future is predicted.
-        trip_sample: Work on a repeatable sample of this many model trips, for experiments. None uses all.
+        training_shards: Into how many random parts a model's training rows are dealt. With None, their
+            number follows the rows, so results do not depend on the size of the cluster.
     """
 
     year: int = 2024
@@ -26,7 +27,7 @@ class Study:
     months: MonthRange | None = None
     cutoff: date = date(2024, 11, 1)
     split_routes_by_time: bool = False
-    trip_sample: int | None = None
+    training_shards: int | None = None
 
     def __post_init__(self) -> None:
         if self.months is not None and not 1 <= self.months[0] <= self.months[1] <= 12:

@@ -59,5 +59,5 @@ def test_watching_a_folder_once(spark, messy_dir, tmp_path):
 
 
 def test_an_option_that_a_job_does_not_take_is_refused(messy_dir):
-    with pytest.raises(SystemExit, match="payment_mix does not take --full"):
-        fareloom("run", "payment_mix", "--data", messy_dir, "--full")
+    with pytest.raises(SystemExit, match="payment_mix does not take --seed"):
+        fareloom("run", "payment_mix", "--data", messy_dir, "--seed", 1)

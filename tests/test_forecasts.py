@@ -13,15 +13,17 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from fareloom import Study
 from fareloom.catalog import jobs
 from fareloom.ml.evaluation import scores
-from fareloom.ml.settings import FULL, QUICK, Boosting, Linear
+from fareloom.ml.settings import Boosting, Forest, Linear
+from fareloom.ml.training import TREE_INPUT, Features, TrainingSet, training_set
 from fareloom.ml.tuning import ForestSearch
 from fareloom.operators.cells import ROUTE_PERIOD, ZONE_HOUR
 from fareloom.plans import route_forecasts, trip_forecasts, zone_forecasts
 from fareloom.plans.data import TripData
 from fareloom.plans.features import random_split_cells, wide_route_inputs
 from fareloom.session import local_frame
+from tests.light_models import DEEP_NETWORK, LIGHT
 from tests.messy_data import messy_trips, trip, write_messy_tables
-from tests.support import assert_same_rows, read_export, sql_result, to_pandas
+from tests.support import assert_same_rows, read_export, sql_result, stopping_at, to_pandas
 
 FORECAST_MODULES = {module.__name__ for module in (route_forecasts, trip_forecasts, zone_forecasts)}
 FORECASTS = [name for name, job in jobs().items() if job.__module__ in FORECAST_MODULES]
@@ -57,17 +59,42 @@ def test_metrics_agree_with_spark_ml_and_a_constant_has_no_r2(spark):
     assert scores(rows, {"p": "constant"}).first().r2 is None
 
 
-def test_a_budget_trims_only_what_exceeds_it():
-    assert all(FULL.trim(model) == model for model in route_forecasts.DEMAND_MODELS.values())
-    assert ForestSearch().within(FULL) == ForestSearch()
-    small = Boosting(n_trees=3, learning_rate=0.9, max_depth=2, min_leaf=99)
-    assert QUICK.trim(small) == small
-    assert len(set(ForestSearch().within(QUICK).draw(seed=1))) == 10
+def test_by_default_the_full_size_model_gets_the_true_counts_even_of_a_stuck_meter(spark, tmp_path):
+    data_dir = write_messy_tables(tmp_path, trips=messy_trips() + [trip(datetime(2024, 6, 4, 12))] * 25_000)
+    received = {}
+
+    def note(prepared: TrainingSet, model: Boosting, *_) -> bool:
+        received.update(model=model, rows=sorted((row.y_true, *row[TREE_INPUT].toArray()[-3:]) for row in prepared.rows.collect()))
+        return True
+
+    with stopping_at(TrainingSet, "estimator", note):
+        zone_forecasts.zone_hour_demand_forecast(spark, data_dir)
+
+    history = sql_result("demand_history", data_dir).to_pandas().query("pickup_hour < '2024-11-01'")
+    counts = history[["demand", "demand_lag_1h", "demand_lag_24h", "demand_lag_168h"]]
+    assert counts.max().min() >= 25_000
+    assert received["rows"] == sorted(counts.itertuples(index=False, name=None))
+    assert received["model"] == Boosting(n_trees=300, learning_rate=0.05, max_depth=6)
+
+
+def test_a_forest_sees_one_hot_ids_and_zeros_for_an_unseen_one(spark):
+    train = local_frame(spark, [(1.5, 7, 1), (2.5, 9, 2), (3.5, 9, 3)], "miles double, zone bigint, y double")
+    with training_set(train, Features(("miles",), one_hot=("zone",)), ["y"], [Forest()], seed=1) as prepared:
+        new = local_frame(spark, [(1, 7), (2, 8), (3, None)], "miles double, zone bigint")
+        vectors = [row[TREE_INPUT].toArray().tolist() for row in prepared.preparation.steps.transform(new).collect()]
+    assert sorted(vectors) == [[1, 1, 0], [2, 0, 0], [3, 0, 1]]
+
+
+def test_infinite_labels_and_features_are_reported(spark, caplog):
+    rows = local_frame(spark, [(1, 1), (float("inf"), 2), (3, float("inf")), (4, None)], "x double, y double")
+    preparation = Features(("x",)).fit(rows, [Forest()], ["y"])
+    assert (preparation.train_rows, preparation.unlabelled_rows, preparation.infinite_values) == (2, 2, {"x": 1})
+    assert len(caplog.records) == 2
 
 
 @pytest.mark.parametrize("name", FORECASTS)
 def test_messy_trips_give_finite_numbers_and_no_trips_give_no_rows(spark, messy_dir, empty_dir, name):
-    found, nothing = jobs()[name](spark, messy_dir), jobs()[name](spark, empty_dir)
+    found, nothing = LIGHT[name](spark, messy_dir), LIGHT[name](spark, empty_dir)
     assert nothing.dtypes == found.dtypes and nothing.isEmpty()
     numbers = to_pandas(found).select_dtypes(float).filter(regex="pred|mae|mse|r2|importance|coefficient")
     complete = numbers.drop(columns=["test_mae", "test_rmse", "test_r2"], errors="ignore")
@@ -77,8 +104,8 @@ def test_messy_trips_give_finite_numbers_and_no_trips_give_no_rows(spark, messy_
 def test_three_equal_training_trips_are_enough(spark, tmp_path):
     trips = [trip(datetime(2024, month, 3), pulocationid=None, passenger_count=None) for month in (6, 6, 6, 12)]
     data_dir = write_messy_tables(tmp_path, trips=trips)
-    assert trip_forecasts.trip_fare_revenue_forecast(spark, data_dir).first()[-2:] == pytest.approx((10, 13.5))
-    assert trip_forecasts.trip_fare_location_models(spark, data_dir).first()[-3:] == pytest.approx((10, 10, 10))
+    assert LIGHT["trip_fare_revenue_forecast"](spark, data_dir).first()[-2:] == pytest.approx((10, 13.5))
+    assert LIGHT["trip_fare_location_models"](spark, data_dir).first()[-3:] == pytest.approx((10, 10, 10))
 
 
 def test_infinite_meter_values_stop_no_model(spark, tmp_path):
@@ -86,12 +113,12 @@ def test_infinite_meter_values_stop_no_model(spark, tmp_path):
     days = (datetime(2024, 2, 27, 12), datetime(2024, 2, 28, 12), datetime(2024, 12, 27, 12))
     wild = [trip(day, **{name: float("inf")}) for day in days for name in faults]
     data_dir = write_messy_tables(tmp_path, trips=messy_trips() + wild)
-    for job in (route_forecasts.route_fare_forecast, trip_forecasts.trip_fare_location_models):
+    for job in (LIGHT["route_fare_forecast"], LIGHT["trip_fare_location_models"]):
         assert np.isfinite(to_pandas(job(spark, data_dir)).filter(like="pred")).all(axis=None)
 
 
 def test_route_demand_models_and_their_reports(spark, large_dir, tmp_path):
-    result = route_forecasts.route_demand_forecast(spark, large_dir, out_dir=str(tmp_path))
+    result = LIGHT["route_demand_forecast"](spark, large_dir, out_dir=str(tmp_path))
     cells = random_split_cells(spark, large_dir)
     expected = cells.selectExpr(*ROUTE_PERIOD, "split", "double(total_ride_count) AS y_true")
     assert_same_rows(result.select(*expected.columns), expected)
@@ -111,14 +138,14 @@ def test_route_demand_models_and_their_reports(spark, large_dir, tmp_path):
 
 
 def test_route_fare_models(spark, small_dir):
-    scored = to_pandas(route_forecasts.route_fare_forecast(spark, small_dir))
+    scored = to_pandas(LIGHT["route_fare_forecast"](spark, small_dir))
     assert_covers(scored, sql_result("route_cells", small_dir).to_pandas(), ROUTE_PERIOD, "avg_fare_amount")
     assert held_out_ratio(scored, "pred_linear") < 1 and held_out_ratio(scored, "pred_network") < 1
     assert held_out_ratio(scored, power=1) < 0.7
 
 
 def test_busy_routes_keep_the_lags_of_quiet_days(spark, large_dir):
-    result = route_forecasts.busy_route_demand_forecast(spark, large_dir)
+    result = LIGHT["busy_route_demand_forecast"](spark, large_dir)
     cells = sql_result("route_calendar_lags", large_dir).to_pandas()
     threshold = cells["total_ride_count"].nlargest(1000).min()
     busy, scored = cells[cells["total_ride_count"] >= threshold], to_pandas(result)
@@ -130,33 +157,33 @@ def test_busy_routes_keep_the_lags_of_quiet_days(spark, large_dir):
 
 @pytest.mark.parametrize("name", ["wide_demand_deep_boosting", "wide_demand_leaf_boosting", "wide_demand_network"])
 def test_wide_demand_models(spark, small_dir, name):
-    scored = to_pandas(jobs()[name](spark, small_dir))
+    scored = to_pandas(LIGHT[name](spark, small_dir))
     assert_covers(scored, sql_result("wide_cells", small_dir).to_pandas(), ROUTE_PERIOD, "total_ride_count")
     assert held_out_ratio(scored) < 1
 
 
 def test_the_saved_wide_forest_predicts_the_same(spark, small_dir, tmp_path):
-    result = route_forecasts.wide_demand_forest(spark, small_dir, out_dir=str(tmp_path))
+    result = LIGHT["wide_demand_forest"](spark, small_dir, out_dir=str(tmp_path))
     again = PipelineModel.load(str(tmp_path / "model")).transform(wide_route_inputs(TripData(spark, small_dir)))
     assert_same_rows(again.select(*ROUTE_PERIOD, "y_pred"), result.select(*ROUTE_PERIOD, "y_pred"))
     assert held_out_ratio(to_pandas(result)) < 1
 
 
 def test_the_deep_network_learns_more_than_the_commonest_count(spark, large_dir, tmp_path):
-    scored = to_pandas(route_forecasts.vendor_demand_deep_network(spark, large_dir, out_dir=str(tmp_path)))
+    scored = to_pandas(LIGHT["vendor_demand_deep_network"](spark, large_dir, out_dir=str(tmp_path)))
     keys = ["pickup_date", "pickup_zone", "dropoff_zone", "vendor_name"]
     counts = sql_result("label_trips", large_dir).to_pandas().groupby(keys).size()
     assert scored.set_index(keys)["y_true"].to_dict() == counts.to_dict()
     assert held_out_ratio(scored, power=1) < 0.6 and held_out_ratio(scored) < 0.8
     assert scored["y_pred"].min() > -1
     assert read_export(tmp_path / "scaled_label")["std"].item() == pytest.approx(1)
-    assert (read_export(tmp_path / "learning_curve")["holdout_mae"] > 0).sum() == QUICK.epochs
+    assert (read_export(tmp_path / "learning_curve")["holdout_mae"] > 0).sum() == DEEP_NETWORK.max_epochs
 
 
 def test_zone_demand_forecast_and_its_exports(spark, small_dir, tmp_path):
     history = sql_result("demand_history", small_dir).to_pandas()
     zone = int(history["pulocationid"].mode()[0])
-    scored = to_pandas(zone_forecasts.zone_hour_demand_forecast(spark, small_dir, out_dir=str(tmp_path), zone=zone))
+    scored = to_pandas(LIGHT["zone_hour_demand_forecast"](spark, small_dir, out_dir=str(tmp_path), zone=zone))
 
     assert_covers(scored, history, ZONE_HOUR, "demand")
     assert held_out_ratio(scored, power=1) < 0.9
@@ -166,7 +193,7 @@ def test_zone_demand_forecast_and_its_exports(spark, small_dir, tmp_path):
     series = test[test["pulocationid"] == zone].sort_values("pickup_hour")
     np.testing.assert_allclose(read_export(tmp_path / "zone_series")["y_pred"], series["y_pred"])
 
-    backtest = to_pandas(zone_forecasts.zone_backtest(spark, small_dir)).set_index("pulocationid").sort_index()
+    backtest = to_pandas(LIGHT["zone_backtest"](spark, small_dir)).set_index("pulocationid").sort_index()
     np.testing.assert_allclose(backtest["mae"], test["residual"].abs().groupby(test["pulocationid"]).mean())
     later = history[history["pickup_hour"] >= "2024-11-01"]
     naive_errors = (later["demand"] - later["demand_lag_1h"]).abs()
@@ -174,14 +201,14 @@ def test_zone_demand_forecast_and_its_exports(spark, small_dir, tmp_path):
 
 
 def test_zone_fare_forecast(spark, small_dir, tmp_path):
-    scored = to_pandas(zone_forecasts.zone_hour_fare_forecast(spark, small_dir, out_dir=str(tmp_path)))
+    scored = to_pandas(LIGHT["zone_hour_fare_forecast"](spark, small_dir, out_dir=str(tmp_path)))
     assert_covers(scored, sql_result("zone_hour_fare_features", small_dir).to_pandas(), ZONE_HOUR, "avg_fare")
     assert held_out_ratio(scored, power=1) < 0.95
     assert len(read_export(tmp_path / "amount_audit")) == 3
 
 
 def test_lags_matter_more_than_the_month(spark, large_dir):
-    ranked = to_pandas(zone_forecasts.demand_feature_importance(spark, large_dir)).sort_values("place")
+    ranked = to_pandas(LIGHT["demand_feature_importance"](spark, large_dir)).sort_values("place")
     importance = ranked.set_index("feature")["importance"]
     assert importance.is_monotonic_decreasing and importance.sum() == pytest.approx(1)
     assert importance.filter(like="lag").sum() > importance["month"]
@@ -190,12 +217,12 @@ def test_lags_matter_more_than_the_month(spark, large_dir):
 def test_test_trips_do_not_change_the_predictions_for_training_cells(spark, messy_dir, tmp_path):
     rush = [trip(datetime(2024, 12, day, 8)) for day in range(1, 29)] * 50
     other_future = write_messy_tables(tmp_path, trips=messy_trips() + rush)
-    runs = [zone_forecasts.zone_hour_demand_forecast(spark, folder) for folder in (messy_dir, other_future)]
+    runs = [LIGHT["zone_hour_demand_forecast"](spark, folder) for folder in (messy_dir, other_future)]
     assert_same_rows(*(run.where("split = 'train'") for run in runs))
 
 
 def test_the_leaderboard_keeps_each_targets_winner(spark, small_dir, model_trips, tmp_path):
-    board = to_pandas(trip_forecasts.trip_model_leaderboard(spark, small_dir, out_dir=str(tmp_path)))
+    board = to_pandas(LIGHT["trip_model_leaderboard"](spark, small_dir, out_dir=str(tmp_path)))
     assert len(board) == 6 and (board["r2"] > 0.8).all() and set(board["test_rows"]) == {len(model_trips["test"])}
     test = TripData(spark, small_dir).model_trips.where("split = 'test'")
     for target, rivals in board.sort_values("rmse").groupby("target"):
@@ -207,7 +234,7 @@ def test_the_leaderboard_keeps_each_targets_winner(spark, small_dir, model_trips
 
 def test_tuning_scores_only_its_winner_on_the_test_trips(spark, small_dir, model_trips, tmp_path):
     search = ForestSearch(n_trees=(2, 3), max_depth=(1, 6), min_split=(2,), min_leaf=(1,), draws=3, folds=2)
-    trials = to_pandas(trip_forecasts.revenue_forest_tuning(spark, small_dir, out_dir=str(tmp_path), search=search))
+    trials = to_pandas(LIGHT["revenue_forest_tuning"](spark, small_dir, out_dir=str(tmp_path), search=search))
     [winner] = trials[trials["is_best"]].itertuples()
 
     assert len(trials.drop_duplicates(["n_trees", "max_depth"])) == 3
@@ -219,7 +246,7 @@ def test_tuning_scores_only_its_winner_on_the_test_trips(spark, small_dir, model
 
 
 def test_expected_fare_and_revenue_of_every_test_trip(spark, small_dir, model_trips, tmp_path):
-    found = to_pandas(trip_forecasts.trip_fare_revenue_forecast(spark, small_dir, out_dir=str(tmp_path)))
+    found = to_pandas(LIGHT["trip_fare_revenue_forecast"](spark, small_dir, out_dir=str(tmp_path)))
     for name, source in (("fare", "fare_amount"), ("revenue", "total_amount")):
         assert Counter(found[f"actual_{name}"]) == Counter(model_trips["test"][source])
         training_mean = model_trips["train"][source].mean()
@@ -230,17 +257,17 @@ def test_expected_fare_and_revenue_of_every_test_trip(spark, small_dir, model_tr
 
 def test_location_models_on_a_quarter_give_equal_trips_equal_fares(spark, small_dir, model_trips, messy_dir):
     study = Study(months=(1, 3), cutoff=date(2024, 3, 1))
-    found = to_pandas(trip_forecasts.trip_fare_location_models(spark, small_dir, study))
+    found = to_pandas(LIGHT["trip_fare_location_models"](spark, small_dir, study))
     assert found["tpep_pickup_datetime"].dt.month.value_counts(normalize=True)[3] > 0.98
     for model in trip_forecasts.LOCATION_MODELS:
         assert error_ratio(found["y_true"], found[model], model_trips["train"]["fare_amount"].mean(), 1) < 0.4
 
-    with_copies = trip_forecasts.trip_fare_location_models(spark, messy_dir, Study(cutoff=date(2024, 2, 29)))
+    with_copies = LIGHT["trip_fare_location_models"](spark, messy_dir, Study(cutoff=date(2024, 2, 29)))
     assert with_copies.where("tpep_pickup_datetime = '2024-02-29 08:15:00'").distinct().count() == 1
 
 
 def test_delivered_files_are_scored_by_the_saved_model(spark, small_dir, model_trips):
-    found = to_pandas(trip_forecasts.score_trip_files(spark, small_dir))
+    found = to_pandas(LIGHT["score_trip_files"](spark, small_dir))
     lines = sql_result("ingest_trip_files", small_dir).to_pandas()
     lines["minutes"] = (lines["tpep_dropoff_datetime"] - lines["tpep_pickup_datetime"]).dt.total_seconds() / 60
     plausible = lines.query(
@@ -254,26 +281,64 @@ def test_delivered_files_are_scored_by_the_saved_model(spark, small_dir, model_t
 
 
 def test_a_job_takes_another_kind_of_model(spark, messy_dir, tmp_path):
-    assert not zone_forecasts.zone_hour_fare_forecast(spark, messy_dir, out_dir=str(tmp_path), model=Linear()).isEmpty()
+    assert not LIGHT["zone_hour_fare_forecast"](spark, messy_dir, out_dir=str(tmp_path), model=Linear()).isEmpty()
     assert not (tmp_path / "feature_importance").exists()
 
 
 def test_route_models_can_be_tested_on_the_future(spark, small_dir):
-    scored = to_pandas(route_forecasts.wide_demand_leaf_boosting(spark, small_dir, Study(split_routes_by_time=True)))
+    scored = to_pandas(LIGHT["wide_demand_leaf_boosting"](spark, small_dir, Study(split_routes_by_time=True)))
     assert ((scored["split"] == "test") == (scored["pickup_date"] >= date(2024, 11, 1))).all()
     assert held_out_ratio(scored) < 1
 
 
-def test_trip_models_can_work_on_a_sample(spark, small_dir):
-    coefficients = trip_forecasts.trip_fare_linear_fit(spark, small_dir, Study(trip_sample=6000))
-    assert coefficients.first().train_rows == pytest.approx(5000, rel=0.05)
+@pytest.mark.parametrize("kind", ["forest", "deep_boosting", "leaf_boosting", "network"])
+def test_wide_demand_models_are_clearly_better_than_the_mean_on_many_cells(spark, large_dir, kind):
+    scored = to_pandas(LIGHT[f"wide_demand_{kind}"](spark, large_dir))
+    assert len(scored) >= 200_000 and held_out_ratio(scored) <= 0.9
+
 
+@pytest.mark.parametrize(("measure", "ratio"), [("demand", 0.85), ("fare", 1)])
+def test_zone_models_are_better_than_the_mean_on_many_hours(spark, large_dir, measure, ratio):
+    scored = to_pandas(LIGHT[f"zone_hour_{measure}_forecast"](spark, large_dir))
+    assert len(scored) >= 100_000 and held_out_ratio(scored, power=1) < ratio
 
-def test_a_stuck_meter_does_not_spoil_the_forecast_of_other_hours(spark, small_dir, tmp_path):
-    tables = {name: pq.read_table(f"{small_dir}/{name}.parquet").to_pylist() for name in ("trips", "zones")}
-    busiest = int(sql_result("zone_hours", small_dir).to_pandas()["pulocationid"].mode()[0])
-    tables["trips"] += [trip(datetime(2024, 6, 3, 12), pulocationid=busiest)] * 25_000
-    scored = to_pandas(zone_forecasts.zone_hour_demand_forecast(spark, write_messy_tables(tmp_path, **tables)))
 
-    assert scored["y_true"].max() >= 25_000
-    assert held_out_ratio(scored[scored["y_true"] < 25_000]) < 1
+def test_the_route_model_on_the_future_beside_yesterday(spark, large_dir, tmp_path):
+    scored = to_pandas(LIGHT["route_demand_future_test"](spark, large_dir, out_dir=str(tmp_path)))
+    cells = sql_result("route_calendar_lags", large_dir).to_pandas().rename(columns={"lag_demand": "pred_yesterday"})
+    is_past = cells["pickup_date"] < date(2024, 11, 1)
+
+    assert_covers(scored, cells[~is_past], [*ROUTE_PERIOD, "pred_yesterday"], "total_ride_count")
+    assert len(cells) >= 200_000 and set(scored["train_cells"]) == {is_past.sum()}
+    assert error_ratio(scored["y_true"], scored["y_pred"], cells[is_past]["total_ride_count"].mean(), 2) <= 0.85
+    assert read_export(tmp_path / "splits")["cell_count"].sum() == len(cells)
+    errors = {name: (scored["y_true"] - scored[name]).abs().mean() for name in ("y_pred", "pred_yesterday")}
+    assert read_export(tmp_path / "metrics").set_index("model")["mae"].to_dict() == pytest.approx(errors)
+
+
+def test_a_future_without_a_past_has_only_yesterday(spark, tmp_path):
+    data_dir = write_messy_tables(tmp_path, trips=[trip(datetime(2024, 11, day, 8)) for day in (1, 1, 2)])
+    found = sorted(LIGHT["route_demand_future_test"](spark, data_dir).collect())
+    assert [row[4:] for row in found] == [(0, 2, 0, None), (0, 1, 2, None)]
+
+
+def test_leaving_out_the_trip_features_costs_most(spark, small_dir, model_trips):
+    found = to_pandas(LIGHT["revenue_feature_groups"](spark, small_dir))
+    assert sorted(sum(trip_forecasts.FEATURE_GROUPS.values(), ())) == sorted(trip_forecasts.CONTEXT_FEATURES.names)
+    assert len(found) == 8
+    assert set(zip(found["train_rows"], found["test_rows"])) == {(len(model_trips["train"]), len(model_trips["test"]))}
+    for _, rows in found.set_index("left_out").groupby("target"):
+        assert rows.at["none", "r2"] >= 0.7 and rows["rmse_increase"].idxmax() == "trip"
+        np.testing.assert_allclose(rows["rmse_increase"], rows["rmse"] - rows.at["none", "rmse"])
+
+
+def test_expected_takings_of_each_zone_and_day(spark, small_dir, model_trips):
+    keys, train, test = ["pickup_date", "pulocationid"], model_trips["train"], model_trips["test"]
+    found = to_pandas(LIGHT["expected_zone_revenue"](spark, small_dir)).sort_values(keys)
+    days = test.assign(pickup_date=test["tpep_pickup_datetime"].dt.date).groupby(keys, dropna=False)
+    assert found["trip_count"].tolist() == days.size().tolist()
+    for name, source in (("fare", "fare_amount"), ("revenue", "total_amount")):
+        actual = found[f"actual_{name}"]
+        np.testing.assert_allclose(actual, days[source].sum())
+        np.testing.assert_allclose(found[f"{name}_gap"], actual - found[f"expected_{name}"])
+        assert error_ratio(actual, found[f"expected_{name}"], found["trip_count"] * train[source].mean(), 1) <= 0.5

@@ -5,15 +5,17 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
+from fareloom import Study
 from fareloom.ml import network
 from fareloom.ml.evaluation import scores
 from fareloom.ml.network import Epoch, NetworkRegressor, best_epoch, is_finished
 from fareloom.ml.network_tasks import Layers
-from fareloom.ml.settings import FULL, Linear, Network
+from fareloom.ml.settings import Linear, Network
 from fareloom.ml.training import Features, fit_models
 from fareloom.plans.trip_forecasts import FARE_NETWORK, fare_network_early_stopping
 from fareloom.session import local_frame
 from fareloom.sources.storage import Folder
+from tests.light_models import TRIP_NETWORK
 from tests.support import assert_same_rows, file_times, sql_result, stopping_at, to_pandas
 
 
@@ -38,27 +40,25 @@ def test_the_gradient_matches_finite_differences(loss):
     np.testing.assert_allclose(layers.gradient(weights, inputs, labels, loss, l2=0), slopes, atol=1e-6)
 
 
-def test_a_network_trained_on_several_shards_learns_what_a_line_cannot(saddle, monkeypatch):
-    monkeypatch.setattr(network, "MAX_SHARD_ROWS", 2000)
+def test_a_network_trained_on_several_shards_learns_what_a_line_cannot(saddle):
     models = {"line": Linear(), "net": Network((32, 16), max_epochs=6, learning_rate=0.01, batch_size=32)}
-    fitted = fit_models(saddle.where("hash(a) > 0"), Features(("a", "b")), "y", models, seed=1)
+    fitted = fit_models(saddle.where("hash(a) > 0"), Features(("a", "b")), "y", models, seed=1, shards=2)
     held_out = fitted.pipeline().transform(saddle.where("hash(a) <= 0"))
     r2 = {row.model: row.r2 for row in scores(held_out, dict.fromkeys(models, "y")).collect()}
     assert r2["line"] < 0.05 and r2["net"] > 0.95
 
 
-def test_models_train_on_more_shards_than_there_are_cores(spark, saddle, monkeypatch):
-    monkeypatch.setattr(network, "MAX_SHARD_ROWS", 8000 // (spark.sparkContext.defaultParallelism + 1))
+def test_models_train_on_more_shards_than_there_are_cores(spark, saddle):
+    shards = spark.sparkContext.defaultParallelism + 1
     plane = saddle.selectExpr("a", "b", "3 * a - b AS y")
     models = {"line": Linear(), "net": Network((16,), max_epochs=4, learning_rate=0.02, batch_size=8)}
-    scored = fit_models(plane, Features(("a", "b")), "y", models, seed=1).pipeline().transform(plane)
+    scored = fit_models(plane, Features(("a", "b")), "y", models, seed=1, shards=shards).pipeline().transform(plane)
     assert all(row.r2 > 0.95 for row in scores(scored, dict.fromkeys(models, "y")).collect())
 
 
 def test_adding_shard_results_in_a_tree_changes_nothing(spark, saddle, monkeypatch):
-    monkeypatch.setattr(network, "MAX_SHARD_ROWS", 1000)
     rows = VectorAssembler(inputCols=["a", "b"], outputCol="x").transform(saddle)
-    trainer = NetworkRegressor(Network((8,), max_epochs=2, learning_rate=0.02), "x", "y")
+    trainer = NetworkRegressor(Network((8,), max_epochs=2, learning_rate=0.02), "x", "y", shards=8)
     flat = trainer.fit(rows).learning_curve(spark)
     monkeypatch.setattr(network, "FAN_IN", 2)
     assert_same_rows(trainer.fit(rows).learning_curve(spark), flat)
@@ -75,7 +75,7 @@ def test_patience_counts_epochs_that_fail_to_beat_all_earlier_ones():
 
 def test_training_ends_early_and_keeps_the_best_epochs_model(spark, small_dir, tmp_path):
     impatient = replace(FARE_NETWORK, tolerance=0.5, patience=2)
-    result = fare_network_early_stopping(spark, small_dir, out_dir=str(tmp_path), model=impatient, budget=FULL)
+    result = fare_network_early_stopping(spark, small_dir, out_dir=str(tmp_path), model=impatient)
     curve = to_pandas(result)
     assert curve["epoch"].tolist() == [1, 2, 3] and set(curve["epoch_limit"]) == {200}
     assert curve["is_best"].tolist() == (curve.index == curve["holdout_r2"].idxmax()).tolist()
@@ -88,19 +88,35 @@ def test_training_ends_early_and_keeps_the_best_epochs_model(spark, small_dir, t
     assert saved.row_count / curve["train_rows"][0] == pytest.approx(0.1, abs=0.01)
 
 
+def short_training(spark, data_dir: str, out_dir: str | None = None):
+    return fare_network_early_stopping(spark, data_dir, Study(training_shards=3), out_dir, model=TRIP_NETWORK)
+
+
 def test_a_stopped_training_resumes_to_the_same_curve(spark, messy_dir, tmp_path):
     with stopping_at(Folder, "publish_text", lambda folder, name, text: name.endswith("3.json")):
-        fare_network_early_stopping(spark, messy_dir, out_dir=str(tmp_path))
+        short_training(spark, messy_dir, str(tmp_path))
     finished = file_times(tmp_path / "epochs")
-    resumed = fare_network_early_stopping(spark, messy_dir, out_dir=str(tmp_path))
+    resumed = short_training(spark, messy_dir, str(tmp_path))
 
     assert finished and finished.items() <= file_times(tmp_path / "epochs").items()
-    assert_same_rows(resumed, fare_network_early_stopping(spark, messy_dir))
+    assert_same_rows(resumed, short_training(spark, messy_dir))
 
 
 def test_losing_the_cached_shards_between_epochs_changes_nothing(spark, messy_dir, monkeypatch):
-    monkeypatch.setattr(network, "MAX_SHARD_ROWS", 1500)
-    undisturbed = fare_network_early_stopping(spark, messy_dir)
+    undisturbed = short_training(spark, messy_dir)
     publish = Folder.publish_text
     monkeypatch.setattr(Folder, "publish_text", lambda *args: (spark.catalog.clearCache(), publish(*args)))
-    assert_same_rows(fare_network_early_stopping(spark, messy_dir), undisturbed)
+    assert_same_rows(short_training(spark, messy_dir), undisturbed)
+
+
+def test_absolute_error_heads_for_the_median_from_the_first_epoch(saddle):
+    lopsided = saddle.selectExpr("a", "if(b > 0.8, 100.0D, 0.0D) AS y")
+    models = {loss: Network((4,), 1, 0.005, batch_size=16, loss=loss) for loss in ("absolute", "squared")}
+    scored = fit_models(lopsided, Features(("a",)), "y", models, seed=1).pipeline().transform(lopsided)
+    assert scored.groupBy().avg(*models).first() == pytest.approx((0, 10), abs=3)
+
+
+def test_predictions_may_leave_the_range_of_the_training_labels(spark, saddle):
+    model = Network((16,), max_epochs=3, learning_rate=0.01, batch_size=32)
+    fitted = fit_models(saddle.selectExpr("a", "a AS y"), Features(("a",)), "y", {"net": model}, seed=1)
+    assert fitted.pipeline().transform(local_frame(spark, [(2.0,)], "a double")).first().net > 1.5

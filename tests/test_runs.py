@@ -5,6 +5,7 @@ from fareloom import Study
 from fareloom.plans.runs import full_year_run, monthly_cell_merge, yearly_report_run
 from fareloom.sources.monthly_table import MonthlyTable
 from fareloom.sources.output import OutputFolder
+from tests.light_models import LIGHT
 from tests.messy_data import messy_trips, write_messy_tables
 from tests.support import assert_same_rows, file_times, read_export, sql_result, stopping_at, to_pandas
 
@@ -39,10 +40,10 @@ def test_a_stopped_report_run_keeps_finished_reports_and_redoes_the_others(spark
 
 def test_the_full_run_resumes_at_the_fare_models(spark, small_dir, tmp_path):
     with stopping_at(OutputFolder, "save_model", lambda out, name, model: out.root.endswith("/fare")):
-        full_year_run(spark, small_dir, out_dir=str(tmp_path))
+        LIGHT["full_year_run"](spark, small_dir, out_dir=str(tmp_path))
     finished = {stage: file_times(tmp_path / stage) for stage in ("trip_files", "cells", "reports", "demand")}
 
-    summary = to_pandas(full_year_run(spark, small_dir, out_dir=str(tmp_path))).set_index(["stage", "output"])
+    summary = to_pandas(LIGHT["full_year_run"](spark, small_dir, out_dir=str(tmp_path))).set_index(["stage", "output"])
 
     assert all(files and file_times(tmp_path / stage) == files for stage, files in finished.items())
     assert summary.groupby("stage").size().to_dict() == {"load": 2, "reports": 12, "demand": 3, "fare": 3}
@@ -59,3 +60,8 @@ def test_a_folder_is_not_continued_under_other_settings(spark, empty_dir, tmp_pa
     job(spark, empty_dir, out_dir=str(tmp_path))
     with pytest.raises(ValueError, match="other settings"):
         job(spark, empty_dir, Study(year=2023), out_dir=str(tmp_path))
+
+
+def test_a_full_run_without_cells_to_train_on_still_reports_what_it_stored(spark, empty_dir):
+    summary = to_pandas(full_year_run(spark, empty_dir))
+    assert summary.groupby("stage").size().to_dict() == {"load": 2, "reports": 12}

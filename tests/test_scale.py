@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from fareloom.catalog import jobs
 from fareloom.operators.joins import join_lookup
 from fareloom.plans import profiles, routes, trends
+from fareloom.plans.data import TripData
 from fareloom.session import local_frame
 from fareloom.sources.tables import read_table
 from fareloom.sources.trip_files import parse_lines
+from tests.light_models import LIGHT
 from tests.support import assert_same_rows, physical_plan, settings
 
 REPORT_MODULES = {module.__name__ for module in (profiles, routes, trends)}
@@ -48,6 +50,15 @@ def test_number_of_shuffles(spark, tiny_dir, name, expected):
         assert shuffles(physical_plan(jobs()[name](spark, tiny_dir))) == expected
 
 
+@pytest.mark.parametrize("name", ["trip_column_profile", "trip_model_leaderboard", "trip_fare_revenue_forecast"])
+def test_raw_trips_are_read_once(spark, tiny_dir, monkeypatch, name):
+    trips, rows_read = read_table(spark, tiny_dir, "trips"), spark.sparkContext.accumulator(0)
+    counting = trips.mapInArrow(lambda batches: (rows_read.add(len(batch)) or batch for batch in batches), trips.schema)
+    monkeypatch.setattr(TripData, "trips", counting)
+    LIGHT[name](spark, tiny_dir).collect()
+    assert rows_read.value == trips.count()
+
+
 def test_filters_and_column_choice_reach_the_trip_scan(spark, tiny_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(routes.route_rankings(spark, tiny_dir))
