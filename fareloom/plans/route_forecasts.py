@@ -21,7 +21,7 @@ from fareloom.operators.cells import ROUTE, ROUTE_PERIOD, trip_totals, with_yest
 from fareloom.operators.context import COMMON_FLAGS, CORE_WEATHER
 from fareloom.operators.joins import join_lookup
 from fareloom.operators.profiling import stack_statistics
-from fareloom.operators.sampling import SPLIT_SEED, TRAIN, VALIDATION, in_split, temporal_split
+from fareloom.operators.sampling import SPLIT_SEED, TEST, TRAIN, VALIDATION, in_split, temporal_split
 from fareloom.operators.zones import on_named_routes
 from fareloom.plans.data import WIDE_WEATHER, TripData
 from fareloom.plans.features import (

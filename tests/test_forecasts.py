@@ -60,7 +60,7 @@ def test_metrics_agree_with_spark_ml_and_a_constant_has_no_r2(spark):
 
 
 def test_by_default_the_full_size_model_gets_the_true_counts_even_of_a_stuck_meter(spark, tmp_path):
-    data_dir = write_messy_tables(tmp_path, trips=messy_trips() + [trip(datetime(2024, 6, 4, 12))] * 25_000)
+    data_dir = write_messy_tables(tmp_path, trips=messy_trips() + [trip(datetime(2024, 3, 1, 12))] * 25_000)
     received = {}
 
     def note(prepared: TrainingSet, model: Boosting, *_) -> bool:
