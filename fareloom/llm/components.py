@@ -20,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = store(_contracted(edges.repartition("node")), "stars")
         ends = edges.unionByName(edges.select(F.col("root").alias("node")), allowMissingColumns=True)
         is_settled = (F.count("root") == 0) | (F.count("*") == 1)
-        unsettled = ends.groupBy("node").agg(F.min("root").alias("next_root"), is_settled.alias("is_settled"))
-        unsettled = store(unsettled.where(~F.col("is_settled")).select(F.col("node").alias("root"), "next_root"), "chains")
+        nodes = ends.groupBy("node").agg(F.min("root").alias("next_root"), is_settled.alias("is_settled"))
+        unsettled = store(nodes.where("NOT is_settled").selectExpr("node AS root", "next_root"), "chains")
         if unsettled.isEmpty():
             return edges
         edges = edges.join(broadcast_if_small(unsettled), "root", "left")

@@ -20,20 +20,22 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     Appending to an array copies it, so the results are gathered in short blocks.
     """
 
-    def scan(some: Column, first: Column) -> Column:
-        return F.aggregate(some, F.array(first), lambda done, one: F.array_append(done, combine(F.element_at(done, -1), one)))
+    def extend(done: Column, value: Column) -> Column:
+        return F.array_append(done, combine(F.element_at(done, -1), value))
 
-    def over(blocks: Column) -> Column:
+    def blocks_of(bound: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(bound), F.lit(_BLOCK))
+        return F.transform(starts, lambda start: F.slice(bound, start + 1, _BLOCK))
+
+    def before_each(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
-        return let(
-            scan(totals, F.lit(0)),
-            lambda firsts: F.flatten(F.transform(blocks, lambda block, at: F.slice(scan(block, firsts[at]), 1, _BLOCK))),
-        )
+        return F.aggregate(totals, F.array(F.lit(0)), extend)
 
-    def blocks_of(bound: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(bound), F.lit(_BLOCK)), lambda at: F.slice(bound, at + 1, _BLOCK))
+    def within(blocks: Column, firsts: Column) -> Column:
+        scans = F.transform(blocks, lambda block, at: F.aggregate(block, F.array(firsts[at]), extend))
+        return F.flatten(F.transform(scans, lambda scan: F.slice(scan, 1, _BLOCK)))
 
-    return let(let(values, blocks_of), over)
+    return let(let(values, blocks_of), lambda blocks: let(before_each(blocks), lambda firsts: within(blocks, firsts)))
 
 
 def code_points(text: Column) -> Column:

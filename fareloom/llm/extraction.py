@@ -31,7 +31,7 @@ def host_of(url: Column) -> Column:
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """host and wrapper (as ``Wrapper.to_json`` writes it) for the hosts of ``pages`` (url, html)."""
-    hosted = pages.select(host_of(F.col("url")).alias("host"), F.xxhash64("url").alias("place"), "html")
+    hosted = pages.select(host_of(F.col("url")).alias("host"), F.spark_partition_id().alias("place"), "html")
     wrappers = map_batches(hosted.where((F.col("host") != "") & F.col("html").isNotNull()), _page_wrappers, _WRAPPERS)
     for parts in (shuffle_partitions(pages.sparkSession), 1):
         dealt = wrappers.withColumn("part", bucket_of(parts, "place")).repartition("host", "part")
@@ -59,8 +59,9 @@ def _rows(batch: pa.RecordBatch, largest: str) -> Iterator[dict]:
 
 def _as_batches(wrappers: Iterator[tuple[str, int, Wrapper]]) -> Batches:
     for some in batched(wrappers, _WRAPPERS_PER_BATCH):
-        rows = [{"host": host, "part": 0, "place": place, "wrapper": wrapper.to_json()} for host, place, wrapper in some]
-        yield pa.RecordBatch.from_pylist(rows)
+        hosts, places, found = zip(*some, strict=True)
+        texts = [wrapper.to_json() for wrapper in found]
+        yield pa.record_batch({"host": hosts, "part": [0] * len(some), "place": places, "wrapper": texts})
 
 
 def _page_wrappers(batches: Batches) -> Batches:

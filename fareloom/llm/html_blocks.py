@@ -63,7 +63,8 @@ def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)]
-    is_certain = tag in _FURNITURE_TAGS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    is_certain = is_hidden or tag in _FURNITURE_TAGS
     is_furniture = is_certain or tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
     return ".".join([tag, *words[:3]]), is_furniture, not is_certain
 

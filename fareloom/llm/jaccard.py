@@ -109,11 +109,12 @@ class JaccardJoin:
         sets of one size, which bound a task's work and let the bound on overlaps skip whole cells.
         """
         postings = _postings(sets, "root")
+        parts = F.ceil(F.count("*") / _SETS_PER_CELL).alias("parts")
         mixed = (
             postings.groupBy("shingle")
-            .agg(_of_hub("root"), _varies("previous"), _varies("root"), F.count("*").alias("sets"))
+            .agg(_of_hub("root"), _varies("previous"), _varies("root"), parts)
             .where(F.col("previous_varies") & F.col("root_varies"))
-            .select("shingle", F.col("hub.root").alias("hub_root"), F.ceil(F.col("sets") / _SETS_PER_CELL).alias("parts"))
+            .select("shingle", F.col("hub.root").alias("hub_root"), "parts")
         )
         contested = store(
             postings.join(lookup(mixed, "mixed-shingles"), "shingle")
@@ -126,7 +127,8 @@ class JaccardJoin:
         cells = lookup(partners.groupBy(cell).agg(F.max("other_remaining").alias("other_remaining")), "cells")
         visitors = contested.where(F.col("root") != F.col("hub_root")).join(cells, "shingle").where(self._may_meet())
 
-        flipped = (F.col("sketch")[word].bitwiseXOR(F.col("other_sketch")[word]) for word in range(shingles.SKETCH_WORDS))
+        # Each bit in which two sketches differ stands for at least one shingle that only one of the sets has.
+        flipped = (F.expr(f"sketch[{word}] ^ other_sketch[{word}]") for word in range(shingles.SKETCH_WORDS))
         least_difference = sum(map(F.bit_count, flipped), F.col("private") + F.col("other_private"))
         return _distinct_pairs(
             visitors.drop("other_remaining")
@@ -187,7 +189,8 @@ def _postings(sets: DataFrame, *carried: str) -> DataFrame:
 
     Two sets with the same shingle before have met under that one already. A set's first stands after its id.
     """
-    entries = F.arrays_zip(F.col("prefix").alias("shingle"), F.array_prepend("prefix", F.col("doc_id")).alias("previous"))
+    previous = F.array_prepend("prefix", F.col("doc_id"))
+    entries = F.arrays_zip(F.col("prefix").alias("shingle"), previous.alias("previous"))
     exploded = sets.select("*", F.posexplode(F.slice(entries, 1, F.size("prefix"))).alias("place", "entry"))
     remaining = F.col("size") - F.col("private") - F.col("place")
     return exploded.select("entry.*", "doc_id", "size", remaining.alias("remaining"), *carried)

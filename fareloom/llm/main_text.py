@@ -85,7 +85,9 @@ class _Part:
                 yield from part.texts(in_heading or self.tag in HEADINGS)
 
     def headlines(self) -> list["_Part"]:
-        return [self] if self.tag == "h1" and self.weight else [found for part in self.parts for found in part.headlines()]
+        if self.tag == "h1" and self.weight:
+            return [self]
+        return [found for part in self.parts for found in part.headlines()]
 
     def article(self) -> list["_Part"]:
         """Go down into the box that outweighs its siblings until reaching paragraphs; take along headlines above it."""

@@ -55,37 +55,35 @@ class Detector:
         ranked = F.transform(
             accepted, lambda span: F.struct(span.start, -span.end, ~span.is_base, -span.probability, span.alias("span"))
         )
-        return let(
-            F.sort_array(ranked)["span"],
-            lambda spans: let(
-                _reach_before(spans), lambda reach: F.filter(spans, lambda span, at: span.is_base | (span.end > reach[at]))
-            ),
-        )
+        return let(F.sort_array(ranked)["span"], _without_enclosed)
 
     def redacted(self, text: Column) -> Column:
         """The text with a tag such as ``[EMAIL]`` for each span, and one for spans that overlap. Null stays null."""
+        return let(self.spans(text), lambda spans: F.when(F.size(spans) > 0, _tagged(text, spans)).otherwise(text))
 
-        def rewritten(spans: Column, reach: Column, points: Column) -> Column:
-            parts = F.transform(
-                spans,
-                lambda span, at: F.when(
-                    span.start >= reach[at],
-                    F.concat(between(points, reach[at], span.start), F.lit("["), F.upper(span.kind), F.lit("]")),
-                ),
-            )
-            return F.concat(F.array_join(parts, ""), between(points, F.element_at(reach, -1), F.length(text)))
 
-        def apply(spans: Column) -> Column:
-            changed = let(
-                _reach_before(spans), lambda reach: let(code_points(text), lambda points: rewritten(spans, reach, points))
-            )
-            return F.when(F.size(spans) > 0, changed).otherwise(text)
+def _reach_before(spans: Column) -> Column:
+    """For each of some spans in order of start, the furthest end of those before it; and last, that of all."""
+    return running(spans["end"], lambda reach, end: F.greatest(reach, end))
 
-        return let(self.spans(text), apply)
 
+def _without_enclosed(spans: Column) -> Column:
+    def outermost(reach: Column) -> Column:
+        return F.filter(spans, lambda span, at: span.is_base | (span.end > reach[at]))
 
-def _reach_before(spans: Column) -> Column:
-    return running(spans["end"], lambda reach, end: F.greatest(reach, end))
+    return let(_reach_before(spans), outermost)
+
+
+def _tagged(text: Column, spans: Column) -> Column:
+    def rewritten(reach: Column, points: Column) -> Column:
+        def gap_and_tag(span: Column, at: Column) -> Column:
+            tag = F.format_string("[%s]", F.upper(span.kind))
+            return F.when(span.start >= reach[at], F.concat(between(points, reach[at], span.start), tag))
+
+        rest = between(points, F.element_at(reach, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, gap_and_tag), ""), rest)
+
+    return let(_reach_before(spans), lambda reach: let(code_points(text), lambda points: rewritten(reach, points)))
 
 
 def _as_sql(tree: Tree) -> str:

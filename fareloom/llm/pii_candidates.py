@@ -37,10 +37,10 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
 
-def luhn_remainder(digits: Column) -> Column:
-    """0 for a number with a right check digit."""
+def luhn_remainder(number: Column) -> Column:
+    """0 for a number with a right check digit. Characters other than digits are skipped."""
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    from_right = F.regexp_extract_all(F.reverse(digits), F.lit("[0-9]"), 0).cast("array<int>")
+    from_right = F.regexp_extract_all(F.reverse(number), F.lit("[0-9]"), 0).cast("array<int>")
     terms = F.transform(from_right, lambda digit, at: F.when(at % 2 == 1, doubled[digit]).otherwise(digit))
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
@@ -172,10 +172,10 @@ def candidates(text: Column) -> Column:
 
         return F.transform(spans, describe)
 
-    proposed = [
-        _or_none(text.rlike(trigger) if trigger else F.lit(True), F.concat(*(_proposals_of(one, text) for one in group)))
-        for trigger, group in groupby(GENERATORS, lambda generator: generator.trigger)
-    ]
+    proposed = []
+    for trigger, group in groupby(GENERATORS, lambda generator: generator.trigger):
+        spans = F.concat(*(_proposals_of(generator, text) for generator in group))
+        proposed.append(_or_none(text.rlike(trigger), spans) if trigger else spans)
     return let(
         F.concat(*proposed),
         lambda spans: let(F.when(F.size(spans) > 0, code_points(text)), lambda points: described(spans, points)),

@@ -5,6 +5,7 @@ Each sentence holds one value drawn from a template: personal data, or something
 
 import json
 import string
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,54 +23,65 @@ PLACEHOLDERS = {
 }
 CHECK_DIGIT = "~"
 
+# What may stand before and after a value.
+_PLAIN = ("", "see ", "and then ", "it is ", "Details:\n", "as noted, ")
+_ENDINGS = ("", ".", " for now", ", or not", "\nNext", " and so on.")
+_HARMLESS = ("order ", "invoice no. ", "ISBN ", "serial: ", "tracking number ", "ticket ", "part ", "total ", "ref ")
+_CALLS = ("call ", "Phone: ", "tel. ", "call me on ", "fax ", "mobile number ")
+_CARDS = ("card ", "Visa: ", "credit card number ", "debit card ")
+_IDS = ("SSN ", "ssn: ", "social security number ", "tax id ")
+_LOGINS = ("password=", "password = '", 'token = "', "api_key=", "secret: ", "pwd=", "auth_token=", "Password: ")
+_SETTINGS = ("Note: ", "mode=", 'name = "', "https:")
+
+_SPELLED_ADDRESSES = (
+    "????? [at] ?????? [dot] com",
+    "????.???(at)?????.org",
+    "?????? at ????? dot net",
+    "???[at]????[dot]co[dot]uk",
+)
+_CARD_NUMBERS = ("4##############~", "5### #### #### ###~", "4###-####-####-###~", "37## ###### ####~")
+_SHORT_NUMBERS = ("#", "##", "#.#", "20##", "20##-0#-1#", "19##-20##", "+#.##", "#####", "#.########")
+_MIDDLE_NUMBERS = ("#" * 10, "#" * 8, "### ### ###", "## ### ###", "#" * 9, "#" * 12)
+_LONG_NUMBERS = ("0" + "#" * 15, "#### #### #### ####", "978-#-####-####-#", "#" * 20)
+_DIGESTS = ("%" * 40, "%" * 32, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")
+_LONG_WORDS = ("?" * 20, "K" + "?" * 25, "??????-????-???????-????", "MAX_OPEN_FILES_PER_USER", "-" * 30, "AB" * 11)
+
 
 class Family(NamedTuple):
     """Values of one kind (None for harmless ones), and what stands before and after them."""
 
     kind: str | None
-    templates: list[str]
-    leads: list[str] = ["", "see ", "and then ", "it is ", "Details:\n", "as noted, "]
-    tails: list[str] = ["", ".", " for now", ", or not", "\nNext", " and so on."]
-
+    templates: Sequence[str]
+    leads: Sequence[str]
+    tails: Sequence[str] = _ENDINGS
 
-_PLAIN = Family._field_defaults["leads"]
-_HARMLESS = ["order ", "invoice no. ", "ISBN ", "serial: ", "tracking number ", "ticket ", "part ", "total ", "ref "]
-_CALLS = ["call ", "Phone: ", "tel. ", "call me on ", "fax ", "mobile number "]
-_CARDS = ["card ", "Visa: ", "credit card number ", "debit card "]
-_IDS = ["SSN ", "ssn: ", "social security number ", "tax id "]
-_SETTINGS = ["password=", "password = '", 'token = "', "api_key=", "secret: ", "pwd=", "auth_token=", "Password: "]
-_CARD_NUMBERS = ["4##############~", "5### #### #### ###~", "4###-####-####-###~", "37## ###### ####~"]
 
 FAMILIES = (
     Family("email", ["?????.##@mail#.??????.com", "???@????.org"], [*_PLAIN, "email ", "write to "]),
-    Family(
-        "email",
-        ["????? [at] ?????? [dot] com", "????.???(at)?????.org", "?????? at ????? dot net", "???[at]????[dot]co[dot]uk"],
-        [*_PLAIN, "email ", "contact: "],
-    ),
-    Family(None, ["look at ??????.com", "hosted at ????.???.org"], tails=[" on the dot today", " with a dot in it"]),
+    Family("email", _SPELLED_ADDRESSES, [*_PLAIN, "email ", "contact: "]),
+    Family(None, ["look at ??????.com", "hosted at ????.???.org"], _PLAIN, [" on the dot today", " with a dot in it"]),
     Family("ip", ["1##.1##.##.#", "##.#.1##.##"], [*_PLAIN, "ip ", "login from "]),
     Family("ip", ["2001:%%%%:%%%:%%%%:%%:%%%%:%%%%:%%%%", "2a0#:%%%%::%%%", "fe80::%%%%:%%%%:%%"], [*_PLAIN, "host "]),
     Family(None, ["1#:3#:4#", "#:##:##", "0#:2#:1#:##", "#.#.3###.##", "9##.4##.##.#"], [*_PLAIN, "version "]),
-    Family("card", [*_CARD_NUMBERS, "4###.####.####.###~"], [*_PLAIN, *_CARDS]),
-    Family("card", _CARD_NUMBERS, [*_PLAIN, *_CARDS], [" 12 2031 774", " 10.20.30.400 then", " 2029 311"]),
+    Family("card", [*_CARD_NUMBERS, "4###.####.####.###~"], _PLAIN + _CARDS),
+    Family("card", _CARD_NUMBERS, _PLAIN + _CARDS, [" 12 2031 774", " 10.20.30.400 then", " 2029 311"]),
     Family("card", _CARD_NUMBERS[:1], ["room 55-3296 ", "in 20419 "]),
     Family("card", ["4### #### #### ####", "5###############"], _CARDS),
-    Family(None, ["0###############", "#### #### #### ####", "978-#-####-####-#", "####################"], _PLAIN + _HARMLESS),
-    Family("phone", ["+1 (###) ###-####", "+44 ## #### ####", "+49 ### #######"], [*_PLAIN, *_CALLS]),
-    Family("phone", ["+1 (###) ###-####", "+33 ### ### ####"], [*_PLAIN, *_CALLS], [" 9100200300400501 then"]),
-    Family("phone", ["(###) ###-####", "###-###-####", "###.###.####", "(0##) #### ####"], [*_PLAIN, *_CALLS]),
+    Family(None, _LONG_NUMBERS, _PLAIN + _HARMLESS),
+    Family("phone", ["+1 (###) ###-####", "+44 ## #### ####", "+49 ### #######"], _PLAIN + _CALLS),
+    Family("phone", ["+1 (###) ###-####", "+33 ### ### ####"], _PLAIN + _CALLS, [" 9100200300400501 then"]),
+    Family("phone", ["(###) ###-####", "###-###-####", "###.###.####", "(0##) #### ####"], _PLAIN + _CALLS),
     Family("phone", ["##########", "0## #### ####", "### ### ###", "0### ######"], _CALLS),
-    Family(None, ["##########", "########", "### ### ###", "## ### ###", "#########", "############"], _PLAIN + _HARMLESS),
+    Family(None, _MIDDLE_NUMBERS, _PLAIN + _HARMLESS),
     Family(None, ["###-###-####", "###-##-####"], _HARMLESS),
-    Family("national_id", ["###-##-####"], [*_PLAIN, *_IDS]),
+    Family("national_id", ["###-##-####"], _PLAIN + _IDS),
     Family("national_id", ["#########", "### ## ####"], _IDS),
-    Family(None, ["#", "##", "#.#", "20##", "20##-0#-1#", "19##-20##", "+#.##", "#####", "#.########"], _PLAIN + _CALLS + _CARDS),
-    Family("secret", ["%" * 18, "%" * 40, "*" * 12, "*" * 32, "????##!??", "%" * 24, "^?????####"], _SETTINGS),
-    Family("secret", ["AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "AIza" + "*" * 35], _PLAIN + _SETTINGS),
-    Family(None, ["%" * 40, "%" * 32, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"], [*_PLAIN, "commit ", "sha256: ", "hash="]),
-    Family(None, ["?" * 20, "K" + "?" * 25, "??????-????-???????-????", "MAX_OPEN_FILES_PER_USER", "-" * 30], [*_PLAIN, "key "]),
-    Family(None, ["???????", "T?????", "?????_????", "//?????.com/???", "%%%%%%"], ["Note: ", "mode=", 'name = "', "https:"]),
+    Family(None, _SHORT_NUMBERS, _PLAIN + _CALLS + _CARDS),
+    Family("secret", ["%" * 18, "%" * 40, "*" * 12, "*" * 32, "????##!??", "%" * 24, "^?????####"], _LOGINS),
+    Family("secret", ["AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "AIza" + "*" * 35], _PLAIN + _LOGINS),
+    Family(None, _DIGESTS, [*_PLAIN, "commit ", "sha256: ", "hash="]),
+    Family(None, _LONG_WORDS, [*_PLAIN, "key "]),
+    Family(None, ["???????", "T?????", "?????_????", "//?????.com/???", "%%%%%%"], _SETTINGS),
     Family(None, ["required", "forgotten", "Please"], ["Password: ", "secret: ", "The key: "]),
 )
 

@@ -39,7 +39,7 @@ def fit_detector(
         "span-examples",
     )
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=3, seed=seed)
-    model = booster.fit(examples.where(~F.col("held_out")).select(array_to_vector("features").alias("features"), "label"))
+    model = booster.fit(examples.where("NOT held_out").withColumn("features", array_to_vector("features")))
     forest = tuple(
         _parsed(iter(tree.toDebugString.splitlines()[1:]), weight)
         for tree, weight in zip(model.trees, model.treeWeights, strict=True)

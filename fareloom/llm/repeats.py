@@ -2,8 +2,8 @@
 
 The suffix index names the anchors whose suffixes match. Here each match is extended to the windows around
 it: the surroundings of all anchors with one suffix meet in a task, which compares their windows by 64-bit
-hash. A suffix with very many occurrences is split over tasks, and the windows that find no equal in their
-own part are compared once more, dealt by their hash.
+hash. A suffix with very many occurrences is split over tasks, and the distinct windows of its parts are
+compared once more, dealt by their hash.
 """
 
 import numpy as np
@@ -53,7 +53,8 @@ def without_repeats(docs: DataFrame, index: SuffixIndex, anchors_per_part: int =
     matches = store(index.matches(), "suffix-matches")
     extended = _repeated_windows(texts, matches.where(~F.col("is_repeat")), length, anchors_per_part)
     runs = extended.unionByName(matches.where("is_repeat").select(extended.columns))
-    ranges = F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("end"))))
+    end = F.col("start") + F.col("windows") + length - 1
+    ranges = F.sort_array(F.collect_set(F.struct("start", end.alias("end"))))
     span_list = "array<struct<start: int, end: int>>"
     spans = map_batches(
         runs.groupBy(_KEY).agg(ranges.alias("spans")), _united, f"key_id long, text_hash int, spans {span_list}"
@@ -163,7 +164,9 @@ def _cut(batches: Batches) -> Batches:
         counts = batch["spans"].value_lengths().fill_null(0).to_numpy()
         spans, span_offsets = batch["spans"].flatten(), arrays.offsets_of(counts)
         starts, ends = spans.field("start").to_numpy(), spans.field("end").to_numpy()
-        kept = np.delete(data, arrays.ranges(np.repeat(offsets[:-1], counts) + starts, ends - starts))
+        borders = (np.stack((starts, ends)) + np.repeat(offsets[:-1], counts)).T.ravel()
+        stretches = np.diff(borders, prepend=0, append=len(data))
+        kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

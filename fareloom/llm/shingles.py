@@ -151,7 +151,8 @@ def _one_per_id(sets: pa.Table) -> pa.Table:
 
 def _home_counts(sets: pa.Table, fragments: int) -> pa.Table:
     shingles, counts = np.unique(arrays.unpacked(_one_per_id(sets)["shingles"], np.int64), return_counts=True)
-    rows = arrays.dealt("fragment", _fragment_of(shingles, fragments), shingles=shingles, counts=counts.astype(np.int32))
+    columns = {"shingles": shingles, "counts": counts.astype(np.int32)}
+    rows = arrays.dealt("fragment", _fragment_of(shingles, fragments), **columns)
     return pa.table({**rows, "home": pa.repeat(sets["home"][0], len(rows["fragment"]))})
 
 

@@ -2,7 +2,7 @@
 
 Only anchor suffixes are sorted. The anchor of a window of text is the place of its smallest 8-byte hash, so equal
 windows have their anchors at equal offsets. It lies at least ``DEPTH`` bytes before the window's end, and
-suffixes are ordered by their first ``DEPTH`` bytes. Two equal windows therefore give two entries that sort side by side.
+suffixes are ordered by their first ``DEPTH`` bytes. So two equal windows give entries that sort side by side.
 """
 
 from collections.abc import Iterator
@@ -26,7 +26,8 @@ ENTRY = np.dtype(
     ]
 )
 
-_STEP_BITS = 16
+_WINDOWS_PER_STEP = 2**16
+_ENTRIES_PER_ARRAY = 2**17
 _SCRAMBLE = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -46,10 +47,10 @@ def suffix_hashes(entries: np.ndarray) -> np.ndarray:
 def _anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[np.ndarray]:
     """Anchor, first window and number of windows, for each run of a text's windows that share an anchor."""
     choices = length - DEPTH + 1
-    place_bits = np.uint64((2**_STEP_BITS + length).bit_length())
+    place_bits = np.uint64((_WINDOWS_PER_STEP + length).bit_length())
     place_mask = (np.uint64(1) << place_bits) - np.uint64(1)
-    for start in range(0, len(data) - length + 1, 2**_STEP_BITS):
-        count = min(2**_STEP_BITS, len(data) - length + 1 - start)
+    for start in range(0, len(data) - length + 1, _WINDOWS_PER_STEP):
+        count = min(_WINDOWS_PER_STEP, len(data) - length + 1 - start)
         keys = eight_byte_words(data[start : start + count + choices + 6]) * _SCRAMBLE
         keys &= ~place_mask
         keys |= np.arange(len(keys), dtype=np.uint64)
@@ -59,19 +60,35 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator
         borders = np.concatenate((offsets, offsets - length + 1)) - start
         begins[borders[(borders >= 0) & (borders < count)]] = True
         firsts = np.flatnonzero(begins)
-        runs = np.stack(((smallest[firsts] & place_mask).astype(np.int64) + start, firsts + start, np.diff(firsts, append=count)))
+        anchors = (smallest[firsts] & place_mask).astype(np.int64)
+        runs = np.stack((anchors + start, firsts + start, np.diff(firsts, append=count)))
         yield runs[:, runs[1] + length <= offsets[offsets.searchsorted(runs[1], "right")]]
 
 
-def anchor_entries(
+def sorted_anchors(
     data: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, text_hashes: np.ndarray, length: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Suffix arrays of some texts for windows of ``length`` bytes, each with where its entries' first windows lie.
+
+    Periodic text has an anchor in every period, so it is the number of entries that ends an array.
+    """
+    pending: list[np.ndarray] = []
+    for runs in _anchor_runs(data, offsets, length):
+        pending.append(runs)
+        if sum(some.shape[1] for some in pending) >= _ENTRIES_PER_ARRAY:
+            yield _suffix_array(data, offsets, doc_ids, text_hashes, np.hstack(pending))
+            pending = []
+    if pending:
+        yield _suffix_array(data, offsets, doc_ids, text_hashes, np.hstack(pending))
+
+
+def _suffix_array(
+    data: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, text_hashes: np.ndarray, runs: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array of some texts for windows of ``length`` bytes, and where each entry's first window lies."""
-    anchors, firsts, windows = np.concatenate([np.empty((3, 0), np.int64), *_anchor_runs(data, offsets, length)], axis=1)
+    anchors, firsts, windows = runs
     texts = offsets.searchsorted(firsts, "right") - 1
     entries = np.empty(len(anchors), ENTRY)
-    if len(entries):
-        entries["suffix"] = sliding_window_view(data, DEPTH)[anchors].view(ENTRY["suffix"]).ravel()
+    entries["suffix"] = sliding_window_view(data, DEPTH)[anchors].view(ENTRY["suffix"]).ravel()
     entries["doc_id"], entries["text_hash"] = doc_ids[texts], text_hashes[texts]
     entries["position"], entries["lead"], entries["windows"] = anchors - offsets[texts], anchors - firsts, windows
     order = np.argsort(entries["suffix"], kind="stable")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from fareloom.llm import arrays, suffix_arrays
 from fareloom.llm.runtime import Batches, map_batches, map_groups, releasing_shuffles
 from fareloom.llm.suffix_arrays import DEPTH, ENTRY
+from fareloom.session import local_frame
 from fareloom.sources.storage import Folder
 
 _BLOCKS = "shard long, entries binary, kind string"
@@ -33,9 +34,8 @@ _ENTRIES_PER_BLOCK = 2**13
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """doc_id and text as UTF-8, with a key (key_id, text_hash) that also tells apart rows without or with equal ids."""
     doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return docs.select(
-        doc_id, text.alias("text"), F.coalesce(doc_id, F.xxhash64(text)).alias("key_id"), F.hash(text).alias("text_hash")
-    )
+    key = F.coalesce(doc_id, F.xxhash64(text)).alias("key_id"), F.hash(text).alias("text_hash")
+    return docs.select(doc_id, text.alias("text"), *key)
 
 
 @dataclass(frozen=True)
@@ -89,8 +89,8 @@ class SuffixIndex:
     def _insert(self, batch: DataFrame, state: IndexState) -> IndexState:
         levels = [*state.levels, None]
         free = levels.index(None)
-        existing = [self._read([name], _LEVEL).withColumn("rank", F.lit(rank)) for rank, name in enumerate(levels) if name]
-        blocks = reduce(DataFrame.unionByName, existing, batch.withColumn("rank", F.lit(-1)))
+        tables = {-1: batch} | {rank: self._read([name], _LEVEL) for rank, name in enumerate(levels) if name}
+        blocks = reduce(DataFrame.union, (table.withColumn("rank", F.lit(rank)) for rank, table in tables.items()))
         name = self._write(map_groups(blocks, "shard", _scan_and_merge, _BLOCKS, ranks=len(levels), free=free))
         return replace(state, levels=[*[None] * free, name, *state.levels[free + 1 :]], tables=[*state.tables, name])
 
@@ -103,7 +103,7 @@ class SuffixIndex:
     def _read(self, tables: list[str], *kinds: str) -> DataFrame:
         reader = self._folder.spark.read.schema(_BLOCKS)
         parts = [reader.parquet(self._folder.path(name)).where(F.col("kind").isin(*kinds)) for name in tables]
-        return reduce(DataFrame.union, parts) if parts else reader.parquet()
+        return reduce(DataFrame.union, parts) if parts else local_frame(self._folder.spark, [], _BLOCKS)
 
 
 def _blocks(kind: str, entries: np.ndarray, shards: np.ndarray | int = 0) -> Iterator[pa.RecordBatch]:
@@ -121,28 +121,34 @@ def _sorted_runs(batches: Batches, state: IndexState, batch_count: int) -> Batch
     for texts in arrays.text_slices(batches, _SLICE_BYTES):
         data, offsets = arrays.flat_bytes(texts["text"])
         keys = texts["key_id"].to_numpy(), texts["text_hash"].to_numpy()
-        array, starts = suffix_arrays.anchor_entries(data, offsets, *keys, state.min_length)
+        for array, starts in suffix_arrays.sorted_anchors(data, offsets, *keys, state.min_length):
+            twins = _first_twins(array, data, starts, state.min_length)
+            yield from _blocks(_REPEAT, _joined(array[np.bincount(twins)[twins] > 1]))
 
-        twins = np.arange(len(array))
-        seen: dict[bytes, int] = {}
-        alike = np.flatnonzero(arrays.in_longer_run(arrays.run_starts(array["suffix"])))
-        ends = starts + array["windows"] + state.min_length - 1
-        for entry, start, end in zip(alike.tolist(), starts[alike].tolist(), ends[alike].tolist(), strict=True):
-            twins[entry] = seen.setdefault(data[start:end].tobytes(), entry)
-        yield from _blocks(_REPEAT, _joined(array[np.bincount(twins)[twins] > 1]))
+            distinct, matches = suffix_arrays.scan_neighbours(array[twins == np.arange(len(array))])
+            yield from _blocks(_MATCH, matches)
+            for batch in range(batch_count):
+                run = distinct[distinct["text_hash"] % batch_count == batch]
+                yield from _blocks(f"batch{batch}", run, suffix_arrays.suffix_hashes(run) % state.shards)
 
-        distinct, matches = suffix_arrays.scan_neighbours(array[twins == np.arange(len(array))])
-        yield from _blocks(_MATCH, matches)
-        for batch in range(batch_count):
-            run = distinct[distinct["text_hash"] % batch_count == batch]
-            yield from _blocks(f"batch{batch}", run, suffix_arrays.suffix_hashes(run) % state.shards)
+
+def _first_twins(array: np.ndarray, data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For each entry, the first whose windows hold the very same bytes. That may be the entry itself."""
+    twins = np.arange(len(array))
+    alike = np.flatnonzero(arrays.in_longer_run(arrays.run_starts(array["suffix"])))
+    ends = starts + array["windows"] + length - 1
+    seen: dict[bytes, int] = {}
+    for entry, start, end in zip(alike.tolist(), starts[alike].tolist(), ends[alike].tolist(), strict=True):
+        twins[entry] = seen.setdefault(data[start:end].tobytes(), entry)
+    return twins
 
 
 def _joined(repeats: np.ndarray) -> np.ndarray:
     """Entries whose windows are all repeated, joined where the windows follow on. Their suffixes no longer matter."""
     repeats = repeats[np.lexsort((repeats["position"] - repeats["lead"], repeats["text_hash"], repeats["doc_id"]))]
     starts = repeats["position"] - repeats["lead"]
-    begins = arrays.run_starts(repeats["doc_id"], repeats["text_hash"], starts - arrays.offsets_of(repeats["windows"])[:-1])
+    gaps_before = starts - arrays.offsets_of(repeats["windows"])[:-1]
+    begins = arrays.run_starts(repeats["doc_id"], repeats["text_hash"], gaps_before)
     joined = np.zeros(begins.sum(), ENTRY)
     joined["doc_id"], joined["text_hash"] = repeats["doc_id"][begins], repeats["text_hash"][begins]
     joined["position"], joined["windows"] = starts[begins], np.add.reduceat(repeats["windows"], np.flatnonzero(begins))

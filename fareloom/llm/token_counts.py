@@ -35,11 +35,12 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     """
     width = np.dtype(dtype).itemsize
     cut_off = F.raise_error(F.concat("path", F.lit(f" does not hold whole ids of {width} bytes")))
+    tokens = F.when(F.col("length") % width == 0, F.expr(f"length div {width}")).otherwise(cut_off)
     sized = materialize(
         files.where(F.col("path").isNotNull() & (F.col("length") > 0))
         .groupBy("path")
         .agg(F.max("length").alias("length"))
-        .select("path", F.when(F.col("length") % width == 0, F.expr(f"length div {width}")).otherwise(cut_off).alias("tokens")),
+        .select("path", tokens.alias("tokens")),
         "token-files",
     )
     tasks = bucket_count(files.sparkSession, total(sized, F.col("tokens")), _BLOCKS_PER_TASK * block_tokens)

@@ -125,7 +125,8 @@ def _evidence(texts: pa.Array, model: ToxicityModel) -> pa.Array:
         mentions = defaultdict(list)
         found = np.flatnonzero((weights > 0)[words.codes])
         owners = words.text_offsets.searchsorted(found, "right") - 1
-        for text, code, start, end in zip(owners, words.codes[found], words.starts[found], words.ends[found], strict=True):
+        for text, word in zip(owners, found, strict=True):
+            code, start, end = words.codes[word], words.starts[word], words.ends[word]
             before = data[max(offsets[text], start - CONTEXT_BYTES) : start]
             after = data[end : min(offsets[text + 1], end + CONTEXT_BYTES)]
             factor = context_factor(*(side.tobytes().decode(errors="ignore") for side in (before, after)))

@@ -16,6 +16,7 @@ from fareloom.llm.wrappers import Wrapper
 from tests.llm.support import corpus, prose
 
 PAGES = "page_id long, url string, html string"
+SOUP = "<p> </p> <div> </div> <li> <h2> <td> <br> <b> {}".split()
 
 
 def wrapper_of(*sources: str) -> Wrapper:
@@ -28,7 +29,8 @@ def wrapper_of(*sources: str) -> Wrapper:
 def unmarked_page(number: int) -> tuple[str, str]:
     """A page whose tags and names give nothing away, and its article."""
     title, paragraphs = prose(number, 5), [prose(100 * number + at, 40) for at in range(1 + number % 4)]
-    replies = "".join(f'<div class="r"><h5>{prose(-at, 1)}</h5><p>{prose(-number * at, 15)}</p></div>' for at in range(number % 7))
+    reply = '<div class="r"><h5>{}</h5><p>{}</p></div>'
+    replies = "".join(reply.format(prose(-at, 1), prose(-number * at, 15)) for at in range(number % 7))
     source = (
         '<div class="a"><a href="/">Home</a> <a href="/x">More</a></div><div class="b">We store small files.</div>'
         f'<div class="c"><h1>{title}</h1><div class="d">{"".join(f"<p>{text}" for text in paragraphs)}'
@@ -70,10 +72,12 @@ def test_copies_and_pruned_wrappers_lose_no_text():
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h2> <td> <br> <b> @".split())), min_size=1, max_size=4))
+@given(st.lists(st.lists(st.sampled_from(SOUP)), min_size=1, max_size=4))
 def test_any_tag_soup_in_an_article_keeps_its_words_in_order(soups):
-    pages = [[f" w{page}x{at} " if token == "@" else token for at, token in enumerate(soup)] for page, soup in enumerate(soups)]
-    sources = ["<article>" + "".join(tokens) for tokens in pages]
+    sources = [
+        "<article>" + "".join(token.format(f" w{page}x{at} ") for at, token in enumerate(soup))
+        for page, soup in enumerate(soups)
+    ]
     for source in sources:
         assert main_text(read_page(source), wrapper_of(*sources)).split() == re.findall(r"w\d+x\d+", source)
 
@@ -83,9 +87,10 @@ def test_a_sites_template_is_learned_without_any_hints(spark, monkeypatch):
     site = {number: unmarked_page(number) for number in range(1, 40)}
     long_text = "\n".join(prose(at, 20) for at in range(20_000))
     rows = [(number, f"https://User@News.example:80/{number}", source) for number, (source, _) in site.items()]
-    rows += [(50, None, "<p>no url"), (51, "http://a.example", None), (52, "http://a.example", ""), (None, "?", "no id")]
-    rows += [rows[0], (53, "http://long.example/", "<p>" + long_text.replace("\n", "<p>"))]
-    expected = {number: text for number, (_, text) in site.items()} | {50: "no url", 51: "", 52: "", 53: long_text, None: "no id"}
+    rows += [(50, None, "<p>no url"), (51, "http://a.example", None), (52, "http://a.example", "")]
+    rows += [rows[0], (None, "?", "no id"), (53, "http://long.example/", "<p>" + long_text.replace("\n", "<p>"))]
+    expected = {number: text for number, (_, text) in site.items()}
+    expected |= {50: "no url", 51: "", 52: "", 53: long_text, None: "no id"}
 
     pages = corpus(spark, rows, PAGES)
     found = extract_text(pages).collect()

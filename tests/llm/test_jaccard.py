@@ -92,7 +92,7 @@ def test_a_large_group_of_near_copies_takes_a_linear_number_of_comparisons(spark
     docs = corpus(spark, enumerate([" ".join(edited(chance, base, min(copy, 2))) for copy in range(1500)]))
     compared = []
     original = JaccardJoin._links_among
-    monkeypatch.setattr(JaccardJoin, "_links_among", lambda join, pairs: compared.append(pairs) or original(join, pairs))
+    monkeypatch.setattr(JaccardJoin, "_links_among", lambda *args: compared.append(args[1]) or original(*args))
     assert {row.component_id for row in JaccardJoin.of(docs).components().collect()} == {0}
     assert sum(pairs.count() for pairs in compared) < 10 * 1500
 

@@ -50,7 +50,8 @@ def test_the_fraction_is_the_prefix_by_key_and_favours_quality(spark):
 
 def test_the_mix_repeats_rows_as_planned_with_all_their_columns(spark):
     rows = [(doc_id, "w " * doc_id, "ab"[doc_id % 2]) for doc_id in range(40)]
-    rows += [(7, "w " * 7, "b"), (7, "other text", "b"), (None, "no id", None), (50, None, "a"), (51, "w " * 500_000, "c")]
+    rows += [(7, "w " * 7, "b"), (7, "other text", "b"), (None, "no id", None)]
+    rows += [(50, None, "a"), (51, "w " * 500_000, "c")]
     docs = corpus(spark, rows, DOCS)
     recipe = Recipe({"a": 1, "b": 3, None: 1}, volume=0.002, max_epochs=3)
     planned = Counter()

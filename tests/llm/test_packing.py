@@ -29,8 +29,8 @@ def plain_pieces(rows: list[tuple], length: int) -> list[tuple]:
     pieces = []
     for (doc_id, _), encoding in zip(rows, encodings, strict=True):
         ids = np.array([*encoding.ids, 1], "<u4")
-        cuts = enumerate(range(0, len(ids), length))
-        pieces += [(doc_id, piece, at, len(ids[at : at + length]), ids[at : at + length].tobytes()) for piece, at in cuts]
+        parts = np.split(ids, range(length, len(ids), length))
+        pieces += [(doc_id, piece, piece * length, len(part), part.tobytes()) for piece, part in enumerate(parts)]
     return pieces
 
 
@@ -47,8 +47,8 @@ def checked_sequences(rows: list, length: int) -> int:
 def fewest_bins(sizes: list[int], capacity: int, loads: tuple[int, ...] = ()) -> int:
     if not sizes:
         return len(loads)
-    options = [(*loads[:at], load + sizes[0], *loads[at + 1 :]) for at, load in enumerate(loads) if load + sizes[0] <= capacity]
-    return min(fewest_bins(sizes[1:], capacity, option) for option in [*options, (*loads, sizes[0])])
+    options = [(*loads[:at], load + sizes[0], *loads[at + 1 :]) for at, load in enumerate((*loads, 0))]
+    return min(fewest_bins(sizes[1:], capacity, option) for option in options if max(option) <= capacity)
 
 
 @settings(max_examples=400, deadline=None)
@@ -98,7 +98,8 @@ def test_an_empty_table_gives_no_sequences_and_an_overlong_piece_is_refused(spar
 
 def test_the_query_needs_no_more_sequences_than_the_tokens_fill(spark, small_dir):
     table = pq.read_table(f"{small_dir}/documents.parquet", columns=["doc_id", "text"])
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(list(zip(*table.to_pydict().values())), 4096)]
+    pieces = plain_pieces(list(zip(*table.to_pydict().values())), 4096)
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
     found = queries.packed_documents(spark, small_dir).collect()
     assert sorted(row[:5] for row in found) == sorted(expected)
     assert checked_sequences(found, 4096) == math.ceil(sum(row.length for row in found) / 4096)

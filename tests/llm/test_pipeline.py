@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from fareloom.llm.__main__ import main
 from fareloom.llm.runtime import store
 from fareloom.llm.tables import SCHEMAS, read_corpus_table
 from fareloom.session import local_frame
@@ -20,12 +21,14 @@ def stage_results(spark, docs, folder) -> dict[str, list]:
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    texts = [prose(1, 200), prose(1, 199), f"{prose(2, 50)} you stupid idiot", "ask ann@example.org", None, "", prose(3, 30_000)]
+    texts = [prose(1, 200), prose(1, 199), f"{prose(2, 50)} you stupid idiot", "ask ann@example.org"]
+    texts += [None, "", prose(3, 30_000)]
     rows = [(doc_id, text, None, "web", None) for doc_id, text in enumerate(texts)]
     rows += [rows[0], (None, prose(4, 20), "en", None, 1)]
     results = stage_results(spark, corpus(spark, rows, SCHEMAS["documents"]), tmp_path)
 
-    ids = {name: Counter(row.doc_id for row in found if name != "packing" or row.piece == 0) for name, found in results.items()}
+    results["packing"] = [row for row in results["packing"] if row.piece == 0]
+    ids = {name: Counter(row.doc_id for row in found) for name, found in results.items()}
     assert ids["toxicity"] == Counter([0, 0, 1, 3, 4, 5, 6, None])
     assert ids["near_duplicates"] == ids["personal_data"] == Counter([0, 3, 4, 5, 6, None])
     redacted = {row.doc_id: (row.text, row.n_chars) for row in results["personal_data"]}
@@ -40,6 +43,12 @@ def test_an_empty_corpus_stays_empty(spark, tmp_path):
 
 def test_a_whole_run_drops_toxic_documents_and_keeps_most_others(spark, small_dir):
     kept = {row.doc_id for row in corpus_pipeline.run(spark, small_dir).collect()}
-    outcomes = Counter((row.toxic, row.doc_id in kept) for row in read_corpus_table(spark, small_dir, "labels").collect())
+    labels = read_corpus_table(spark, small_dir, "labels").collect()
+    outcomes = Counter((row.toxic, row.doc_id in kept) for row in labels)
     assert outcomes[1, False] >= 9 * outcomes[1, True]
     assert outcomes[0, True] >= 5 * outcomes[0, False]
+
+
+def test_the_command_line_stores_one_operators_result(spark, tiny_dir, tmp_path):
+    main(["source_mix", "--data", tiny_dir, "--out", str(tmp_path / "mix")])
+    assert spark.read.parquet(str(tmp_path / "mix")).count() == read_corpus_table(spark, tiny_dir, "documents").count()

@@ -32,7 +32,8 @@ def test_results_are_exact_across_tiles_with_ties_repeats_and_uneven_lengths(spa
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    rows = [(1, [0.5, -0.001]), (2, [1.0, 1.0]), (3, None), (4, [None, 1.0]), (5, [math.nan]), (6, [-math.inf]), (None, [1.0])]
+    rows = [(1, [0.5, -0.001]), (2, [1.0, 1.0])]
+    rows += [(3, None), (4, [None, 1.0]), (5, [math.nan]), (6, [-math.inf]), (None, [1.0])]
     table = corpus(spark, rows, "vec_id long, embedding array<float>")
     table = table.withColumn("embedding", quantized(F.col("embedding"), 256))
     assert sorted(top_k(table, table, 5).collect()) == [(1, 1, 2, 127 * 256), (2, 1, 1, 127 * 256)]

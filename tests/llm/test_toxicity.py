@@ -32,18 +32,21 @@ def edit_distance(left: str, right: str) -> int:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.builds(Term, st.text("abc", min_size=1, max_size=10), st.booleans())), st.lists(st.text("abc", max_size=11)))
+@given(
+    st.lists(st.builds(Term, st.text("abc", min_size=1, max_size=10), st.booleans())),
+    st.lists(st.text("abc", max_size=11)),
+)
 def test_the_automaton_finds_the_nearest_term(terms, words):
     automaton = LexiconAutomaton(terms, max_states=20)
     for word in words:
-        edits = {term: int(not word.startswith(term.text)) if term.is_stem else edit_distance(word, term.text) for term in terms}
+        edits = {term: edit_distance(word[: len(term.text)] if term.is_stem else word, term.text) for term in terms}
         nearest = min((Match(count, term) for term, count in edits.items() if count <= term.max_edits), default=None)
         assert automaton.match(word) == nearest
 
 
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
-    abuse = ["You are an idiot.", "what a stup1d l0ser", "you idoit!!!", "such a pathetc, worthles reply", "MORON—leave"]
-    abuse += [f"{prose(1, 400_000)} you stupid clown", 'He typed "fine" you idiot and "left"']
+    abuse = ["You are an idiot.", "what a stup1d l0ser", "you idoit!!!", "such a pathetc, worthles reply"]
+    abuse += ["MORON—leave", f"{prose(1, 400_000)} you stupid clown", 'He typed "fine" you idiot and "left"']
     harmless = [None, "", prose(2, 300), 'She said "you are an idiot" and left.', "The word “moron” is an old term."]
     harmless += ["They called him a loser.", "We studied the idiom.", "He wrote 'don't be stupid' on it"]
     scores = evaluate(spark, ToxicityModel().score, "string", abuse + harmless)
@@ -64,7 +67,7 @@ def test_training_learns_stems_but_not_the_words_of_a_copied_text(spark):
     labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(rows) - 1)] + [(0, 1), (1, None), (None, 1)]
     model = fit_toxicity(corpus(spark, rows), local_frame(spark, labels, LABELS))
 
-    unseen = corpus(spark, [(1, f"well {slurs()}"), (2, prose(4, 40)), (3, "more trash"), (None, None), (3, "more trash")])
+    unseen = corpus(spark, [(1, f"well {slurs()}"), (2, prose(4, 40)), (None, None), *[(3, "more trash")] * 2])
     kept = model.drop_toxic(unseen)
     assert kept.columns == unseen.columns
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 2, 3, 3]
