@@ -30,6 +30,7 @@ from fareloom.ml.network import NetworkRegressor, shard_count
 from fareloom.ml.settings import Boosting, Forest, Linear, Regressor
 from fareloom.operators.sampling import shuffled
 from fareloom.session import cached, concurrently
+from fareloom.sources.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -225,6 +226,10 @@ def training_set(
 
     The rows are dealt at random into ``shards``, by default as many as ``shard_count`` gives.
     """
+    context = train.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        # Boosting cuts its lineage only if it has a folder, and hundreds of rounds overflow the stack otherwise.
+        context.setCheckpointDir(scratch_folder(train.sparkSession, "checkpoints"))
     preparation = features.fit(train, models, labels)
     prepared = preparation.steps.transform(train.where(has_labels(labels)))
     vectors = [name for name in (TREE_INPUT, SCALED_INPUT) if name in prepared.columns]

@@ -116,7 +116,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], stages: Mapping[str
     cells = values.select(*flags.values(), F.inline(F.array(*(cell(*entry) for entry in enumerate(columns)))))
     counts = cells.groupBy("position", *fields).agg(*(F.count_if(flags[stage]).alias(stage) for stage in stages))
     is_missing = reduce(and_, map(F.isnull, fields))
-    named = counts.select(F.get(F.lit(list(columns)), "position").alias("column_name"), is_missing.alias("missing"), *stages)
+    column_name = F.get(F.lit(list(columns)), "position")
+    named = counts.select(column_name.alias("column_name"), is_missing.alias("missing"), *stages)
     # The bare names keep every column in the result when there are no rows at all.
     names = local_frame(rows.sparkSession, [(name,) for name in columns], "column_name string")
     counted = names.unionByName(named, allowMissingColumns=True)

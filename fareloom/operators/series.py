@@ -46,7 +46,9 @@ def with_clock_lags(
     return rows.withColumn("_period", period).withColumns(lagged).drop("_period")
 
 
-def with_last_observed_total(rows: DataFrame, series: Sequence[str], period: str, source: str, target: str) -> DataFrame:
+def with_last_observed_total(
+    rows: DataFrame, series: Sequence[str], period: str, source: str, target: str
+) -> DataFrame:
     """Add the total of the series' latest earlier period with rows, or 0. The table may be finer than the period."""
     history = Window.partitionBy(*series).orderBy(period)
     same_period = history.rangeBetween(Window.currentRow, Window.currentRow)

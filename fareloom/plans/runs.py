@@ -34,6 +34,8 @@ from fareloom.study import Study
 
 log = logging.getLogger(__name__)
 
+_RUN_SUMMARY = "stage string, output string, row_count bigint, mae double, rmse double, r2 double"
+
 
 def monthly_cell_merge(
     spark: SparkSession, data_dir: str, study: Study = Study(), out_dir: str | None = None
@@ -150,5 +152,5 @@ def full_year_run(
         summaries[stage] = tested.selectExpr("model AS output", "row_count", "mae", "rmse", "r2")
 
     labelled = (summary.select(F.lit(stage).alias("stage"), "*") for stage, summary in summaries.items())
-    nothing = local_frame(spark, [], "stage string, output string, row_count bigint, mae double, rmse double, r2 double")
+    nothing = local_frame(spark, [], _RUN_SUMMARY)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled, nothing)

@@ -35,13 +35,14 @@ from fareloom.study import Study
 TARGETS = FARE, REVENUE = "fare_amount", "total_amount"
 
 _PLAIN = tuple(name for name in TRIP_FEATURES if name != "time_of_day_code")
+_CALENDAR = ("pickup_hour", "pickup_dayofweek", "pickup_month", "is_weekend", "time_of_day_code")
 _INCOMPLETE = ("passenger_count",)
 BASIC_FEATURES = Features(TRIP_FEATURES, _INCOMPLETE)
 CONTEXT_FEATURES = Features((*TRIP_FEATURES, *STATISTICS), _INCOMPLETE, derived=(TripStatistics(fallback=0.0),))
 LOCATION_FEATURES = Features(_PLAIN, _INCOMPLETE, one_hot=LOCATIONS)
 FEATURE_GROUPS = {
     "trip": ("trip_distance", "trip_duration_minutes", "passenger_count"),
-    "time": ("pickup_hour", "pickup_dayofweek", "pickup_month", "is_weekend", "time_of_day_code", "avg_fare_time_train"),
+    "time": (*_CALENDAR, "avg_fare_time_train"),
     "location": ("avg_distance_zone", "trip_count_zone"),
 }
 

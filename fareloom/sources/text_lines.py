@@ -52,9 +52,9 @@ def read_csv_in_place(spark: SparkSession, csv_dir: str, months: MonthRange | No
     place = F.row_number().over(Window.partitionBy("file_path").orderBy("position"))
     first_lines = first_blocks.withColumn("place", place).where("place = 1")
     headers = materialize(first_lines.select("file_path", _name_below(spark, csv_dir), "line_text"), "headers")
-    named = join_lookup(lines, headers.drop("line_text"), "file_path")
-    both = named.selectExpr("file_name", "0L AS line_no", "line_text").union(headers.selectExpr("file_name", "1L", "line_text"))
-    return select_months(both, months, files=headers)
+    unnumbered = join_lookup(lines, headers.drop("line_text"), "file_path").withColumn("line_no", F.expr("0L"))
+    both = unnumbered.unionByName(headers.withColumn("line_no", F.expr("1L")), allowMissingColumns=True)
+    return select_months(both.select("file_name", "line_no", "line_text"), months, files=headers)
 
 
 def _scan(spark: SparkSession, csv_dir: str, months: MonthRange | None) -> DataFrame:

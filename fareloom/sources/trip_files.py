@@ -145,6 +145,7 @@ def load_months(parsed: DataFrame, out: OutputFolder) -> DataFrame:
     # A corrected month may have no rejects left. Its old ones are replaced all the same.
     statuses = [f"status={status}" for status in (ACCEPTED, REJECTED)]
     months = {month for status in statuses for month in out.children(f"{load}/{status}")}
-    successors = {f"{status}/{month}": f"{load}/{status}/{month}" for month in sorted(months) for status in statuses}
-    out.replace_together({f"{LOADED_LINES}/{name}": new if out.exists(new) else None for name, new in successors.items()})
+    folders = [f"{status}/{month}" for month in sorted(months) for status in statuses]
+    successors = {f"{LOADED_LINES}/{folder}": f"{load}/{folder}" for folder in folders}
+    out.replace_together({name: new if out.exists(new) else None for name, new in successors.items()})
     return out.read_table(LOADED_LINES, rows.schema)

@@ -5,7 +5,6 @@ from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -14,7 +13,7 @@ from fareloom import Study
 from fareloom.catalog import jobs
 from fareloom.ml.evaluation import scores
 from fareloom.ml.settings import Boosting, Forest, Linear
-from fareloom.ml.training import TREE_INPUT, Features, TrainingSet, training_set
+from fareloom.ml.training import TREE_INPUT, Features, TrainingSet, fit_models, training_set
 from fareloom.ml.tuning import ForestSearch
 from fareloom.operators.cells import ROUTE_PERIOD, ZONE_HOUR
 from fareloom.plans import route_forecasts, trip_forecasts, zone_forecasts
@@ -64,7 +63,8 @@ def test_by_default_the_full_size_model_gets_the_true_counts_even_of_a_stuck_met
     received = {}
 
     def note(prepared: TrainingSet, model: Boosting, *_) -> bool:
-        received.update(model=model, rows=sorted((row.y_true, *row[TREE_INPUT].toArray()[-3:]) for row in prepared.rows.collect()))
+        rows = sorted((row.y_true, *row[TREE_INPUT].toArray()[-3:]) for row in prepared.rows.collect())
+        received.update(model=model, rows=rows)
         return True
 
     with stopping_at(TrainingSet, "estimator", note):
@@ -77,6 +77,13 @@ def test_by_default_the_full_size_model_gets_the_true_counts_even_of_a_stuck_met
     assert received["model"] == Boosting(n_trees=300, learning_rate=0.05, max_depth=6)
 
 
+def test_boosting_gets_through_hundreds_of_rounds(spark):
+    rows = spark.range(200).selectExpr("id AS x", "double(id div 50) AS y")
+    fitted = fit_models(rows, Features(("x",)), "y", {"p": Boosting(300, 0.05, max_depth=1)}, seed=1)
+    assert fitted.models["p"].getNumTrees == 300
+    assert scores(fitted.pipeline().transform(rows), {"p": "y"}).first().r2 > 0.98
+
+
 def test_a_forest_sees_one_hot_ids_and_zeros_for_an_unseen_one(spark):
     train = local_frame(spark, [(1.5, 7, 1), (2.5, 9, 2), (3.5, 9, 3)], "miles double, zone bigint, y double")
     with training_set(train, Features(("miles",), one_hot=("zone",)), ["y"], [Forest()], seed=1) as prepared:

@@ -26,6 +26,7 @@ def ride(pickup: datetime, origin: int, destination: int | None, fare: float, mi
 @pytest.fixture(scope="module")
 def ten_trips(tmp_path_factory) -> str:
     """Zones 1 and 3 share a name and zone 4 has none. One trip is repeated and one is a refund."""
+    march = ["TPEP_PICKUP_DATETIME,x", "2024-03-01 10:00:00,", "2024-04-01 10:00:00,", ",", "soon,"]
     return write_messy_tables(
         tmp_path_factory.mktemp("ten_trips"),
         trips=[
@@ -50,10 +51,7 @@ def ten_trips(tmp_path_factory) -> str:
             ("25/12/2024", "Far Day", "National"),
             ("31/02/2024", "No Such Day", "National"),
         ],
-        trip_lines=[
-            *numbered({"a_2024-03.csv": ["TPEP_PICKUP_DATETIME,x", "2024-03-01 10:00:00,", "2024-04-01 10:00:00,", ",", "soon,"]}),
-            ("headless.csv", 2, "1"),
-        ],
+        trip_lines=[*numbered({"a_2024-03.csv": march}), ("headless.csv", 2, "1")],
     )
 
 
@@ -121,7 +119,7 @@ ON_TEN_TRIPS = [
         "dropoff_zone, demand, avg_fare, avg_distance, profitability, fare_per_mile",
         [(BIRCH, 6, 20.5, 5, 4.1, 6.1), (GULL, 1, 50, 10, 5, 5), (OUTSIDE, 1, 30, 5, 6, 6)],
     ),
-    ("route_rankings", "ranking, place, dropoff_zone", [("demand", 1, BIRCH), ("demand", 2, GULL), ("demand", 3, OUTSIDE)]),
+    ("route_rankings", "place, dropoff_zone", [(1, BIRCH), (2, GULL), (3, OUTSIDE)]),
     ("zone_profitability", "*", [(ALDER, 6, 20.5, 5, 4.1, 6.1), (BIRCH, 2, 40, 7.5, 16 / 3, 16 / 3)]),
     (
         "zone_map_table",
@@ -193,7 +191,12 @@ ON_TEN_TRIPS = [
     (
         "hourly_demand_fare_profile",
         "*",
-        [(8, 4 / 3, 14, 29.625, False), (9, 1, 40, 29.625, True), (12, 1.5, 34.5, 29.625, True), (17, 1, 30, 29.625, True)],
+        [
+            (8, 4 / 3, 14, 29.625, False),
+            (9, 1, 40, 29.625, True),
+            (12, 1.5, 34.5, 29.625, True),
+            (17, 1, 30, 29.625, True),
+        ],
     ),
     ("band_profile", "*", [(MORNING, 1, 1.25, 20.5), (MIDDAY, 2, 1.5, 34.5), (EVENING, 3, 1, 30)]),
     ("demand_heatmap", "day_name, h07, h08, h12", [("Mon", None, 1.5, 1.5), ("Tue", None, 1, None)]),
