@@ -3,10 +3,12 @@
 Queries and candidates are cut into blocks, and each pair of blocks is a tile that one task searches. The task
 lays the candidates out dimension by dimension and adds up scores a few dimensions at a time. What the
 remaining dimensions can still add is at most the product of the two remaining norms, so candidates that
-cannot reach the k-th best score are dropped on the way and the survivors are compacted.
+cannot reach a query's k-th best score fall out on the way. Once few are left they are compacted, and
+only their values of the remaining dimensions are read.
 """
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from fareloom.llm.arrays import flat_lists
+from fareloom.llm.arrays import flat_lists, run_starts
 from fareloom.llm.runtime import bucket_of, map_groups
 
 _ROUNDING_MARGIN = 1e-9
+_QUERIES_AT_ONCE = 16
+_LEADERS_PER_RESULT = 4
+# Above this share of survivors, a matrix product over all candidates is cheaper than gathering.
+_COMPACT_BELOW = 0.15
 
 
 def is_usable(vector: Column) -> Column:
@@ -80,35 +86,54 @@ def top_k(
 
 
 class VerticalBlock:
-    """Candidates stored dimension by dimension, the dimensions with the most mass first."""
+    """Candidates in order of id, stored dimension by dimension, the dimensions with the most mass first."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, step: int) -> None:
-        self.ids = ids
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, step: int, k: int) -> None:
+        self.k = k
         self.order = np.argsort(-np.square(vectors, dtype=float).sum(axis=0), kind="stable")
-        self.columns = np.ascontiguousarray(vectors.T[self.order])
+        self.columns = np.ascontiguousarray(vectors.T[self.order], float)
         self.steps = [slice(start, start + step) for start in range(0, len(self.order), step)]
         self.remaining_norms = [np.linalg.norm(self.columns[step.stop :], axis=0) for step in self.steps]
         self.largest_norm = np.linalg.norm(self.columns, axis=0).max(initial=0)
-
-    def survivors(self, query: np.ndarray, alive: np.ndarray, k: int) -> np.ndarray:
-        """Those of the candidates at the positions ``alive`` that no bound rules out of the top ``k``."""
-        query = query[self.order]
-        reach = np.linalg.norm(query) * self.largest_norm
-        if query.dtype.kind == "i" and reach >= 2.0**63:
+        # No id lies in two stretches, so the leaders of k stretches are k different results.
+        firsts = np.flatnonzero(run_starts(ids))
+        self.stretches = list(pairwise([*firsts[:: max(1, len(firsts) // (_LEADERS_PER_RESULT * k))], len(ids)]))
+
+    def survivors(self, queries: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the ``allowed`` pairs of query and candidate that no bound rules out of the top k."""
+        reach = np.linalg.norm(queries, axis=1) * self.largest_norm
+        if queries.dtype.kind == "i" and reach.max() >= 2.0**63:
             raise OverflowError("the inner products of these vectors may not fit 64 bits")
-        scores = np.zeros(len(alive), query.dtype)
-        threshold = -math.inf
-        for step, norms in zip(self.steps, self.remaining_norms, strict=True):
-            if len(alive) <= k:
+        queries = queries[:, self.order].astype(float)
+        steps = zip(self.steps, self.remaining_norms, strict=True)
+        scores, hopeful = np.where(allowed, 0.0, -math.inf), allowed
+        thresholds = np.full(len(queries), np.finfo(float).min)
+
+        for step, norms in steps:
+            scores += queries[:, step] @ self.columns[step]
+            thresholds = np.maximum(thresholds, self._assured(queries, scores) - _ROUNDING_MARGIN * reach)
+            at_best = np.outer(np.linalg.norm(queries[:, step.stop :], axis=1), norms) + scores
+            hopeful = at_best >= thresholds[:, None]
+            if np.count_nonzero(hopeful) <= _COMPACT_BELOW * hopeful.size:
                 break
-            scores += np.einsum("d,dc->c", query[step], self.columns[step].take(alive, axis=1))
-            leaders = alive[np.argpartition(scores, -k)[-k:]]
-            if len(set(self.ids[leaders].tolist())) == k:
-                threshold = max(threshold, (query @ self.columns[:, leaders]).min())
-            at_best = scores + np.linalg.norm(query[step.stop :]) * norms[alive]
-            hopeful = at_best >= threshold - _ROUNDING_MARGIN * reach
-            alive, scores = alive[hopeful], scores[hopeful]
-        return alive
+
+        askers, alive = np.nonzero(hopeful)
+        scores = scores[askers, alive]
+        for step, norms in steps:
+            scores += np.einsum("pd,dp->p", queries[askers, step], self.columns[step].take(alive, axis=1))
+            at_best = np.linalg.norm(queries[:, step.stop :], axis=1)[askers] * norms[alive] + scores
+            hopeful = at_best >= thresholds[askers]
+            askers, alive, scores = askers[hopeful], alive[hopeful], scores[hopeful]
+        return askers, alive
+
+    def _assured(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """For each query, a score that k candidates reach, from completing each stretch's best partial score."""
+        if len(self.stretches) < self.k:
+            return np.full(len(queries), -math.inf)
+        leaders = np.stack([start + scores[:, start:end].argmax(axis=1) for start, end in self.stretches], axis=1)
+        complete = np.einsum("qd,dql->ql", queries, self.columns[:, leaders])
+        complete[np.isinf(np.take_along_axis(scores, leaders, axis=1))] = -math.inf
+        return np.sort(complete, axis=1)[:, -self.k]
 
 
 def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -119,29 +144,26 @@ def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _best_per_id(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((ids, -scores))
-    best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
-    return ids[best], scores[best]
+def _best_per_query(pairs: pa.Table, k: int) -> pa.Table:
+    merged = pairs.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+    ranked = merged.sort_by([("query_id", "ascending"), ("score_max", "descending"), ("vec_id", "ascending")])
+    askers = ranked["query_id"].to_numpy()
+    return ranked.filter(np.arange(len(askers)) - askers.searchsorted(askers) < k).rename_columns(pairs.column_names)
 
 
 def _search_tile(tile: pa.Table, k: int, skip_own_id: bool, step: int) -> pa.Table:
-    ids, vectors = tile["vec_id"].to_numpy(), _padded(tile["embedding"])
-    is_query = tile["is_query"].to_numpy()
-    candidates = vectors[~is_query]
-    block = VerticalBlock(ids[~is_query], candidates, step)
-    everyone = np.arange(len(candidates))
-    no_ids, no_scores = np.empty(0, ids.dtype), np.empty(0, vectors.dtype)
-    best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for query_id, query in zip(ids[is_query].tolist(), vectors[is_query], strict=True):
-        alive = block.survivors(query, everyone[block.ids != query_id] if skip_own_id else everyone, k)
-        known_ids, known_scores = best.get(query_id, (no_ids, no_scores))
-        scores = (candidates[alive] * query).sum(axis=1)
-        best[query_id] = _best_per_id(np.append(known_ids, block.ids[alive]), np.append(known_scores, scores), k)
-    return pa.table(
-        {
-            "query_id": np.repeat(np.array(list(best), np.int64), [len(found) for found, _ in best.values()]),
-            "vec_id": np.concatenate([no_ids, *(found for found, _ in best.values())]),
-            "score": np.concatenate([no_scores, *(scores for _, scores in best.values())]),
-        }
-    )
+    tile = tile.sort_by("vec_id")
+    ids, vectors, is_query = tile["vec_id"].to_numpy(), _padded(tile["embedding"]), tile["is_query"].to_numpy()
+    queries, candidates = np.flatnonzero(is_query), np.flatnonzero(~is_query)
+    block = VerticalBlock(ids[candidates], vectors[candidates], step, k)
+
+    def exactly_scored(left: np.ndarray, right: np.ndarray) -> pa.Table:
+        scores = (vectors[left] * vectors[right]).sum(axis=1)
+        return _best_per_query(pa.table({"query_id": ids[left], "vec_id": ids[right], "score": scores}), k)
+
+    found = [exactly_scored(queries[:0], candidates[:0])]
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = queries[start : start + _QUERIES_AT_ONCE]
+        askers, alive = block.survivors(vectors[some], (ids[some, None] != ids[candidates]) | (not skip_own_id))
+        found.append(exactly_scored(some[askers], candidates[alive]))
+    return _best_per_query(pa.concat_tables(found), k)

@@ -42,13 +42,23 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
 
 def test_bounds_rule_out_most_candidates_after_the_first_dimensions():
     vectors = np.random.default_rng(2).normal(size=(4000, 64)) * 0.8 ** np.arange(64)[::-1]
-    block = VerticalBlock(np.arange(4000), vectors, step=16)
+    block = VerticalBlock(np.arange(4000), vectors, step=16, k=5)
     block.steps, block.remaining_norms = block.steps[:1], block.remaining_norms[:1]
-    alive = block.survivors(vectors[0], np.arange(4000), 5)
+    _, alive = block.survivors(vectors[:1], np.ones((1, 4000), bool))
     assert set(np.argsort(vectors @ vectors[0])[-5:]) <= set(alive) and len(alive) < 40
 
 
+@pytest.mark.parametrize("decay", [1, 0.95, 0.8])
+def test_compacting_loses_none_of_the_best(decay):
+    vectors = np.floor(256 * np.random.default_rng(3).normal(size=(3000, 64)) * decay ** np.arange(64)).astype(int)
+    block = VerticalBlock(np.arange(3000), vectors, step=8, k=5)
+    survivors = set(zip(*block.survivors(vectors[:16], np.ones((16, 3000), bool))))
+    best = np.argsort(vectors[:16] @ vectors.T)[:, -5:]
+    assert {(query, candidate) for query in range(16) for candidate in best[query]} <= survivors
+    assert len(survivors) < 16 * 20
+
+
 def test_scores_beyond_64_bits_are_refused():
     vectors = np.full((3, 2), 2**40)
     with pytest.raises(OverflowError):
-        VerticalBlock(np.arange(3), vectors, step=1).survivors(vectors[0], np.arange(3), 1)
+        VerticalBlock(np.arange(3), vectors, step=1, k=1).survivors(vectors, np.ones((3, 3), bool))
