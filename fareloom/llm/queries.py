@@ -91,15 +91,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in sequences of 4096 tokens, with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(docs, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' tokens in pieces of at most 4096, each with a checksum of its ids."""
+    return packing.cut_pieces(docs, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_layout`` of all documents."""
-    return packing_layout(read_corpus_table(spark, data_dir, "documents"))
+    """Where each piece of all documents lies in sequences of 4096 tokens, with the checksum in place of its ids."""
+    return packing.pack(token_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
