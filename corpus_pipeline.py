@@ -8,7 +8,7 @@ packs as a lone end marker. Long texts are processed whole, and an empty table s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.llm import jaccard, mixing, queries
+from fareloom.llm import jaccard, mixing, packing, queries
 from fareloom.llm.pii_training import default_detector
 from fareloom.llm.runtime import store
 from fareloom.llm.tables import read_corpus_table
@@ -36,8 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeated ones and those without an id included, in sequences of 4096."""
-    return queries.packing_layout(docs)
+    """Place the tokens of every row, repeated ones and those without an id included, in sequences of 4096.
+
+    It returns the pieces with their ids and places; ``packing.assemble`` joins them into one row per sequence.
+    """
+    return packing.pack(queries.token_pieces(docs))
 
 
 STAGES = [
