@@ -17,13 +17,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_trips(spark: SparkSession, data_dir: str, months: MonthRange | None = None) -> DataFrame:
-    """The stored trips of a range of monthly files, or of all."""
-    return read_trips_by_file(spark, data_dir, months).drop("stored_in")
-
-
-def read_trips_by_file(spark: SparkSession, data_dir: str, months: MonthRange | None = None) -> DataFrame:
-    """The stored trips, with the path of their Parquet file below the table as ``stored_in``.
+def read_trips(
+    spark: SparkSession, data_dir: str, months: MonthRange | None = None, file_column: str | None = None
+) -> DataFrame:
+    """The stored trips of a range of monthly files, or of all. A ``file_column`` names each one's Parquet file.
 
     They lie in ``trips.parquet``, or else where loading CSV files put them. A month that a stopped load had
     taken away but not yet replaced is read from that load.
@@ -32,9 +29,9 @@ def read_trips_by_file(spark: SparkSession, data_dir: str, months: MonthRange |
 
     def scan(table: str, part: str) -> DataFrame:
         options = {} if part == table else {"basePath": folder.path(table)}
-        below_table = F.substring_index("_metadata.file_path", table.rpartition("/")[2], -1)
-        reader = spark.read.schema(schemas.TRIPS).options(**options)
-        return reader.parquet(folder.path(part)).withColumn("stored_in", below_table)
+        trips = spark.read.schema(schemas.TRIPS).options(**options).parquet(folder.path(part))
+        below_table = F.regexp_replace("_metadata.file_path", rf"\A.*?/\Q{table.rpartition('/')[2]}\E(/|\z)", "")
+        return trips.withColumn(file_column, below_table) if file_column else trips
 
     table = LOADED_TRIPS if not folder.exists("trips.parquet") and folder.exists(LOADED_TRIPS) else "trips.parquet"
     trips = scan(table, table)

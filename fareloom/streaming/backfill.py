@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fareloom.plans.data import TripData
 from fareloom.plans.forecasting import no_rows_without_training
 from fareloom.sources.output import OutputFolder
-from fareloom.sources.tables import read_trips_by_file
+from fareloom.sources.tables import read_trips
 from fareloom.sources.trip_files import file_month
 from fareloom.streaming.live import CleanTripLog, FareScoring, LiveJob, RouteFeatures, TopRoutes, ZoneHourDemand
 from fareloom.streaming.replay import replay
@@ -19,7 +19,7 @@ BATCHES = 3
 
 
 def _replay_trips(job: LiveJob, batches: int) -> DataFrame:
-    trips = read_trips_by_file(job.data.spark, job.data.data_dir, job.data.study.months)
+    trips = read_trips(job.data.spark, job.data.data_dir, job.data.study.months, file_column="stored_in")
     replay(job, trips, F.col("stored_in"), F.col("file_month"), batches)
     return job.current()
 
