@@ -3,10 +3,12 @@
 import io
 import math
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from typing import TypeVar
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -19,8 +21,12 @@ from fareloom.sources.storage import Folder, materialize, scratch_folder
 
 BROADCAST_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 24
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
+T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -48,10 +54,33 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+@lru_cache(maxsize=1)
+def kept_by_worker(build: Callable[..., T], *arguments: Hashable) -> T:
+    """``build(*arguments)``, kept from task to task. A worker keeps only the latest, whichever operator asked."""
+    return build(*arguments)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would go on holding the most that any task has used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _released_after(function: Callable[..., T], *arguments, **named) -> T:
+    result = function(*arguments, **named)
+    _release_memory()
+    return result
+
+
 def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: str, **arguments) -> DataFrame:
     """Turn each partition's Arrow batches into others with ``function(batches, **arguments)``."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches, **arguments)
+        _release_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches, **arguments), schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
@@ -65,7 +94,7 @@ def map_groups(
 def map_column(values: Column, function: Callable[..., pa.Array], kind: str, **arguments) -> Column:
     """A column computed batch by batch with ``function(array, **arguments)``."""
     ship_library(SparkSession.active())
-    return F.arrow_udf(lambda array: function(array, **arguments), kind)(values)
+    return F.arrow_udf(lambda array: _released_after(function, array, **arguments), kind)(values)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -88,19 +117,21 @@ def total(rows: DataFrame, amount: Column) -> int:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each write inside the block as soon as that write has ended."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def lean_writes(spark: SparkSession) -> Iterator[None]:
+    """For the writes inside a block: send texts to Python in small batches, and drop shuffle files afterwards."""
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
     try:
+        for name, value in _LEAN_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder, where they outlive any executor, and read them from there."""
-    with releasing_shuffles(rows.sparkSession):
+    with lean_writes(rows.sparkSession):
         return materialize(rows, purpose)
 
 

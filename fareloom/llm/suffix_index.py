@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm import arrays, suffix_arrays
-from fareloom.llm.runtime import Batches, map_batches, map_groups, releasing_shuffles
+from fareloom.llm.runtime import Batches, lean_writes, map_batches, map_groups
 from fareloom.llm.suffix_arrays import DEPTH, ENTRY
 from fareloom.session import local_frame
 from fareloom.sources.storage import Folder
@@ -96,7 +96,7 @@ class SuffixIndex:
 
     def _write(self, blocks: DataFrame) -> str:
         name = f"tables/{uuid.uuid4().hex}"
-        with releasing_shuffles(self._folder.spark):
+        with lean_writes(self._folder.spark):
             blocks.write.partitionBy("kind").parquet(self._folder.path(name), compression="zstd")
         return name
 

@@ -1,7 +1,6 @@
 """Turning texts into token ids inside tasks."""
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +10,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fareloom.llm.arrays import Words, binaries, flat_bytes, is_not_space, offsets_of
+from fareloom.llm.runtime import kept_by_worker
 
 TOKEN_ID = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-SLICE_BYTES = 6 * 2**20
+SLICE_BYTES = 5 * 2**20
 
 _REMEMBERED_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 4096
@@ -60,15 +60,14 @@ class Encoder:
     def _word_ids(self, vocabulary: pa.Array) -> pa.Array:
         if self._known.nbytes > _REMEMBERED_BYTES:
             # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = self._known.take(np.arange(len(self._known) // 2))
-        places = pc.index_in(self._known["word"], vocabulary).fill_null(-1).to_numpy()
-        rows = np.full(len(vocabulary), -1)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
-        unknown = vocabulary.filter(rows < 0)
-        rows[rows < 0] = len(self._known) + np.arange(len(unknown))
-        learned = (self._learn(unknown[at : at + _WORDS_PER_CALL]) for at in range(0, len(unknown), _WORDS_PER_CALL))
-        self._known = pa.concat_tables([self._known, *learned]).combine_chunks()
-        return self._known["ids"].take(rows).combine_chunks()
+            batches = self._known.to_batches()
+            self._known = pa.Table.from_batches(batches[: len(batches) // 2], self._known.schema)
+        found = self._known.filter(pc.is_in(self._known["word"], vocabulary))
+        unknown = vocabulary.filter(pc.invert(pc.is_in(vocabulary, found["word"])))
+        learned = [self._learn(unknown[at : at + _WORDS_PER_CALL]) for at in range(0, len(unknown), _WORDS_PER_CALL)]
+        self._known = pa.concat_tables([self._known, *learned])
+        needed = pa.concat_tables([found, *learned])
+        return needed["ids"].take(pc.index_in(vocabulary, needed["word"])).combine_chunks()
 
     def _learn(self, words: pa.Array) -> pa.Table:
         spelled = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
@@ -77,10 +76,9 @@ class Encoder:
         return pa.table({"word": words, "ids": binaries(np.array(found.ids, TOKEN_ID), offsets_of(counts))})
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str, special_as_text: bool = False) -> Encoder:
     """The worker's encoder, kept from task to task.
 
     With ``special_as_text``, the name of a special token inside a text is encoded like any other characters.
     """
-    return Encoder(definition, special_as_text)
+    return kept_by_worker(Encoder, definition, special_as_text)

@@ -8,7 +8,6 @@ weighted mentions add up to a text's evidence, which a logistic curve turns into
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.arrays import Words, flat_bytes, row_slices
 from fareloom.llm.lexicon import LexiconAutomaton, Match, Term
-from fareloom.llm.runtime import map_column
+from fareloom.llm.runtime import kept_by_worker, map_column
 
 THRESHOLD = 0.7
 
@@ -33,7 +32,7 @@ WEIGHT_BY_EDITS = (1.0, 0.7, 0.5)
 
 CONTEXT_BYTES = 80
 QUOTED, REPORTED, ADDRESSED = 0.25, 0.5, 1.5
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 5 * 2**20
 
 _OPEN_QUOTE = re.compile(r"""(?:(?<!\S)["'](?=\w)|[“„«‘])(?:[^"'“”«»’\n]|(?<=\w)['’](?=\w))*\Z""")
 _CLOSE_QUOTE = re.compile(r"""[^"„«\n]*?(?:(?<!\s)["'’“](?!\w)|[”»])""")
@@ -110,11 +109,8 @@ class _Weights(dict[str, float]):
         return weight
 
 
-_weights_of = lru_cache(maxsize=1)(_Weights)
-
-
 def _evidence(texts: pa.Array, model: ToxicityModel) -> pa.Array:
-    weight_of = _weights_of(model)
+    weight_of = kept_by_worker(_Weights, model)
     evidence = np.zeros(len(texts))
     for rows in row_slices(texts, SLICE_BYTES):
         data, offsets = flat_bytes(texts[rows])

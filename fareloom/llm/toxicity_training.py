@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from dataclasses import replace
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.arrays import flat_bytes, run_starts, text_slices
 from fareloom.llm.lexicon import LexiconAutomaton, Term
-from fareloom.llm.runtime import Batches, broadcast_if_small, lookup, map_batches, map_column, store
+from fareloom.llm.runtime import Batches, broadcast_if_small, kept_by_worker, lookup, map_batches, map_column, store
 from fareloom.llm.toxicity import SLICE_BYTES, WEIGHT_BY_EDITS, ToxicityModel, spelled_words
 
 STEM_LENGTHS = range(4, 8)
@@ -23,8 +22,6 @@ MIN_STRENGTH = 6.0
 _INNOCENCE_WEIGHT = 4
 _CURVE_PRIOR_PRECISION = 0.25
 
-_automaton_of = lru_cache(maxsize=1)(LexiconAutomaton)
-
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, base: ToxicityModel = ToxicityModel(), max_entries: int = 200_000
@@ -118,13 +115,13 @@ def _needed_terms(training: DataFrame, vocabulary: DataFrame, known: tuple[Term,
 
 
 def _is_match(words: pa.Array, terms: tuple[Term, ...]) -> pa.Array:
-    automaton = _automaton_of(terms)
+    automaton = kept_by_worker(LexiconAutomaton, terms)
     return pa.array([automaton.match(word) is not None for word in words.to_pylist()], pa.bool_())
 
 
 def _weighted(model: ToxicityModel, spellings: list[Row], base_rate: float) -> ToxicityModel:
     """Weigh seen spellings by their share of toxic texts, and unseen ones by how innocent their like have been."""
-    automaton = _automaton_of(model.terms)
+    automaton = LexiconAutomaton(model.terms)
     by_match = defaultdict(list)
     for spelling in spellings:
         by_match[automaton.match(spelling.word)].append(spelling)
