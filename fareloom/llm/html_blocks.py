@@ -10,6 +10,7 @@ from functools import lru_cache
 
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BOXES = frozenset("center div form section table tbody td tr".split())
 
 # Elements that begin a new block of text; those that only break it; and those that never have content.
 _BLOCKS = HEADINGS | frozenset(
@@ -41,12 +42,13 @@ _MARKUP = re.compile(
            | [!?][^>]*>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_RUNNING_NUMBER = re.compile(r"[-_]\d{3,}")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
 @dataclass(slots=True)
 class Block:
-    """An element with its children, or a run of text. The label is the tag with the words of its class and id."""
+    """An element with its children, or a run of text. Blocks with equal labels play the same part in a layout."""
 
     label: str
     tag: str = ""
@@ -61,12 +63,13 @@ class Block:
 def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's label, whether it is furniture, and whether that is only a guess."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)]
+    names = values.get("class") or values.get("id", "")
+    hints = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    words = [word.lower() for word in re.findall(r"(?<!\d)(?:[A-Z]?[a-z]++|[A-Z]++)(?!\d+[a-z])", hints)]
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_certain = is_hidden or tag in _FURNITURE_TAGS
     is_furniture = is_certain or tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
-    return ".".join([tag, *words[:3]]), is_furniture, not is_certain
+    return ".".join([tag, *_RUNNING_NUMBER.sub("", names).split()[:2]]), is_furniture, not is_certain
 
 
 class _Reader:
@@ -108,8 +111,6 @@ class _Reader:
             # What encloses the headline or the main part is layout, even if it is a form or is named 'with-sidebar'.
             for block in self.open:
                 block.is_furniture &= not block.is_doubtful
-        if self.open[-1].label == "div" and not self.open[-1].children:
-            self.open[-1].label = f"div>{tag}"
         if len(self.open) > _MAX_DEPTH:
             is_furniture |= self.open.pop().is_furniture
         block = Block(label, tag, is_furniture=is_furniture, is_doubtful=is_doubtful)
@@ -124,6 +125,19 @@ class _Reader:
                 return
 
 
+def _label_boxes(block: Block) -> None:
+    """Add to each box's label what it begins with. That tells a layout's rows and columns apart from true repeats."""
+    content = [child for child in block.children if not child.is_furniture]
+    for child in content:
+        if child.children:
+            _label_boxes(child)
+    if block.tag in BOXES and content:
+        if content[0].label != TEXT:
+            block.label += f"/{content[0].label}"
+        elif 2 * content[0].linked_chars > len(content[0].text):
+            block.label += "/a"
+
+
 def read_page(source: str) -> Block:
     """The blocks of a page. Scripts, styles and comments are gone, and the text is decoded and evenly spaced."""
     reader = _Reader()
@@ -145,4 +159,5 @@ def read_page(source: str) -> Block:
         if text:
             reader.text(text)
     reader.end_run()
+    _label_boxes(reader.open[0])
     return reader.open[0]

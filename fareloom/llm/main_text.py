@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
-from fareloom.llm.html_blocks import HEADINGS, TEXT, Block
+from fareloom.llm.html_blocks import BOXES, HEADINGS, TEXT, Block
 from fareloom.llm.wrappers import Run, Wrapper, aligned, runs_of
 
 # How often a text must have been the same to count as part of the template.
@@ -12,7 +13,7 @@ MIN_FIXED_OCCURRENCES = 3
 MAX_LINKED_SHARE = 0.7
 
 _DECLARED_ARTICLE_BONUS = 4
-_LAYOUT_TAGS = frozenset("article center div form main section table tbody td tr".split())
+_LAYOUT_TAGS = BOXES | {"article", "main"}
 
 
 def _is_fixed(text: Wrapper) -> bool:
@@ -71,9 +72,10 @@ class _Part:
         is_record = self.tag == "li" and len(self.wrapper.children) > 1
         return _slot_chars(self.wrapper) / self.wrapper.occurrences * (1 if is_record else len(self.run))
 
-    @property
-    def claim(self) -> float:
-        is_declared = any(_holds(block, "article", "main", "h1") for block in self.run)
+    def claim(self, before: "_Part | None") -> float:
+        """The weight, raised for a box that holds an article element or the headline, or that follows the headline."""
+        follows_headline = before is not None and before.tag == "h1"
+        is_declared = follows_headline or any(_holds(block, "article", "main", "h1") for block in self.run)
         return self.weight * (_DECLARED_ARTICLE_BONUS if is_declared and self.is_layout else 1)
 
     def texts(self, in_heading: bool = False) -> Iterator[tuple[str, Wrapper, bool]]:
@@ -93,7 +95,7 @@ class _Part:
         """Go down into the box that outweighs its siblings until reaching paragraphs; take along headlines above it."""
         if self.tag == "article" or len(self.run) > 1 or not self.parts:
             return [self]
-        claims = [part.claim for part in self.parts]
+        claims = [part.claim(before) for before, part in pairwise([None, *self.parts])]
         best = claims.index(max(claims))
         is_prose = any(part.tag == "p" and part.wrapper.is_repeated and part.weight for part in self.parts)
         if is_prose or not self.parts[best].is_layout or 2 * claims[best] <= sum(claims):

@@ -63,6 +63,34 @@ def test_single_pages(source, expected):
     assert main_text(read_page(source), wrapper_of(source)) == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<table><tr><td><h2>Site</h2><tr><td>{links}<td>{title}<br><br>{lines}<tr><td>Imprint</table>",
+        "<div class=c1>{links}</div><div class=c2><h1>{title}</h1>{paragraphs}</div><div class=c3>{replies}</div>",
+        "<div><div><ul><li>{links}</ul></div><div><h1>{title}</h1>{paragraphs}</div><div><p>{aside}</div></div>",
+        "<div class=x><p>{aside}</div><div class='post-{number}'><h2>{title}</h2>{paragraphs}<p class=z>Sign up</div>",
+        "<main><h1>{title}</h1><section class=f3ad9b>{paragraphs}</section><section>{replies}</section></main>",
+    ],
+)
+def test_common_layouts(layout):
+    articles = {}
+    for number in range(1000, 1008):
+        title, texts = prose(number, 4), [prose(10 * number + at, 30) for at in range(1 + number % 4)]
+        source = layout.format(
+            number=number,
+            title=title,
+            links='<a href="/">Home</a> | <a href="/more">Archive</a>',
+            lines="<br><br>".join(texts),
+            paragraphs="".join(f"<p>{text}</p>" for text in texts),
+            replies="".join(f"<div><p>{prose(77 * number + at, 35)}</p></div>" for at in range(number % 5)),
+            aside=prose(number % 3, 12),
+        )
+        articles[source] = "\n".join([title, *texts])
+    wrapper = wrapper_of(*articles)
+    assert {source: main_text(read_page(source), wrapper) for source in articles} == articles
+
+
 def test_copies_and_pruned_wrappers_lose_no_text():
     source = "<h1>T</h1><p>only<blockquote><p>rare</blockquote>"
     wrapper = wrapper_of(*[source] * 4)
