@@ -32,14 +32,14 @@ def _local_scratch_root() -> str:
     return tempfile.mkdtemp(prefix="fareloom-")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
     Unlike a cache, the copy outlives any executor, so losing one never sends a job back to the raw
-    trips. Spark also learns the copy's real size.
+    trips. Spark also learns the copy's real size. A ``lasting`` copy outlives ``temporary_tables``.
     """
     spark = rows.sparkSession
-    root = _temporary_root.get()
+    root = None if lasting else _temporary_root.get()
     folder = f"{root}/{purpose}-{uuid.uuid4().hex}" if root else scratch_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -48,8 +48,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that this thread materializes inside a block when the block ends."""
-    folder = Folder(spark, scratch_folder(spark, "temporary").rpartition("/")[0])
-    name = f"temporary-{uuid.uuid4().hex}"
+    parent, _, name = scratch_folder(spark, "temporary").rpartition("/")
+    folder = Folder(spark, parent)
     outer = _temporary_root.set(folder.claim(name))
     try:
         yield
