@@ -1,41 +1,44 @@
 """Connected components of a graph that stays spread over the cluster."""
 
+import math
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.runtime import Batches, broadcast_if_small, map_batches, store
+from fareloom.llm.runtime import bucket_of, lookup, map_batches, map_groups, store
+
+EDGES_PER_TASK = 2**20
+
+_EDGES = "node long, root long"
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, most_edges: int) -> DataFrame:
     """For edges between two ids, ``node`` and ``root``: the smallest id of its component. Roots have no row.
 
-    Each pass contracts the edges of every partition to stars and then points nodes at their grandparents.
-    Edges are dealt by their larger end, which after contraction has one edge per partition, so no task
-    receives a whole star.
+    Each pass contracts parts of about ``EDGES_PER_TASK`` edges to stars, and then points nodes at their
+    grandparents. ``most_edges`` is a bound on the number of edges, and only sets the number of parts. Edges are
+    dealt by their larger end, which after contraction has one edge per part, so no task receives a large star.
     """
-    edges = _contracted(edges.toDF("node", "root"))
+    parts = max(1, math.ceil(most_edges / EDGES_PER_TASK))
+    edges = map_batches(edges, lambda batches: iter(_stars(batches).to_batches()), _EDGES)
     while True:
-        edges = store(_contracted(edges.repartition("node")), "stars")
+        dealt = edges.withColumn("part", bucket_of(parts, "node"))
+        edges = store(map_groups(dealt, "part", lambda part: _stars(part.to_batches()), _EDGES), "stars")
         ends = edges.unionByName(edges.select(F.col("root").alias("node")), allowMissingColumns=True)
         is_settled = (F.count("root") == 0) | (F.count("*") == 1)
         nodes = ends.groupBy("node").agg(F.min("root").alias("next_root"), is_settled.alias("is_settled"))
-        unsettled = store(nodes.where("NOT is_settled").selectExpr("node AS root", "next_root"), "chains")
+        unsettled = nodes.where("NOT is_settled").selectExpr("node AS root", "next_root")
         if unsettled.isEmpty():
             return edges
-        edges = edges.join(broadcast_if_small(unsettled), "root", "left")
+        edges = edges.join(lookup(unsettled, "chains"), "root", "left")
         edges = edges.select("node", F.coalesce("next_root", "root").alias("root"))
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    return map_batches(edges, _stars, "node long, root long")
-
-
-def _stars(batches: Batches) -> Batches:
-    parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not parts:
-        return
+def _stars(batches: Iterable[pa.RecordBatch]) -> pa.Table:
+    parts = [np.empty((2, 0), np.int64), *(np.stack((batch[0], batch[1])) for batch in batches)]
     nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
     ends = ends.reshape(2, -1)
     roots = np.arange(len(nodes))
@@ -44,4 +47,4 @@ def _stars(batches: Batches) -> Batches:
         while (roots[roots] != roots).any():
             roots = roots[roots]
     has_root = roots != np.arange(len(nodes))
-    yield pa.record_batch({"node": nodes[has_root], "root": nodes[roots[has_root]]})
+    return pa.table({"node": nodes[has_root], "root": nodes[roots[has_root]]})

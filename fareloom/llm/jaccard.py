@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm import shingles
 from fareloom.llm.components import connected_components
-from fareloom.llm.runtime import broadcast_if_small, bucket_of, lookup, store
+from fareloom.llm.runtime import broadcast_if_small, bucket_of, fits_broadcast, lookup, store
 
 _SETS_PER_CELL = 1024
 
@@ -76,9 +76,12 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """doc_id, n_shingles and component_id: the smallest doc_id that links lead to."""
-        stars = connected_components(self._links_among(self._pairs_with_hubs()).select("left_id", "right_id"))
-        bridges = self._links_among(self._pairs_across(_with_roots(self.sets, stars)))
-        roots = connected_components(stars.union(bridges.select("left_id", "right_id")))
+        pairs = self._pairs_with_hubs()
+        roots = connected_components(self._links_among(pairs).select("left_id", "right_id"), pairs.count())
+        pairs = self._pairs_across(_with_roots(self.sets, roots))
+        if further_pairs := pairs.count():
+            bridges = self._links_among(pairs).select("left_id", "right_id")
+            roots = connected_components(roots.union(bridges), roots.count() + further_pairs)
         classes = _with_roots(self.representatives, roots).select("digest", F.col("root").alias("component_id"))
         return self._per_document(classes, "component_id")
 
@@ -139,11 +142,11 @@ class JaccardJoin:
 
     def _links_among(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap in every fragment separately, and keep the pairs whose sum suffices."""
-        pairs = store(pairs, "pairs")
+        are_few = fits_broadcast(pairs)
 
         def segments_of(side: str, *names: str) -> DataFrame:
-            wanted = lookup(pairs.select(F.col(side).alias("doc_id")).distinct(), "paired")
-            sets = self.sets.join(wanted, "doc_id", "left_semi")
+            wanted = pairs.select(F.col(side).alias("doc_id")).distinct()
+            sets = self.sets.join(F.broadcast(wanted) if are_few else wanted, "doc_id", "left_semi")
             return sets.select("doc_id", "size", F.posexplode("segments")).toDF(side, *names)
 
         partial = (
@@ -212,4 +215,4 @@ def _as_other(rows: DataFrame, key: str) -> DataFrame:
 def _distinct_pairs(met: DataFrame) -> DataFrame:
     ids = ("doc_id", "other_doc_id")
     pairs = met.select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
-    return pairs.where(F.col("left_id") != F.col("right_id")).distinct()
+    return store(pairs.where(F.col("left_id") != F.col("right_id")).distinct(), "pairs")

@@ -145,14 +145,17 @@ def _field_bytes(field: StructField) -> Column:
     return F.lit(8)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a stored table's size in memory and mark it for broadcast if it is within ``BROADCAST_BYTES``.
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure whether a stored table takes at most ``BROADCAST_BYTES`` in memory.
 
-    A larger one takes part in a shuffle join, where adaptive execution splits the partitions of hot keys.
     Columns may be scalars, or arrays of numbers or of structs of numbers.
     """
-    size = total(stored, sum(map(_field_bytes, stored.schema), F.lit(_ROW_OVERHEAD_BYTES)))
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return total(stored, sum(map(_field_bytes, stored.schema), F.lit(_ROW_OVERHEAD_BYTES))) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it fits. If not, adaptive execution splits the shuffle's hot keys."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def lookup(rows: DataFrame, purpose: str) -> DataFrame:

@@ -4,8 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from fareloom.llm import jaccard, runtime
-from fareloom.llm.components import connected_components
+from fareloom.llm import components, jaccard, runtime
 from fareloom.llm.jaccard import JaccardJoin, drop_near_duplicates
 from fareloom.session import local_frame
 from tests.llm.support import corpus, made_up_words, prose
@@ -64,13 +63,14 @@ def test_links_and_components_are_those_of_comparing_all_pairs(spark, monkeypatc
     if spread:
         monkeypatch.setattr(runtime, "BROADCAST_BYTES", -1)
         monkeypatch.setattr(jaccard, "_SETS_PER_CELL", 8)
+        monkeypatch.setattr(components, "EDGES_PER_TASK", 300)
 
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": str(not spread)}):
         join = JaccardJoin.of(corpus(spark, texts.items()), threshold, width)
-        components, found, membership = join.components().collect(), join.links().collect(), join.membership().collect()
+        grouped, found, membership = join.components().collect(), join.links().collect(), join.membership().collect()
 
     roots = smallest_reachable(sets, links)
-    assert sorted(components) == sorted((doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id in sets)
+    assert sorted(grouped) == sorted((doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id in sets)
     assert {row.doc_id: row.class_id for row in membership} == classes
     between_classes = [(*pair, overlap) for pair, overlap in links.items() if set(pair) <= set(classes.values())]
     assert sorted(row[:3] for row in found) == sorted(between_classes)
@@ -101,11 +101,12 @@ def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin.of(corpus(spark, [])).components().collect() == []
 
 
-def test_components_of_long_paths_and_large_stars_across_partitions(spark):
+def test_components_of_long_paths_and_large_stars_across_parts(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 100)
     chance = random.Random(3)
     path = chance.sample(range(600), 600)
     edges = [*zip(path, path[1:]), *((9999, leaf) for leaf in range(1000, 1400)), (7000, 7000), (7001, 7002)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = connected_components(local_frame(spark, edges, "a long, b long").repartition(7)).collect()
+    table = local_frame(spark, edges, "a long, b long").repartition(7)
+    found = components.connected_components(table, len(edges)).collect()
     expected = [*((node, 0) for node in range(1, 600)), *((node, 1000) for node in range(1001, 1400))]
     assert sorted(found) == [*expected, (7002, 7001), (9999, 1000)]
