@@ -59,7 +59,8 @@ def test_metrics_agree_with_spark_ml_and_a_constant_has_no_r2(spark):
 
 
 def test_by_default_the_full_size_model_gets_the_true_counts_even_of_a_stuck_meter(spark, tmp_path):
-    data_dir = write_messy_tables(tmp_path, trips=messy_trips() + [trip(datetime(2024, 3, 1, 12))] * 25_000)
+    stuck = [trip(datetime(2024, 3, 1, 12)), trip(datetime(2024, 6, 4, 12))] * 25_000
+    data_dir = write_messy_tables(tmp_path, trips=messy_trips() + stuck)
     received = {}
 
     def note(prepared: TrainingSet, model: Boosting, *_) -> bool:
@@ -103,7 +104,7 @@ def test_infinite_labels_and_features_are_reported(spark, caplog):
 def test_messy_trips_give_finite_numbers_and_no_trips_give_no_rows(spark, messy_dir, empty_dir, name):
     found, nothing = LIGHT[name](spark, messy_dir), LIGHT[name](spark, empty_dir)
     assert nothing.dtypes == found.dtypes and nothing.isEmpty()
-    numbers = to_pandas(found).select_dtypes(float).filter(regex="pred|mae|mse|r2|importance|coefficient")
+    numbers = to_pandas(found).select_dtypes(float).filter(regex="pred|expected|mae|mse|r2|importance|coefficient")
     complete = numbers.drop(columns=["test_mae", "test_rmse", "test_r2"], errors="ignore")
     assert complete.size and np.isfinite(complete).all(axis=None)
 
