@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fareloom.llm import shingles
 from fareloom.llm.components import connected_components
 from fareloom.llm.runtime import broadcast_if_small, bucket_of, fits_broadcast, lookup, store
+from fareloom.sources.storage import temporary_tables
 
 _SETS_PER_CELL = 1024
 
@@ -169,14 +170,11 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
 
     Rows without an id and documents without words all stay.
     """
-    join = JaccardJoin.of(docs, threshold, width)
-    verdicts = lookup(
-        join.components()
-        .join(join.documents, "doc_id")
-        .select("doc_id", (F.col("component_id") == F.col("doc_id")).alias("stays"), "rows")
-        .where(~F.col("stays") | (F.col("rows") > 1)),
-        "duplicates",
-    )
+    with temporary_tables(docs.sparkSession):
+        join = JaccardJoin.of(docs, threshold, width)
+        members = join.components().join(join.documents, "doc_id")
+        judged = members.selectExpr("doc_id", "component_id = doc_id AS stays", "rows")
+        verdicts = broadcast_if_small(store(judged.where("NOT stays OR rows > 1"), "duplicates", lasting=True))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     repeated = rows.join(verdicts.where("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return rows.join(verdicts, "doc_id", "left_anti").union(repeated).select("row.*")

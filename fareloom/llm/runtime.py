@@ -129,10 +129,10 @@ def lean_writes(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Write rows to the shared folder, where they outlive any executor, and read them from there."""
     with lean_writes(rows.sparkSession):
-        return materialize(rows, purpose)
+        return materialize(rows, purpose, lasting)
 
 
 def _field_bytes(field: StructField) -> Column:

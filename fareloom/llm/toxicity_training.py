@@ -12,6 +12,7 @@ from fareloom.llm.arrays import flat_bytes, run_starts, text_slices
 from fareloom.llm.lexicon import LexiconAutomaton, Term
 from fareloom.llm.runtime import Batches, broadcast_if_small, kept_by_worker, lookup, map_batches, map_column, store
 from fareloom.llm.toxicity import SLICE_BYTES, WEIGHT_BY_EDITS, ToxicityModel, spelled_words
+from fareloom.sources.storage import temporary_tables
 
 STEM_LENGTHS = range(4, 8)
 MIN_STEM_SPELLINGS = 3
@@ -29,11 +30,16 @@ def fit_toxicity(
     """Extend ``base`` from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic: 0 or 1).
 
     Rows with a null id or label teach nothing, and of a document's repeated labels the highest counts. Without
-    labels, the result scores like ``base``. The model is held on the driver: more than ``max_entries`` terms
+    labels, the result scores like ``base``. The model must fit in memory: more than ``max_entries`` terms
     or spellings are an error, and none is dropped.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
-    training = store(docs.select("doc_id", "text").join(lookup(known, "labels"), "doc_id"), "labelled-texts")
+    with temporary_tables(docs.sparkSession):
+        training = store(docs.select("doc_id", "text").join(lookup(known, "labels"), "doc_id"), "labelled-texts")
+        return _fitted(training, base, max_entries)
+
+
+def _fitted(training: DataFrame, base: ToxicityModel, max_entries: int) -> ToxicityModel:
     vocabulary = store(
         _word_counts(training, F.col("toxic"))
         .groupBy("word")
@@ -139,7 +145,7 @@ def _weighted(model: ToxicityModel, spellings: list[Row], base_rate: float) -> T
 
 
 def _calibrated(model: ToxicityModel, training: DataFrame) -> ToxicityModel:
-    """Fit the curve by Newton's method, drawn towards the model's own. Only a histogram reaches the driver."""
+    """Fit the curve by Newton's method, drawn towards the model's own. Only a histogram is collected."""
     level = F.round(F.log1p(model.evidence(F.col("text"))), 2).alias("level")
     histogram = training.select(level, "toxic").groupBy("level").agg(F.sum("toxic"), F.count("*")).collect()
     levels, toxic, texts = np.array(sorted(histogram), float).reshape(-1, 3).T
