@@ -16,20 +16,25 @@ from pyspark.sql.types import LongType, StructType
 from fareloom.llm.arrays import binaries, offsets_of, ranges, text_slices
 from fareloom.llm.bin_completion import complete_bins
 from fareloom.llm.runtime import Batches, bucket_of, map_batches, map_groups
-from fareloom.llm.tokenizing import SLICE_BYTES, encoder_for, share_tokenizer
+from fareloom.llm.tokenizing import WORKING_BYTES, encoder_for, share_tokenizer
 from fareloom.sources.storage import materialize
 
 SEQUENCE_LENGTH = 4096
 
 
 def cut_pieces(
-    docs: DataFrame, end_id: int, max_length: int = SEQUENCE_LENGTH, tokenizer_path: str | None = None
+    docs: DataFrame,
+    end_id: int,
+    max_length: int = SEQUENCE_LENGTH,
+    tokenizer_path: str | None = None,
+    working_bytes: int = WORKING_BYTES,
 ) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text), append ``end_id`` and cut only what exceeds ``max_length``.
 
     Returns doc_id, piece, start, length and ids, the latter as little-endian unsigned 32-bit numbers. A null or
     empty text gives one piece that holds ``end_id``, and a long one as many pieces as it needs. Repeated rows
     and rows without an id each give their own. Other columns are ignored. An empty table gives no pieces.
+    ``working_bytes`` trades a task's memory against its speed, and has no effect on the result.
     """
     return map_batches(
         docs.select(F.col("doc_id").cast("long"), "text"),
@@ -38,6 +43,7 @@ def cut_pieces(
         tokenizer=share_tokenizer(docs.sparkSession, tokenizer_path),
         end_id=end_id,
         max_length=max_length,
+        working_bytes=working_bytes,
     )
 
 
@@ -76,9 +82,9 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(batches: Batches, tokenizer: Broadcast, end_id: int, max_length: int) -> Batches:
-    encoder = encoder_for(tokenizer.value)
-    for batch in text_slices(batches, SLICE_BYTES):
+def _pieces(batches: Batches, tokenizer: Broadcast, end_id: int, max_length: int, working_bytes: int) -> Batches:
+    encoder = encoder_for(tokenizer.value, working_bytes=working_bytes)
+    for batch in text_slices(batches, encoder.slice_bytes):
         ids, offsets = encoder.encode(batch["text"], end_id)
         counts = -(-np.diff(offsets) // max_length)
         owners = np.repeat(np.arange(len(batch)), counts)

@@ -8,6 +8,7 @@ from fareloom.llm.jaccard import JaccardJoin
 from fareloom.llm.pii_candidates import KINDS
 from fareloom.llm.pii_training import default_detector
 from fareloom.llm.tables import read_corpus_table
+from fareloom.llm.tokenizing import WORKING_BYTES
 from fareloom.llm.toxicity_training import fit_toxicity
 
 RECIPE = mixing.Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
@@ -91,14 +92,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
-def token_pieces(docs: DataFrame) -> DataFrame:
-    """The documents' tokens in pieces of at most 4096, each with a checksum of its ids."""
-    return packing.cut_pieces(docs, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+def packing_layout(docs: DataFrame, working_bytes: int = WORKING_BYTES) -> DataFrame:
+    """Where each piece of the documents lies in sequences of 4096 tokens, with a checksum in place of its ids."""
+    pieces = packing.cut_pieces(docs, END_OF_DOCUMENT, working_bytes=working_bytes)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of all documents lies in sequences of 4096 tokens, with the checksum in place of its ids."""
-    return packing.pack(token_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids"))
+    """The ``packing_layout`` of all documents."""
+    return packing_layout(read_corpus_table(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

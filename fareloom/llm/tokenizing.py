@@ -14,9 +14,10 @@ from fareloom.llm.runtime import kept_by_worker
 
 TOKEN_ID = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-SLICE_BYTES = 5 * 2**20
+WORKING_BYTES = 128 * 2**20
 
-_REMEMBERED_BYTES = 64 * 2**20
+# How many bytes of arrays it takes to encode one byte of text.
+_BYTES_PER_TEXT_BYTE = 13
 _WORDS_PER_CALL = 4096
 _SPACING_PROBE = " It's one,  two\tthree\n\n4 5 .\x0b\x0c\r"
 
@@ -31,10 +32,13 @@ class Encoder:
     """Gives the ids that the tokenizer gives, without adding special tokens.
 
     Where the tokenizer ignores white space, a text's ids are those of its words, so each distinct word
-    is encoded once and remembered. Other tokenizers see whole texts.
+    is encoded once and remembered. Other tokenizers see whole texts. Half of ``working_bytes`` goes to the
+    remembered words, and half suffices to encode ``slice_bytes`` of text at once. It changes only the speed.
     """
 
-    def __init__(self, definition: str, special_as_text: bool) -> None:
+    def __init__(self, definition: str, special_as_text: bool, working_bytes: int) -> None:
+        self._remembered_bytes = working_bytes // 2
+        self.slice_bytes = working_bytes // 2 // _BYTES_PER_TEXT_BYTE
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -58,7 +62,7 @@ class Encoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
 
     def _word_ids(self, vocabulary: pa.Array) -> pa.Array:
-        if self._known.nbytes > _REMEMBERED_BYTES:
+        if self._known.nbytes > self._remembered_bytes:
             # Frequent words turn up early, so the older half is the one worth keeping.
             batches = self._known.to_batches()
             self._known = pa.Table.from_batches(batches[: len(batches) // 2], self._known.schema)
@@ -76,9 +80,9 @@ class Encoder:
         return pa.table({"word": words, "ids": binaries(np.array(found.ids, TOKEN_ID), offsets_of(counts))})
 
 
-def encoder_for(definition: str, special_as_text: bool = False) -> Encoder:
+def encoder_for(definition: str, special_as_text: bool = False, working_bytes: int = WORKING_BYTES) -> Encoder:
     """The worker's encoder, kept from task to task.
 
     With ``special_as_text``, the name of a special token inside a text is encoded like any other characters.
     """
-    return kept_by_worker(Encoder, definition, special_as_text)
+    return kept_by_worker(Encoder, definition, special_as_text, working_bytes)

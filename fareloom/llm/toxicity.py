@@ -32,7 +32,6 @@ WEIGHT_BY_EDITS = (1.0, 0.7, 0.5)
 
 CONTEXT_BYTES = 80
 QUOTED, REPORTED, ADDRESSED = 0.25, 0.5, 1.5
-SLICE_BYTES = 5 * 2**20
 
 _OPEN_QUOTE = re.compile(r"""(?:(?<!\S)["'](?=\w)|[“„«‘])(?:[^"'“”«»’\n]|(?<=\w)['’](?=\w))*\Z""")
 _CLOSE_QUOTE = re.compile(r"""[^"„«\n]*?(?:(?<!\s)["'’“](?!\w)|[”»])""")
@@ -43,7 +42,7 @@ _ADDRESSING = re.compile(r"\b(?:you|your|du bist|tu es|eres)\b[^.!?\n]{0,30}\Z",
 
 _SYMBOLS_IN_WORDS = "@$*!"
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() or chr(byte) in _SYMBOLS_IN_WORDS for byte in range(256)])
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -112,7 +111,7 @@ class _Weights(dict[str, float]):
 def _evidence(texts: pa.Array, model: ToxicityModel) -> pa.Array:
     weight_of = kept_by_worker(_Weights, model)
     evidence = np.zeros(len(texts))
-    for rows in row_slices(texts, SLICE_BYTES):
+    for rows in row_slices(texts):
         data, offsets = flat_bytes(texts[rows])
         words, vocabulary = spelled_words(data, offsets)
         spellings = vocabulary.to_numpy(zero_copy_only=False)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fareloom.llm.arrays import flat_bytes, run_starts, text_slices
 from fareloom.llm.lexicon import LexiconAutomaton, Term
 from fareloom.llm.runtime import Batches, broadcast_if_small, kept_by_worker, lookup, map_batches, map_column, store
-from fareloom.llm.toxicity import SLICE_BYTES, WEIGHT_BY_EDITS, ToxicityModel, spelled_words
+from fareloom.llm.toxicity import WEIGHT_BY_EDITS, ToxicityModel, spelled_words
 from fareloom.sources.storage import temporary_tables
 
 STEM_LENGTHS = range(4, 8)
@@ -20,6 +20,7 @@ MIN_PRECISION = 0.8
 # The log-likelihood ratio that a term needs: where a tenth of all is toxic, three toxic documents and no clean one.
 MIN_STRENGTH = 6.0
 
+_SLICE_BYTES = 3 * 2**20
 _INNOCENCE_WEIGHT = 4
 _CURVE_PRIOR_PRECISION = 0.25
 
@@ -68,7 +69,7 @@ def _word_counts(docs: DataFrame, group: Column) -> DataFrame:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for batch in text_slices(batches, SLICE_BYTES):
+    for batch in text_slices(batches, _SLICE_BYTES):
         words, vocabulary = spelled_words(*flat_bytes(batch["text"]))
         spellings = vocabulary.dictionary_encode()
         groups, group_numbers = np.unique(batch["group"].to_numpy(), return_inverse=True)

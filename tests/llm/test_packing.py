@@ -66,10 +66,9 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
 
 
 @pytest.mark.parametrize("name", [tokenizing.DEFAULT_VOCABULARY, "byte_bpe_50k.json"])
-def test_the_encoder_gives_the_tokenizers_ids_even_when_it_forgets(monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)
+def test_the_encoder_gives_the_tokenizers_ids_even_when_it_forgets(name):
     plain = tokenizer(name)
-    encoder = tokenizing.Encoder(plain.to_str(), special_as_text=False)
+    encoder = tokenizing.Encoder(plain.to_str(), special_as_text=False, working_bytes=4000)
     for texts in ([None], ODD_TEXTS, [prose(1, 5000), prose(1, 300)], [prose(1, 400), *ODD_TEXTS]):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()), 1)
         expected = [[*plain.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
