@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences, with the operators of ``fareloom.llm``.
+"""From raw documents to the layout of training sequences, with the operators of ``fareloom.llm``.
 
 Each stage works on all that the one before it kept, and all but the last return the columns that they were
 given. A null or empty text is not toxic, has no duplicates, stays as it is, weighs nothing in the mix and
@@ -8,11 +8,14 @@ packs as a lone end marker. Long texts are processed whole, and an empty table s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.llm import jaccard, mixing, packing, queries
+from fareloom.llm import jaccard, mixing, queries
 from fareloom.llm.pii_training import default_detector
 from fareloom.llm.runtime import store
 from fareloom.llm.tables import read_corpus_table
 
+# Less than packing takes on its own, because the earlier stages have grown the executors' heaps by then.
+TOKENIZING_BYTES = 40 * 2**20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the rows that score 0.7 or more under a model fitted to the folder's labels. Only the text decides."""
@@ -38,9 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, repeated ones and those without an id included, in sequences of 4096.
 
-    It returns the pieces with their ids and places; ``packing.assemble`` joins them into one row per sequence.
+    It returns each piece's place and checksum. For the ids themselves, ``packing.pack`` the pieces with them.
     """
-    return packing.pack(queries.token_pieces(docs))
+    return queries.packing_layout(docs, TOKENIZING_BYTES)
 
 
 STAGES = [
