@@ -2,19 +2,21 @@
 
 A source first gives as many complete epochs as fit its target. The rest of the target goes to its
 documents in the order of exponential keys divided by their quality, so better ones tend to come first.
-Everything is a DataFrame expression, and texts are not shuffled to decide.
+Everything is a DataFrame expression, and texts stay where they are.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.llm.runtime import lookup, shuffle_partitions
-from fareloom.sources.storage import materialize
+from fareloom.llm.runtime import broadcast_if_small, lookup, shuffle_partitions, store
+from fareloom.sources.storage import temporary_tables
 
-_KEY_RANGES_PER_PARTITION = 4
+_KEY_RANGES_PER_PARTITION = 2
+_LEAST_QUALITY, _MOST_QUALITY = 1e-100, 1e100
+_ORDER = ("key", "doc_id", "content_hash")
 
 
 @dataclass(frozen=True)
@@ -46,69 +48,85 @@ def prose_quality(text: Column) -> Column:
 def plan_mix(docs: DataFrame, recipe: Recipe, quality: Column | None = None) -> DataFrame:
     """How often the mix takes each row of ``docs`` (doc_id, source, text).
 
-    Returns doc_id, source, content_hash, size, source_size, target, copies and taken, all amounts in words.
-    Documents are taken whole, so a source misses its target by at most half of one document.
+    Returns doc_id, source, size, source_size, target, copies and taken, all amounts in words. Documents are
+    taken whole, so a source misses its target by at most half of one document.
 
-    ``quality`` is an expression over ``docs`` and defaults to ``prose_quality``; rows where it is null, NaN or
-    not positive come last. Null and empty texts have size 0, and texts of any length count in full. Null
-    is a source like any other, and a null id is an id. Equal keys go by doc_id, and repeated rows all count
-    and are taken together. Other columns are ignored. An empty table gives an empty plan. Reruns agree.
+    ``quality`` is a deterministic expression over ``docs`` and defaults to ``prose_quality``; rows where it is null,
+    NaN or not positive come last. Null and empty texts have size 0, and texts of any length count in full. Null
+    is a source like any other. A row draws its key by its id, or by its content if it has none. Equal keys go by
+    doc_id, and repeated rows all count and are taken together. Other columns are ignored. An empty table gives
+    an empty plan. Reruns agree.
     """
-    keyed = materialize(_keyed(docs, recipe.seed, quality), "mix-keys")
+    copies = (F.col("epochs") + F.col("in_fraction").cast("int")).alias("copies")
+    plan = _decisions(docs, recipe, quality).select("doc_id", "source", "size", "source_size", "target", copies)
+    return plan.withColumn("taken", F.col("copies") * F.col("size"))
+
+
+def mix(docs: DataFrame, recipe: Recipe, quality: Column | None = None) -> DataFrame:
+    """The rows of ``docs`` with all their columns, each as many times as ``plan_mix`` takes it.
+
+    A source's fraction is a prefix of its order, so its last place stands for all of it. Each text is compared
+    with that place where it lies, and only one row per source travels.
+    """
+    with temporary_tables(docs.sparkSession):
+        last_place = F.max(F.when(F.col("in_fraction"), F.struct(*_ORDER))).alias("last_place")
+        cutoffs = _decisions(docs, recipe, quality).groupBy("source_key", "epochs").agg(last_place)
+        cutoffs = broadcast_if_small(store(cutoffs, "mix-cutoffs", lasting=True))
+    in_fraction = F.coalesce(F.struct(*_ORDER) <= F.col("last_place"), F.lit(False))
+    rows = _keyed(docs, recipe.seed, quality, F.struct("*").alias("row")).join(cutoffs, "source_key")
+    return rows.select(F.inline(F.array_repeat("row", F.col("epochs") + in_fraction.cast("int"))))
+
+
+def _decisions(docs: DataFrame, recipe: Recipe, quality: Column | None) -> DataFrame:
+    """The keyed rows with their source's target and complete ``epochs``, and whether each is ``in_fraction``."""
+    keyed = store(_keyed(docs, recipe.seed, quality), "mix-keys")
     sources = lookup(_source_targets(keyed, recipe), "mix-targets")
 
     # A source is sorted and summed in ranges of its keys, so that a large one spreads over many tasks.
-    key_ranges = _KEY_RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    key_range = F.floor(-key_ranges * F.expm1(-F.col("key") * F.col("mean_quality")))
-    ranged = keyed.join(sources, "source_key").withColumn("key_range", key_range)
+    ranged = keyed.join(sources, "source_key").withColumn("key_range", _key_range(docs.sparkSession))
     earlier = Window.partitionBy("source_key").orderBy("key_range").rowsBetween(Window.unboundedPreceding, -1)
     range_starts = (
         ranged.groupBy("source_key", "key_range")
         .agg(F.sum("size").alias("words"))
         .select("source_key", "key_range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("range_start"))
     )
-    in_order = Window.partitionBy("source_key", "key_range").orderBy("key", "doc_id", "content_hash")
+    in_order = Window.partitionBy("source_key", "key_range").orderBy(*_ORDER)
     own_words = F.sum("size").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
     midpoint = F.col("range_start") + F.sum("size").over(in_order) - own_words / 2
-
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    copies = epochs + (midpoint < F.col("target") - epochs * F.col("source_size")).cast("int")
     return (
         ranged.join(range_starts, ["source_key", "key_range"])
-        .select("doc_id", "source", "content_hash", "size", "source_size", "target", copies.cast("int").alias("copies"))
-        .withColumn("taken", F.col("copies") * F.col("size"))
+        .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int"))
+        .withColumn("in_fraction", midpoint < F.col("target") - F.col("epochs") * F.col("source_size"))
     )
 
 
-def mix(docs: DataFrame, recipe: Recipe, quality: Column | None = None) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as many times as ``plan_mix`` takes it."""
-    plan = plan_mix(docs, recipe, quality).where(F.col("copies") > 0)
-    taken = lookup(plan.select(F.col("doc_id").alias("taken_id"), "content_hash", "copies").distinct(), "mix-plan")
-    rows = docs.select(F.struct("*").alias("row"), _content_hash().alias("row_hash"))
-    same_row = F.col("row.doc_id").eqNullSafe(F.col("taken_id")) & (F.col("row_hash") == F.col("content_hash"))
-    return rows.join(taken, same_row).select(F.inline(F.array_repeat("row", F.col("copies"))))
+def _key_range(spark: SparkSession) -> Column:
+    """Even steps of the key's logarithm, finer for a source with more rows.
 
-
-def _source_key() -> Column:
-    """Never null, so that joins keep the null source; sorts like the sources, with null last."""
-    return F.coalesce(F.concat(F.lit("0"), F.col("source")), F.lit("1"))
-
-
-def _content_hash() -> Column:
-    return F.xxhash64(_source_key(), "text")
+    Quality only shifts that logarithm, whose density is at most 1/e, so no spread of qualities crowds a range.
+    """
+    steps = F.least(F.sqrt("source_rows"), F.lit(_KEY_RANGES_PER_PARTITION * shuffle_partitions(spark)))
+    return F.floor(steps * F.log("key"))
 
 
-def _keyed(docs: DataFrame, seed: int, quality: Column | None) -> DataFrame:
+def _keyed(docs: DataFrame, seed: int, quality: Column | None, *carried: Column) -> DataFrame:
+    """Each row's size and exponential key. ``source_key`` is never null, and sorts like the source with null last."""
     quality = prose_quality(F.col("text")) if quality is None else quality
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
+    positive = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
+    weight = F.least(positive, F.lit(_MOST_QUALITY))
+    source_key = F.coalesce(F.concat(F.lit("0"), F.col("source")), F.lit("1"))
+    content_hash = F.xxhash64(source_key, "text")
+    draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), content_hash))
+    uniform = (F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52
     return docs.select(
         "doc_id",
         "source",
-        _source_key().alias("source_key"),
-        _content_hash().alias("content_hash"),
+        source_key.alias("source_key"),
+        content_hash.alias("content_hash"),
         word_count(F.col("text")).alias("size"),
-        F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(1e-100)).alias("quality"),
-    ).withColumn("key", -F.log(uniform) / F.col("quality"))
+        (-F.log(uniform) / weight).alias("key"),
+        *carried,
+    )
 
 
 def _source_weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
@@ -127,7 +145,7 @@ def _source_targets(keyed: DataFrame, recipe: Recipe) -> DataFrame:
     """
     sources = (
         keyed.groupBy("source_key", "source")
-        .agg(F.sum("size").alias("source_size"), F.avg("quality").alias("mean_quality"))
+        .agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
         .withColumns({"weight": _source_weight(recipe.weights), "limit": recipe.max_epochs * F.col("source_size")})
     )
     filling = Window.orderBy(F.try_divide("limit", "weight").asc_nulls_last(), "source_key")
@@ -137,6 +155,4 @@ def _source_targets(keyed: DataFrame, recipe: Recipe) -> DataFrame:
     open_weight = F.sum("weight").over(everything) - F.sum("weight").over(filling) + F.col("weight")
     level = F.when(F.col("weight") > 0, (budget - given) / open_weight).otherwise(0.0)
     target = F.least(F.col("limit").cast("double"), F.col("weight") * F.max("level").over(everything))
-    return sources.withColumn("level", level).select(
-        "source_key", "source_size", "mean_quality", target.alias("target")
-    )
+    return sources.withColumn("level", level).select("source_key", "source_size", "source_rows", target.alias("target"))

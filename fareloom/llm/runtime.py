@@ -142,13 +142,13 @@ def _field_bytes(field: StructField) -> Column:
     if isinstance(kind, ArrayType):
         width = 8 * (len(kind.elementType) + 2) if isinstance(kind.elementType, StructType) else 8
         return 16 + width * F.coalesce(F.array_size(value), F.lit(0)).cast("long")
-    return F.lit(8)
+    return F.lit(8 * (len(kind) + 2) if isinstance(kind, StructType) else 8)
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Measure whether a stored table takes at most ``BROADCAST_BYTES`` in memory.
 
-    Columns may be scalars, or arrays of numbers or of structs of numbers.
+    Columns may be scalars, structs of numbers, or arrays of numbers or of such structs.
     """
     return total(stored, sum(map(_field_bytes, stored.schema), F.lit(_ROW_OVERHEAD_BYTES))) <= BROADCAST_BYTES
 

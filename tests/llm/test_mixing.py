@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.llm import mixing, queries
+from fareloom.llm import mixing, queries, runtime
 from fareloom.llm.mixing import Recipe, mix, plan_mix
+from fareloom.llm.tables import read_corpus_table
 from tests.llm.support import corpus
 from tests.support import physical_plan, settings
 
@@ -63,6 +64,32 @@ def test_the_mix_repeats_rows_as_planned_with_all_their_columns(spark):
     assert planned[None, 2] == 3 and planned[51, 500_000] == 0
 
 
+def test_rows_without_ids_draw_keys_of_their_own(spark):
+    docs = corpus(spark, [(None, f"text {number}", "web") for number in range(3000)], DOCS)
+    is_even = F.col("text").rlike("[02468]$")
+    mixed = mix(docs, Recipe({"web": 1}, volume=0.1), F.when(is_even, 2.0).otherwise(1.0))
+    assert mixed.count() == 300
+    assert mixed.where(is_even).count() == pytest.approx(200, abs=30)
+
+
+@pytest.mark.parametrize("quality", ["NULL", "double('inf')", "if(doc_id = 0, 1e9, 1)", "doc_id % 2"])
+def test_no_spread_of_qualities_crowds_a_range_of_keys(spark, quality):
+    docs = spark.range(8000).selectExpr("id AS doc_id", "'one two' AS text", "'web' AS source")
+    decided = mixing._decisions(docs, Recipe({"web": 1}, volume=0.75), F.expr(quality)).collect()
+    assert max(Counter(row.key_range for row in decided).values()) < 8000 / 30
+    assert sum(row.in_fraction for row in decided) == 6000
+
+
+def test_mixing_shuffles_no_text_however_long_the_plan(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 4000)
+    docs = read_corpus_table(spark, small_dir, "documents")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = mix(docs, queries.RECIPE)
+        assert "hashpartitioning" not in physical_plan(mixed)
+    planned = Counter({row.doc_id: row.copies for row in plan_mix(docs, queries.RECIPE).collect()})
+    assert Counter(row.doc_id for row in mixed.collect()) == +planned
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix(corpus(spark, [], DOCS), queries.RECIPE).collect() == []
 
