@@ -168,16 +168,22 @@ class JaccardJoin:
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """``docs`` with all its columns and one row of each component, that of the smallest id.
 
-    Rows without an id and documents without words all stay.
+    Of rows that share that id, the one whose text sorts first stays. Rows without an id and documents without
+    words all stay.
     """
     with temporary_tables(docs.sparkSession):
         join = JaccardJoin.of(docs, threshold, width)
         members = join.components().join(join.documents, "doc_id")
         judged = members.selectExpr("doc_id", "component_id = doc_id AS stays", "rows")
-        verdicts = broadcast_if_small(store(judged.where("NOT stays OR rows > 1"), "duplicates", lasting=True))
+        verdicts = store(judged.where("NOT stays OR rows > 1"), "duplicates", lasting=True)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    repeated = rows.join(verdicts.where("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return rows.join(verdicts, "doc_id", "left_anti").union(repeated).select("row.*")
+    kept = rows.join(broadcast_if_small(verdicts.select("doc_id")), "doc_id", "left_anti")
+    repeated_ids = verdicts.where("stays").select("doc_id")
+    if not repeated_ids.isEmpty():
+        repeated = rows.join(broadcast_if_small(repeated_ids), "doc_id", "left_semi")
+        by_text = F.struct(F.isnull("row.text"), "row.text")
+        kept = kept.union(repeated.groupBy("doc_id").agg(F.min_by("row", by_text)))
+    return kept.select("row.*")
 
 
 def _with_roots(sets: DataFrame, roots: DataFrame) -> DataFrame:

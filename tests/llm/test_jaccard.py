@@ -84,6 +84,7 @@ def test_exactly_the_threshold_links_and_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 3, 4, 5, 8, 9]
+    assert kept.where("doc_id = 9").first().text == "that"
 
 
 def test_a_large_group_of_near_copies_takes_a_linear_number_of_comparisons(spark, monkeypatch):
