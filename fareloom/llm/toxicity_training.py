@@ -1,4 +1,4 @@
-"""Fitting the toxicity model to all labelled documents: its lexicon, the weights of spellings, and its curve."""
+"""Fitting the toxicity model to labelled documents: its lexicon, the weights of spellings, and its curve."""
 
 from collections import defaultdict
 from dataclasses import replace
@@ -26,17 +26,28 @@ _CURVE_PRIOR_PRECISION = 0.25
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, base: ToxicityModel = ToxicityModel(), max_entries: int = 200_000
+    docs: DataFrame,
+    labels: DataFrame,
+    base: ToxicityModel = ToxicityModel(),
+    max_examples: int = 250_000,
+    max_entries: int = 200_000,
 ) -> ToxicityModel:
     """Extend ``base`` from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic: 0 or 1).
 
-    Rows with a null id or label teach nothing, and of a document's repeated labels the highest counts. Without
-    labels, the result scores like ``base``. The model must fit in memory: more than ``max_entries`` terms
-    or spellings are an error, and none is dropped.
+    It learns from at most ``max_examples`` labelled documents, drawn evenly by a hash of their ids, so neither the
+    cost of fitting nor the model grows with the corpus. Rows with a null id or label teach nothing, and of a
+    document's repeated labels the highest counts. Without labels, the result scores like ``base``. The model
+    must fit in memory: more than ``max_entries`` terms or spellings are an error, and none is dropped.
     """
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
+    known = (
+        labels.dropna(subset=["doc_id", "toxic"])
+        .groupBy("doc_id")
+        .agg(F.max("toxic").cast("long").alias("toxic"))
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    )
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with temporary_tables(docs.sparkSession):
-        training = store(docs.select("doc_id", "text").join(lookup(known, "labels"), "doc_id"), "labelled-texts")
+        training = store(docs.select("doc_id", "text").join(lookup(drawn, "labels"), "doc_id"), "labelled-texts")
         return _fitted(training, base, max_entries)
 
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fareloom.llm import queries
+from fareloom.llm import queries, toxicity_training
 from fareloom.llm.lexicon import LexiconAutomaton, Match, Term
 from fareloom.llm.tables import read_corpus_table
 from fareloom.llm.toxicity import THRESHOLD, ToxicityModel
@@ -75,6 +75,16 @@ def test_training_learns_stems_but_not_the_words_of_a_copied_text(spark):
         fit_toxicity(corpus(spark, rows), local_frame(spark, labels, LABELS), max_entries=5)
 
 
+def test_training_draws_a_bounded_repeatable_sample_of_the_labelled_documents(spark, monkeypatch):
+    monkeypatch.setattr(toxicity_training, "_fitted", lambda training, *_: sorted(training.collect()))
+    docs = corpus(spark, [(doc_id, prose(doc_id, 3)) for doc_id in range(1000)])
+    labels = local_frame(spark, [(doc_id, int(doc_id < 500)) for doc_id in range(5000)], LABELS)
+    examples = fit_toxicity(docs, labels, max_examples=200)
+    assert len(examples) == 200
+    assert sum(row.toxic for row in examples) == pytest.approx(100, abs=25)
+    assert fit_toxicity(docs.repartition(5), labels.repartition(4), max_examples=200) == examples
+
+
 def test_without_rows_the_default_model_remains(spark):
     model = fit_toxicity(corpus(spark, []), local_frame(spark, [], LABELS))
     assert model == ToxicityModel()
