@@ -3,8 +3,11 @@
 Missing end tags are supplied, stray ones are ignored, and inline markup dissolves into the text around it.
 """
 
+import heapq
 import html
 import re
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -27,12 +30,17 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+# Names that describe a state or a topic, as 'has-sidebar' does; names of a site's header; and names of an article's box.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+_HEADER = re.compile(r"header\b|.*\.(?:(?:site[-_]?)?header|top[-_]?bar)(?:\.|\Z)", re.IGNORECASE)
+_ARTICLE = re.compile(r"(?:.*\.)?(?:article|entry|main|post|story)\b", re.IGNORECASE)
 
 # The open elements that a start tag ends.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
 _MAX_DEPTH = 60
+_SIGNATURE_CHARS = 24
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -48,7 +56,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 @dataclass(slots=True)
 class Block:
-    """An element with its children, or a run of text. Blocks with equal labels play the same part in a layout."""
+    """An element with its children, or a run of text. Blocks with equal labels play the same part in a layout.
+
+    A text knows the signature of its ``page``, which copies of that page share.
+    """
 
     label: str
     tag: str = ""
@@ -57,6 +68,7 @@ class Block:
     linked_chars: int = 0
     is_furniture: bool = False
     is_doubtful: bool = False
+    page: int = 0
 
 
 @lru_cache(maxsize=4096)
@@ -64,7 +76,7 @@ def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's label, whether it is furniture, and whether that is only a guess."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = values.get("class") or values.get("id", "")
-    hints = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    hints = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     words = [word.lower() for word in re.findall(r"(?<!\d)(?:[A-Z]?[a-z]++|[A-Z]++)(?!\d+[a-z])", hints)]
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_certain = is_hidden or tag in _FURNITURE_TAGS
@@ -105,10 +117,10 @@ class _Reader:
         while (top := self.open[-1].tag) == "p" or top in HEADINGS or top in ended:
             self.open.pop()
         label, is_furniture, is_doubtful = _described(tag, attributes)
-        if tag == "header" and not any(block.tag in ("article", "main") for block in self.open):
+        if tag not in HEADINGS and _HEADER.match(label) and not any(_ARTICLE.match(box.label) for box in self.open):
             is_furniture, is_doubtful = True, False
         if tag in ("h1", "main"):
-            # What encloses the headline or the main part is layout, even if it is a form or is named 'with-sidebar'.
+            # What encloses the headline or the main part is layout, even if it is a form or is named 'sidebar-left'.
             for block in self.open:
                 block.is_furniture &= not block.is_doubtful
         if len(self.open) > _MAX_DEPTH:
@@ -125,6 +137,34 @@ class _Reader:
                 return
 
 
+def content_of(block: Block) -> Iterator[Block]:
+    """All blocks inside one that are not furniture, in page order."""
+    pending = block.children[::-1]
+    while pending:
+        if not (child := pending.pop()).is_furniture:
+            yield child
+            pending += child.children[::-1]
+
+
+def _open_frames(page: Block) -> None:
+    """Where a page has nothing to read outside them, a form or a 'sidebar' around an article is only its frame."""
+    outside = [page, *content_of(page)]
+    if any(block.tag in ("article", "h1", "main", "p") for block in outside):
+        return
+    for frame in (child for block in outside for child in block.children if child.is_furniture and child.is_doubtful):
+        if frame.tag == "form" or "sidebar" in frame.label:
+            frame.is_furniture = not any(block.tag in ("article", "h2") for block in content_of(frame))
+
+
+def _sign(page: Block) -> None:
+    """Mark the texts with how the page's two longest begin, which other adverts or a few edits seldom change."""
+    texts = [block for block in content_of(page) if block.label == TEXT]
+    longest = heapq.nlargest(2, (block.text for block in texts), key=len)
+    signature = sum(zlib.crc32(text[:_SIGNATURE_CHARS].encode()) for text in longest)
+    for block in texts:
+        block.page = signature
+
+
 def _label_boxes(block: Block) -> None:
     """Add to each box's label what it begins with. That tells a layout's rows and columns apart from true repeats."""
     content = [child for child in block.children if not child.is_furniture]
@@ -159,5 +199,8 @@ def read_page(source: str) -> Block:
         if text:
             reader.text(text)
     reader.end_run()
-    _label_boxes(reader.open[0])
-    return reader.open[0]
+    page = reader.open[0]
+    _open_frames(page)
+    _sign(page)
+    _label_boxes(page)
+    return page

@@ -5,21 +5,17 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
 
-from fareloom.llm.html_blocks import BOXES, HEADINGS, TEXT, Block
+from fareloom.llm.html_blocks import BOXES, HEADINGS, TEXT, Block, content_of
 from fareloom.llm.wrappers import Run, Wrapper, aligned, runs_of
 
-# How often a text must have been the same to count as part of the template.
-MIN_FIXED_OCCURRENCES = 3
 MAX_LINKED_SHARE = 0.7
+MAX_BYLINE_CHARS = 60
+MAX_NOTE_CHARS = 120
 
 _DECLARED_ARTICLE_BONUS = 4
 _LAYOUT_TAGS = BOXES | {"article", "main"}
 
 
-def _is_fixed(text: Wrapper) -> bool:
-    return text.checksum is not None and text.occurrences >= MIN_FIXED_OCCURRENCES
-
-
 def _is_menu(text: Wrapper) -> bool:
     return text.linked_chars > MAX_LINKED_SHARE * text.chars
 
@@ -27,7 +23,7 @@ def _is_menu(text: Wrapper) -> bool:
 def _slot_chars(wrapper: Wrapper) -> int:
     """The characters outside links that the slots of a part have held, over all pages."""
     if wrapper.label == TEXT:
-        return 0 if _is_fixed(wrapper) else wrapper.chars - wrapper.linked_chars
+        return 0 if wrapper.is_template_text else wrapper.chars - wrapper.linked_chars
     return sum(map(_slot_chars, wrapper.children))
 
 
@@ -35,6 +31,16 @@ def _holds(block: Block, *tags: str) -> bool:
     return not block.is_furniture and (block.tag in tags or any(_holds(child, *tags) for child in block.children))
 
 
+def _has_byline(record: Block) -> bool:
+    """Whether a box opens with a short line, such as a name and a date, that is set otherwise than what follows."""
+    inside = list(content_of(record))
+    texts = [block.text for block in inside if block.label == TEXT]
+    if len(texts) < 2 or len(texts[0]) > MAX_BYLINE_CHARS or any(block.tag in ("h1", "h2", "h3") for block in inside):
+        return False
+    first, second, *_ = (box for box in [record, *inside] for child in box.children if child.label == TEXT)
+    return first.label != second.label
+
+
 @dataclass
 class _Part:
     """A run of a page's blocks, with the node of the wrapper that it matches."""
@@ -64,6 +70,36 @@ class _Part:
             len(block.children) > 1 or any(child.label != TEXT for child in block.children) for block in self.run
         )
 
+    @property
+    def name(self) -> str:
+        """The tag and class, without what the box begins with."""
+        return self.run[0].label.partition("/")[0]
+
+    @property
+    def is_comments(self) -> bool:
+        """Whether it is a repeated group of records that each have a byline."""
+        return self.tag in ("article", "div", "li") and self.wrapper.is_repeated and all(map(_has_byline, self.run))
+
+    @cached_property
+    def has_prose(self) -> bool:
+        """Whether it holds anything but headings, links, comments and the template's own sentences."""
+        if self.wrapper.label == TEXT:
+            return not _is_menu(self.wrapper) and not self.wrapper.is_template_text
+        return self.tag not in HEADINGS and not self.is_comments and any(part.has_prose for part in self.parts)
+
+    @property
+    def has_own_prose(self) -> bool:
+        """Whether prose stands in this very box, and not only in boxes within it."""
+        return any(part.has_prose and not part.is_layout if self.tag else part.has_own_prose for part in self.parts)
+
+    @property
+    def is_appendix(self) -> bool:
+        """Whether it is a box with at most a note, which the template sets apart by a name or a standing heading."""
+        is_note = self.tag == "div" and not (self.is_layout or self.wrapper.is_repeated or self.weight > MAX_NOTE_CHARS)
+        if (self.has_prose and not is_note) or not (self.tag in _LAYOUT_TAGS or self.tag in ("ol", "ul")):
+            return False
+        return "." in self.name or self.tag == "article" or any(slot.is_template_text for _, slot, _ in self.texts())
+
     @cached_property
     def weight(self) -> float:
         """How much changing text this part usually holds. Of repeated records, such as comments, one counts."""
@@ -91,29 +127,52 @@ class _Part:
             return [self]
         return [found for part in self.parts for found in part.headlines()]
 
+    def continues(self, body: "_Part") -> bool:
+        """Whether it is another section of the text in ``body``: a box of the same kind, or of a like weight."""
+        is_alike = self.name == body.name != "div" or 2 * self.weight >= body.weight
+        return is_alike and self.has_own_prose and body.has_own_prose
+
+    def without_appendices(self) -> list["_Part"]:
+        """The parts, less the boxes of comments, links and notes that follow the last paragraph."""
+        prose = [at for at, part in enumerate(self.parts) if part.has_prose]
+        if not prose or len(self.run) > 1:
+            return [self]
+        last = next((at for at in reversed(prose) if _holds(self.parts[at].run[0], "p")), prose[-1])
+        body, rest = self.parts[: last + 1], self.parts[last + 1 :]
+        used = {part.run[0].label for part in body}
+        return body + [part for part in rest if part.run[0].label in used or not part.is_appendix]
+
     def article(self) -> list["_Part"]:
         """Go down into the box that outweighs its siblings until reaching paragraphs; take along headlines above it."""
         if self.tag == "article" or len(self.run) > 1 or not self.parts:
-            return [self]
+            return self.without_appendices()
         claims = [part.claim(before) for before, part in pairwise([None, *self.parts])]
+        if any(part.has_prose and _holds(part.run[0], "p") for part in self.parts):
+            claims = [claim * part.has_prose for claim, part in zip(claims, self.parts, strict=True)]
         best = claims.index(max(claims))
         is_prose = any(part.tag == "p" and part.wrapper.is_repeated and part.weight for part in self.parts)
         if is_prose or not self.parts[best].is_layout or 2 * claims[best] <= sum(claims):
-            return [self]
-        return [found for part in self.parts[:best] for found in part.headlines()] + self.parts[best].article()
+            return self.without_appendices()
+
+        body = self.parts[best]
+        headed = [at for at, part in enumerate(self.parts[:best]) if part.headlines()]
+        headlines = [found for at in headed for found in self.parts[at].headlines()]
+        if not headed or _holds(body.run[0], "article", "h1"):
+            return headlines + body.article()
+        sections = [at for at in range(headed[-1] + 1, len(self.parts)) if at == best or self.parts[at].continues(body)]
+        return headlines + (self.parts[sections[0] : sections[-1] + 1] if len(sections) > 1 else body.article())
 
 
 def main_text(page: Block, wrapper: Wrapper) -> str:
-    """The blocks of the article, one per line, without lists of links and without the template's own sentences.
+    """The blocks of the article, one per line, without comments, lists of links and the template's own sentences.
 
-    Where no text of the article ever varies, the site has only copies of it, and it is kept.
+    Where no text of the article ever varies, the site has only that article, and it is kept.
     """
     texts = [
-        (text, is_heading, _is_fixed(slot))
+        (text, is_heading, slot.is_template_text)
         for part in _Part([page], wrapper).article()
         for text, slot, is_heading in part.texts()
         if is_heading or not _is_menu(slot)
     ]
     varies = any(not is_heading and not is_fixed for _, is_heading, is_fixed in texts)
-    knows_template = varies and wrapper.occurrences >= MIN_FIXED_OCCURRENCES
-    return "\n".join(text for text, is_heading, is_fixed in texts if is_heading or not (is_fixed and knows_template))
+    return "\n".join(text for text, is_heading, is_fixed in texts if is_heading or not (is_fixed and varies))

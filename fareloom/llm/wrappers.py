@@ -16,6 +16,8 @@ from fareloom.llm.html_blocks import TEXT, Block
 
 MAX_PERIOD = 4
 MAX_NODES = 2000
+# On how many different pages a text must have been the same to count as part of the template.
+MIN_WITNESSES = 3
 
 Run = list[Block]
 
@@ -70,7 +72,8 @@ def aligned(known: tuple[str, ...], seen: tuple[str, ...]) -> tuple[tuple[int |
 class Wrapper:
     """A node of the expression, with totals over all of its occurrences.
 
-    A text has a ``checksum`` while it has always been the same, and None once it is a slot.
+    A text has a ``checksum`` while it has always been the same, and None once it is a slot. Its ``witnesses``
+    are the signatures of the first few pages that had it, so copies of a page prove nothing.
     """
 
     label: str
@@ -80,6 +83,7 @@ class Wrapper:
     chars: int = 0
     linked_chars: int = 0
     checksum: int | None = None
+    witnesses: list[int] = field(default_factory=list)
     children: list["Wrapper"] = field(default_factory=list)
 
     @classmethod
@@ -94,10 +98,14 @@ class Wrapper:
     @classmethod
     def _of_block(cls, block: Block) -> "Wrapper":
         if block.label == TEXT:
-            checksum = zlib.crc32(block.text.encode())
-            return cls(TEXT, chars=len(block.text), linked_chars=block.linked_chars, checksum=checksum)
+            sizes = {"chars": len(block.text), "linked_chars": block.linked_chars}
+            return cls(TEXT, **sizes, checksum=zlib.crc32(block.text.encode()), witnesses=[block.page])
         return cls(block.label, children=[cls.of(run) for run in runs_of(block)])
 
+    @property
+    def is_template_text(self) -> bool:
+        return len(self.witnesses) >= MIN_WITNESSES
+
     def child_labels(self) -> tuple[str, ...]:
         return tuple(child.label for child in self.children)
 
@@ -109,7 +117,10 @@ class Wrapper:
         if self.label == TEXT:
             self.chars += other.chars
             self.linked_chars += other.linked_chars
-            self.checksum = self.checksum if self.checksum == other.checksum else None
+            if self.checksum != other.checksum:
+                self.checksum, self.witnesses = None, []
+            elif not self.is_template_text:
+                self.witnesses = sorted({*self.witnesses, *other.witnesses})
             return
         children = []
         for own, foreign in aligned(self.child_labels(), other.child_labels()):
