@@ -8,6 +8,7 @@ only their values of the remaining dimensions are read.
 """
 
 import math
+from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from fareloom.llm.arrays import flat_lists, run_starts
-from fareloom.llm.runtime import bucket_of, map_groups
+from fareloom.llm.runtime import bucket_of, map_groups, shuffle_partitions
 
+VALUES_PER_BLOCK = 2**21
+
+_LEAST_WORTH_A_TILE = 4096
 _ROUNDING_MARGIN = 1e-9
 _QUERIES_AT_ONCE = 16
 _LEADERS_PER_RESULT = 4
@@ -41,8 +45,8 @@ def top_k(
     candidates: DataFrame,
     k: int,
     skip_own_id: bool = True,
-    queries_per_tile: int = 4096,
-    candidates_per_tile: int = 8192,
+    queries_per_tile: int | None = None,
+    candidates_per_tile: int | None = None,
     dimensions_per_step: int = 16,
 ) -> DataFrame:
     """For each query, the ``k`` candidates with the highest inner product, or all if there are fewer.
@@ -53,13 +57,20 @@ def top_k(
 
     Rows without an id or a usable vector take no part. Shorter vectors, empty ones included, are padded with
     zeros. Rows that share an id count once, with their best score. An empty side gives an empty result.
+
+    Each side is sent once per block of the other, so by default a block is as large as a task can hold: about
+    ``VALUES_PER_BLOCK`` numbers, whatever the length of the vectors.
     """
     is_integral = all(
         isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, candidates)
     )
     number = "long" if is_integral else "double"
-    rows = max(1, math.ceil(queries.count() / queries_per_tile))
-    columns = max(1, math.ceil(candidates.count() / candidates_per_tile))
+    extent = F.count("*").alias("vectors"), F.greatest(F.max(F.array_size("embedding")), F.lit(1)).alias("longest")
+    asking, offered = (side.agg(*extent).first() for side in (queries, candidates))
+    block = max(1, VALUES_PER_BLOCK // max(asking.longest, offered.longest, _QUERIES_AT_ONCE))
+    rows = max(1, math.ceil(asking.vectors / (queries_per_tile or block)))
+    spread = min(shuffle_partitions(queries.sparkSession) // rows, offered.vectors // _LEAST_WORTH_A_TILE)
+    columns = max(1, spread, math.ceil(offered.vectors / (candidates_per_tile or block)))
     first_in_row = bucket_of(rows, "vec_id") * columns
     first_in_column = bucket_of(columns, "vec_id")
     row_tiles = F.sequence(first_in_row, first_in_row + columns - 1)
@@ -72,8 +83,10 @@ def top_k(
             .select("*", F.lit(is_query).alias("is_query"), F.explode(tiles).alias("tile"))
         )
 
+    # Tiles are far more work than their bytes suggest, so adaptive execution must not merge their partitions.
+    tiles = dealt_to(row_tiles, queries, True).unionByName(dealt_to(column_tiles, candidates, False))
     found = map_groups(
-        dealt_to(row_tiles, queries, True).unionByName(dealt_to(column_tiles, candidates, False)),
+        tiles.repartition(shuffle_partitions(queries.sparkSession), "tile"),
         "tile",
         _search_tile,
         f"query_id long, vec_id long, score {number}",
@@ -151,10 +164,24 @@ def _best_per_query(pairs: pa.Table, k: int) -> pa.Table:
     return ranked.filter(np.arange(len(askers)) - askers.searchsorted(askers) < k).rename_columns(pairs.column_names)
 
 
+def _among_first_copies(ids: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """For rows in order of id, marks those with one of the ``count`` smallest ids that their vector has."""
+    owners: dict[bytes, set[int]] = defaultdict(set)
+    is_early = np.zeros(len(ids), bool)
+    for row, (vec_id, vector) in enumerate(zip(ids.tolist(), vectors, strict=True)):
+        earlier = owners[vector.tobytes()]
+        if len(earlier) < count and vec_id not in earlier:
+            earlier.add(vec_id)
+            is_early[row] = True
+    return is_early
+
+
 def _search_tile(tile: pa.Table, k: int, skip_own_id: bool, step: int) -> pa.Table:
     tile = tile.sort_by("vec_id")
     ids, vectors, is_query = tile["vec_id"].to_numpy(), _padded(tile["embedding"]), tile["is_query"].to_numpy()
     queries, candidates = np.flatnonzero(is_query), np.flatnonzero(~is_query)
+    # Copies tie, so beyond the first k, and one more for the query's own id, none can be a result.
+    candidates = candidates[_among_first_copies(ids[candidates], vectors[candidates], k + 1)]
     block = VerticalBlock(ids[candidates], vectors[candidates], step, k)
 
     def exactly_scored(left: np.ndarray, right: np.ndarray) -> pa.Table:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fareloom.llm import search
 from fareloom.llm.search import VerticalBlock, quantized, top_k
 from tests.llm.support import corpus
 
@@ -31,6 +32,15 @@ def test_results_are_exact_across_tiles_with_ties_repeats_and_uneven_lengths(spa
     assert sorted(found.collect()) == by_scoring_everything([row for row in rows if row[0] % 10 == 0], rows, 5)
 
 
+def test_blocks_shrink_with_long_vectors_and_many_copies_lose_no_tie(spark, monkeypatch):
+    monkeypatch.setattr(search, "VALUES_PER_BLOCK", 20_000)
+    vectors = np.random.default_rng(4).integers(-3, 4, (300, 200))
+    vectors[::3] = 3
+    rows = list(enumerate(vectors.tolist()))
+    table = corpus(spark, rows, "vec_id long, embedding array<long>")
+    assert sorted(top_k(table.where("vec_id < 20"), table, 5).collect()) == by_scoring_everything(rows[:20], rows, 5)
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(1, [0.5, -0.001]), (2, [1.0, 1.0])]
     rows += [(3, None), (4, [None, 1.0]), (5, [math.nan]), (6, [-math.inf]), (None, [1.0])]
