@@ -12,7 +12,7 @@ from fareloom.plans.loading import import_raw_files
 from fareloom.plans.trip_forecasts import score_lines
 from fareloom.session import build_session
 from fareloom.sources.output import OutputFolder
-from fareloom.sources.text_lines import read_csv_lines
+from fareloom.sources.text_lines import read_csv_lines, steady_scans
 from fareloom.streaming.live import CleanTripLog, FareScoring, RouteFeatures, TopRoutes, ZoneHourDemand
 from fareloom.streaming.watch import watch_csv_files, watch_trips
 from fareloom.study import MonthRange, Study
@@ -65,7 +65,9 @@ def _import(args: argparse.Namespace) -> None:
 
 
 def _score(args: argparse.Namespace) -> None:
-    score_lines(read_csv_lines(build_session(), args.csv_dir), args.model, args.out).show(truncate=40)
+    spark = build_session()
+    with steady_scans(spark):
+        score_lines(read_csv_lines(spark, args.csv_dir), args.model, args.out).show(truncate=40)
 
 
 def _watch(args: argparse.Namespace) -> None:

@@ -15,6 +15,7 @@ from fareloom.sources.monthly_table import MonthlyTable
 from fareloom.sources.output import OutputFolder
 from fareloom.sources.schemas import TABLES
 from fareloom.sources.storage import materialize, temporary_tables
+from fareloom.sources.text_lines import steady_scans
 from fareloom.study import Study
 
 HOURLY_GRAIN = ("pickup_date", "time_of_day", "pickup_dow", "pickup_hr")
@@ -29,7 +30,7 @@ def ingest_trip_files(
     range must have a file. Unreadable lines are quarantined with their file, line number and reason.
     Loading a month again replaces that month only.
     """
-    with temporary_tables(spark):
+    with temporary_tables(spark), steady_scans(spark):
         parsed = trip_files.parse_lines(TripData(spark, data_dir, study).delivered_lines(csv_dir))
         stored = trip_files.load_months(parsed, OutputFolder.for_job(spark, out_dir, "ingest_trip_files"))
     return trip_files.accepted_trips(stored)

@@ -29,6 +29,7 @@ from fareloom.sources.output import OutputFolder
 from fareloom.sources.schemas import TRIPS
 from fareloom.sources.storage import materialize
 from fareloom.sources.tables import LOADED_LINES, LOADED_TRIPS
+from fareloom.sources.text_lines import steady_scans
 from fareloom.sources.trip_files import load_months, parse_lines
 from fareloom.study import Study
 
@@ -129,7 +130,8 @@ def full_year_run(
     delivered = TripData(spark, data_dir, study)
     out = OutputFolder.for_job(spark, out_dir, "full_year_run")
     out.reserve_for(data_dir, csv_dir, study, seed, demand_models, fare_models)
-    out.once(LOADED_LINES, lambda: load_months(parse_lines(delivered.delivered_lines(csv_dir)), out))
+    with steady_scans(spark):
+        out.once(LOADED_LINES, lambda: load_months(parse_lines(delivered.delivered_lines(csv_dir)), out))
     data = delivered.with_trips(out.read_table(LOADED_TRIPS, TRIPS))
     routes, slots = _base_cells(data, out.subfolder("cells"))
     summaries = {

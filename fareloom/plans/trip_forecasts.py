@@ -30,6 +30,7 @@ from fareloom.sources.output import OutputFolder
 from fareloom.sources.schemas import LOCATIONS, PICKUP_TIME
 from fareloom.sources.storage import materialize
 from fareloom.sources.trip_files import LINE_KEY, accepted_trips, parse_lines
+from fareloom.sources.text_lines import steady_scans
 from fareloom.study import Study
 
 TARGETS = FARE, REVENUE = "fare_amount", "total_amount"
@@ -314,4 +315,5 @@ def score_trip_files(
     """Train and save a fare model on the trip table, then load it to score newly delivered CSV files."""
     folder = OutputFolder.for_job(spark, out_dir, "score_trip_files").root
     train_fare_model(spark, data_dir, folder, study, seed, model)
-    return score_lines(TripData(spark, data_dir).delivered_lines(csv_dir), folder, folder)
+    with steady_scans(spark):
+        return score_lines(TripData(spark, data_dir).delivered_lines(csv_dir), folder, folder)

@@ -4,6 +4,9 @@ Spark's CSV reader binds all files to one column order and cannot say where a ba
 lines first allows a header per file and a quarantine that points at the line.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,31 +17,52 @@ from fareloom.study import MonthRange
 
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
+_BLOCK = ["file_path", "file_block_start", "file_block_length"]
+_LEAST_TASKS = "spark.sql.files.minPartitionNum"
+
 
 def with_origin(text: DataFrame) -> DataFrame:
     """The lines of a text scan, batch or streaming, with the file and the block they came from."""
-    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
+    return text.selectExpr(*(f"_metadata.{name}" for name in _BLOCK), "value AS line_text")
+
 
+@contextmanager
+def steady_scans(spark: SparkSession) -> Iterator[None]:
+    """Inside a block, divide files among tasks in the same way each time, however many executors come and go."""
+    if spark.conf.get(_LEAST_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LEAST_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LEAST_TASKS)
 
-def number_lines(scanned: DataFrame, csv_dir: str) -> DataFrame:
+
+def number_lines(scanned: DataFrame, csv_dir: str, months: MonthRange | None = None) -> DataFrame:
     """Number the lines of ``with_origin`` from 1 in each file, and name files relative to their folder.
 
-    A large file is read by many tasks, a block each. A line's number is its position in its block plus
-    the sizes of the file's earlier blocks, so no file passes through one task. Positions depend on how
-    the scan was divided, which is why they are stored before they are used twice.
+    A large file is read by many tasks, a block each. A first scan counts the lines of each block, and only these
+    counts are stored. A line's number is then its position in its block plus the sizes of the file's earlier
+    blocks, so no text is copied or shuffled. Later scans must be divided like the first, which ``steady_scans``
+    ensures; one that is not fails instead of giving wrong numbers.
     """
-    lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()), "lines")
-    block = ["file_path", "file_block_start"]
-    blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
-    last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    shift = (last_line_no - F.col("last_position")).alias("shift")
-    origins = blocks.select(*block, _name_below(scanned.sparkSession, csv_dir), shift)
-    return join_lookup(lines, origins, block).selectExpr("file_name", "position + shift AS line_no", "line_text")
+    lines = scanned.withColumn("position", F.monotonically_increasing_id())
+    blocks = lines.groupBy(_BLOCK).agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    last_line_no = F.sum(F.expr("last - first + 1")).over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shift = (last_line_no - F.col("last")).alias("shift")
+    origins = materialize(blocks.select("*", _name_below(scanned.sparkSession, csv_dir), shift), "blocks")
+
+    is_in_place = F.col("position").between(F.col("first"), F.col("last"))
+    moved = F.raise_error(F.concat("file_path", F.lit(" is no longer divided as it was when its lines were counted")))
+    line_no = F.when(is_in_place, F.col("position") + F.col("shift")).otherwise(moved).alias("line_no")
+    numbered = join_lookup(lines, origins, _BLOCK).select("file_name", line_no, "line_text")
+    return select_months(numbered, months, files=origins)
 
 
 def read_csv_lines(spark: SparkSession, csv_dir: str, months: MonthRange | None = None) -> DataFrame:
-    """The numbered lines of all CSV files below a folder. Files of other months are not opened."""
-    return select_months(number_lines(_scan(spark, csv_dir, months), csv_dir), months)
+    """The ``number_lines`` of all CSV files below a folder. Files of other months are not opened."""
+    return number_lines(_scan(spark, csv_dir, months), csv_dir, months)
 
 
 def read_csv_in_place(spark: SparkSession, csv_dir: str, months: MonthRange | None = None) -> DataFrame:

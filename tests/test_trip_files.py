@@ -13,7 +13,7 @@ from fareloom.plans.loading import aggregate_trip_files, ingest_trip_files, trip
 from fareloom.sources import text_lines
 from fareloom.sources.storage import Folder, materialize
 from fareloom.sources.tables import read_trips
-from fareloom.sources.text_lines import read_csv_lines
+from fareloom.sources.text_lines import read_csv_lines, steady_scans
 from fareloom.sources.trip_files import MissingMonthError, split_fields
 from tests.messy_data import messy_files, messy_lines, numbered, write_csv_files, write_messy_tables
 from tests.support import assert_same_rows, evaluate, file_times, settings, sql_result, stopping_at
@@ -41,6 +41,31 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert sorted(map(tuple, lines)) == sorted(numbered(messy_files()))
 
 
+def test_a_scan_that_is_divided_otherwise_fails_instead_of_misnumbering(spark, tmp_path):
+    lines = read_csv_lines(spark, write_csv_files(tmp_path, messy_files()))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}), pytest.raises(Exception, match="no longer"):
+        lines.collect()
+
+
+def test_steady_scans_keep_the_numbers_when_the_cluster_shrinks(spark, tmp_path):
+    folder, cores = write_csv_files(tmp_path, messy_files()), "spark.sql.leafNodeDefaultParallelism"
+    with settings(spark, {"spark.sql.files.openCostInBytes": "0"}), steady_scans(spark):
+        lines = read_csv_lines(spark, folder)
+        spark.conf.set(cores, 1)
+        try:
+            assert sorted(map(tuple, lines.collect())) == sorted(numbered(messy_files()))
+        finally:
+            spark.conf.unset(cores)
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_real_files_are_loaded_without_storing_their_lines(spark, messy_dir, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(text_lines, "materialize", lambda *args: stored.append(materialize(*args)) or stored[-1])
+    ingest_trip_files(spark, messy_dir, csv_dir=write_csv_files(tmp_path, messy_files()))
+    assert ["line_text" in table.columns for table in stored] == [False]
+
+
 def test_real_files_load_like_their_line_table(spark, messy_dir, tmp_path):
     folder = write_csv_files(tmp_path, messy_files())
     assert_same_rows(ingest_trip_files(spark, messy_dir, csv_dir=folder), sql_result("ingest_trip_files", messy_dir))
