@@ -30,7 +30,7 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-# Names that describe a state or a topic, as 'has-sidebar' does; names of a site's header; and names of an article's box.
+# Names that describe a state or a topic, as 'has-sidebar' does; those of a site's header; those of an article's box.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _HEADER = re.compile(r"header\b|.*\.(?:(?:site[-_]?)?header|top[-_]?bar)(?:\.|\Z)", re.IGNORECASE)
 _ARTICLE = re.compile(r"(?:.*\.)?(?:article|entry|main|post|story)\b", re.IGNORECASE)
@@ -50,6 +50,7 @@ _MARKUP = re.compile(
            | [!?][^>]*>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
 _RUNNING_NUMBER = re.compile(r"[-_]\d{3,}")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
@@ -156,6 +157,17 @@ def _open_frames(page: Block) -> None:
             frame.is_furniture = not any(block.tag in ("article", "h2") for block in content_of(frame))
 
 
+def _open_headline(page: Block, source: str) -> None:
+    """A header is the article's, not the site's, if its heading makes up most of the page's title."""
+    furniture = [child for block in [page, *content_of(page)] for child in block.children if child.is_furniture]
+    headers = [block for block in furniture if _HEADER.match(block.label)]
+    if headers and (found := _TITLE.search(source)):
+        title = " ".join(html.unescape(found[1]).split())
+        for header in headers:
+            lines = (line.text for block in content_of(header) if block.tag in HEADINGS for line in block.children)
+            header.is_furniture = not any(line in title and 2 * len(line) > len(title) for line in lines)
+
+
 def _sign(page: Block) -> None:
     """Mark the texts with how the page's two longest begin, which other adverts or a few edits seldom change."""
     texts = [block for block in content_of(page) if block.label == TEXT]
@@ -201,6 +213,8 @@ def read_page(source: str) -> Block:
     reader.end_run()
     page = reader.open[0]
     _open_frames(page)
+    if not any(block.tag == "h1" for block in content_of(page)):
+        _open_headline(page, source)
     _sign(page)
     _label_boxes(page)
     return page

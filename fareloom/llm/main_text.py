@@ -98,7 +98,8 @@ class _Part:
         is_note = self.tag == "div" and not (self.is_layout or self.wrapper.is_repeated or self.weight > MAX_NOTE_CHARS)
         if (self.has_prose and not is_note) or not (self.tag in _LAYOUT_TAGS or self.tag in ("ol", "ul")):
             return False
-        return "." in self.name or self.tag == "article" or any(slot.is_template_text for _, slot, _ in self.texts())
+        is_marked = "." in self.name or _holds(self.run[0], "article")
+        return is_marked or any(slot.is_template_text for _, slot, _ in self.texts())
 
     @cached_property
     def weight(self) -> float:
@@ -133,19 +134,24 @@ class _Part:
         return is_alike and self.has_own_prose and body.has_own_prose
 
     def without_appendices(self) -> list["_Part"]:
-        """The parts, less the boxes of comments, links and notes that follow the last paragraph."""
+        """The parts, less the boxes of comments, links and notes that follow the last paragraph, and their headings."""
         prose = [at for at, part in enumerate(self.parts) if part.has_prose]
         if not prose or len(self.run) > 1:
             return [self]
         last = next((at for at in reversed(prose) if _holds(self.parts[at].run[0], "p")), prose[-1])
         body, rest = self.parts[: last + 1], self.parts[last + 1 :]
         used = {part.run[0].label for part in body}
-        return body + [part for part in rest if part.run[0].label in used or not part.is_appendix]
+        goes = [part.run[0].label not in used and part.is_appendix for part in rest] + [False]
+        return body + [part for at, part in enumerate(rest) if not goes[at + 1 if part.tag in HEADINGS else at]]
 
     def article(self) -> list["_Part"]:
         """Go down into the box that outweighs its siblings until reaching paragraphs; take along headlines above it."""
-        if self.tag == "article" or len(self.run) > 1 or not self.parts:
-            return self.without_appendices()
+        if self.tag == "article":
+            # Beside an article with the headline, those without are teasers.
+            headed = [block for block in self.run if _holds(block, "h1")]
+            return (_Part(headed, self.wrapper) if 0 < len(headed) < len(self.run) else self).without_appendices()
+        if len(self.run) > 1 or not self.parts:
+            return [self]
         claims = [part.claim(before) for before, part in pairwise([None, *self.parts])]
         if any(part.has_prose and _holds(part.run[0], "p") for part in self.parts):
             claims = [claim * part.has_prose for claim, part in zip(claims, self.parts, strict=True)]
@@ -153,12 +159,17 @@ class _Part:
         is_prose = any(part.tag == "p" and part.wrapper.is_repeated and part.weight for part in self.parts)
         if is_prose or not self.parts[best].is_layout or 2 * claims[best] <= sum(claims):
             return self.without_appendices()
+        return self._around(best)
 
+    def _around(self, best: int) -> list["_Part"]:
+        """The article in one of the parts, with the headline above it and the further sections under that headline."""
         body = self.parts[best]
         headed = [at for at, part in enumerate(self.parts[:best]) if part.headlines()]
         headlines = [found for at in headed for found in self.parts[at].headlines()]
-        if not headed or _holds(body.run[0], "article", "h1"):
+        if _holds(body.run[0], "article", "h1"):
             return headlines + body.article()
+        if not headed:
+            return [part for part in self.parts[:best][-1:] if part.tag in HEADINGS and part.weight] + body.article()
         sections = [at for at in range(headed[-1] + 1, len(self.parts)) if at == best or self.parts[at].continues(body)]
         return headlines + (self.parts[sections[0] : sections[-1] + 1] if len(sections) > 1 else body.article())
 

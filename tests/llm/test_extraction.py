@@ -13,19 +13,12 @@ from fareloom.llm.extraction import extract_text, infer_wrappers
 from fareloom.llm.html_blocks import read_page
 from fareloom.llm.main_text import main_text
 from fareloom.llm.wrappers import Wrapper
-from tests.llm.support import corpus, prose
+from tests.llm.support import corpus, prose, wrapper_of
 
 PAGES = "page_id long, url string, html string"
 SOUP = "<p> </p> <div> </div> <li> <h2> <td> <br> <b> {}".split()
 
 
-def wrapper_of(*sources: str) -> Wrapper:
-    wrapper, *others = (Wrapper.of([read_page(source)]) for source in sources)
-    for other in others:
-        wrapper.generalise(other)
-    return wrapper
-
-
 def unmarked_page(number: int) -> tuple[str, str]:
     """A page whose tags and names give nothing away, and its article."""
     title, paragraphs = prose(number, 5), [prose(100 * number + at, 40) for at in range(1 + number % 4)]

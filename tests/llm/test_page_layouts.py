@@ -7,8 +7,7 @@ import pytest
 
 from fareloom.llm.html_blocks import read_page
 from fareloom.llm.main_text import main_text
-from tests.llm.support import made_up_words, prose
-from tests.llm.test_extraction import wrapper_of
+from tests.llm.support import made_up_words, prose, wrapper_of
 
 LAYOUTS = {
     "named boxes": "<div id=header><h1>Site</h1><p>{aside}</div><div id=content><h2>{title}</h2>{body}</div>"
@@ -23,6 +22,11 @@ LAYOUTS = {
     "further reading": "<div class=b><h1>{title}</h1>{body}<div class=r><h3>Read next</h3>{links}</div></div>",
     "no box": "{links}<h1>{title}</h1>{body}<hr><div class=q>{replies}</div><div class=c>{foot}</div>",
     "boxes for paragraphs": "<div class=b><div class=t>{title}</div>{boxes}</div><div class=s>{aside}</div>",
+    "headline in a header": "<title>{title} - Site</title><div class=b><header><h1>{title}</h1></header>{body}</div>",
+    "site name in a header": "<title>Site: {title}</title><header><h1>Site</h1></header><div><h2>{title}</h2>{body}",
+    "lesser headline": "<div class=b><h2>{title}</h2><div class=k>{body}</div></div><div class=c>{foot}</div>",
+    "teasers": "<article><h1>{title}</h1>{body}</article><article><h3>{foot}</h3><p>{aside}</article>",
+    "replies under a heading": "<div class=b><h1>{title}</h1>{body}<h3>Talk</h3><div class=m>{links}{replies}",
     "sections": "<div class=a>{links}</div><div class=b><h1>{title}</h1>{sections}</div><div class=c>{foot}</div>",
 }
 # The markup of each kind of block, and the number of words in each of its texts.
