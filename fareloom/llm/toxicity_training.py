@@ -1,5 +1,6 @@
 """Fitting the toxicity model to labelled documents: its lexicon, the weights of spellings, and its curve."""
 
+import math
 from collections import defaultdict
 from dataclasses import replace
 
@@ -10,7 +11,16 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.arrays import flat_bytes, run_starts, text_slices
 from fareloom.llm.lexicon import LexiconAutomaton, Term
-from fareloom.llm.runtime import Batches, broadcast_if_small, kept_by_worker, lookup, map_batches, map_column, store
+from fareloom.llm.runtime import (
+    Batches,
+    broadcast_if_small,
+    bucket_of,
+    kept_by_worker,
+    lookup,
+    map_batches,
+    map_column,
+    store,
+)
 from fareloom.llm.toxicity import WEIGHT_BY_EDITS, ToxicityModel, spelled_words
 from fareloom.sources.storage import temporary_tables
 
@@ -21,6 +31,7 @@ MIN_PRECISION = 0.8
 MIN_STRENGTH = 6.0
 
 _SLICE_BYTES = 3 * 2**20
+_LOTS_PER_DRAW = 1024
 _INNOCENCE_WEIGHT = 4
 _CURVE_PRIOR_PRECISION = 0.25
 
@@ -45,12 +56,28 @@ def fit_toxicity(
         .agg(F.max("toxic").cast("long").alias("toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with temporary_tables(docs.sparkSession):
+        drawn = _drawn(store(known, "known-labels"), max_examples)
         training = store(docs.select("doc_id", "text").join(lookup(drawn, "labels"), "doc_id"), "labelled-texts")
         return _fitted(training, base, max_entries)
 
 
+def _drawn(known: DataFrame, most: int) -> DataFrame:
+    """So many rows, or all if there are fewer, without sorting them in one task.
+
+    A hash deals the rows into small lots. The first lots are taken whole, and only the one that no longer fits is cut.
+    """
+    lot = bucket_of(max(1, math.ceil(known.count() * _LOTS_PER_DRAW / max(most, 1))), "doc_id")
+    contenders = known.where(lot < 2 * _LOTS_PER_DRAW)
+    room = most
+    for number, size in sorted(contenders.groupBy(lot).count().collect()):
+        if size > room:
+            cut = contenders.where(lot == number).orderBy(F.xxhash64("doc_id"), "doc_id").limit(room)
+            return contenders.where(lot < number).union(cut)
+        room -= size
+    return contenders
+
+
 def _fitted(training: DataFrame, base: ToxicityModel, max_entries: int) -> ToxicityModel:
     vocabulary = store(
         _word_counts(training, F.col("toxic"))

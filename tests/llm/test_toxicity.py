@@ -85,6 +85,15 @@ def test_training_draws_a_bounded_repeatable_sample_of_the_labelled_documents(sp
     assert fit_toxicity(docs.repartition(5), labels.repartition(4), max_examples=200) == examples
 
 
+@pytest.mark.parametrize("bound", [333, 1000, 1001])
+def test_the_draw_cuts_a_lot_to_meet_its_bound_and_takes_all_below_it(spark, monkeypatch, bound):
+    monkeypatch.setattr(toxicity_training, "_fitted", lambda training, *_: training.collect())
+    monkeypatch.setattr(toxicity_training, "_LOTS_PER_DRAW", 4)
+    docs = corpus(spark, [(doc_id, "word") for doc_id in range(1000)])
+    examples = fit_toxicity(docs, docs.selectExpr("doc_id", "0 AS toxic"), max_examples=bound)
+    assert len({row.doc_id for row in examples}) == len(examples) == min(bound, 1000)
+
+
 def test_without_rows_the_default_model_remains(spark):
     model = fit_toxicity(corpus(spark, []), local_frame(spark, [], LABELS))
     assert model == ToxicityModel()
