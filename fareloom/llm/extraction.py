@@ -2,6 +2,7 @@
 
 Every page takes part in the inference. A task aligns the pages of a host that it happens to read, and only
 these partial wrappers are shuffled. They merge in two steps, so the largest host is shared among many tasks.
+A wrapper keeps every layout of its host, however rare.
 """
 
 from collections.abc import Iterator
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from fareloom.llm.arrays import row_slices
 from fareloom.llm.html_blocks import read_page
 from fareloom.llm.main_text import main_text
-from fareloom.llm.runtime import Batches, bucket_of, lookup, map_batches, shuffle_partitions
+from fareloom.llm.runtime import Batches, broadcast_if_small, bucket_of, map_batches, shuffle_partitions, store
 from fareloom.llm.wrappers import Wrapper
 
 _WRAPPERS = "host string, part long, place long, wrapper string"
-_PAGES_BETWEEN_PRUNINGS = 16
+_TEXTS = "page_id long, url string, text string"
 _WRAPPERS_PER_BATCH = 256
+# Beyond this size, moving pages to their wrapper is cheaper than attaching it to each. The texts are the same.
+_ATTACHED_BYTES = 64 * 2**10
 
 
 def host_of(url: Column) -> Column:
@@ -47,9 +50,27 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
     of a page weigh the same, both stay. Repeated rows each give a row, null ids and urls are passed on, other
     columns are ignored, and an empty table gives no rows.
     """
-    wrappers = lookup(infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper"), "wrappers")
+    wrappers = store(infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper"), "wrappers")
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host"))
-    return map_batches(hosted.join(wrappers, "host", "left"), _texts, "page_id long, url string, text string")
+    is_large = F.octet_length("wrapper") > _ATTACHED_BYTES
+    small, large = wrappers.where(~is_large), wrappers.where(is_large)
+    if large.isEmpty():
+        return _with_attached_wrappers(hosted, small)
+    large_hosts = broadcast_if_small(large.select("host"))
+    texts = _with_attached_wrappers(hosted.join(large_hosts, "host", "left_anti"), small)
+    return texts.unionByName(_with_leading_wrappers(hosted.join(large_hosts, "host", "left_semi"), large))
+
+
+def _with_attached_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    return map_batches(hosted.join(broadcast_if_small(wrappers), "host", "left"), _texts, _TEXTS)
+
+
+def _with_leading_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Deal each host's pages into parts, and send its wrapper once ahead of each part."""
+    dealt = hosted.withColumn("part", bucket_of(shuffle_partitions(hosted.sparkSession), "page_id", "url"))
+    leaders = dealt.select("host", "part").distinct().join(wrappers.hint("merge"), "host")
+    rows = dealt.unionByName(leaders, allowMissingColumns=True).repartition("host", "part")
+    return map_batches(rows.sortWithinPartitions("host", "part", F.isnull("wrapper")), _led_texts, _TEXTS)
 
 
 def _rows(batch: pa.RecordBatch, largest: str) -> Iterator[dict]:
@@ -72,10 +93,6 @@ def _page_wrappers(batches: Batches) -> Batches:
             wrapper = by_host.setdefault(page["host"], (page["host"], page["place"], own))[2]
             if wrapper is not own:
                 wrapper.generalise(own)
-            if wrapper.occurrences % _PAGES_BETWEEN_PRUNINGS == 0:
-                wrapper.prune()
-        for _, _, wrapper in by_host.values():
-            wrapper.prune()
         yield from _as_batches(iter(by_host.values()))
 
 
@@ -85,7 +102,6 @@ def _merged_wrappers(batches: Batches) -> Batches:
         wrapper = Wrapper.from_json(first["wrapper"])
         for row in rows:
             wrapper.generalise(Wrapper.from_json(row["wrapper"]))
-            wrapper.prune()
         return first["host"], first["place"], wrapper
 
     rows = (row for batch in batches for row in _rows(batch, "wrapper"))
@@ -100,3 +116,16 @@ def _texts(batches: Batches) -> Batches:
             page = read_page(row["html"] or "")
             texts.append(main_text(page, parsed(row["wrapper"]) if row["wrapper"] else Wrapper.of([page])))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _led_texts(batches: Batches) -> Batches:
+    wrapper = None
+    for batch in batches:
+        texts = []
+        for row in _rows(batch.select(["html", "wrapper"]), "html"):
+            if row["wrapper"] is None:
+                texts.append(main_text(read_page(row["html"] or ""), wrapper))
+            else:
+                wrapper = Wrapper.from_json(row["wrapper"])
+        pages = batch.select(["page_id", "url"]).filter(batch["wrapper"].is_null())
+        yield pages.append_column("text", pa.array(texts, pa.string()))

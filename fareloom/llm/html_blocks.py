@@ -52,6 +52,8 @@ _MARKUP = re.compile(
 )
 _TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
 _RUNNING_NUMBER = re.compile(r"[-_]\d{3,}")
+_NUMBERED_WORD = re.compile(r"[-_]?(?<![^\W_])[^\W\d_]*+\d[^\W_]*")
+_GENERATED = re.compile(r"\d[A-Za-z]|\d{3}")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -72,11 +74,20 @@ class Block:
     page: int = 0
 
 
+def _layout_name(tag: str, element_id: str) -> str:
+    """What an id says about the layout: not a heading's anchor or a serial like 'x8f3', but a box's 'col2'."""
+    if tag in HEADINGS:
+        return ""
+    if tag in BOXES and not _GENERATED.search(name := _RUNNING_NUMBER.sub("", element_id)):
+        return name
+    return _NUMBERED_WORD.sub("", element_id)
+
+
 @lru_cache(maxsize=4096)
 def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's label, whether it is furniture, and whether that is only a guess."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = values.get("class") or values.get("id", "")
+    names = values.get("class") or _layout_name(tag, values.get("id", ""))
     hints = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     words = [word.lower() for word in re.findall(r"(?<!\d)(?:[A-Z]?[a-z]++|[A-Z]++)(?!\d+[a-z])", hints)]
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")

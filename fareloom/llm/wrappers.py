@@ -7,6 +7,7 @@ becomes optional. Wrappers of separate parts of a site therefore merge like sing
 
 import json
 import zlib
+from collections import defaultdict
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -15,11 +16,13 @@ from itertools import groupby
 from fareloom.llm.html_blocks import TEXT, Block
 
 MAX_PERIOD = 4
-MAX_NODES = 2000
 # On how many different pages a text must have been the same to count as part of the template.
 MIN_WITNESSES = 3
 
+_CACHED_LABELS = 256
+
 Run = list[Block]
+Alignment = tuple[tuple[int | None, int | None], ...]
 
 
 def runs_of(block: Block) -> list[Run]:
@@ -56,16 +59,32 @@ def _square_at(labels: list[str], start: int) -> tuple[int, int]:
     return 0, start + 1
 
 
-@lru_cache(maxsize=1024)
-def aligned(known: tuple[str, ...], seen: tuple[str, ...]) -> tuple[tuple[int | None, int | None], ...]:
-    """Pairs of positions with equal labels, in order, and None opposite each mismatch."""
+def aligned(known: tuple[str, ...], seen: tuple[str, ...]) -> Alignment:
+    """Pairs of positions with equal labels, in the order of ``seen``, and None opposite each mismatch.
+
+    Labels with a name also pair out of order, since two parts of a site list its layouts as they met them.
+    """
+    # Caching the alignments of a wide node would take far more memory than the wrapper itself.
+    return (_cached_alignment if len(known) + len(seen) <= _CACHED_LABELS else _alignment)(known, seen)
+
+
+def _alignment(known: tuple[str, ...], seen: tuple[str, ...]) -> Alignment:
     pairs: list[tuple[int | None, int | None]] = []
     for verdict, start, end, seen_start, seen_end in SequenceMatcher(None, known, seen).get_opcodes():
         if verdict == "equal":
             pairs += zip(range(start, end), range(seen_start, seen_end), strict=True)
         else:
             pairs += [(at, None) for at in range(start, end)] + [(None, at) for at in range(seen_start, seen_end)]
-    return tuple(pairs)
+    spare = defaultdict(list)
+    for at, seen_at in reversed(pairs):
+        if seen_at is None and "." in known[at]:
+            spare[known[at]].append(at)
+    moved = {seen_at: spare[seen[seen_at]].pop() for at, seen_at in pairs if at is None and spare[seen[seen_at]]}
+    taken = set(moved.values())
+    return tuple((moved.get(seen_at, at), seen_at) for at, seen_at in pairs if at not in taken)
+
+
+_cached_alignment = lru_cache(maxsize=1024)(_alignment)
 
 
 @dataclass(slots=True)
@@ -131,15 +150,6 @@ class Wrapper:
                 children[-1].generalise(other.children[foreign])
         self.children = children
 
-    def prune(self, max_nodes: int = MAX_NODES) -> None:
-        """Forget the rarest branches beyond a size. Parts of a page that match nothing are judged on their own."""
-        entries = [(self, self.occurrences)]
-        for node, support in entries:
-            entries += [(child, min(support, child.occurrences)) for child in node.children]
-        rare = {id(node) for node, _ in sorted(entries, key=lambda entry: -entry[1])[max_nodes:]}
-        for node, _ in entries:
-            node.children = [child for child in node.children if id(child) not in rare]
-
     def to_json(self) -> str:
         return json.dumps(self, default=lambda node: [getattr(node, name) for name in node.__slots__])
 

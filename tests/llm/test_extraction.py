@@ -84,11 +84,11 @@ def test_common_layouts(layout):
     assert {source: main_text(read_page(source), wrapper) for source in articles} == articles
 
 
-def test_copies_and_pruned_wrappers_lose_no_text():
+def test_copies_and_wrappers_that_match_nothing_lose_no_text():
     source = "<h1>T</h1><p>only<blockquote><p>rare</blockquote>"
     wrapper = wrapper_of(*[source] * 4)
     assert main_text(read_page(source), wrapper) == "T\nonly\nrare"
-    wrapper.prune(max_nodes=1)
+    wrapper.children.clear()
     assert main_text(read_page(source), wrapper) == "T\nonly\nrare"
 
 
@@ -121,6 +121,45 @@ def test_a_sites_template_is_learned_without_any_hints(spark, monkeypatch):
     assert counts == {"news.example": 40, "a.example": 1, "long.example": 1}
 
 
+def node_count(wrapper: Wrapper) -> int:
+    return 1 + sum(map(node_count, wrapper.children))
+
+
+def test_a_host_with_hundreds_of_layouts_keeps_them_all(spark):
+    rows, expected = [], {}
+    for number in range(1600):
+        title, body, layout = prose(number, 4), prose(-number - 5000, 40), number // 4
+        source = (
+            f"<div class=s{layout}>{prose(number + 9000, 5)}</div>"
+            f"<div class=t{layout}><h1>{title}</h1><p>{body}<p class=z>Thanks for reading!</div>"
+        )
+        rows.append((number, f"http://large.example/{number}", source))
+        expected[number] = f"{title}\n{body}"
+    whole = wrapper_of(*(source for *_, source in rows))
+    assert node_count(whole) > 3000
+    assert {number: main_text(read_page(source), whole) for number, _, source in rows} == expected
+
+    rows += [rows[0], (-1, "http://large.example/", None), (-2, "http://small.example/", "<p>small"), (-3, None, "x")]
+    expected |= {-1: "", -2: "small", -3: "x"}
+    found = extract_text(corpus(spark, rows, PAGES)).collect()
+    assert sorted(row.page_id for row in found) == sorted(number for number, *_ in rows)
+    assert sum(row.text != expected[row.page_id] for row in found) == 0
+
+
+def test_layouts_met_in_another_order_merge_without_doubling():
+    sources = [f"<div class=t{layout}><p>{prose(layout, 9)}" for layout in range(20)]
+    wrapper = wrapper_of(*sources)
+    wrapper.generalise(wrapper_of(*reversed(sources)))
+    assert [child.occurrences for child in wrapper.children] == [2] * 20
+
+
+def test_ids_of_single_pages_do_not_grow_the_wrapper():
+    page = "<div id=box-7f{0:x}><h1 id={1}>{1}</h1><p id=x8{0:x}>{2}<p id=x9{0:x}>{1}<p id=end>Bye</div><div id=col2>Us"
+    wrapper = wrapper_of(*(page.format(number, prose(number, 1), prose(number, 30)) for number in range(300)))
+    assert node_count(wrapper) == 10
+    assert str(wrapper) == "<page><div.box/h1><h1>#slot</>(<p>#slot</>)+<p.end>#fixed</></><div.col2>#fixed</></>"
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_text(corpus(spark, [], PAGES)).collect() == []
 
