@@ -23,9 +23,6 @@ SPLIT_SHARES = {TRAIN: 0.56, VALIDATION: 0.24, TEST: 0.20}
 SPLIT_SEED = 123
 SAMPLE_SEED = 42
 
-# A row with this share of a table is heavily repeated. A sketch of that many counters finds every such row.
-HEAVY_SHARE, _SKETCH_COUNTERS = 0.0005, 12_000
-
 
 def fingerprint(columns: Sequence[str], seed: int) -> Column:
     """A seeded 64-bit hash of columns. Hashing skips nulls, so where they stand is hashed as well."""
@@ -72,35 +69,28 @@ def shuffled(rows: DataFrame, partitions: int, seed: int) -> DataFrame:
 def sample_exactly(rows: DataFrame, size: int, seed: int = SAMPLE_SEED) -> DataFrame:
     """Exactly ``size`` rows without replacement, or all of them if there are no more.
 
-    Every row gets a uniform ticket u from its hash, and the lowest tickets win. The m copies of a heavily
-    repeated row take the tickets u/m, (u+1)/m and so on, so they are drawn in proportion and not all or none.
-    One scan counts the rows and finds the heavy ones. A second shuffles only the rows that can win.
+    Every row gets a uniform u from its hash. Its m copies take the tickets u/m, (u+1)/m and so on, and the lowest
+    tickets win, so copies are drawn in proportion however few they are and however large the table is.
+    Copies are counted by their hashes alone. Only the rows that can win are shuffled with their columns.
     """
-    marked = rows.withColumn("_fingerprint", fingerprint(rows.columns, seed))
-    frequent = F.expr(f"approx_top_k(_fingerprint, {_SKETCH_COUNTERS}, {_SKETCH_COUNTERS})")
-    population, estimates = marked.agg(F.count("*"), frequent).first()
+    population = rows.count()
     if population <= size:
         return rows
 
-    heavy_copies = HEAVY_SHARE * population
-    suspects = ", ".join(str(item) for item, count in estimates if count >= heavy_copies / 2) or "NULL"
+    marked = rows.withColumn("_fingerprint", fingerprint(rows.columns, seed))
+    counted = marked.groupBy("_fingerprint").agg(F.count("*").alias("_copies"))
     offset, copies = _unit_interval(F.col("_fingerprint")), F.col("_copies")
-    is_heavy = copies >= heavy_copies
     # The ceiling only saves work: the winners are the same under any that leaves enough tickets.
     ceiling = (size + 10 * math.sqrt(size) + 100) / population
     while True:
-        issued = F.when(is_heavy, F.ceil(copies * ceiling - offset)).when(offset < ceiling, copies).otherwise(0)
-        contenders = materialize(
-            marked.where((offset < ceiling) | F.expr(f"_fingerprint IN ({suspects})"))
-            .groupBy("_fingerprint")
-            .agg(F.count("*").alias("_copies"), *(F.first(name).alias(name) for name in rows.columns))
-            .withColumn("_issued", F.least(issued, copies)),
-            "contenders",
-        )
+        issued = F.least(F.ceil(copies * ceiling - offset), copies)
+        contenders = materialize(counted.withColumn("_issued", issued).where("_issued > 0"), "contenders")
         if contenders.agg(total("_issued")).first()[0] >= size:
             break
         ceiling *= 2
 
-    tickets = contenders.where("_issued > 0").withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_issued") - 1)))
-    ticket = F.when(is_heavy, (offset + F.col("_copy")) / copies).otherwise(offset)
-    return tickets.orderBy(ticket, "_fingerprint").limit(size).select(*rows.columns)
+    contending = marked.join(F.broadcast(contenders.select("_fingerprint")), "_fingerprint", "left_semi")
+    distinct = contending.groupBy("_fingerprint").agg(*(F.first(name).alias(name) for name in rows.columns))
+    copy = F.explode(F.sequence(F.lit(0), F.col("_issued") - 1))
+    tickets = distinct.join(contenders, "_fingerprint").withColumn("_copy", copy)
+    return tickets.orderBy((offset + F.col("_copy")) / copies, "_fingerprint").limit(size).select(*rows.columns)

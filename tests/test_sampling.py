@@ -26,6 +26,13 @@ def test_a_sample_has_its_size_and_draws_copies_in_proportion(skewed):
     assert max(drawn.values()) <= 2
 
 
+def test_copies_are_drawn_in_proportion_however_small_their_share(spark):
+    rows = spark.range(400_000).select((F.col("id") % 4000).alias("value"))
+    drawn = Counter(row.value for row in sample_exactly(rows, 10_000).collect())
+    assert drawn.total() == 10_000
+    assert (len(drawn), set(drawn.values())) == (4000, {2, 3})
+
+
 def test_a_sample_depends_on_the_seed_but_not_on_the_layout(skewed):
     sample = sample_exactly(skewed, 500, seed=1)
     assert_same_rows(sample_exactly(shuffled(skewed, 5, seed=9), 500, seed=1), sample)
