@@ -42,8 +42,14 @@ def complete_bins(sizes: Sequence[int], capacity: int, max_fillings: int) -> lis
     """Pack items of sizes from 1 to ``capacity`` into few bins.
 
     The result is optimal if the search ends before it has looked at ``max_fillings`` fillings. Otherwise it is
-    the best packing found, which holds every item and is never worse than best fit.
+    the best packing found, which holds every item and is never worse than best fit. Items that fill a bin alone
+    take no part in the search.
     """
+    full = [(size,) for size in sizes if size == capacity]
+    return full + _search([size for size in sizes if size != capacity], capacity, max_fillings)
+
+
+def _search(sizes: Sequence[int], capacity: int, max_fillings: int) -> list[Bin]:
     best = best_fit_decreasing(sizes, capacity)
     floor, volume = least_bins(sizes, capacity), sum(sizes)
     left = Counter(sorted(sizes))

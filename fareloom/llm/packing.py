@@ -1,17 +1,18 @@
 """Packing tokenized documents into training sequences without cutting those that fit.
 
-Pieces are dealt by hash into pools of a bounded size, and each pool is packed by bin completion. A pool
-is a fair sample of the corpus, so splitting the problem costs about half a sequence per pool.
+Pieces are dealt by hash into pools of a bounded size, and each pool is packed by bin completion. That
+leaves about half a sequence empty per pool, so the pools' underfilled sequences are pooled and packed again.
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from fareloom.llm.arrays import binaries, offsets_of, ranges, text_slices
 from fareloom.llm.bin_completion import complete_bins
@@ -56,15 +57,34 @@ def pack(
     settles for the best packing so far. Every row is placed, repeated ones separately; rows of equal length
     go in the order of a hash of their content. All columns are kept, except older ones of the two new names.
     A length that is null or not between 1 and ``max_length`` is an error. An empty table gives no sequences.
+
+    Sequences with room that are no fuller than their pool's average are packed again with those of other pools,
+    until they have met in one pool or a pass saves nothing. No pass adds a sequence.
     """
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), F.col("length").cast("long"))
     stored = materialize(rows.withColumn("tie", F.xxhash64("row")), "pieces")
     pools = max(1, math.ceil(stored.count() / pool_size))
     # The place in the stored file spreads even a huge number of identical rows over the pools.
     pooled = stored.withColumn("pool", bucket_of(pools, "tie", "_metadata.row_index"))
-    schema = StructType([stored.schema["row"]]).add("sequence_id", LongType()).add("offset", LongType())
-    placed = map_groups(pooled, "pool", _pack_pool, schema, max_length=max_length, max_fillings=max_fillings)
-    return placed.select("row.*", "sequence_id", "offset")
+    schema = StructType([stored.schema[name] for name in ("row", "length", "tie")])
+    schema.add("sequence_id", LongType()).add("offset", LongType()).add("is_underfilled", BooleanType())
+    is_underfilled, is_first = F.col("is_underfilled"), F.col("offset") == 0
+    settled, used_pools, reopened = [], 0, math.inf
+    while True:
+        placed = map_groups(pooled, "pool", _pack_pool, schema, max_length=max_length, max_fillings=max_fillings)
+        if pools == 1:
+            break
+        placed = materialize(placed, "sequences")
+        counts = placed.agg(F.count_if(is_first), F.count_if(is_first & is_underfilled), F.count_if(is_underfilled))
+        sequences, underfilled, loose_rows = counts.first()
+        if sequences == reopened or underfilled < 2:
+            break
+        settled.append(placed.where(~is_underfilled))
+        # Pools are numbered on from pass to pass, because a sequence's id holds that of its pool.
+        used_pools += pools
+        pools, reopened = math.ceil(loose_rows / pool_size), underfilled
+        pooled = placed.where(is_underfilled).withColumn("pool", used_pools + bucket_of(pools, "sequence_id"))
+    return reduce(DataFrame.unionByName, [*settled, placed]).select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -107,10 +127,17 @@ def _pack_pool(pool: pa.Table, max_length: int, max_fillings: int) -> pa.Table:
     if lengths.min() < 1 or lengths.max() > max_length:
         raise ValueError(f"every piece needs a length from 1 to {max_length}")
     bins = complete_bins(lengths.tolist(), max_length, max_fillings)
+    if "sequence_id" in pool.column_names:
+        earlier = pool.group_by("sequence_id", use_threads=False).aggregate([("length", "list")])
+        bins = min(bins, sorted(earlier["length_list"].to_pylist()), key=len)
+    loads = np.array([sum(sizes) for sizes in bins])
     counts = np.array([len(sizes) for sizes in bins])
     slots = np.concatenate(bins)
     starts = offsets_of(slots)[:-1]
     offsets = starts - np.repeat(starts[offsets_of(counts)[:-1]], counts)
     sequence_ids = (pool["pool"][0].as_py() << 32) + np.repeat(np.arange(len(bins)), counts)
     by_length = np.argsort(slots, kind="stable")
-    return pa.table({"row": pool["row"], "sequence_id": sequence_ids[by_length], "offset": offsets[by_length]})
+    is_underfilled = np.repeat((loads < max_length) & (loads <= loads.mean()), counts)
+    places = {"sequence_id": sequence_ids, "offset": offsets, "is_underfilled": is_underfilled}
+    kept = {name: pool[name] for name in ("row", "length", "tie")}
+    return pa.table(kept | {name: values[by_length] for name, values in places.items()})

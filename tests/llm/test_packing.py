@@ -65,6 +65,21 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
     assert complete_bins(sizes, 100, max_fillings=3) == best_fit_decreasing(sizes, 100)
 
 
+def test_full_pieces_take_nothing_from_the_search():
+    sizes = [100] * 5000 + [51, 27, 26, 23, 23] * 60
+    bins = complete_bins(sizes, 100, max_fillings=4096)
+    assert sorted(chain(*bins)) == sorted(sizes)
+    assert len(bins) == 5090
+
+
+@pytest.mark.parametrize(("length", "fewest"), [("20", 120), ("11 + id % 20", 121), ("600", 6000)])
+def test_pools_share_their_underfilled_sequences(spark, length, fewest):
+    pieces = spark.range(6000).selectExpr("id", f"{length} AS length")
+    found = pack(pieces, max_length=1019, pool_size=300).collect()
+    assert sorted(row[:2] for row in found) == sorted(pieces.collect())
+    assert checked_sequences(found, 1019) == fewest
+
+
 @pytest.mark.parametrize("name", [tokenizing.DEFAULT_VOCABULARY, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_ids_even_when_it_forgets(name):
     plain = tokenizer(name)
