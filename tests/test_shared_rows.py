@@ -1,14 +1,18 @@
 """On many rows, models share one compact copy of them and still learn what Spark ML would."""
 
+from statistics import fmean
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 
 from fareloom.ml import forest, forest_tasks, training
-from fareloom.ml.forest_tasks import Bag
+from fareloom.ml.forest import ForestFit
+from fareloom.ml.forest_tasks import Bag, Fold
 from fareloom.ml.settings import Boosting, Forest
 from fareloom.ml.training import Features, training_set
+from fareloom.ml.tuning import ForestSearch, tune_forest
 from fareloom.session import local_frame
 from tests.light_models import LIGHT
 from tests.support import sql_result, to_pandas
@@ -68,3 +72,17 @@ def test_zone_takings_need_no_copy_of_the_rows_per_forest(spark, small_dir, no_c
     for name, source in (("fare", "fare_amount"), ("revenue", "total_amount")):
         naive_gap = found[f"actual_{name}"] - found["trip_count"] * train[source].mean()
         assert found[f"{name}_gap"].abs().sum() <= naive_gap.abs().sum() / 2
+
+
+def test_tuning_scores_each_forest_on_the_fold_that_it_did_not_see(rides, no_copies):
+    search = ForestSearch(n_trees=(2,), max_depth=(1, 2), min_split=(2,), min_leaf=(1,))
+    with training_set(rides, FEATURES, ["y"], [Forest()], seed=1, shards=1) as prepared:
+        tuned = tune_forest(prepared, "y", "p", search, seed=1)
+        fits = [ForestFit(Forest(2, 2), "y", "p", held_out=Fold(number, 3)) for number in range(3)]
+        models = prepared.binned.grow(fits, seed=1)
+    [(rows, codes, [labels])] = prepared.binned.binning.unpack(prepared.binned.blocks.toArrow().to_batches())
+    assert sorted(labels) == sorted(to_pandas(rides)["y"])
+    errors = [(forest_tasks.predict(model.trees, codes) - labels)[number::3] for number, model in enumerate(models)]
+    assert min(tuned.cv_rmse) == pytest.approx(fmean(np.sqrt(np.mean(part**2)) for part in errors))
+    assert [tree.depth.max() for tree in tuned.best.models["p"].trees] == [2, 2]
+    assert set(rows[Bag(1, 0, Fold(1, 3)).draws(rows) > 0] % 3) == {0, 2}
