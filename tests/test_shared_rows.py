@@ -10,12 +10,12 @@ from pyspark.ml.regression import RandomForestRegressor
 from fareloom.ml import forest, forest_tasks, training
 from fareloom.ml.forest import ForestFit
 from fareloom.ml.forest_tasks import Bag, Fold
-from fareloom.ml.settings import Boosting, Forest
+from fareloom.ml.settings import Boosting, Forest, Linear
 from fareloom.ml.training import Features, training_set
 from fareloom.ml.tuning import ForestSearch, tune_forest
 from fareloom.session import local_frame
 from tests.light_models import LIGHT
-from tests.support import sql_result, to_pandas
+from tests.support import read_export, sql_result, to_pandas
 
 FEATURES = Features(("a", "b"), one_hot=("zone",))
 
@@ -86,3 +86,10 @@ def test_tuning_scores_each_forest_on_the_fold_that_it_did_not_see(rides, no_cop
     assert min(tuned.cv_rmse) == pytest.approx(fmean(np.sqrt(np.mean(part**2)) for part in errors))
     assert [tree.depth.max() for tree in tuned.best.models["p"].trees] == [2, 2]
     assert set(rows[Bag(1, 0, Fold(1, 3)).draws(rows) > 0] % 3) == {0, 2}
+
+
+def test_the_revenue_forest_shares_rows_even_if_no_forest_competes(spark, messy_dir, no_copies, tmp_path):
+    job = LIGHT["trip_fare_revenue_forecast"]
+    found = to_pandas(job(spark, messy_dir, out_dir=str(tmp_path), models={"Line": Linear()}))
+    assert len(found) and np.isfinite(found.filter(like="predicted")).all(axis=None)
+    assert len(read_export(tmp_path / "tuning")) == 10
