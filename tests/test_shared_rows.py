@@ -8,13 +8,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 
 from fareloom.ml import forest, forest_tasks, training
-from fareloom.ml.forest import ForestFit
+from fareloom.ml.forest import BinnedRows, ForestFit
 from fareloom.ml.forest_tasks import Bag, Fold
 from fareloom.ml.settings import Boosting, Forest, Linear
 from fareloom.ml.training import Features, training_set
 from fareloom.ml.tuning import ForestSearch, tune_forest
 from fareloom.session import local_frame
-from tests.light_models import LIGHT
+from tests.light_models import FOREST, LIGHT
 from tests.support import read_export, sql_result, to_pandas
 
 FEATURES = Features(("a", "b"), one_hot=("zone",))
@@ -93,3 +93,12 @@ def test_the_revenue_forest_shares_rows_even_if_no_forest_competes(spark, messy_
     found = to_pandas(job(spark, messy_dir, out_dir=str(tmp_path), models={"Line": Linear()}))
     assert len(found) and np.isfinite(found.filter(like="predicted")).all(axis=None)
     assert len(read_export(tmp_path / "tuning")) == 10
+
+
+def test_the_forests_of_all_feature_groups_take_one_pass_per_level(spark, small_dir, no_copies, monkeypatch):
+    passes, split = [], BinnedRows._split
+    monkeypatch.setattr(BinnedRows, "_split", lambda rows, trees: (passes.append(len(trees)), split(rows, trees)))
+    found = to_pandas(LIGHT["revenue_feature_groups"](spark, small_dir))
+    assert passes == [8 * FOREST.n_trees] * FOREST.max_depth
+    for _, rows in found.set_index("left_out").groupby("target"):
+        assert rows.at["none", "r2"] >= 0.7 and rows["rmse_increase"].idxmax() == "trip"
