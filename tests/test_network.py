@@ -120,3 +120,11 @@ def test_predictions_may_leave_the_range_of_the_training_labels(spark, saddle):
     model = Network((16,), max_epochs=3, learning_rate=0.01, batch_size=32)
     fitted = fit_models(saddle.selectExpr("a", "a AS y"), Features(("a",)), "y", {"net": model}, seed=1)
     assert fitted.pipeline().transform(local_frame(spark, [(2.0,)], "a double")).first().net > 1.5
+
+
+def test_only_the_first_pass_converts_single_rows_for_python(saddle, monkeypatch):
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="x").transform(saddle)
+    sent, send = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda frame, *args: sent.append(frame.count()) or send(frame, *args))
+    NetworkRegressor(Network((8,), max_epochs=3), "x", "y", shards=2).fit(rows)
+    assert sent == [8000, 2, 2, 2, 2]
