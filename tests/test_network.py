@@ -128,3 +128,11 @@ def test_only_the_first_pass_converts_single_rows_for_python(saddle, monkeypatch
     monkeypatch.setattr(type(rows), "mapInArrow", lambda frame, *args: sent.append(frame.count()) or send(frame, *args))
     NetworkRegressor(Network((8,), max_epochs=3), "x", "y", shards=2).fit(rows)
     assert sent == [8000, 2, 2, 2, 2]
+
+
+def test_the_driver_gets_a_large_networks_weights_once_per_pass(saddle, monkeypatch):
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="x").transform(saddle)
+    received, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda frame: received.append(collect(frame)) or received[-1])
+    NetworkRegressor(Network((400, 400), max_epochs=1), "x", "y", shards=6).fit(rows)
+    assert [len(results) for results in received if "sums" in results[0]] == [1, 1]
