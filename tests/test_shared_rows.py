@@ -5,13 +5,14 @@ from statistics import fmean
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 
 from fareloom.ml import forest, forest_tasks, training
 from fareloom.ml.forest import BinnedRows, ForestFit
 from fareloom.ml.forest_tasks import Bag, Fold
-from fareloom.ml.settings import Boosting, Forest, Linear
-from fareloom.ml.training import Features, training_set
+from fareloom.ml.settings import Boosting, Forest, Linear, Network
+from fareloom.ml.training import Features, fit_models, training_set
 from fareloom.ml.tuning import ForestSearch, tune_forest
 from fareloom.session import local_frame
 from tests.light_models import FOREST, LIGHT
@@ -102,3 +103,20 @@ def test_the_forests_of_all_feature_groups_take_one_pass_per_level(spark, small_
     assert passes == [8 * FOREST.n_trees] * FOREST.max_depth
     for _, rows in found.set_index("left_out").groupby("target"):
         assert rows.at["none", "r2"] >= 0.7 and rows["rmse_increase"].idxmax() == "trip"
+
+
+@pytest.mark.parametrize(
+    "features", [Features(("a", "b")), Features(("a", "b"), ordinal=("zone",), scaling="max_abs"), FEATURES]
+)
+def test_lines_and_networks_learn_the_same_without_vectors(rides, monkeypatch, features):
+    models = {"line": Linear(), "net": Network((8,), max_epochs=2, learning_rate=0.01, stop_on="holdout")}
+
+    def predictions():
+        fitted = fit_models(rides, features, "y", models, seed=1, shards=2)
+        return to_pandas(fitted.pipeline().transform(with_unseen_zone(rides)).select(*models))
+
+    expected = predictions()
+    monkeypatch.setattr(training, "SHARING_ROWS", 0)
+    for estimator in (LinearRegression, StandardScaler):
+        monkeypatch.setattr(estimator, "_fit", lambda *_: pytest.fail("vectors were built"))
+    np.testing.assert_allclose(predictions(), expected, atol=1e-4)
