@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from fareloom.ml import forest, forest_tasks, training
 from fareloom.ml.forest import BinnedRows, ForestFit
 from fareloom.ml.forest_tasks import Bag, Fold
+from fareloom.ml.network_tasks import Layers, SparseRows
 from fareloom.ml.settings import Boosting, Forest, Linear, Network
 from fareloom.ml.training import Features, fit_models, training_set
 from fareloom.ml.tuning import ForestSearch, tune_forest
@@ -120,3 +121,15 @@ def test_lines_and_networks_learn_the_same_without_vectors(rides, monkeypatch, f
     for estimator in (LinearRegression, StandardScaler):
         monkeypatch.setattr(estimator, "_fit", lambda *_: pytest.fail("vectors were built"))
     np.testing.assert_allclose(predictions(), expected, atol=1e-4)
+
+
+def test_a_network_multiplies_only_the_one_hot_slots_that_a_batch_uses():
+    chance, layers = np.random.default_rng(0), Layers((500, 4, 1))
+    slots = np.column_stack([np.zeros(30, int), chance.integers(1, 6, 30), chance.integers(495, 500, 30)])
+    sparse, dense = SparseRows(slots, chance.normal(size=(30, 3)), 500), np.zeros((30, 500))
+    np.put_along_axis(dense, slots, sparse.values, axis=1)
+    weights, labels = chance.normal(size=len(layers.initial_weights(0))), chance.normal(size=30)
+
+    assert sparse.compact[1].shape == (30, 11)
+    np.testing.assert_allclose(layers.predict(weights, sparse), layers.predict(weights, dense))
+    np.testing.assert_allclose(*(layers.gradient(weights, x, labels, "squared", 0.1) for x in (sparse, dense)))
